@@ -130,11 +130,14 @@ TASK_END = EventKind(
     identity=("task_id",),
 )
 
-# Stands for every event that no other requested kind accepts. A run keeps only its last one,
-# which is enough to tell that the run exists.
-OTHER = EventKind("Other", last_wins=True)
+# Every event, known or not, also counts as one of this kind. A run keeps only its last, which
+# tells that the run exists and how far its log has come.
+LAST_EVENT = EventKind("LastEvent", last_wins=True)
 
 APPLICATION = (APPLICATION_START, APPLICATION_END)
 EXECUTORS = (EXECUTOR_ADDED, EXECUTOR_REMOVED)
 WORK = (STAGE_COMPLETED, TASK_END)
-PROFILED_KINDS = (*WORK, *APPLICATION, *EXECUTORS, OTHER)
+PROFILED_KINDS = (*WORK, *APPLICATION, *EXECUTORS, LAST_EVENT)
+
+# The detail that the tracked timer, and so any task's full set of buckets, comes from.
+TIMER = ("accumulables",)

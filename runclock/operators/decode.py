@@ -10,9 +10,12 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runclock.functions.event_kinds import EVENT_PREFIX, OTHER, EventKind, Field
+from runclock.functions.event_kinds import EVENT_PREFIX, LAST_EVENT, EventKind, Field
 from runclock.functions.expressions import derive, named
 
+SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
+PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "End Of Line"
 
@@ -88,8 +91,8 @@ def decode_lines(
     not of its declared type is null. ``details`` names the optional columns to decode, by default
     all.
     """
-    wanted = {kind.name: _wanted(kind, details) for kind in kinds if kind != OTHER}
-    cases: dict[str, list[str]] = {"kind": []}
+    wanted = {kind.name: _wanted(kind, details) for kind in kinds if kind != LAST_EVENT}
+    cases: dict[str, list[str]] = {"kind": ["WHEN NULL THEN string(NULL)"]}
     for name, fields in wanted.items():
         cases["kind"].append(f"WHEN '{EVENT_PREFIX}{name}' THEN '{name}'")
         for column, field in fields.items():
@@ -102,31 +105,37 @@ def decode_lines(
     return parsed.select("*", *named(**columns)).drop("_json")
 
 
+def usable_events(decoded: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
+    """Keep the decoded lines that are of one of ``kinds`` and have that kind's required fields."""
+    usable = " OR ".join(
+        " AND ".join([f"kind = '{kind.name}'", *(f"{name} IS NOT NULL" for name in kind.required)])
+        for kind in kinds
+    )
+    if LAST_EVENT not in kinds:
+        return decoded.where(usable)
+    roles = f"stack(2, IF({usable}, kind, NULL), '{LAST_EVENT.name}')"
+    return derive(decoded.where("event IS NOT NULL"), kind=roles).where("kind IS NOT NULL")
+
+
 def decode_events(
     lines: DataFrame,
     kinds: Sequence[EventKind],
     details: Collection[str] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The events of the given kinds that have their required fields, repeats included.
+    """The usable events of the given kinds, repeats included.
 
     Columns are ``run_id``, ``line_no``, ``kind``, the kinds' own, and the input columns named in
-    ``keep``. If ``OTHER`` is among the kinds, all remaining events are kept under that kind.
+    ``keep``.
     """
     lines = lines.select(*dict.fromkeys(["run_id", "line_no", "line", *keep]))
-    if OTHER not in kinds:
+    if LAST_EVENT not in kinds:
         # A text search spares most other lines the parser. A line with a Unicode escape could
         # spell its event name differently, so it is always parsed.
         needles = [f"'{EVENT_PREFIX}{kind.name}'" for kind in kinds] + [r"r'\u00'"]
         lines = lines.where(" OR ".join(f"contains(line, {needle})" for needle in needles))
-    usable = " OR ".join(
-        " AND ".join([f"kind = '{kind.name}'", *(f"{name} IS NOT NULL" for name in kind.required)])
-        for kind in kinds
-    )
-    events = decode_lines(lines, kinds, details).drop(*{"line", "status", "event"} - set(keep))
-    if OTHER not in kinds:
-        return events.where(usable)
-    return derive(events.where("event IS NOT NULL"), kind=f"IF({usable}, kind, '{OTHER.name}')")
+    events = usable_events(decode_lines(lines, kinds, details), kinds)
+    return events.drop(*(name for name in ("line", "status", "event") if name not in keep))
 
 
 def with_precedence(events: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
@@ -150,10 +159,6 @@ def with_precedence(events: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
     )
 
 
-SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
-PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
-
-
 def standing_events(events: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
     """Keep one event per task, stage attempt and application bound, dropping redelivered lines.
 

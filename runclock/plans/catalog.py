@@ -11,12 +11,13 @@ from runclock.plans import (
     comparisons,
     diagnostics,
     logs,
+    models,
     stages,
     tasks,
     timelines,
 )
 
-TOPICS = (logs, tasks, stages, breakdowns, timelines, comparisons, checks, diagnostics)
+TOPICS = (logs, tasks, stages, breakdowns, timelines, comparisons, checks, diagnostics, models)
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function

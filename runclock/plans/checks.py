@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runclock.functions.event_kinds import TIMER
 from runclock.operators import catalogs, validation
 from runclock.plans import jobs
-from runclock.plans.inputs import TIMER, open_lines, open_profile, open_runs
+from runclock.plans.inputs import open_lines, open_profile, open_runs
 from runclock.sources.scratch import scratch_path
 from runclock.sources.settings import Settings
 

@@ -20,14 +20,14 @@ from runclock.operators import (
     trends,
 )
 from runclock.operators.critical_path import critical_paths
-from runclock.plans.inputs import open_kind, open_log, open_profile
+from runclock.plans.inputs import open_buckets, open_kind, open_log, open_profile
 from runclock.sources.scratch import scratch_path
 from runclock.sources.tables import publish
 
 
 def straggler_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """List the tasks that ran much longer than their stage's typical task, and why."""
-    return stragglers.straggler_tasks(open_profile(spark, folder, details=["accumulables"]))
+    return stragglers.straggler_tasks(open_buckets(spark, folder))
 
 
 def worst_tail_stages(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:

@@ -4,15 +4,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import APPLICATION, WORK, EventKind
+from runclock.functions.event_kinds import APPLICATION, TIMER, WORK, EventKind
 from runclock.operators.decode import decode_events, standing_events
 from runclock.profile import EventLog, Profile
 from runclock.sources.settings import Settings
 from runclock.sources.tables import read_table
 
-# The optional column that the tracked timer, and so any task's full set of buckets, comes from.
-TIMER = ("accumulables",)
-
 
 def open_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log lines."""

@@ -6,13 +6,12 @@
 
 from pyspark.sql import DataFrame
 
-from runclock.functions.event_kinds import APPLICATION, OTHER, WORK
+from runclock.functions.event_kinds import APPLICATION, LAST_EVENT, TIMER, WORK
 from runclock.operators import charts, comparison, validation
 from runclock.operators.breakdown import runtime_breakdown
 from runclock.operators.representatives import MEAN, TIME_TO_FINISH, check_modes
 from runclock.operators.stages import with_registry
 from runclock.operators.tasks import IDENTITIES_HOLD
-from runclock.plans.inputs import TIMER
 from runclock.profile import Profile
 from runclock.sources.scratch import materialize
 from runclock.sources.settings import Settings
@@ -81,7 +80,7 @@ def check_logs(
 
     With ``strict``, raise ``ValidationError`` after writing both if any run is not ok.
     """
-    kinds = (*WORK, *APPLICATION, OTHER)
+    kinds = (*WORK, *APPLICATION, LAST_EVENT)
     profile = Profile.from_lines(lines, settings, kinds, TIMER, tracked_only=True)
     offenders = validation.offending_tasks(profile)
     offenders = publish(offenders, f"{output}/tasks", ["run_id", "task_id"])

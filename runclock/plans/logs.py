@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.functions.event_kinds import (
     APPLICATION,
     EXECUTOR_ADDED,
-    OTHER,
+    LAST_EVENT,
     STAGE_COMPLETED,
     WORK,
     EventKind,
@@ -47,13 +47,13 @@ def app_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def executor_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often each run added an executor."""
-    log = open_log(spark, folder, [EXECUTOR_ADDED, OTHER])
+    log = open_log(spark, folder, [EXECUTOR_ADDED, LAST_EVENT])
     return log.run_ids.join(log.executor_counts, RUN, "left").fillna(0, ["executors"])
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Report every run's bounds, executors, stages, tasks, driver time and run time."""
-    kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, OTHER)
+    kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, LAST_EVENT)
     return runs.run_summary(open_profile(spark, folder, kinds))
 
 

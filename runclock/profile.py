@@ -7,7 +7,7 @@ Any number of analyses can then share that log, for any number of runs.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from runclock.functions.event_kinds import (
     APPLICATION_END,
     APPLICATION_START,
     EXECUTOR_ADDED,
-    OTHER,
+    LAST_EVENT,
     PROFILED_KINDS,
     STAGE_COMPLETED,
     TASK_END,
@@ -60,14 +60,18 @@ class EventLog:
         return cls.store(standing_events(decode_events(lines, kinds, details), kinds), kinds)
 
     @classmethod
-    def store(cls, events: DataFrame, kinds: Sequence[EventKind]) -> Self:
-        """Write standing events to scratch space in one pass, each kind to a table of its own."""
+    def store(cls, events: DataFrame, kinds: Sequence[EventKind], keep: Sequence[str] = ()) -> Self:
+        """Write standing events to scratch space in one pass, each kind to a table of its own.
+
+        Every table gets the columns of its kind and those named in ``keep``.
+        """
         spark = events.sparkSession
         path = scratch_path(spark, "events")
         events.write.partitionBy("kind").parquet(path)
 
         def table(kind: EventKind) -> DataFrame:
-            schema = StructType([events.schema[name] for name in _columns_of(kind, events)])
+            columns = [*_columns_of(kind, events), *keep]
+            schema = StructType([events.schema[name] for name in columns])
             folder = f"{path}/kind={kind.name}"
             if filesystem.exists(spark, folder):
                 return spark.read.schema(schema).parquet(folder)
@@ -100,13 +104,17 @@ class EventLog:
         """One row per completed stage attempt, failed ones too."""
         return describe_stages(self[STAGE_COMPLETED].drop("line_no"))
 
+    @cached_property
+    def starts(self) -> DataFrame:
+        """``start_ms`` of the runs that logged one."""
+        return self[APPLICATION_START].selectExpr("run_id", "time_ms AS start_ms")
+
     @cached_property
     def bounds(self) -> DataFrame:
         """``start_ms`` and ``end_ms`` of the runs that logged at least one of the two."""
-        starts = self[APPLICATION_START].selectExpr("run_id", "time_ms AS start_ms")
         ends = self[APPLICATION_END].selectExpr("run_id", "time_ms AS end_ms")
         return (
-            starts.unionByName(ends, allowMissingColumns=True)
+            self.starts.unionByName(ends, allowMissingColumns=True)
             .groupBy("run_id")
             .agg(*named(start_ms="max(start_ms)", end_ms="max(end_ms)"))
         )
@@ -119,8 +127,7 @@ class EventLog:
     @cached_property
     def run_ids(self) -> DataFrame:
         """The runs that logged any event at all."""
-        parts = [self[kind].select("run_id") for kind in dict.fromkeys([OTHER, *self.tables])]
-        return reduce(DataFrame.union, parts).distinct()
+        return self[LAST_EVENT].select("run_id")
 
 
 @dataclass(frozen=True)

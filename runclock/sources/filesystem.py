@@ -1,15 +1,10 @@
 """The few file-system calls that DataFrames do not offer, for any Hadoop-supported store."""
 
-import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
-    """Make a literal path safe for readers that treat paths as glob patterns."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's ``(FileSystem, Path)`` pair for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,7 +17,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below ``folder`` that match a glob ``pattern``."""
-    file_system, located = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries of ``folder``; none if it does not exist."""
+    file_system, located = hadoop_path(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file. An existing one is an error."""
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
