@@ -12,9 +12,8 @@ from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from runclock.functions.expressions import NS_PER_MS
+from runclock.functions.expressions import NS_PER_MS, derive
 
 # The names of the built-in buckets, as they appear in results and in users' settings.
 DRIVER = "Driver Compute Time"
@@ -46,10 +45,10 @@ NAME_COLUMNS = ["phase", "timer_bucket"]
 
 
 class Slot(NamedTuple):
-    """SQL for the name and the nanoseconds of one bucket of a row.
+    """The columns with the name and the nanoseconds of one bucket of a row.
 
-    The name is null if the slot is unused or another slot has taken its value over. The
-    nanoseconds are null if the row lacks the bucket.
+    A slot counts only if it has a name: it has none if it is unused or another slot has taken its
+    value over. The nanoseconds are null if the row lacks the bucket.
     """
 
     name: str
@@ -66,8 +65,8 @@ def folded_name(name: str) -> str:
     return f"IF({name} IN {sql_list(FOLDED)}, '{OVERHEAD}', {name})"
 
 
-def slots(fold: bool = False) -> list[Slot]:
-    """The buckets of a row, such that no two slots have the same name."""
+def with_slots(frame: DataFrame, fold: bool = False) -> tuple[DataFrame, list[Slot]]:
+    """Add two columns for each bucket that a row can have, such that no two names are the same."""
     built_in = {
         name: column if column.endswith("_ns") else f"{column} * {NS_PER_MS}"
         for name, column in _BUILT_IN_COLUMNS.items()
@@ -76,19 +75,26 @@ def slots(fold: bool = False) -> list[Slot]:
     if fold:
         built_in[OVERHEAD] = " + ".join(f"coalesce({built_in.pop(name)}, 0)" for name in FOLDED)
         phase, timer = folded_name(phase), folded_name(timer)
+    fixed = {name: Slot(f"_name_{index}", f"_ns_{index}") for index, name in enumerate(built_in)}
+    separate = derive(
+        frame, _phase=phase, _timer=timer, **{fixed[name].ns: ns for name, ns in built_in.items()}
+    )
 
     def namesake(user_name: str) -> str:
-        cases = " ".join(f"WHEN '{name}' THEN {ns}" for name, ns in built_in.items())
+        cases = " ".join(f"WHEN '{name}' THEN {slot.ns}" for name, slot in fixed.items())
         return f"coalesce(CASE {user_name} {cases} END, 0)"
 
-    return [
-        Slot(phase, f"compute_ns + {namesake(phase)} + IF({timer} = {phase}, timer_ns, 0)"),
-        Slot(f"IF({timer} = {phase}, NULL, {timer})", f"timer_ns + {namesake(timer)}"),
-        *(
-            Slot(f"IF({phase} = '{name}' OR {timer} = '{name}', NULL, '{name}')", ns)
-            for name, ns in built_in.items()
-        ),
-    ]
+    merged = derive(
+        separate,
+        _phase_ns=f"compute_ns + {namesake('_phase')} + IF(_timer = _phase, timer_ns, 0)",
+        _timer_ns=f"timer_ns + {namesake('_timer')}",
+        _timer="IF(_timer = _phase, NULL, _timer)",
+        **{
+            slot.name: f"IF(_phase = '{name}' OR _timer = '{name}', NULL, '{name}')"
+            for name, slot in fixed.items()
+        },
+    )
+    return merged, [Slot("_phase", "_phase_ns"), Slot("_timer", "_timer_ns"), *fixed.values()]
 
 
 def bucket_rows(
@@ -98,14 +104,15 @@ def bucket_rows(
 
     With ``keep_absent``, built-in buckets that a row lacks come out with a null ``ns``.
     """
-    entries = slots(fold)
-    pairs = ", ".join(f"{slot.name}, {slot.ns}" for slot in entries)
-    rows = frame.selectExpr(*keep, f"stack({len(entries)}, {pairs}) AS (bucket, ns)")
+    slotted, slots = with_slots(frame, fold)
+    pairs = ", ".join(f"{slot.name}, {slot.ns}" for slot in slots)
+    rows = slotted.selectExpr(*keep, f"stack({len(slots)}, {pairs}) AS (bucket, ns)")
     rows = rows.where("bucket IS NOT NULL")
     return rows if keep_absent else rows.where("ns IS NOT NULL")
 
 
 def with_bucket_value(frame: DataFrame, bucket: Column, name: str) -> DataFrame:
     """Add the nanoseconds of one unfolded bucket as column ``name``, null where it is absent."""
-    cases = " ".join(f"WHEN {slot.name} THEN {slot.ns}" for slot in slots())
-    return frame.withColumn(name, bucket).withColumn(name, F.expr(f"CASE {name} {cases} END"))
+    slotted, slots = with_slots(frame.withColumn("_wanted", bucket))
+    cases = " ".join(f"WHEN {slot.name} THEN {slot.ns}" for slot in slots)
+    return slotted.selectExpr(*frame.columns, f"CASE _wanted {cases} END AS {name}")

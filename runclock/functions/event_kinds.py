@@ -136,7 +136,7 @@ LAST_EVENT = EventKind("LastEvent", last_wins=True)
 
 APPLICATION = (APPLICATION_START, APPLICATION_END)
 EXECUTORS = (EXECUTOR_ADDED, EXECUTOR_REMOVED)
-WORK = (STAGE_COMPLETED, TASK_END)
+WORK = (TASK_END, STAGE_COMPLETED)
 PROFILED_KINDS = (*WORK, *APPLICATION, *EXECUTORS, LAST_EVENT)
 
 # The detail that the tracked timer, and so any task's full set of buckets, comes from.

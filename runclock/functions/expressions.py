@@ -17,6 +17,17 @@ def derive(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add new columns that are computed exactly once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    repeats expensive ones and can make the generated method too long for the JVM to compile. A
+    filter cannot pass the one-row generator that is used here instead.
+    """
+    values, names = ", ".join(expressions.values()), ", ".join(expressions)
+    return frame.selectExpr("*", f"stack(1, {values}) AS ({names})")
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """SQL for a quotient that is null unless the denominator is positive."""
     return f"IF(({denominator}) > 0, try_divide({numerator}, {denominator}), NULL)"

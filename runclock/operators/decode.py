@@ -8,15 +8,14 @@ streams.
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runclock.functions.event_kinds import EVENT_PREFIX, LAST_EVENT, EventKind, Field
-from runclock.functions.expressions import derive, named
+from runclock.functions.expressions import derive, derive_once
 
 SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
 PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "End Of Line"
 
 
@@ -50,19 +49,14 @@ def _parse(lines: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add ``status``, ``event`` and the parsed object ``_json`` to every line."""
     # from_json ignores whatever follows the first JSON value. Parsing the line as the first of two
     # list items exposes both trailing text and a missing end: the second item is then not reached.
-    items = F.from_json(
-        F.expr(f"""concat('[', line, ',{{"{_END_MARK}":true}}]')"""),
-        f"array<{_json_schema(fields)}>",
-        _STRICT_JSON,
-    )
-    # Filters cannot be pushed through a generator, so they never cause a second parse.
-    parsed = lines.select("*", F.explode(F.array(items)).alias("_items"))
+    listed = f"""concat('[', line, ',{{"{_END_MARK}":true}}]')"""
+    items = f"from_json({listed}, 'array<{_json_schema(fields)}>', {_STRICT_JSON})"
     is_event = (
         f"size(_items) = 2 AND get(_items, 1).`{_END_MARK}` "
         "AND schema_of_variant(get(_items, 0).Event) = 'STRING'"
     )
-    parsed = derive(
-        parsed,
+    parsed = derive_once(
+        derive_once(lines, _items=items),
         _json="get(_items, 0)",
         event=f"IF({is_event}, CAST(get(_items, 0).Event AS STRING), NULL)",
     )
@@ -102,7 +96,7 @@ def decode_lines(
             )
     parsed = _parse(lines, [field for fields in wanted.values() for field in fields.values()])
     columns = {column: f"CASE event {' '.join(whens)} END" for column, whens in cases.items()}
-    return parsed.select("*", *named(**columns)).drop("_json")
+    return derive_once(parsed, **columns).drop("_json")
 
 
 def usable_events(decoded: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:

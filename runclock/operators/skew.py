@@ -10,12 +10,13 @@ each group in a single task. ``running`` gives the same results without doing so
    inherits from its neighbours, and that is merged into the per-block values.
 
 The number of cuts has a fixed upper bound, which makes both side tables safe to broadcast, so the
-rows themselves are shuffled once. Without large groups, adaptive execution drops steps 2 and 3.
+rows themselves are shuffled once. Without large groups, what remains is the plain window.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from runclock.functions.expressions import derive, named
 
 BLOCK_ROWS_SETTING = "spark.runclock.blockRows"
 DEFAULT_BLOCK_ROWS = 20_000
-CUTS_PER_PARTITION = 8
+CUTS_PER_PARTITION = 32
 MAX_CUTS = 65_535
+# An ordinary group can draw a cut or two by chance; only a large one draws more.
+MIN_GROUP_CUTS = 3
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -114,59 +117,69 @@ def running(
     """Add window functions over the groups ``by``, in ascending ``order``.
 
     ``by`` names non-null columns. ``order`` holds SQL expressions that together are unique within
-    a group. ``rows`` is read up to three times, so it must be deterministic and should be cheap.
+    a group. The keys of ``rows`` are read once now, to find the large groups, and those groups
+    once more later, so ``rows`` must be deterministic and should be cheap to read.
     """
     by = list(by)
-    group = ", ".join(by)
     keyed = derive(rows, _key=f"struct({', '.join(order)})")
-    cuts, most_cuts = _choose_cuts(keyed, by)
+    cuts = _choose_cuts(keyed, by)
+    if cuts.num_rows == 0:
+        return _within(rows, by, order, functions)
 
+    most_cuts = max(len(group_cuts) for group_cuts in cuts["_cuts"])
+    large_groups = F.broadcast(rows.sparkSession.createDataFrame(cuts))
     summaries = (
-        _with_block(keyed.join(F.broadcast(cuts), by), most_cuts)
+        _with_block(keyed.join(large_groups, by), most_cuts)
         .groupBy(*by, "_block")
         .agg(*named(**{name: function.summary for name, function in functions.items()}))
     )
-    over_blocks = f"PARTITION BY {group} ORDER BY _block"
+    over_blocks = f"PARTITION BY {', '.join(by)} ORDER BY _block"
     inherited = {
         f"_across_{name}": function.across.format(summary=name, window=over_blocks)
         for name, function in functions.items()
     }
-    carries = summaries.select(*by, "_block", *named(**inherited))
+    carries = F.broadcast(summaries.select(*by, "_block", *named(**inherited)))
 
-    # Run ids share long prefixes; a leading hash lets the sort tell groups apart at once.
-    in_block = (
-        f"PARTITION BY xxhash64({group}, _block), {group}, _block ORDER BY {', '.join(order)}"
+    blocks = _with_block(keyed.join(large_groups, by, "left"), most_cuts).drop("_key")
+    joined = _within(blocks, [*by, "_block"], order, functions).join(
+        carries, [*by, "_block"], "left"
     )
-    blocks = _with_block(keyed.join(F.broadcast(cuts), by, "left"), most_cuts).drop("_key")
-    within = {name: function.within.format(window=in_block) for name, function in functions.items()}
     merged = {
         name: function.merge.format(within=name, across=f"_across_{name}")
         for name, function in functions.items()
     }
-    joined = derive(blocks, **within).join(F.broadcast(carries), [*by, "_block"], "left")
-    return derive(joined, **merged).drop("_block", *inherited)
+    return joined.select(*rows.columns, *named(**merged))
 
 
-def _choose_cuts(keyed: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
-    """The sorted ``_cuts`` of each large group, and the bound on their total number.
+def _within(
+    rows: DataFrame, by: list[str], order: Sequence[str], functions: dict[str, WindowFunction]
+) -> DataFrame:
+    # Run ids share long prefixes; a leading hash lets the sort tell groups apart at once.
+    group = ", ".join(by)
+    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(order)}"
+    values = {name: function.within.format(window=window) for name, function in functions.items()}
+    return derive(rows, **values)
+
+
+def _choose_cuts(keyed: DataFrame, by: list[str]) -> pa.Table:
+    """The sorted ``_cuts`` of each large group, never more than ``MAX_CUTS`` in all.
 
     The cuts are the rows with the smallest hashes: about one per ``block_rows`` rows, until there
     are enough to keep all shuffle partitions evenly busy.
     """
     conf = keyed.sparkSession.conf
-    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    most_cuts = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-    cuts = (
+    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return (
         keyed.selectExpr(*by, "_key", f"xxhash64({', '.join(by)}, _key) AS _draw")
         .where(f"_draw <= {2**64 // block_rows - 2**63 - 1}")
-        .orderBy("_draw", *by, "_key")
-        .limit(most_cuts)
+        .orderBy("_draw")
+        .limit(min(CUTS_PER_PARTITION * partitions, MAX_CUTS))
         .groupBy(*by)
         .agg(*named(_cuts="sort_array(collect_list(_key))"))
-        .where("size(_cuts) > 1")
+        .where(f"size(_cuts) >= {MIN_GROUP_CUTS}")
+        .toArrow()
     )
-    return cuts, most_cuts
 
 
 def _with_block(rows: DataFrame, most_cuts: int) -> DataFrame:

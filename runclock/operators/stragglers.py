@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from runclock.functions.buckets import WAITS, slots, sql_list
-from runclock.functions.expressions import derive, named
+from runclock.functions.buckets import WAITS, sql_list, with_slots
+from runclock.functions.expressions import derive, derive_once, named
 from runclock.keys import STAGE
 from runclock.operators.representatives import MEDIAN, POSITIONS, pick_tasks
 from runclock.operators.skew import group_size, join_groups, row_number, running
@@ -31,19 +31,18 @@ def judged_tasks(profile: Profile) -> DataFrame:
 def straggler_tasks(profile: Profile) -> DataFrame:
     """Every straggler, with the bucket in which it most exceeds the typical task as ``cause``."""
     # Tasks of one stage name their slots alike, so they are compared slot by slot within a row.
-    usual = {f"_usual_{index}": slot for index, slot in enumerate(slots())}
-    typical = typical_tasks(profile).select(
-        *STAGE,
-        "typical_ms",
-        *named(**{column: f"coalesce({slot.ns}, 0)" for column, slot in usual.items()}),
-    )
-    compared = join_groups(profile.measured_tasks, materialize(typical, "typical"), STAGE)
+    typical, slots = with_slots(typical_tasks(profile))
+    usual = named(**{f"_usual{slot.ns}": f"coalesce({slot.ns}, 0)" for slot in slots})
+    typical = materialize(typical.select(*STAGE, "typical_ms", *usual), "typical")
+    slow = join_groups(profile.measured_tasks, typical, STAGE).where(IS_STRAGGLER)
+    compared, slots = with_slots(profile.counted(slow))
+    gains = derive_once(compared, **{f"_gain{slot.ns}": f"_usual{slot.ns} - {slot.ns}" for slot in slots})
     candidates = ", ".join(
-        f"IF({slot.name} NOT IN {sql_list(WAITS)} AND {slot.ns} IS NOT NULL,"
-        f" named_struct('saving', {column} - ({slot.ns}), 'bucket', {slot.name}), NULL)"
-        for column, slot in usual.items()
+        f"IF({slot.name} NOT IN {sql_list(WAITS)} AND _gain{slot.ns} IS NOT NULL,"
+        f" named_struct('gain', _gain{slot.ns}, 'bucket', {slot.name}), NULL)"
+        for slot in slots
     )
-    blamed = derive(profile.counted(compared.where(IS_STRAGGLER)), _worst=f"least({candidates})")
+    blamed = derive_once(gains, _worst=f"array_min(array({candidates}))")
     return blamed.select(
         "run_id",
         "task_id",
@@ -52,7 +51,7 @@ def straggler_tasks(profile: Profile) -> DataFrame:
         "executor_id",
         "duration_ms",
         "typical_ms",
-        *named(cause="_worst.bucket", excess_ns="-_worst.saving"),
+        *named(cause="_worst.bucket", excess_ns="-_worst.gain"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from runclock.functions import buckets
-from runclock.functions.buckets import slots, sql_list
+from runclock.functions.buckets import sql_list, with_slots
 from runclock.functions.expressions import NS_PER_MS, derive, named
 from runclock.keys import RUN, STAGE_EXECUTOR
 from runclock.operators.representatives import MAX, MIN, pick_tasks
@@ -26,12 +26,13 @@ def segments(tasks: DataFrame, keep: Sequence[str], origin_ns: str, fold: bool)
     """
     ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_LEADING))
     rank = f"CASE {{}} {ranks} WHEN '{buckets.END_WAIT}' THEN 9 ELSE {len(_LEADING)} END"
+    slotted, slots = with_slots(tasks, fold)
     entries = [
         f"named_struct('rank', {rank.format(slot.name)}, 'bucket', {slot.name},"
         f" 'ns', IF({slot.name} IS NULL, NULL, {slot.ns}))"
-        for slot in slots(fold)
+        for slot in slots
     ]
-    lanes = tasks.select(
+    lanes = slotted.select(
         *keep, *named(_origin=origin_ns, _entries=f"sort_array(array({', '.join(entries)}))")
     )
     shown = lanes.selectExpr("*", "posexplode_outer(_entries) AS (_index, _entry)").where(

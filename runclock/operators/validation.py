@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from runclock.functions.buckets import slots, sql_list
+from runclock.functions.buckets import with_slots
 from runclock.functions.expressions import NS_PER_MS, derive, named
 from runclock.keys import RUN, STAGE
 from runclock.operators.breakdown import combine
@@ -23,7 +23,7 @@ LEFT_OUT = {
 }
 # What can be suspicious about a task that counts. Every reason that applies is reported.
 SUSPICIOUS = {
-    "negative": " OR ".join(f"({slot.name} IS NOT NULL AND {slot.ns} < 0)" for slot in slots()),
+    "negative": "smallest_ns < 0",
     "timer_over": f"timer_ns > run_ms * {NS_PER_MS}",
     "unmapped": "NOT mapped",
     "broken": f"NOT {IDENTITIES_HOLD}",
@@ -44,12 +44,14 @@ def fail_on(problems: DataFrame, what: str, examples: int = 5) -> None:
 
 def offending_tasks(profile: Profile) -> DataFrame:
     """One row per task and ``reason`` for which it is left out or looks wrong."""
-    tasks = join_stages(profile.log.tasks, profile.stages, "left")
+    tasks, slots = with_slots(join_stages(profile.log.tasks, profile.stages, "left"))
+    values = ", ".join(f"IF({slot.name} IS NULL, NULL, {slot.ns})" for slot in slots)
     first_reason = " ".join(f"WHEN {test} THEN '{name}'" for name, test in LEFT_OUT.items())
     reasons = ["_left_out"] + [
         f"IF(_left_out IS NULL AND ({test}), '{name}', NULL)" for name, test in SUSPICIOUS.items()
     ]
-    rows = derive(tasks, _left_out=f"CASE {first_reason} END").selectExpr(
+    judged = derive(tasks, _left_out=f"CASE {first_reason} END", smallest_ns=f"least({values})")
+    rows = judged.selectExpr(
         *STAGE, "task_id", "executor_id", f"stack({len(reasons)}, {', '.join(reasons)}) AS reason"
     )
     return rows.where("reason IS NOT NULL")

@@ -1,8 +1,13 @@
 """Comparing Spark results with the plain SQL definitions, evaluated by DuckDB."""
 
+import io
 import math
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
+from contextlib import redirect_stdout
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from runclock.plans import sql
@@ -27,11 +32,31 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def defined_rows(folder: str, name: str) -> list[dict]:
+def defined(folder: str, name: str) -> pd.DataFrame:
     """The rows that the SQL definition ``name`` gives for ``folder``."""
     with connect(folder) as connection:
-        result = connection.sql(sql.statement(name))
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        return connection.sql(sql.statement(name)).df()
+
+
+def as_dict(frame: DataFrame, key: str, value: str) -> dict:
+    """One column by another, whose values must be unique."""
+    rows = frame.select(key, value).collect()
+    assert len(dict(rows)) == len(rows), f"{key} is not unique in {rows}"
+    return dict(rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def start_selected(request, pool: Executor, job: Callable[[str], object]) -> dict[str, Future]:
+    """Start ``job`` for the ``name`` of every selected test that uses the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    return {name: pool.submit(job, name) for name in names}
 
 
 def _same(left, right) -> bool:
