@@ -29,6 +29,7 @@ from runclock.operators.decode import decode_events, standing_events
 from runclock.operators.gaps import driver_gaps, label_gaps
 from runclock.operators.stages import apply_settings, describe_stages
 from runclock.operators.tasks import drop_untracked, join_stages, measured
+from runclock.session import fine_splits
 from runclock.sources import filesystem
 from runclock.sources.scratch import materialize, scratch_path
 from runclock.sources.settings import Settings
@@ -67,7 +68,8 @@ class EventLog:
         """
         spark = events.sparkSession
         path = scratch_path(spark, "events")
-        events.write.partitionBy("kind").parquet(path)
+        with fine_splits(spark):
+            events.write.partitionBy("kind").parquet(path)
 
         def table(kind: EventKind) -> DataFrame:
             columns = [*_columns_of(kind, events), *keep]

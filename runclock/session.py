@@ -1,4 +1,7 @@
-"""A Spark session with defaults that suit this library. Any other session works too."""
+"""Spark settings that suit this library. They never override what the user or cluster has set."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -6,24 +9,46 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.app.name": "runclock",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Log text compresses about twentyfold and is expensive to parse, so input splits should be
-    # smaller than usual, and a small input should still occupy every core.
-    "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports share most of their generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+SPLITS_PER_CORE = 4
 
 
-def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. ``config`` and the cluster's own settings beat the defaults."""
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((config or {}).items())))
-    conf = SparkConf().setAll(list((config or {}).items()))
+def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session with ``config`` and the ``DEFAULTS``. Any other session works too."""
+    chosen = list({**(config or {}), **({"spark.master": master} if master else {})}.items())
+    # What spark-submit and spark-defaults.conf have set is only visible once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, cut even a modest input into a few splits per core.
+
+    Log text compresses about twentyfold, unevenly, and is expensive to parse. Splits sized for
+    ordinary tables would leave most cores idle. Large inputs are not affected.
+    """
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return unless_set(
+        spark,
+        {"spark.sql.files.minPartitionNum": str(splits), "spark.sql.files.openCostInBytes": "1m"},
+    )

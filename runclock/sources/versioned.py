@@ -104,7 +104,8 @@ class VersionedTable:
             holders = self.scan("keys", versions).join(keys, list(self.key), "left_semi")
             needed = [version for (version,) in holders.select("version").distinct().collect()]
             versions = needed or versions[-1:]
-        return self.scan(part, versions).join(keys, list(self.key), "left_semi").drop("version")
+        written = self.scan(part, versions).drop("version")
+        return written.join(keys, list(self.key), "left_semi").select(*written.columns)
 
     def compact(self) -> None:
         """Write the current rows as one version. Readers then ignore all earlier versions."""

@@ -1,11 +1,12 @@
 """Opening a stream of log lines, and starting queries on it that can be stopped and resumed."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from runclock.session import unless_set
 from runclock.sources.tables import SCHEMAS
 
 _STATE_SETTING = "spark.sql.streaming.stateStore"
@@ -45,14 +46,6 @@ def start_loads(
     return resumable(sink, path, **trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let queries started in the block keep their state off the heap, unless the user chose."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return unless_set(spark, _STATE_ON_DISK)

@@ -16,7 +16,7 @@ EPOCH_MS = int(datetime(2025, 2, 27, 23, 58, tzinfo=UTC).timestamp() * 1000)
 
 NAMES = ["a at X:1", "a at X:2", "b at Y:7", "A at X:1", "Scheduler Delay", ":5", '集 "q"\n:1:2', None]
 JUNK = [
-    *(None, "", " \t ", " ", "null", "[]", "{}", '{"Event":5}', '{"Event":null}'),
+    *(None, "", " \t ", "\N{NO-BREAK SPACE}", "null", "[]", "{}", '{"Event":5}', '{"Event":null}'),
     *('{"Event":""}', ' {"Event":"Custom"}\t', "dropped SparkListenerTaskEnd"),
     '{"Event":"SparkListenerApplicationEnd","Timestamp":1',
     '{"Event":"SparkListenerApplicationEnd","Timestamp":1} and more',
@@ -38,12 +38,12 @@ SETTINGS = {
         ("twö", "", None, "Time Waiting Until Stage End"),
         ("twö", "A at X", None, "\U0001f600"),
         ("three", "a at X", 1, "Driver Compute Time"),
-        ("three", "b at Y", None, "￮"),
+        ("three", "b at Y", None, "\uffee"),
         ("retired", "a at X", None, "Read"),
     ],
     "driver_labels": [
         *(("one", "Read", 0), ("one", "Wrap", -1), ("one", "Also", 2), ("one", "Far", -7)),
-        *(("twö", "Shuffle Write Time", -2), ("twö", "￮", 1), ("retired", "Gone", 0)),
+        *(("twö", "Shuffle Write Time", -2), ("twö", "\uffee", 1), ("retired", "Gone", 0)),
     ],
     "accumulables": [
         ("one", "t ms", "Timer"),
@@ -54,7 +54,7 @@ SETTINGS = {
     "bucket_layouts": [
         ("one", ["Wrap", None, "Nope"], ["Read", "Wrap"], ["Read", "Timer", "Also"], None),
         ("twö", [], None, None, None),
-        ("three", ["x"], None, None, ["￮", "a at X", "￮"]),
+        ("three", ["x"], None, None, ["\uffee", "a at X", "\uffee"]),
     ],
     "baseline": [
         (platform, algo, nodes, bucket, seconds if platform == "mpi" else -seconds / nodes)
@@ -98,7 +98,7 @@ class _Run:
         submit = self.now + rng.choice([0, 100, 500, -1500, 50_000])
         name = rng.choice(NAMES + NAMES[:1] * 4)
         self.events.append(stage(stage_id, submit, None, name, attempt=attempt, kind="StageSubmitted"))
-        for _ in range(rng.choice([0, 1, 2, 3, 4, 7, 24])):
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 7, 40])):
             self.add_task(stage_id, attempt, submit)
         self.now = submit + rng.choice([0, 2000, 3000, 3000, 6000, -100])
         if rng.random() < 0.3:
