@@ -104,7 +104,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files of log lines that arrive in a folder."""
     if args.name in LIVE_REPORTS:
-        table = LiveTable(spark, args.output, LIVE_REPORTS[args.name], _settings(spark, args))
+        report = LIVE_REPORTS[args.name]
+        table = LiveTable(spark, args.output, report, lambda: _settings(spark, args))
     else:
         table = _STREAMS_WITH_STATE[args.name](spark, args.output)
     lines = read_line_stream(spark, args.lines, args.files_per_batch)
@@ -136,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--logs", nargs="+", help="event-log files, or folders of them")
         source.add_argument("--lines", help="Parquet table of log lines")
     for sub in (breakdown, chart):
-        sub.add_argument("--mode", choices=MODES, default=MEAN, help="the task that stands for a stage")
+        sub.add_argument("--mode", choices=MODES, default=MEAN, help="task that stands for a stage")
         sub.add_argument("--fold", action=argparse.BooleanOptionalAction, default=True)
     breakdown.add_argument("--key", default=TIME_TO_FINISH, help="bucket to rank tasks by")
     breakdown.add_argument("--subtract-accumulable", action="store_true")

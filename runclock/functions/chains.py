@@ -6,6 +6,7 @@ the block. Stages outside it take part with the values that they had after the p
 
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -37,15 +38,16 @@ def _solve(members: list[dict], outsiders: list[dict]) -> list[dict]:
         low, high = sorted((leader(one), leader(other)))
         leaders[high] = low
 
-    def best(neighbours: list[int], value: str) -> int:
-        return max((stages[each][value] for each in neighbours if each in stages), default=0)
+    def best(neighbours: np.ndarray, value: str) -> int:
+        known = (stages[each][value] for each in neighbours.tolist() if each in stages)
+        return max(known, default=0)
 
     for stage in outsiders:
         connect(stage["stage_id"], stage["group_id"])
     for stage in members:
         stage["depth"] = best(stage["parents"], "depth") + 1
         stage["reach_ms"] = best(stage["parents"], "reach_ms") + stage["duration_ms"]
-        for neighbour in stage["parents"] + stage["children"]:
+        for neighbour in stage["parents"].tolist() + stage["children"].tolist():
             connect(stage["stage_id"], neighbour)
     for stage in reversed(members):
         stage["tail_ms"] = best(stage["children"], "tail_ms") + stage["duration_ms"]
@@ -54,10 +56,9 @@ def _solve(members: list[dict], outsiders: list[dict]) -> list[dict]:
 
 
 def _solve_batch(members: pa.Array, outsiders: pa.Array) -> pa.Array:
-    blocks = zip(members, outsiders, strict=True)
-    return pa.array(
-        [_solve(inside.as_py(), outside.as_py() or []) for inside, outside in blocks], _SOLVED_TYPE
-    )
+    blocks = zip(members.to_pandas(), outsiders.to_pandas(), strict=True)
+    solved = [_solve(list(inside), list(outside)) for inside, outside in blocks]
+    return pa.array(solved, _SOLVED_TYPE)
 
 
 def solve_block(members: Column | str, outsiders: Column | str) -> Column:

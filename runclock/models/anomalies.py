@@ -87,11 +87,12 @@ def _fit(examples: DataFrame) -> DataFrame:
 
 
 def _deviations(rows: DataFrame, norms: DataFrame) -> DataFrame:
-    """A run of unknown size is held against all sizes together. Without a norm, nothing deviates."""
+    """A run of unknown size is held against all sizes. Without a norm, nothing deviates."""
+    fitted = "mean_level + coalesce(slope * (size - mean_size), 0)"
     variance = "total_variance - IF(size IS NULL, 0, slope * covariance)"
     judged = derive(
         join_groups(rows, norms, _NORM, "left"),
-        expected="IF(common, coalesce(mean_level + coalesce(slope * (size - mean_size), 0), level), 0)",
+        expected=f"IF(common, coalesce({fitted}, level), 0)",
         spread=f"IF(common, sqrt(greatest({variance}, {MIN_SPREAD**2}d)), {RARE_BUCKET_SPREAD})",
     )
     return derive(judged, deviation="(level - expected) / spread").select(

@@ -45,7 +45,7 @@ def host_effects(profile: Profile, tolerance: float = 0.01, max_passes: int = 50
 
 
 def _against_stage_mean(cells: DataFrame, value: str, **aggregates: str) -> DataFrame:
-    """Per host, the ``excess`` of ``value`` over each stage's mean, summed over the host's tasks."""
+    """Per host, the ``excess`` of ``value`` over each stage's mean, summed over its tasks."""
     means = cells.groupBy(*STAGE).agg(
         *named(stage_tasks="sum(tasks)", stage_mean=f"sum(tasks * {value}) / sum(tasks)")
     )

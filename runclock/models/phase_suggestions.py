@@ -87,6 +87,7 @@ def proposed_rules(suggestions: DataFrame) -> DataFrame:
     )
     return votes.groupBy("algo", "call_site").agg(
         *named(
-            stage_id="bigint(NULL)", bucket="min_by(suggested_phase, struct(-votes, suggested_phase))"
+            stage_id="bigint(NULL)",
+            bucket="min_by(suggested_phase, struct(-votes, suggested_phase))",
         )
     )

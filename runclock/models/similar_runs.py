@@ -118,7 +118,8 @@ def _probes(
                 visits=vectors.cells_within(vectors.sketch(batch), reach, pivots, radii)
             )
 
-    floors = nearby.groupBy("run_id").agg(*named(floor=f"IF(count(*) = {k}, min(similarity), NULL)"))
+    kth_best = f"IF(count(*) = {int(k)}, min(similarity), NULL)"
+    floors = nearby.groupBy("run_id").agg(*named(floor=kth_best))
     unsettled = (
         derive(members.join(floors, RUN, "left"), floor=f"coalesce(floor, {_ANY_SIMILARITY})")
         .where(f"floor + {float(tolerance)!r}d < 1 - 1e-12")
@@ -131,7 +132,7 @@ def _probes(
 def _search_other_chunks(
     probes: DataFrame, members: DataFrame, cells: DataFrame, k: int, chunk_runs: int
 ) -> DataFrame:
-    """A cell's visitors are split into lots, and every lot meets every chunk in a task of its own."""
+    """A cell's visitors are split into lots of bounded size, and every lot meets every chunk."""
     lots = probes.groupBy("cell").agg(*named(lots=f"int(ceil(count(*) / {int(chunk_runs)}))"))
     layout = F.broadcast(lots.join(cells, "cell"))
     visitors = derive(

@@ -5,7 +5,7 @@ so the model has a fixed size and takes unseen or null inputs in its stride. Eac
 ``model_path``, and the held-out runs are scored with the copy that is loaded from there.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -96,5 +96,9 @@ def _fit_and_score(
     if training.isEmpty():
         return held_out, False
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, learner]).fit(training).save(model_path)
+    hashed = hasher.transform(training).select("label", "features").persist()
+    try:
+        PipelineModel([hasher, learner.fit(hashed)]).save(model_path)
+    finally:
+        hashed.unpersist()
     return PipelineModel.load(model_path).transform(held_out), True

@@ -53,7 +53,7 @@ def compare_to_baseline(
 
 
 def gap_attribution(registered: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Split each pair's difference in total time into shared, Spark-only and baseline-only parts."""
+    """Split each pair's difference in time into shared, Spark-only and baseline-only parts."""
     timings = _timings(baseline)
     pairs = (
         _paired_buckets(registered, timings)

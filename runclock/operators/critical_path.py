@@ -32,7 +32,7 @@ def critical_paths(stages: DataFrame, block_stages: int = BLOCK_STAGES) -> DataF
     nodes, edges = _graph(stages, block_stages)
     blocks = _pack(nodes, edges)
     borders = edges.where("block != other_block").select(*_BLOCK, "other_id").distinct()
-    solved = _solve(blocks.withColumn("outsiders", F.lit(None).cast("array<bigint>")))
+    solved = _solve(derive(blocks, outsiders="CAST(array() AS ARRAY<BIGINT>)"))
     if not borders.isEmpty():
         solved = _settle(blocks, borders, solved)
     longest = solved.groupBy("run_id", "group_id").agg(
@@ -63,7 +63,8 @@ def _graph(stages: DataFrame, block_stages: int) -> tuple[DataFrame, DataFrame]:
     links = join_groups(claims.where("parent_id < stage_id"), parents, ["run_id", "parent_id"])
     edges = links.selectExpr(
         "run_id",
-        """stack(2, stage_id, block, parent_id, parent_block, parent_id, parent_block, stage_id, block)
+        """stack(2, stage_id, block, parent_id, parent_block,
+                    parent_id, parent_block, stage_id, block)
            AS (stage_id, block, other_id, other_block)""",
     )
     return nodes, edges

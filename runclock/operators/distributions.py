@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runclock.functions import buckets
 from runclock.functions.buckets import bucket_rows, sql_list
 from runclock.functions.expressions import derive, named
-from runclock.keys import STAGE, STAGE_BUCKET
+from runclock.keys import STAGE, STAGE_BUCKET, TASK
 from runclock.operators.breakdown import driver_shares
 from runclock.operators.representatives import QUANTILE_ACCURACY
 from runclock.operators.skew import group_size, join_groups, row_number, running
@@ -25,9 +25,13 @@ WHISKER_REACH = 1.5
 STATISTICS = ("min_s", "median_s", "mean_s", "max_s")
 
 
-def ordered_values(rows: DataFrame, by: Sequence[str], value: str, tie_break: str) -> DataFrame:
-    """Add ``position`` by ascending value and the group's ``size``, as ``quartile`` needs them."""
-    return running(rows, by, [value, tie_break], position=row_number(), size=group_size())
+def ordered_values(rows: DataFrame, by: Sequence[str], value: str, source: list[str]) -> DataFrame:
+    """Add ``position`` by ascending value and the group's ``size``, as ``quartile`` needs them.
+
+    ``source`` is the key of the task or run that a value belongs to; it breaks ties.
+    """
+    order = [value, *(column for column in source if column not in by)]
+    return running(rows, by, order, source, position=row_number(), size=group_size())
 
 
 def quartile(value: str, quarters: int) -> str:
@@ -50,7 +54,7 @@ def bucket_statistics(counted: DataFrame) -> DataFrame:
     The mean is over all the stage's tasks; the others are over the tasks that have the bucket.
     """
     per_bucket = (
-        ordered_values(_values(counted), STAGE_BUCKET, "ns", "task_id")
+        ordered_values(_values(counted), STAGE_BUCKET, "ns", TASK)
         .groupBy(*STAGE_BUCKET)
         .agg(
             *named(
@@ -131,7 +135,7 @@ def box_statistics(
         for quarters in (1, 2, 3)
     }
     boxes = (
-        ordered_values(values, STAGE_BUCKET, "ns", "task_id")
+        ordered_values(values, STAGE_BUCKET, "ns", TASK)
         .groupBy(*STAGE_BUCKET)
         .agg(*named(**quartiles))
     )

@@ -13,7 +13,7 @@ _STAGE_ID = ["run_id", "stage_id"]
 
 
 def wasted_task_time(tasks: DataFrame) -> DataFrame:
-    """The time lost to failed and killed tasks by run and reason, and its share of all task time."""
+    """The time lost to failed and killed tasks by run and reason, and its share of task time."""
     spent = "sum(greatest(finish_ms - launch_ms, 0))"
     lost = derive(
         tasks.where("failed OR killed"),
@@ -68,7 +68,8 @@ def _executors_lost(spans: DataFrame, removals: DataFrame) -> DataFrame:
     )
     span_bins = scaled.selectExpr(
         "*",
-        "explode(sequence(shiftright(from_ms, scale), shiftright(from_ms + span_ms, scale))) AS bin",
+        """explode(sequence(shiftright(from_ms, scale), shiftright(from_ms + span_ms, scale)))
+           AS bin""",
     )
     removal_bins = derive(
         join_groups(removals, scaled.select("run_id", "scale").distinct(), RUN),

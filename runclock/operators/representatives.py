@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runclock.functions.buckets import NAME_COLUMNS, TIME_COLUMNS, bucket_rows, with_bucket_value
 from runclock.functions.expressions import derive, named
-from runclock.keys import STAGE, STAGE_BUCKET
+from runclock.keys import STAGE, STAGE_BUCKET, TASK
 from runclock.operators.skew import group_size, join_groups, row_number, running
 from runclock.operators.tasks import verified
 from runclock.profile import Profile
@@ -161,6 +161,7 @@ def ranked_by_every_bucket(counted: DataFrame) -> DataFrame:
         derive(rows, present="ns IS NOT NULL", ns="coalesce(ns, 0)"),
         STAGE_BUCKET,
         ["ns", "task_id"],
+        draw_by=TASK,
         position=row_number(),
         tasks=group_size(),
     )

@@ -112,17 +112,23 @@ def following(value: str) -> WindowFunction:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **functions: WindowFunction
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    draw_by: Sequence[str] = (),
+    **functions: WindowFunction,
 ) -> DataFrame:
     """Add window functions over the groups ``by``, in ascending ``order``.
 
     ``by`` names non-null columns. ``order`` holds SQL expressions that together are unique within
     a group. The keys of ``rows`` are read once now, to find the large groups, and those groups
-    once more later, so ``rows`` must be deterministic and should be cheap to read.
+    once more later, so ``rows`` must be deterministic and should be cheap to read. Where
+    rows are unpivoted from fewer, ``draw_by`` can name the key of those: the search for large
+    groups then discards almost all of them before the unpivot.
     """
     by = list(by)
     keyed = derive(rows, _key=f"struct({', '.join(order)})")
-    cuts = _choose_cuts(keyed, by)
+    cuts = _choose_cuts(keyed, by, draw_by or [*by, "_key"])
     if cuts.num_rows == 0:
         return _within(rows, by, order, functions)
 
@@ -161,7 +167,7 @@ def _within(
     return derive(rows, **values)
 
 
-def _choose_cuts(keyed: DataFrame, by: list[str]) -> pa.Table:
+def _choose_cuts(keyed: DataFrame, by: list[str], draw_by: Sequence[str]) -> pa.Table:
     """The sorted ``_cuts`` of each large group, never more than ``MAX_CUTS`` in all.
 
     The cuts are the rows with the smallest hashes: about one per ``block_rows`` rows, until there
@@ -171,7 +177,7 @@ def _choose_cuts(keyed: DataFrame, by: list[str]) -> pa.Table:
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     return (
-        keyed.selectExpr(*by, "_key", f"xxhash64({', '.join(by)}, _key) AS _draw")
+        keyed.selectExpr(*by, "_key", f"xxhash64({', '.join(draw_by)}) AS _draw")
         .where(f"_draw <= {2**64 // block_rows - 2**63 - 1}")
         .orderBy("_draw")
         .limit(min(CUTS_PER_PARTITION * partitions, MAX_CUTS))

@@ -36,7 +36,9 @@ def straggler_tasks(profile: Profile) -> DataFrame:
     typical = materialize(typical.select(*STAGE, "typical_ms", *usual), "typical")
     slow = join_groups(profile.measured_tasks, typical, STAGE).where(IS_STRAGGLER)
     compared, slots = with_slots(profile.counted(slow))
-    gains = derive_once(compared, **{f"_gain{slot.ns}": f"_usual{slot.ns} - {slot.ns}" for slot in slots})
+    gains = derive_once(
+        compared, **{f"_gain{slot.ns}": f"_usual{slot.ns} - {slot.ns}" for slot in slots}
+    )
     candidates = ", ".join(
         f"IF({slot.name} NOT IN {sql_list(WAITS)} AND _gain{slot.ns} IS NOT NULL,"
         f" named_struct('gain', _gain{slot.ns}, 'bucket', {slot.name}), NULL)"

@@ -21,7 +21,10 @@ def regressions(breakdown: DataFrame, sized_runs: DataFrame, history: int = 5) -
         raise ValueError(f"history must be at least 1, not {history}")
     rows = materialize(breakdown.join(sized_runs, RUN), "breakdown")
     numbers = running(
-        rows.where(f"bucket = '{DRIVER}'"), CLUSTER_SIZE, ["start_ms", "run_id"], number=row_number()
+        rows.where(f"bucket = '{DRIVER}'"),
+        by=CLUSTER_SIZE,
+        order=["start_ms", "run_id"],
+        number=row_number(),
     )
     sent = rows.join(numbers.select("run_id", "number"), RUN).selectExpr(
         "*", f"explode(sequence(0, {int(history)})) AS age"

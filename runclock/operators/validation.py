@@ -58,7 +58,7 @@ def offending_tasks(profile: Profile) -> DataFrame:
 
 
 def task_accounts(profile: Profile, offenders: DataFrame) -> DataFrame:
-    """Per run: its tasks, how many ``offenders`` there are for each reason, and whether it is ok."""
+    """Per run: its tasks, its number of ``offenders`` for each reason, and whether it is ok."""
     reasons = [*LEFT_OUT, *SUSPICIOUS]
     tasks = profile.log.tasks.groupBy("run_id").agg(*named(tasks="count(*)"))
     counts = offenders.groupBy("run_id").agg(
@@ -88,7 +88,8 @@ def reconcile(profile: Profile, modes: Sequence[str] = (MEAN, *RANKED_MODES)) ->
     by = ["run_id", "mode"]
     chosen = materialize(representatives(profile, modes), "representatives")
     gaps = materialize(profile.gaps.select("run_id", "bucket", "gap_ms", "closing"), "gaps")
-    totals = combine(chosen, gaps, modes, fold=True).groupBy(*by).agg(*named(total_s="sum(seconds)"))
+    breakdowns = combine(chosen, gaps, modes, fold=True)
+    totals = breakdowns.groupBy(*by).agg(*named(total_s="sum(seconds)"))
     profiled = (
         chosen.join(profile.stages.select(*STAGE, "duration_ms"), STAGE)
         .groupBy(*by)

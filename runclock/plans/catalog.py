@@ -10,6 +10,7 @@ from runclock.plans import (
     checks,
     comparisons,
     diagnostics,
+    live,
     logs,
     models,
     stages,
@@ -17,7 +18,18 @@ from runclock.plans import (
     timelines,
 )
 
-TOPICS = (logs, tasks, stages, breakdowns, timelines, comparisons, checks, diagnostics, models)
+TOPICS = (
+    logs,
+    tasks,
+    stages,
+    breakdowns,
+    timelines,
+    comparisons,
+    checks,
+    diagnostics,
+    models,
+    live,
+)
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function

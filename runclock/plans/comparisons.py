@@ -22,6 +22,7 @@ from runclock.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 _STAGES_AND_BOUNDS = (STAGE_COMPLETED, *APPLICATION)
+_WARNED_ROWS = 20
 
 
 def _registered_breakdown(profile: Profile) -> DataFrame:
@@ -113,8 +114,8 @@ def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Stack the timings measured outside Spark by cluster size, and warn of unusable ones."""
     baseline = read_table(spark, folder, "baseline")
-    if ignored := unusable_timings(baseline).count():
-        logger.warning("%d baseline rows lack usable seconds; load_baseline lists them", ignored)
+    if ignored := [tuple(row) for row in unusable_timings(baseline).take(_WARNED_ROWS)]:
+        logger.warning("baseline rows without usable seconds (all in load_baseline): %s", ignored)
     return charts.baseline_chart(baseline, read_table(spark, folder, "bucket_layouts"))
 
 

@@ -76,7 +76,7 @@ def publish_comparison(
 def check_logs(
     lines: DataFrame, settings: Settings, output: str, *, strict: bool = False
 ) -> DataFrame:
-    """Store every offending task under ``output/tasks`` and a verdict per run under ``output/runs``.
+    """Store the offending tasks in ``output/tasks`` and a verdict per run in ``output/runs``.
 
     With ``strict``, raise ``ValidationError`` after writing both if any run is not ok.
     """

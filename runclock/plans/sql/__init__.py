@@ -9,6 +9,18 @@ import re
 from functools import cache
 from importlib.resources import files
 
+# The definition that each live table equals once all lines have arrived.
+FINAL_STATES = {
+    "stream_ingest_events": "stored_line_counts",
+    "stream_open_tasks": "open_tasks",
+    "stream_run_status": "run_status",
+    "stream_stage_profiles": "mean_task_per_stage",
+    "stream_runtime_breakdown": "ended_run_breakdown",
+    "stream_task_throughput": "task_throughput",
+    "stream_executor_sessions": "executor_sessions",
+    "stream_straggler_alerts": "straggler_alerts",
+}
+
 
 @cache
 def _definitions() -> dict[str, str]:
@@ -21,7 +33,7 @@ def _definitions() -> dict[str, str]:
 
 def names() -> list[str]:
     """Everything that has a definition."""
-    return sorted(_definitions())
+    return sorted([*_definitions(), *FINAL_STATES])
 
 
 def _needs(name: str) -> list[str]:
@@ -33,5 +45,6 @@ def _needs(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """The definition of ``name`` as one statement that reads only the input tables."""
+    name = FINAL_STATES.get(name, name)
     parts = [f"{each} AS MATERIALIZED (\n{_definitions()[each]}\n)" for each in _needs(name)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -4,5 +4,5 @@ SELECT run_id, task_id, place, entry ->> '/Name' AS accum_name,
             THEN entry ->> '/Update' END AS number
 FROM (
     SELECT run_id, task_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
-    FROM (SELECT run_id, task_id, json_extract(info, '$.Accumulables[*]') AS entries FROM ended_tasks)
+    FROM (SELECT *, json_extract(info, '$.Accumulables[*]') AS entries FROM ended_tasks)
 )

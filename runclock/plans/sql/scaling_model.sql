@@ -18,7 +18,8 @@ WITH timed AS (
 )
 SELECT algo, count(*) AS runs, serial_s, parallel_s, per_node_s,
        CASE WHEN min(net_s) < max(net_s) THEN
-           1 - avg(pow(net_s - serial_s - parallel_s * share - per_node_s * nodes, 2)) / var_pop(net_s)
+           1 - avg(pow(net_s - serial_s - parallel_s * share - per_node_s * nodes, 2))
+               / var_pop(net_s)
        END AS r_squared,
        2 * max(nodes)::BIGINT AS next_nodes,
        serial_s + parallel_s / next_nodes + per_node_s * next_nodes AS predicted_s

@@ -69,12 +69,13 @@ def task_per_executor(
     spark: SparkSession,
     folder: str,
     modes: tuple[str, ...] = (MEAN, *RANKED_MODES),
+    key: str = representatives.TIME_TO_FINISH,
     fold: bool = True,
     seed: int = 0,
 ) -> DataFrame:
-    """Summarize each executor's work in each stage by its mean, fastest, median and slowest task."""
+    """Describe each executor's work in each stage by its mean, fastest, median and slowest task."""
     return representatives.representative_buckets(
-        open_buckets(spark, folder), modes, STAGE_EXECUTOR, fold=fold, seed=seed
+        open_buckets(spark, folder), modes, STAGE_EXECUTOR, key=key, fold=fold, seed=seed
     )
 
 

@@ -77,7 +77,8 @@ def task_compute_time(spark: SparkSession, folder: str) -> DataFrame:
 def task_accumulable(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the tracked timer from the accumulables of every counted task."""
     tasks = open_buckets(spark, folder).counted_tasks.where("timer_name IS NOT NULL")
-    return tasks.select(*TASK, *named(bucket="timer_bucket", matches="timer_matches", ns="timer_ns"))
+    timer = named(bucket="timer_bucket", matches="timer_matches", ns="timer_ns")
+    return tasks.select(*TASK, *timer)
 
 
 def task_buckets(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runclock.functions.event_kinds import (

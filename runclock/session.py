@@ -17,7 +17,9 @@ DEFAULTS = {
 SPLITS_PER_CORE = 4
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session with ``config`` and the ``DEFAULTS``. Any other session works too."""
     chosen = list({**(config or {}), **({"spark.master": master} if master else {})}.items())
     # What spark-submit and spark-defaults.conf have set is only visible once the JVM runs.

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runclock.functions.expressions import derive, named
+from runclock.session import unless_set
 
 # A line's number packs three counters, most significant first: the index of its file in a rolled
 # log, the index of its split in that file, and its row number in the task that read the split.
 _FILE_BITS, _SPLIT_BITS, _ROW_BITS = 17, 18, 28
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _percent_decoded(text: str) -> str:
     decoded = f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
@@ -30,7 +33,9 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     order, with holes, and is assigned without a shuffle, so a large plain log is read in parallel.
     It is only comparable within one call. ``collected_at`` is the file's modification time.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text([str(path) for path in paths])
+    # Spark would list every rolled log's folder in a task of its own.
+    with unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        text = spark.read.option("recursiveFileLookup", "true").text([str(path) for path in paths])
     located = text.select(
         *named(
             line="value",

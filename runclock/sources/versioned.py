@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,15 @@ from pyspark.sql.types import StructType
 from runclock.functions.expressions import derive
 from runclock.sources import filesystem
 
+_PARTS = ("keys", "rows")
+
 # The name of a version that holds the whole table and so hides all before it.
 _SNAPSHOT = "~snapshot"
+# The name of a version without rows that repeats the keys of all before it, for faster lookups.
+_INDEX = "~index"
 
+# How many versions a writer should let pile up between calls of ``compact`` or ``index_keys``.
+MAX_VERSIONS = 64
 # Up to this many versions are cheaper to read than to look up which of them are needed.
 _FEW_VERSIONS = 4
 
@@ -46,18 +53,15 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """The versions that a reader has to consider."""
         loads = self.loads()
+        loads.pop(_INDEX, None)
         return sorted(version for version in loads.values() if version >= loads.get(_SNAPSHOT, 0))
 
     @contextmanager
     def loading(self, name: str) -> Iterator[int]:
         """Give a new version to ``write`` both parts to, and commit it if the block succeeds."""
-        started = [
-            int(folder.removeprefix("version="))
-            for part in ("keys", "rows")
-            for folder in filesystem.list_names(self.spark, f"{self.path}/{part}")
-            if folder.startswith("version=")
-        ]
-        version = max(started, default=0) + 1
+        version = max(self.loads().values(), default=0) + 1
+        while any(filesystem.exists(self.spark, self._folder(part, version)) for part in _PARTS):
+            version += 1
         yield version
         marker = f"{version:010d}-{quote(name, safe='')}"
         filesystem.create_text(self.spark, f"{self.path}/loads/{marker}")
@@ -66,7 +70,7 @@ class VersionedTable:
         self, version: int, part: str, frame: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write the 'keys' or 'rows' of a version that is loading, and return a scan of them."""
-        folder = f"{self.path}/{part}/version={version}"
+        folder = self._folder(part, version)
         frame.write.partitionBy(*partition_by).parquet(folder)
         filesystem.create_text(self.spark, f"{folder}/_schema.json", frame.schema.json())
         return self.scan(part, [version]).drop("version")
@@ -82,7 +86,7 @@ class VersionedTable:
         """The 'keys' or 'rows' of the given versions as written, with a ``version`` column."""
         if not versions:
             raise FileNotFoundError(f"nothing has been loaded into {self.path} yet")
-        folders = [f"{self.path}/{part}/version={version}" for version in sorted(versions)]
+        folders = [self._folder(part, version) for version in sorted(versions)]
         described = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/_schema.json"))
         reader = self.spark.read.schema(StructType.fromJson(described).add("version", "long"))
         return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
@@ -97,19 +101,45 @@ class VersionedTable:
             rows = rows.join(replaced, [*self.key, "version"], "left_anti").select(*rows.columns)
         return rows.drop("version")
 
-    def history(self, part: str, keys: DataFrame) -> DataFrame:
-        """All that was ever written for ``keys``, read only from the versions that have them."""
+    def key_history(self, keys: DataFrame | None = None) -> DataFrame:
+        """Every key row that was written for ``keys``, or for any key, with its ``version``."""
+        index, unindexed = self._indexed_and_later()
+        parts = [self.scan("keys", unindexed)] if unindexed or not index else []
+        if index:
+            indexed = self.scan("keys", [index]).drop("version")
+            parts.append(indexed.withColumnRenamed("origin", "version"))
+        written = reduce(DataFrame.unionByName, parts)
+        return written if keys is None else written.join(keys, list(self.key), "left_semi")
+
+    def row_history(self, keys: DataFrame) -> DataFrame:
+        """All rows that were written for ``keys``, read only from the versions that have them."""
         versions = self.versions()
         if len(versions) > _FEW_VERSIONS:
-            holders = self.scan("keys", versions).join(keys, list(self.key), "left_semi")
-            needed = [version for (version,) in holders.select("version").distinct().collect()]
-            versions = needed or versions[-1:]
-        written = self.scan(part, versions).drop("version")
+            holders = self.key_history(keys).select("version").distinct()
+            versions = [version for (version,) in holders.collect()] or versions[-1:]
+        written = self.scan("rows", versions).drop("version")
         return written.join(keys, list(self.key), "left_semi").select(*written.columns)
 
-    def compact(self) -> None:
-        """Write the current rows as one version. Readers then ignore all earlier versions."""
-        rows = self.read().sortWithinPartitions(*self.key)
-        with self.loading(_SNAPSHOT) as version:
-            stored = self.write(version, "rows", rows)
-            self.write(version, "keys", stored.select(*self.key).distinct())
+    def compact(self, when_over: int = 1) -> None:
+        """Write the current rows as one version, if ``read`` has too many to merge."""
+        if len(self.versions()) > when_over:
+            rows = self.read().sortWithinPartitions(*self.key)
+            with self.loading(_SNAPSHOT) as version:
+                stored = self.write(version, "rows", rows)
+                self.write(version, "keys", stored.select(*self.key).distinct())
+
+    def index_keys(self, when_over: int = 1) -> None:
+        """Gather all keys in one version, if a history lookup has too many to open."""
+        if len(self._indexed_and_later()[1]) > when_over:
+            keys = self.key_history().withColumnRenamed("version", "origin")
+            with self.loading(_INDEX) as version:
+                self.write(version, "keys", keys)
+
+    def _indexed_and_later(self) -> tuple[int, list[int]]:
+        """The version of the key index, or 0 if there is no valid one, and the versions after."""
+        loads = self.loads()
+        index = loads.get(_INDEX, 0) if loads.get(_INDEX, 0) > loads.get(_SNAPSHOT, 0) else 0
+        return index, [version for version in self.versions() if version > index]
+
+    def _folder(self, part: str, version: int) -> str:
+        return f"{self.path}/{part}/version={version}"

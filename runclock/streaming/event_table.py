@@ -20,7 +20,7 @@ def _stored_form(lines: DataFrame) -> DataFrame:
 
 
 class EventTable:
-    """Both outputs under ``path``. They are partitions of one file sink, so they commit together."""
+    """Both outputs under ``path``, as partitions of one file sink so that they commit together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
@@ -58,7 +58,9 @@ class EventTable:
         return (
             derive(self._read(), event="coalesce(event, '')")
             .groupBy("run_id", "status", "event")
-            .agg(*named(lines="count(*)", first_line_no="min(line_no)", last_line_no="max(line_no)"))
+            .agg(
+                *named(lines="count(*)", first_line_no="min(line_no)", last_line_no="max(line_no)")
+            )
         )
 
     def _read(self) -> DataFrame:

@@ -18,12 +18,11 @@ from runclock.operators.skew import join_groups
 from runclock.profile import EventLog, Profile
 from runclock.sources.scratch import scratch_scope
 from runclock.sources.settings import Settings
-from runclock.sources.versioned import VersionedTable
+from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 from runclock.streaming.ledger import EventLedger
 from runclock.streaming.queries import start_loads
 
-# A result table is compacted when a reader would have to merge more versions than this.
-MAX_VERSIONS = 64
+SettingsSource = Settings | Callable[[], Settings] | None
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,14 @@ class LiveReport:
 
 
 class LiveTable:
-    """A ``LiveReport`` stored under ``path``. The settings must stay the same between loads."""
+    """A ``LiveReport`` stored under ``path``.
+
+    ``settings`` may be a function, called for every load, so that a long-running stream sees newly
+    registered runs. Rows that are already stored keep the settings that they were computed with.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, report: LiveReport, settings: Settings | None = None
+        self, spark: SparkSession, path: str, report: LiveReport, settings: SettingsSource = None
     ):
         self.spark, self.path, self.report = spark, str(path), report
         self.settings = settings or Settings.of(spark)
@@ -72,10 +75,10 @@ class LiveTable:
             scopes = self.results.write(version, "keys", touched)
             relevant = join_groups(events, scopes, self.key, "left_semi")
             log = EventLog.store(relevant, self.report.kinds, self.report.keep)
-            rows = self._compute(Profile(log, self.settings), scopes)
+            settings = self.settings() if callable(self.settings) else self.settings
+            rows = self._compute(Profile(log, settings), scopes)
             self.results.write(version, "rows", rows.sortWithinPartitions(*self.key))
-        if len(self.results.versions()) > MAX_VERSIONS:
-            self.results.compact()
+        self.results.compact(when_over=MAX_VERSIONS)
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         """Apply every micro-batch of a stream of lines; see ``start_loads``."""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from runclock.functions.event_kinds import EventKind
 from runclock.functions.expressions import derive, named
 from runclock.operators.decode import SUBJECT, decode_events, standing_events, with_precedence
-from runclock.sources.versioned import VersionedTable
+from runclock.session import fine_splits
+from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 
 _EVENT = ["run_id", "kind", "line_no"]
 
@@ -35,21 +36,22 @@ class EventLedger:
                 decode_events(lines, self.kinds, self.details, self.keep), self.kinds
             )
             runs = lines.groupBy("run_id").agg(*named(collected_at="max(collected_at)"))
-            with self.table.loading(load) as version:
+            with fine_splits(lines.sparkSession), self.table.loading(load) as version:
                 runs = self.table.write(version, "keys", runs)
                 self.table.write(version, "rows", self._changes(arrivals, runs))
+            self.table.index_keys(when_over=MAX_VERSIONS)
         versions = [self.table.loads()[load]]
         return self.table.scan("keys", versions), self.table.scan("rows", versions)
 
     def standing(self, runs: DataFrame) -> DataFrame:
         """The events of the given runs that stand now."""
-        changes = self.table.history("rows", runs)
+        changes = self.table.row_history(runs)
         displaced = changes.where("displaced").select(*_EVENT)
         return changes.where("NOT displaced").join(displaced, _EVENT, "left_anti").drop("displaced")
 
     def last_collected(self, runs: DataFrame) -> DataFrame:
         """The latest ``collected_at`` of each of the given runs, over all its lines."""
-        deliveries = self.table.history("keys", runs)
+        deliveries = self.table.key_history(runs)
         return deliveries.groupBy("run_id").agg(*named(collected_at="max(collected_at)"))
 
     def _changes(self, arrivals: DataFrame, runs: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from runclock.functions.expressions import named
 from runclock.keys import TASK
 from runclock.operators.decode import decode_events
 from runclock.sources.scratch import materialize, scratch_scope
-from runclock.sources.versioned import VersionedTable
-from runclock.streaming.incremental import MAX_VERSIONS
+from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 from runclock.streaming.queries import start_loads, state_on_disk
 
 # Any end that names its task closes it, however little else it says.
@@ -69,5 +68,4 @@ class OpenTasks:
                 closed = updated.where("state IS NULL").join(self.read(), TASK, "left_semi")
                 keys = keys.union(closed.select(*TASK))
             self.results.upsert(load, keys, unmatched)
-        if len(self.results.versions()) > MAX_VERSIONS:
-            self.results.compact()
+        self.results.compact(when_over=MAX_VERSIONS)

@@ -1,12 +1,14 @@
 """Opening a stream of log lines, and starting queries on it that can be stopped and resumed."""
 
+import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from runclock.session import unless_set
+from runclock.session import fine_splits, unless_set
+from runclock.sources import filesystem
 from runclock.sources.tables import SCHEMAS
 
 _STATE_SETTING = "spark.sql.streaming.stateStore"
@@ -28,6 +30,24 @@ def read_line_stream(
     return reader.parquet(str(folder))
 
 
+def replay_table(spark: SparkSession, table: str, batches: int, path: str) -> DataFrame:
+    """A stored ``log_lines`` table as a stream of about ``batches`` micro-batches.
+
+    A stream advances by whole files. A table of too few is first cut into more, under ``path``.
+    """
+    if batches < 1:
+        raise ValueError(f"batches must be at least 1, not {batches}")
+    lines = spark.read.schema(SCHEMAS["log_lines"]).parquet(table)
+    if len(lines.inputFiles()) < max(batches, 2):
+        table = f"{path}/inbox"
+        if not filesystem.exists(spark, f"{table}/_SUCCESS"):
+            rows_per_file = lines.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+            with fine_splits(spark):
+                lines.write.option("maxRecordsPerFile", rows_per_file).parquet(table, mode="append")
+        lines = spark.read.schema(lines.schema).parquet(table)
+    return read_line_stream(spark, table, math.ceil(len(lines.inputFiles()) / batches))
+
+
 def resumable(writer: DataStreamWriter, path: str, **trigger) -> DataStreamWriter:
     """Keep the query's progress under ``path``.
 
@@ -41,7 +61,7 @@ def resumable(writer: DataStreamWriter, path: str, **trigger) -> DataStreamWrite
 def start_loads(
     writer: DataStreamWriter, path: str, apply: Callable[[str, DataFrame], None], **trigger
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``apply``, under a name that survives restarts."""
+    """Start a query that hands each micro-batch to ``apply``, under a name that restarts keep."""
     sink = writer.foreachBatch(lambda batch, number: apply(f"batch-{number}", batch))
     return resumable(sink, path, **trigger).start()
 

@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runclock.keys import RUN
 from runclock.profile import Profile
-from runclock.sources.settings import Settings
-from runclock.streaming.incremental import LiveTable
+from runclock.streaming.incremental import LiveTable, SettingsSource
 from runclock.streaming.reports import RUNTIME_BREAKDOWN
 
 # SQL for the calendar month in which a line was collected, written like '2025-03'.
 COLLECTION_MONTH = "date_format(date(collected_at), 'yyyy-MM')"
 
 
+def monthly_loads(lines: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Stored lines as one named load per calendar month of collection, oldest first."""
+    days = lines.selectExpr("date(collected_at) AS collected_at").distinct()
+    loads = []
+    for (month,) in sorted(days.selectExpr(COLLECTION_MONTH).distinct().collect()):
+        first = f"TIMESTAMP_NTZ'{month}-01'"
+        within = f"collected_at >= {first} AND collected_at < {first} + INTERVAL 1 MONTH"
+        loads.append((month, lines.where(within)))
+    return loads
+
+
 class BreakdownStore(LiveTable):
     """After each ``apply``, ``read`` gives the breakdown over all lines loaded so far.
 
@@ -21,7 +31,7 @@ class BreakdownStore(LiveTable):
     buckets all go. ``last_load`` is the month in which a run's latest line was collected.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings | None = None):
+    def __init__(self, spark: SparkSession, path: str, settings: SettingsSource = None):
         super().__init__(spark, path, replace(RUNTIME_BREAKDOWN, awaits=None), settings)
 
     def _touched(self, runs: DataFrame, changes: DataFrame) -> DataFrame:

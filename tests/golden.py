@@ -20,7 +20,8 @@ _TASKS = [
 
 def _task(task_id, stage_id, executor_id, launch, finish, *rest) -> dict:
     *times, timer, failed = rest
-    metrics = dict(zip(("deserialize", "run", "serialize", "fetch", "write_ns"), times, strict=True))
+    names = ("deserialize", "run", "serialize", "fetch", "write_ns")
+    metrics = dict(zip(names, times, strict=True))
     metrics["timers"] = timer and [("qr ms", timer)]
     return task(task_id, stage_id, launch, finish, executor=executor_id, failed=failed, **metrics)
 

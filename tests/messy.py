@@ -14,7 +14,10 @@ from tests.logs import end, event, executor, stage, start, task, write_tables
 RUNS = 36
 EPOCH_MS = int(datetime(2025, 2, 27, 23, 58, tzinfo=UTC).timestamp() * 1000)
 
-NAMES = ["a at X:1", "a at X:2", "b at Y:7", "A at X:1", "Scheduler Delay", ":5", '集 "q"\n:1:2', None]
+NAMES = [
+    *("a at X:1", "a at X:2", "b at Y:7", "A at X:1"),
+    *("Scheduler Delay", ":5", '集 "q"\n:1:2', None),
+]
 JUNK = [
     *(None, "", " \t ", "\N{NO-BREAK SPACE}", "null", "[]", "{}", '{"Event":5}', '{"Event":null}'),
     *('{"Event":""}', ' {"Event":"Custom"}\t', "dropped SparkListenerTaskEnd"),
@@ -82,7 +85,8 @@ class _Run:
         for stage_id in sorted(rng.sample(range(12), rng.choice([0, 1, 2, 4, 6, 10]))):
             for attempt in rng.choice([[None], [0], [0], [0, 1], [1, 3, 4]]):
                 self.add_stage(stage_id, attempt)
-        self.events += [end(self.number(self.now + 700, self.now - 900)) for _ in range(self.repeats())]
+        for _ in range(self.repeats()):
+            self.events.append(end(self.number(self.now + 700, self.now - 900)))
 
     def repeats(self) -> int:
         return self.rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
@@ -97,7 +101,8 @@ class _Run:
         rng = self.rng
         submit = self.now + rng.choice([0, 100, 500, -1500, 50_000])
         name = rng.choice(NAMES + NAMES[:1] * 4)
-        self.events.append(stage(stage_id, submit, None, name, attempt=attempt, kind="StageSubmitted"))
+        submitted = stage(stage_id, submit, None, name, attempt=attempt, kind="StageSubmitted")
+        self.events.append(submitted)
         for _ in range(rng.choice([0, 1, 2, 3, 4, 7, 40])):
             self.add_task(stage_id, attempt, submit)
         self.now = submit + rng.choice([0, 2000, 3000, 3000, 6000, -100])
@@ -109,7 +114,8 @@ class _Run:
             parents = rng.choice([None, [], rng.choices(range(12), k=4), [stage_id - 1]])
             options = {"attempt": attempt, "parents": parents}
             failure = rng.choice([None] * 6 + ["lost", ""])
-            self.events.append(stage(self.number(stage_id), *bounds, name, failure=failure, **options))
+            completed = stage(self.number(stage_id), *bounds, name, failure=failure, **options)
+            self.events.append(completed)
 
     def add_task(self, stage_id: int, attempt: int | None, submit: int) -> None:
         rng = self.rng
@@ -168,7 +174,10 @@ def run_ids() -> list[str]:
 def log_lines(seed: int) -> list[tuple]:
     """The rows of ``log_lines``, shuffled, with copies."""
     rng = random.Random(seed)
-    rows = [("only junk", 1, datetime(2025, 3, 1), "?"), ("unknown", 5, datetime(2025, 4, 1), JUNK[10])]
+    rows = [
+        ("only junk", 1, datetime(2025, 3, 1), "?"),
+        ("only unknown events", 5, datetime(2025, 4, 1), '{"Event":"Custom"}'),
+    ]
     for run_id in run_ids():
         run = _Run(rng)
         texts = [_render(rng, each) for each in run.events]

@@ -57,7 +57,7 @@ def test_random_picks_are_real_tasks_and_favour_no_rank(spark, sample_tables):
         assert 0.45 < (large["place"] / (large["tasks"] - 1)).mean() < 0.55
 
 
-def test_draws_depend_on_the_seed_but_not_on_row_order(splitting_spark, messy_tables, messy_profile):
+def test_draws_depend_on_the_seed_alone(splitting_spark, messy_tables, messy_profile):
     def draws(profile: Profile, seed: int) -> tuple[list, list]:
         picked = breakdown_by_mode(profile, ["random"], seed=seed).collect()
         return sorted(picked), sorted(sampled_breakdown(profile, 2, seed).collect())
@@ -80,7 +80,8 @@ def test_the_sampled_breakdown_lies_within_three_standard_errors(spark, folder):
     exact = defined(folder, "runtime_breakdown").set_index(key)["seconds"].sort_index()
     sampled = breakdowns.sampled_breakdown(spark, folder).toPandas().set_index(key).sort_index()
     assert sampled.index.equals(exact.index)
-    error = variances.groupby(key)["variance"].sum().clip(0).reindex(exact.index, fill_value=0) ** 0.5
+    squared_error = variances.groupby(key)["variance"].sum().reindex(exact.index, fill_value=0)
+    error = np.sqrt(squared_error.clip(lower=0))
     within = (sampled["seconds"] - exact).abs() <= 3 * error + 1e-6
     assert within[error == 0].all() and within[error > 0].mean() >= 0.95
     drawn = counts["tasks"].clip(upper=20).groupby(counts["run_id"]).sum()

@@ -40,7 +40,8 @@ def test_start_delay_distribution_of_the_golden_run(golden_profile):
     tasks = golden_profile.counted_tasks
     (box,) = distributions.box_statistics(tasks, [1], ["Task Start Delay"], False).collect()
     assert box[4:] == pytest.approx((3, 0.1, 0.15, 0.2, 2.2, 4.2, 0))
-    spread = distributions.bucket_spread(tasks).where("stage_id = 1 AND bucket = 'Task Start Delay'")
+    spreads = distributions.bucket_spread(tasks)
+    spread = spreads.where("stage_id = 1 AND bucket = 'Task Start Delay'")
     assert spread.first()[5:] == pytest.approx((1.5, 1.909625, 1.102522), abs=1e-6)
 
 
@@ -59,7 +60,8 @@ def test_unfolded_with_the_timer_counted_once_totals_the_wall_time(golden_profil
 def test_without_settings_call_sites_become_the_phases(spark):
     profile = Profile.from_lines(lines_frame(spark, golden.LINES))
     seconds = as_dict(runtime_breakdown(profile), "bucket", "seconds")
-    assert (seconds["load at Job.scala"], seconds["Driver Compute Time"]) == pytest.approx((6.4, 10))
+    assert seconds["load at Job.scala"] == pytest.approx(6.4)
+    assert seconds["Driver Compute Time"] == pytest.approx(10)
 
 
 def test_every_mode_accounts_for_the_whole_wall_time(messy_profile):

@@ -60,7 +60,10 @@ def test_random_graphs(spark, block_stages):
 
 def test_a_very_deep_chain_that_spans_blocks(spark):
     chain = spark.range(9_000).selectExpr(
-        "'run' AS run_id", "id * 7 AS stage_id", "2L AS duration_ms", "array(id * 7 - 7) AS parent_ids"
+        "'run' AS run_id",
+        "id * 7 AS stage_id",
+        "2L AS duration_ms",
+        "array(id * 7 - 7) AS parent_ids",
     )
     found = sorted(row[1:] for row in critical_paths(chain, block_stages=4_000).collect())
     assert found == [(7 * index, 0, 2, index + 1, 2 * index + 2, 0) for index in range(9_000)]

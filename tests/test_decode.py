@@ -43,7 +43,8 @@ def test_an_event_is_one_complete_object_with_a_string_name(spark):
 
 
 def test_a_field_of_the_wrong_type_is_missing_and_spoils_no_other(spark):
-    odd = task(1, 0, 10, 20, run="7", deserialize=1.5, gc=[1], fetch=10**30, failed="yes", serialize=3)
+    wrong = {"run": "7", "deserialize": 1.5, "gc": [1], "fetch": 10**30, "failed": "yes"}
+    odd = task(1, 0, 10, 20, serialize=3, **wrong)
     (row,) = decode_events(lines_frame(spark, numbered("r", [odd])), [TASK_END]).collect()
     assert (row.run_ms, row.deserialize_ms, row.gc_ms, row.fetch_wait_ms) == (None,) * 4
     assert (row.failed, row.serialize_ms, row.attempt, row.bytes_read) == (False, 3, 0, 0)
@@ -51,7 +52,8 @@ def test_a_field_of_the_wrong_type_is_missing_and_spoils_no_other(spark):
 
 def test_broken_syntax_inside_a_declared_field_makes_the_line_malformed(spark):
     (good,) = numbered("r", [task(1, 0, 10, 20, failed=True)])
-    corrupted = [(*good[:3], good[3].replace(old, new)) for old, new in [("true", "tru"), ("10", "1x")]]
+    typos = [("true", "tru"), ("10", "1x")]
+    corrupted = [(*good[:3], good[3].replace(old, new)) for old, new in typos]
     assert decode_events(lines_frame(spark, corrupted), [TASK_END]).isEmpty()
 
 
@@ -69,7 +71,8 @@ def test_line_order_decides_between_repeated_events(spark):
 def test_of_two_time_metrics_with_one_path_the_later_wins(spark):
     (row,) = numbered("r", [task(1, 0, 10, 20)])
     deep = '{"d":' * 300 + '{"Time":6}' + "}" * 300
-    extra = f',"a/xTime":1,"a":{{"xTime":2}},"b":{{"yTime":3,"yTime":4}},"b":{{"zTime":5}},"c":{deep}}}'
+    extra = ',"a/xTime":1,"a":{"xTime":2},"b":{"yTime":3,"yTime":4},"b":{"zTime":5}'
+    extra += ',"c":' + deep + "}"
     found = task_time_metrics(lines_frame(spark, [(*row[:3], row[3][:-1] + extra)])).collect()
     assert {each[2:] for each in found if not each.key_path.startswith("Task")} == {
         ("a/xTime", "xTime", 2.0),

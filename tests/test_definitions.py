@@ -27,7 +27,11 @@ def test_report_matches_its_definition_on_messy_logs_with_groups_split(compariso
 @pytest.fixture(scope="module")
 def empty_results(request, pool, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
-    return start_selected(request, pool, lambda name: REPORTS[name](spark, folder).collect())
+
+    def run(name: str) -> list:
+        return REPORTS[name](spark.newSession(), folder).collect()
+
+    return start_selected(request, pool, run)
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -14,6 +14,7 @@ from runclock.plans import models
 from runclock.sources.tables import SCHEMAS, literal_table
 from tests.compare import defined
 
+BOUNDS = "run_id string, start_ms bigint, end_ms bigint"
 BREAKDOWN = "run_id string, bucket string, seconds double"
 
 
@@ -87,10 +88,11 @@ def test_task_times_of_later_runs_are_predicted_far_better_than_by_the_mean(spar
     assert _keys(found, columns) == _keys(tasks[tasks["run_id"].isin(held_out)], columns)
     truth = np.log1p(found["run_ms"])
     mean = np.log1p(tasks[tasks["run_id"].isin(training)]["run_ms"]).mean()
-    assert (truth - np.log1p(found["predicted_ms"])).abs().mean() < 0.4 * (truth - mean).abs().mean()
+    error = (truth - np.log1p(found["predicted_ms"])).abs().mean()
+    assert error < 0.4 * (truth - mean).abs().mean()
 
 
-def test_predictions_are_finite_and_ignore_the_held_out_times(messy_tables, messy_profile, tmp_path):
+def test_predictions_are_finite_and_ignore_held_out_times(messy_tables, messy_profile, tmp_path):
     tables = dict(messy_profile.log.tables)
     tasks = tables[TASK_END]
     slower = 1 + 9 * tasks["run_id"].isin(_split(messy_tables)[1]).cast("int")
@@ -165,7 +167,7 @@ def test_planted_anomalies_rank_first_though_their_times_are_normal_at_other_siz
     found = anomalies.anomalous_runs(
         literal_table(spark, [(*key, value) for key, value in seconds.items()], BREAKDOWN),
         literal_table(spark, registry, SCHEMAS["runs"]),
-        literal_table(spark, [(run, 0, 1) for run in nodes], "run_id string, start_ms long, end_ms long"),
+        literal_table(spark, [(run_id, 0, 1) for run_id in nodes], BOUNDS),
     ).collect()
     assert sorted(row.place for row in found) == list(range(1, 61))
     oddest = {row.run_id: row for row in found if row.place <= 3}

@@ -44,7 +44,10 @@ def test_an_executors_random_task_keeps_its_overheads_apart_when_unfolded(golden
 
 
 def test_baseline_from_a_mapping_is_stacked_and_its_gaps_are_reported(spark):
-    timings = {100: {"Read": 4, "Solve": 1.5, "Lost": None}, "50": {"Solve": 3, "Odd": float("nan")}}
+    timings = {
+        100: {"Read": 4, "Solve": 1.5, "Lost": None},
+        "50": {"Solve": 3, "Odd": float("nan")},
+    }
     baseline = baseline_from_mapping(spark, "mpi", "solver", timings)
     config = {"algorithms": {"solver": {"bucket_order": {"middle": ["Solve"]}}}}
     chart = charts.baseline_chart(baseline, Settings.from_config(spark, config).bucket_layouts)
@@ -57,7 +60,8 @@ def test_baseline_from_a_mapping_is_stacked_and_its_gaps_are_reported(spark):
 
 
 def test_comparison_can_keep_buckets_that_only_the_baseline_has(spark):
-    ours = literal_table(spark, [("r", "a", 2, "Read", 6.0), ("r", "a", 2, "Delay", 1.0)], REGISTERED)
+    seconds = [("r", "a", 2, "Read", 6.0), ("r", "a", 2, "Delay", 1.0)]
+    ours = literal_table(spark, seconds, REGISTERED)
     theirs = baseline_from_mapping(spark, "mpi", "a", {2: {"Read": 2, "Align": 5}, 4: {"Far": 1}})
     rows = comparison.compare_to_baseline(ours, theirs, keep_baseline_only=True).collect()
     assert {row.bucket: row[5:] for row in rows} == {
@@ -78,8 +82,9 @@ def test_strict_checks_pass_good_logs_and_write_the_offenders_of_bad_ones(spark,
     lines = lines_frame(spark, golden.LINES)
     settings = Settings.from_config(spark, golden.CONFIG)
     assert jobs.check_logs(lines, settings, f"{tmp_path}/good", strict=True).first().ok
+    cut_short = lines_frame(spark, golden.LINES[:-2])
     with pytest.raises(ValidationError, match=golden.RUN_ID):
-        jobs.check_logs(lines_frame(spark, golden.LINES[:-2]), settings, f"{tmp_path}/bad", strict=True)
+        jobs.check_logs(cut_short, settings, f"{tmp_path}/bad", strict=True)
     offenders = spark.read.parquet(f"{tmp_path}/bad/tasks")
     assert as_dict(offenders, "task_id", "reason") == {5: "failed", 6: "no_stage"}
 

@@ -24,7 +24,8 @@ def _one_by_one(rows: list[tuple]) -> list[tuple]:
         padded = [None, *values, None]
         for index, (row, total) in enumerate(zip(members, accumulate(values), strict=True)):
             most = max(values[:index], default=None)
-            expected.append((*row, index + 1, len(values), total, most, *padded[index : index + 3 : 2]))
+            neighbours = padded[index], padded[index + 2]
+            expected.append((*row, index + 1, len(values), total, most, *neighbours))
     return expected
 
 

@@ -51,7 +51,7 @@ def test_a_load_that_stops_half_way_is_invisible_and_can_be_repeated(table):
 
 def test_compaction_keeps_rows_and_the_names_of_finished_loads(table):
     _upsert(table, "first", "ab", [(1, "a"), (2, "b")])
-    table.compact()
+    table.compact(when_over=0)
     _upsert(table, "second", "b", [])
     table.compact()
     _upsert(table, "first", "ab", [(1, "a"), (2, "b")])
@@ -60,11 +60,16 @@ def test_compaction_keeps_rows_and_the_names_of_finished_loads(table):
 
 
 def test_history_reads_only_the_versions_that_hold_the_keys(table):
-    for value, key in enumerate("abcdae"):
+    for value, key in enumerate("abcda"):
         _upsert(table, f"load-{value}", key, [(value, key)])
-    history = table.history("rows", _keys(table.spark, "a"))
+        table.index_keys(when_over=1)
+    history = table.row_history(_keys(table.spark, "a"))
     assert _rows(history) == [(0, "a"), (4, "a")]
-    assert {Path(path).parent.name for path in history.inputFiles()} == {"version=1", "version=5"}
+    assert {Path(path).parent.name for path in history.inputFiles()} == {"version=1", "version=7"}
+    assert {Path(path).parent.name for path in table.key_history().inputFiles()} == {
+        "version=6",
+        "version=7",
+    }
 
 
 def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
