@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from runclock.functions.expressions import NS_PER_MS, derive
+from runclock.functions.expressions import NS_PER_MS, derive, named
+from runclock.keys import STAGE
 
 # The names of the built-in buckets, as they appear in results and in users' settings.
 DRIVER = "Driver Compute Time"
@@ -55,6 +56,10 @@ class Slot(NamedTuple):
     ns: str
 
 
+_PHASE_SLOT = Slot("_phase", "_phase_ns")
+_TIMER_SLOT = Slot("_own_timer", "_timer_ns")
+
+
 def sql_list(names: Collection[str]) -> str:
     """SQL for the right side of ``IN``, from built-in bucket names."""
     return "(" + ", ".join(f"'{name}'" for name in names) + ")"
@@ -65,36 +70,43 @@ def folded_name(name: str) -> str:
     return f"IF({name} IN {sql_list(FOLDED)}, '{OVERHEAD}', {name})"
 
 
-def with_slots(frame: DataFrame, fold: bool = False) -> tuple[DataFrame, list[Slot]]:
-    """Add two columns for each bucket that a row can have, such that no two names are the same."""
+def _built_in_ns(fold: bool) -> dict[str, str]:
+    """SQL for the nanoseconds of each built-in bucket, by name."""
     built_in = {
         name: column if column.endswith("_ns") else f"{column} * {NS_PER_MS}"
         for name, column in _BUILT_IN_COLUMNS.items()
     }
-    phase, timer = NAME_COLUMNS
     if fold:
         built_in[OVERHEAD] = " + ".join(f"coalesce({built_in.pop(name)}, 0)" for name in FOLDED)
-        phase, timer = folded_name(phase), folded_name(timer)
-    fixed = {name: Slot(f"_name_{index}", f"_ns_{index}") for index, name in enumerate(built_in)}
-    separate = derive(
-        frame, _phase=phase, _timer=timer, **{fixed[name].ns: ns for name, ns in built_in.items()}
-    )
+    return built_in
+
+
+def _with_slot_names(frame: DataFrame, fold: bool) -> tuple[DataFrame, dict[str, Slot]]:
+    """Add the name column of every slot, and return the slots of the built-in buckets too."""
+    fixed = {name: Slot(f"_name_{n}", f"_ns_{n}") for n, name in enumerate(_built_in_ns(fold))}
+    phase, timer = map(folded_name, NAME_COLUMNS) if fold else NAME_COLUMNS
+    names = {
+        slot.name: f"IF(_phase = '{name}' OR _timer = '{name}', NULL, '{name}')"
+        for name, slot in fixed.items()
+    }
+    names[_TIMER_SLOT.name] = "IF(_timer = _phase, NULL, _timer)"
+    return derive(derive(frame, _phase=phase, _timer=timer), **names), fixed
+
+
+def with_slots(frame: DataFrame, fold: bool = False) -> tuple[DataFrame, list[Slot]]:
+    """Add two columns for each bucket that a row can have, such that no two names are the same."""
+    frame, fixed = _with_slot_names(frame, fold)
 
     def namesake(user_name: str) -> str:
         cases = " ".join(f"WHEN '{name}' THEN {slot.ns}" for name, slot in fixed.items())
         return f"coalesce(CASE {user_name} {cases} END, 0)"
 
     merged = derive(
-        separate,
+        derive(frame, **{fixed[name].ns: ns for name, ns in _built_in_ns(fold).items()}),
         _phase_ns=f"compute_ns + {namesake('_phase')} + IF(_timer = _phase, timer_ns, 0)",
         _timer_ns=f"timer_ns + {namesake('_timer')}",
-        _timer="IF(_timer = _phase, NULL, _timer)",
-        **{
-            slot.name: f"IF(_phase = '{name}' OR _timer = '{name}', NULL, '{name}')"
-            for name, slot in fixed.items()
-        },
     )
-    return merged, [Slot("_phase", "_phase_ns"), Slot("_timer", "_timer_ns"), *fixed.values()]
+    return merged, [_PHASE_SLOT, _TIMER_SLOT, *fixed.values()]
 
 
 def bucket_rows(
@@ -111,6 +123,25 @@ def bucket_rows(
     return rows if keep_absent else rows.where("ns IS NOT NULL")
 
 
+def bucket_lists(counted: DataFrame, task_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per stage and bucket that occurs in it, for stages of a bounded size.
+
+    ``ns`` lists the value of every task, null where it lacks the bucket. Each of ``task_columns``
+    becomes a list in the same order. Unlike ``bucket_rows``, this shuffles one row per task.
+    """
+    slotted, slots = with_slots(counted.repartition(*STAGE))
+    task = ", ".join([*task_columns, *(slot.ns for slot in slots)])
+    stages = slotted.groupBy(*STAGE, *NAME_COLUMNS).agg(
+        *named(_tasks=f"collect_list(struct({task}))")
+    )
+    pairs = ", ".join(f"{slot.name}, _tasks.{slot.ns}" for slot in slots)
+    stages, _ = _with_slot_names(stages, fold=False)
+    lists = derive(stages, **{column: f"_tasks.{column}" for column in task_columns}).selectExpr(
+        *STAGE, "phase", *task_columns, f"stack({len(slots)}, {pairs}) AS (bucket, ns)"
+    )
+    return lists.where("bucket IS NOT NULL AND array_max(ns) IS NOT NULL")
+
+
 def with_bucket_value(frame: DataFrame, bucket: Column, name: str) -> DataFrame:
     """Add the nanoseconds of one unfolded bucket as column ``name``, null where it is absent."""
     slotted, slots = with_slots(frame.withColumn("_wanted", bucket))

@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIME_MARKER = "Time"
 
-_METRICS_DDL = "array<struct<key_path: string, metric: string, raw_value: double>>"
+METRICS_DDL = "array<struct<key_path: string, metric: string, raw_value: double>>"
 _METRICS_TYPE = pa.list_(
     pa.struct([("key_path", pa.string()), ("metric", pa.string()), ("raw_value", pa.float64())])
 )
@@ -54,4 +54,4 @@ def _search_batch(lines: pa.Array) -> pa.Array:
 
 def time_metrics(json_object: Column) -> Column:
     """Every number whose key contains 'Time', at any depth of objects; lists are not entered."""
-    return F.arrow_udf(_search_batch, _METRICS_DDL)(json_object.cast("binary"))
+    return F.arrow_udf(_search_batch, METRICS_DDL)(json_object.cast("binary"))

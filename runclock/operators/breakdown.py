@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from runclock.functions import buckets
-from runclock.functions.buckets import NAME_COLUMNS, TIME_COLUMNS, bucket_rows, sql_list
+from runclock.functions.buckets import bucket_rows, sql_list
 from runclock.functions.expressions import NS_PER_MS, derive, named, ratio
 from runclock.keys import RUN, STAGE
 from runclock.operators.representatives import (
@@ -17,8 +17,9 @@ from runclock.operators.representatives import (
     TIME_TO_FINISH,
     random_draw,
     representatives,
+    task_totals,
 )
-from runclock.operators.skew import row_number, running
+from runclock.operators.skew import first_rows
 from runclock.profile import Profile
 
 # Shares are added as decimals, so that a total does not depend on the order of the additions.
@@ -102,17 +103,14 @@ def sampled_breakdown(profile: Profile, sample_size: int = 20, seed: int = 0) ->
     """
     if sample_size < 1:
         raise ValueError(f"sample_size must be at least 1, not {sample_size}")
-    shuffled = running(
-        profile.measured_tasks, STAGE, [random_draw(seed), "task_id"], position=row_number()
+    drawn = first_rows(profile.measured_tasks, STAGE, [random_draw(seed), "task_id"], sample_size)
+    means = derive(task_totals(profile.counted(drawn)), divisor="tasks")
+    # Once folded, this is the only bucket that some tasks have and a sample can miss.
+    fetching = profile.counted_tasks.where("getting_result_ms IS NOT NULL").selectExpr(
+        "run_id", f"'{buckets.GETTING_RESULT}' AS bucket", f"CAST(0 AS {_SHARE_NS}) AS ns"
     )
-    # A task that is not drawn weighs 0: it adds no time, but its buckets still get their rows.
-    weighted = profile.counted(derive(shuffled, drawn=f"int(position <= {int(sample_size)})"))
-    totals = weighted.groupBy(*STAGE, *NAME_COLUMNS).agg(
-        *named(divisor="sum(drawn)"),
-        *named(**{column: f"sum(double({column}) * drawn)" for column in TIME_COLUMNS}),
-    )
-    shares = task_shares(totals, RUN, fold=True).unionByName(
-        driver_shares(profile.gaps, fold=True), allowMissingColumns=True
+    shares = task_shares(means, RUN, fold=True).unionByName(
+        driver_shares(profile.gaps, fold=True).union(fetching), allowMissingColumns=True
     )
     estimates = shares.groupBy("run_id", "bucket").agg(
         *named(drawn="coalesce(sum(divisor), 0)", seconds=total_seconds())

@@ -1,37 +1,79 @@
 """Discovering what tasks report: time metrics that no schema knows yet, and accumulables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runclock.functions.event_kinds import LOG_START, TASK_END
-from runclock.functions.expressions import decimal_text, derive, is_finite, named
-from runclock.functions.json_times import time_metrics
-from runclock.keys import RUN
+from runclock.functions.buckets import sql_list
+from runclock.functions.event_kinds import LOG_START, TASK_END, EventKind, Field
+from runclock.functions.expressions import decimal_text, derive, derive_once, is_finite, named
+from runclock.functions.json_times import METRICS_DDL, TIME_MARKER, time_metrics
+from runclock.keys import RUN, TASK
 from runclock.operators.decode import decode_events, standing_events
 from runclock.profile import Profile
 from runclock.sources.scratch import materialize
 
 UNKNOWN_VERSION = "unknown"
 
+# The time metrics that Spark itself logs for a task, by their path in the event.
+_USUAL_PATHS = (
+    "Task Info/Launch Time",
+    "Task Info/Getting Result Time",
+    "Task Info/Finish Time",
+    "Task Metrics/Executor Deserialize Time",
+    "Task Metrics/Executor Deserialize CPU Time",
+    "Task Metrics/Executor Run Time",
+    "Task Metrics/Executor CPU Time",
+    "Task Metrics/JVM GC Time",
+    "Task Metrics/Result Serialization Time",
+    "Task Metrics/Shuffle Read Metrics/Fetch Wait Time",
+    "Task Metrics/Shuffle Write Metrics/Shuffle Write Time",
+    "Task Executor Metrics/MinorGCTime",
+    "Task Executor Metrics/MajorGCTime",
+    "Task Executor Metrics/ConcurrentGCTime",
+    "Task Executor Metrics/TotalGCTime",
+)
+_USUAL_VALUES = ", ".join(f"{{{index}}}" for index in range(len(_USUAL_PATHS)))
+_TIMED_TASK_END = replace(
+    TASK_END,
+    fields={
+        **{name: TASK_END.fields[name] for name in (*TASK_END.required, "failed")},
+        "usual": Field("bigint", *_USUAL_PATHS, value=f"array({_USUAL_VALUES})"),
+    },
+)
+
 
-def _events_with_metrics(lines: DataFrame, kinds: list) -> DataFrame:
-    """Standing events, where tasks that did not fail have ``metrics``. No raw text is shuffled."""
-    events = decode_events(lines, kinds, details=(), keep=["line"])
-    searched = F.expr(f"IF(kind = '{TASK_END.name}' AND NOT failed, line, NULL)")
-    return standing_events(events.withColumn("metrics", time_metrics(searched)).drop("line"), kinds)
+def _metric_rows(lines: DataFrame, *other_kinds: EventKind) -> DataFrame:
+    """One row per time metric of each task that did not fail, and per event of ``other_kinds``.
+
+    The usual metrics are read with a schema. Only a line that has more keys with 'Time' in them
+    than that finds, or an escape that could hide one, is searched in full. No text is shuffled.
+    """
+    kinds = [_TIMED_TASK_END, *other_kinds]
+    time_keys = rf"""regexp_count(line, r'{TIME_MARKER}[^"]*"\s*:')"""
+    unusual = rf"contains(line, '\\') OR {time_keys} != size(array_compact(usual))"
+    events = derive_once(
+        decode_events(lines, kinds, keep=["line"]),
+        unusual=f"IF(NOT failed AND ({unusual}), line, NULL)",
+    )
+    searched = events.withColumn("found", time_metrics(F.col("unusual"))).drop("line", "unusual")
+    names = [path.rpartition("/")[2] for path in _USUAL_PATHS]
+    usual = f"arrays_zip(array{sql_list(_USUAL_PATHS)}, array{sql_list(names)}, usual)"
+    metrics = f"IF(NOT failed, coalesce(found, CAST({usual} AS {METRICS_DDL})), NULL)"
+    rows = standing_events(searched, kinds).selectExpr("*", f"inline_outer({metrics})")
+    return rows.where(f"raw_value IS NOT NULL OR kind != '{TASK_END.name}'")
 
 
 def task_time_metrics(lines: DataFrame) -> DataFrame:
     """One row per task that did not fail and time metric in its event, in the logged unit."""
-    tasks = _events_with_metrics(lines, [TASK_END])
-    return tasks.selectExpr("run_id", "task_id", "inline(metrics)")
+    return _metric_rows(lines).select(*TASK, "key_path", "metric", "raw_value")
 
 
 def time_metric_catalog(lines: DataFrame) -> DataFrame:
     """Which time metrics each Spark version logs, their range, and the share of tasks with them."""
-    events = _events_with_metrics(lines, [LOG_START, TASK_END])
     per_run = materialize(
-        events.selectExpr("run_id", "spark_version", "inline_outer(metrics)")
+        _metric_rows(lines, LOG_START)
         .groupBy("run_id", "spark_version", "key_path")
         .agg(*named(tasks="count(*)", min_value="min(raw_value)", max_value="max(raw_value)")),
         "metrics",

@@ -9,8 +9,16 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from runclock.functions.event_kinds import EVENT_PREFIX, LAST_EVENT, EventKind, Field
+from runclock.functions.event_kinds import (
+    EVENT_PREFIX,
+    LAST_EVENT,
+    TASK_END,
+    TASK_START,
+    EventKind,
+    Field,
+)
 from runclock.functions.expressions import derive, derive_once
+from runclock.operators.skew import first_rows
 
 SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
 PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
@@ -111,6 +119,21 @@ def usable_events(decoded: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
     return derive(decoded.where("event IS NOT NULL"), kind=roles).where("kind IS NOT NULL")
 
 
+def _may_be_one_of(kinds: Sequence[EventKind]) -> str:
+    """SQL for a text test that spares the parser most lines of other kinds.
+
+    Task events are the bulk of a log, and as Spark writes them their first bytes tell them apart.
+    Other lines are searched. One with a Unicode escape could spell any name, so it always passes.
+    """
+    wanted = [kind.name for kind in kinds]
+    needles = [f"'{EVENT_PREFIX}{name}'" for name in wanted] + [r"r'\u00'"]
+    test = " OR ".join(f"contains(line, {needle})" for needle in needles)
+    for name in (TASK_START.name, TASK_END.name):
+        opens = f"""startswith(line, '{{"Event":"{EVENT_PREFIX}{name}"')"""
+        test = f"{opens} OR ({test})" if name in wanted else f"NOT {opens} AND ({test})"
+    return test
+
+
 def decode_events(
     lines: DataFrame,
     kinds: Sequence[EventKind],
@@ -124,10 +147,7 @@ def decode_events(
     """
     lines = lines.select(*dict.fromkeys(["run_id", "line_no", "line", *keep]))
     if LAST_EVENT not in kinds:
-        # A text search spares most other lines the parser. A line with a Unicode escape could
-        # spell its event name differently, so it is always parsed.
-        needles = [f"'{EVENT_PREFIX}{kind.name}'" for kind in kinds] + [r"r'\u00'"]
-        lines = lines.where(" OR ".join(f"contains(line, {needle})" for needle in needles))
+        lines = lines.where(_may_be_one_of(kinds))
     events = usable_events(decode_lines(lines, kinds, details), kinds)
     return events.drop(*(name for name in ("line", "status", "event") if name not in keep))
 
@@ -159,10 +179,5 @@ def standing_events(events: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
     All kinds share one shuffle. Its key includes the task or stage, so a large run is spread out,
     and Spark applies the top-1 filter before the shuffle too, so a flood of copies never meets.
     """
-    subject = ", ".join(SUBJECT)
-    ranked = derive(
-        with_precedence(events, kinds),
-        _place=f"row_number() OVER (PARTITION BY xxhash64({subject}), {subject} "
-        "ORDER BY precedence)",
-    )
-    return ranked.where("_place = 1").drop("_place", *PRECEDENCE_COLUMNS)
+    firsts = first_rows(with_precedence(events, kinds), SUBJECT, ["precedence"], 1)
+    return firsts.drop(*PRECEDENCE_COLUMNS)

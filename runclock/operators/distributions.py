@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runclock.functions import buckets
-from runclock.functions.buckets import bucket_rows, sql_list
+from runclock.functions.buckets import bucket_lists, bucket_rows, sql_list
 from runclock.functions.expressions import derive, named
 from runclock.keys import STAGE, STAGE_BUCKET, TASK
 from runclock.operators.breakdown import driver_shares
-from runclock.operators.representatives import QUANTILE_ACCURACY
+from runclock.operators.representatives import QUANTILE_ACCURACY, by_stage_size
 from runclock.operators.skew import group_size, join_groups, row_number, running
 from runclock.operators.tasks import narrow
+from runclock.profile import Profile
 from runclock.sources.scratch import materialize
 
 # What a box plot shows by default, together with the stage's phase.
@@ -24,6 +25,8 @@ BOX_BUCKETS = (buckets.END_WAIT, buckets.SCHEDULER_DELAY, buckets.START_DELAY, b
 WHISKER_REACH = 1.5
 STATISTICS = ("min_s", "median_s", "mean_s", "max_s")
 
+_QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
+
 
 def ordered_values(rows: DataFrame, by: Sequence[str], value: str, source: list[str]) -> DataFrame:
     """Add ``position`` by ascending value and the group's ``size``, as ``quartile`` needs them.
@@ -44,15 +47,49 @@ def quartile(value: str, quarters: int) -> str:
     return f"sum(IF({weight} > 0, {value} * int({weight}), NULL)) * 0.25"
 
 
+def _exact(value: str) -> str:
+    """SQL for a bigint as a decimal, which can be weighted without rounding or overflow."""
+    return f"CAST({value} AS DECIMAL(19))"
+
+
+def _listed_quartile(values: str, quarters: int) -> str:
+    """SQL for the exact quantile ``quarters``/4 of an ascending list of integers, times four."""
+    position = f"({quarters} * (size({values}) - 1))"
+    below, above = (_exact(f"{values}[int(({position} + {up}) div 4)]") for up in (0, 3))
+    return f"({below} * (4 - {position} % 4) + {above} * ({position} % 4))"
+
+
 def _values(counted: DataFrame) -> DataFrame:
     return bucket_rows(counted, [*STAGE, "task_id"])
 
 
-def bucket_statistics(counted: DataFrame) -> DataFrame:
+def _sorted_lists(lists: DataFrame) -> DataFrame:
+    return derive(lists, tasks="bigint(size(ns))", ns="sort_array(array_compact(ns))")
+
+
+def bucket_statistics(profile: Profile) -> DataFrame:
     """The exact minimum, median, mean and maximum of every bucket in every stage.
 
     The mean is over all the stage's tasks; the others are over the tasks that have the bucket.
     """
+    return by_stage_size(profile, _statistics_in_lists, _statistics_in_blocks)
+
+
+def _statistics_in_lists(counted: DataFrame) -> DataFrame:
+    return _sorted_lists(bucket_lists(counted)).select(
+        *STAGE_BUCKET,
+        "tasks",
+        *named(
+            tasks_with_bucket="bigint(size(ns))",
+            min_s="array_min(ns) / 1e9",
+            median_s=f"{_listed_quartile('ns', 2)} / 4e9",
+            mean_s="aggregate(ns, 0d, (total, value) -> total + value) / tasks / 1e9",
+            max_s="array_max(ns) / 1e9",
+        ),
+    )
+
+
+def _statistics_in_blocks(counted: DataFrame) -> DataFrame:
     per_bucket = (
         ordered_values(_values(counted), STAGE_BUCKET, "ns", TASK)
         .groupBy(*STAGE_BUCKET)
@@ -112,7 +149,7 @@ def bucket_spread(counted: DataFrame) -> DataFrame:
 
 
 def box_statistics(
-    counted: DataFrame,
+    profile: Profile,
     stage_ids: Collection[int] | None = None,
     bucket_names: Collection[str] | None = None,
     list_outliers: bool = True,
@@ -128,30 +165,64 @@ def box_statistics(
         if bucket_names is None
         else F.col("bucket").isin(list(bucket_names))
     )
-    values = bucket_rows(narrow(counted, stage_ids), [*STAGE, "task_id", "phase"])
-    values = values.where(shown).drop("phase")
+
+    def in_lists(counted: DataFrame) -> DataFrame:
+        lists = bucket_lists(narrow(counted, stage_ids))
+        return _boxes_in_lists(lists.where(shown), list_outliers)
+
+    def in_blocks(counted: DataFrame) -> DataFrame:
+        values = bucket_rows(narrow(counted, stage_ids), [*STAGE, "task_id", "phase"])
+        return _boxes_in_blocks(values.where(shown).drop("phase"), list_outliers)
+
+    return by_stage_size(profile, in_lists, in_blocks)
+
+
+def _fenced(boxes: DataFrame) -> DataFrame:
+    """Turn quartiles in quarters of a nanosecond into seconds, and add the outlier fences.
+
+    Values are whole nanoseconds, so rounding the exact fences inwards changes no verdict.
+    """
+    fenced = derive(
+        boxes,
+        q1_s="double(q1) / 4e9",
+        median_s="double(q2) / 4e9",
+        q3_s="double(q3) / 4e9",
+        low_fence=f"bigint(ceil((q1 - {WHISKER_REACH} * (q3 - q1)) * 0.25))",
+        high_fence=f"bigint(floor((q3 + {WHISKER_REACH} * (q3 - q1)) * 0.25))",
+    )
+    return fenced.drop(*_QUARTILES)
+
+
+def _boxes_in_lists(lists: DataFrame, list_outliers: bool) -> DataFrame:
+    quartiles = {name: _listed_quartile("ns", quarters) for name, quarters in _QUARTILES.items()}
+    judged = derive(
+        _fenced(derive(_sorted_lists(lists), **quartiles)),
+        inside="filter(ns, value -> value >= low_fence AND value <= high_fence)",
+        outside="filter(ns, value -> value < low_fence OR value > high_fence)",
+    )
+    outliers = "outside AS outliers_ns" if list_outliers else "bigint(size(outside)) AS outliers"
+    return judged.selectExpr(
+        *STAGE_BUCKET,
+        "bigint(size(ns)) AS tasks",
+        "least(array_min(inside) / 1e9, q1_s) AS low_s",
+        *("q1_s", "median_s", "q3_s"),
+        "greatest(array_max(inside) / 1e9, q3_s) AS high_s",
+        outliers,
+    )
+
+
+def _boxes_in_blocks(values: DataFrame, list_outliers: bool) -> DataFrame:
     quartiles = {
-        f"q{quarters}": f"CAST({quartile('CAST(ns AS DECIMAL(19))', quarters)} AS DECIMAL(22, 2))"
-        for quarters in (1, 2, 3)
+        name: f"CAST({quartile(_exact('ns'), quarters)} * 4 AS DECIMAL(21))"
+        for name, quarters in _QUARTILES.items()
     }
     boxes = (
         ordered_values(values, STAGE_BUCKET, "ns", TASK)
         .groupBy(*STAGE_BUCKET)
         .agg(*named(**quartiles))
     )
-    # Values are whole nanoseconds, so rounding the exact fences inwards changes no verdict.
-    fenced = boxes.select(
-        *STAGE_BUCKET,
-        *named(
-            q1_s="double(q1) / 1e9",
-            median_s="double(q2) / 1e9",
-            q3_s="double(q3) / 1e9",
-            low_fence=f"bigint(ceil(q1 - {WHISKER_REACH} * (q3 - q1)))",
-            high_fence=f"bigint(floor(q3 + {WHISKER_REACH} * (q3 - q1)))",
-        ),
-    )
     judged = derive(
-        join_groups(values, materialize(fenced, "boxes"), STAGE_BUCKET),
+        join_groups(values, materialize(_fenced(boxes), "boxes"), STAGE_BUCKET),
         inside="ns BETWEEN low_fence AND high_fence",
     )
     outliers = (

@@ -1,15 +1,29 @@
 """Representing a group of tasks, usually a stage, by its mean task or by one whole task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runclock.functions.buckets import NAME_COLUMNS, TIME_COLUMNS, bucket_rows, with_bucket_value
+from runclock.functions.buckets import (
+    NAME_COLUMNS,
+    TIME_COLUMNS,
+    bucket_lists,
+    bucket_rows,
+    with_bucket_value,
+)
 from runclock.functions.expressions import derive, named
 from runclock.keys import STAGE, STAGE_BUCKET, TASK
-from runclock.operators.skew import group_size, join_groups, row_number, running
+from runclock.operators.skew import (
+    by_group_size,
+    first_rows,
+    group_size,
+    join_groups,
+    row_number,
+    running,
+)
 from runclock.operators.tasks import verified
 from runclock.profile import Profile
 
@@ -25,6 +39,8 @@ POSITIONS = {MIN: "1", MEDIAN: "tasks div 2 + 1", MAX: "tasks"}
 # Approximate quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 1_000
 
+_RANKED_FIGURES = [*product(RANKED_MODES, ("task_id", "ns")), (MAX, "executor_id")]
+
 
 def check_modes(modes: Sequence[str], allowed: Sequence[str] = MODES) -> None:
     """Raise ``ValueError`` unless ``modes`` is one or more distinct modes among ``allowed``."""
@@ -154,8 +170,40 @@ def representative_buckets(
     )
 
 
-def ranked_by_every_bucket(counted: DataFrame) -> DataFrame:
+def by_stage_size(
+    profile: Profile,
+    ordinary: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one method to the counted tasks of stages that fit into lists, another to the rest."""
+    return by_group_size(
+        profile.measured_tasks,
+        STAGE,
+        ordinary=lambda tasks: ordinary(profile.counted(tasks)),
+        large=lambda tasks: large(profile.counted(tasks)),
+    )
+
+
+def ranked_by_every_bucket(profile: Profile) -> DataFrame:
     """Each stage's best, median and worst task, with every one of its buckets as ranking key."""
+    return by_stage_size(profile, _rank_in_lists, _rank_in_blocks)
+
+
+def _rank_in_lists(counted: DataFrame) -> DataFrame:
+    lists = derive(
+        bucket_lists(counted, ["task_id", "executor_id"]),
+        tasks="size(ns)",
+        ns="transform(ns, value -> coalesce(value, 0))",
+    )
+    ordered = derive(lists, ordered="sort_array(arrays_zip(ns, task_id, executor_id))")
+    figures = {
+        f"{mode}_{column}": f"element_at(ordered, int({POSITIONS[mode]})).{column}"
+        for mode, column in _RANKED_FIGURES
+    }
+    return ordered.select(*STAGE_BUCKET, *named(**figures))
+
+
+def _rank_in_blocks(counted: DataFrame) -> DataFrame:
     rows = bucket_rows(counted, [*STAGE, "task_id", "executor_id"], keep_absent=True)
     ordered = running(
         derive(rows, present="ns IS NOT NULL", ns="coalesce(ns, 0)"),
@@ -165,18 +213,11 @@ def ranked_by_every_bucket(counted: DataFrame) -> DataFrame:
         position=row_number(),
         tasks=group_size(),
     )
-
-    def picked(mode: str, column: str) -> str:
-        return f"max(IF(position = {POSITIONS[mode]}, {column}, NULL))"
-
     figures = {
-        f"{mode}_{column}": picked(mode, column)
-        for mode in RANKED_MODES
-        for column in ("task_id", "ns")
+        f"{mode}_{column}": f"max(IF(position = {POSITIONS[mode]}, {column}, NULL))"
+        for mode, column in _RANKED_FIGURES
     }
-    ranked = ordered.groupBy(*STAGE_BUCKET).agg(
-        *named(**figures, max_executor_id=picked(MAX, "executor_id"), present="bool_or(present)")
-    )
+    ranked = ordered.groupBy(*STAGE_BUCKET).agg(*named(**figures, present="bool_or(present)"))
     return ranked.where("present").drop("present")
 
 
@@ -189,7 +230,4 @@ def nearly_median_tasks(profile: Profile) -> DataFrame:
         )
     )
     matches = join_groups(tasks, medians, [*STAGE, "finish_ms"])
-    numbered = derive(
-        matches, _tie=f"row_number() OVER (PARTITION BY {', '.join(STAGE)} ORDER BY task_id)"
-    )
-    return profile.counted(numbered.where("_tie = 1").drop("_tie"))
+    return profile.counted(first_rows(matches, STAGE, ["task_id"], 1))

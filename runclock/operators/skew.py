@@ -13,7 +13,7 @@ The number of cuts has a fixed upper bound, which makes both side tables safe to
 rows themselves are shuffled once. Without large groups, what remains is the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runclock.functions.expressions import derive, named
+from runclock.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.runclock.blockRows"
 DEFAULT_BLOCK_ROWS = 20_000
@@ -28,6 +29,8 @@ CUTS_PER_PARTITION = 32
 MAX_CUTS = 65_535
 # An ordinary group can draw a cut or two by chance; only a large one draws more.
 MIN_GROUP_CUTS = 3
+# A group of at most this many blocks may be gathered into lists within one row.
+MAX_LISTED_BLOCKS = 5
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -157,25 +160,32 @@ def running(
     return joined.select(*rows.columns, *named(**merged))
 
 
+def _window(by: Sequence[str], order: Sequence[str]) -> str:
+    # Run ids share long prefixes; a leading hash lets the sort tell groups apart at once.
+    group = ", ".join(by)
+    return f"PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(order)}"
+
+
 def _within(
     rows: DataFrame, by: list[str], order: Sequence[str], functions: dict[str, WindowFunction]
 ) -> DataFrame:
-    # Run ids share long prefixes; a leading hash lets the sort tell groups apart at once.
-    group = ", ".join(by)
-    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(order)}"
+    window = _window(by, order)
     values = {name: function.within.format(window=window) for name, function in functions.items()}
     return derive(rows, **values)
 
 
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def _choose_cuts(keyed: DataFrame, by: list[str], draw_by: Sequence[str]) -> pa.Table:
     """The sorted ``_cuts`` of each large group, never more than ``MAX_CUTS`` in all.
 
     The cuts are the rows with the smallest hashes: about one per ``block_rows`` rows, until there
     are enough to keep all shuffle partitions evenly busy.
     """
-    conf = keyed.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = _block_rows(keyed)
     return (
         keyed.selectExpr(*by, "_key", f"xxhash64({', '.join(draw_by)}) AS _draw")
         .where(f"_draw <= {2**64 // block_rows - 2**63 - 1}")
@@ -214,3 +224,35 @@ def join_groups(
     key_hash = f"xxhash64({', '.join(on)})"
     joined = derive(rows, _hash=key_hash).join(derive(groups, _hash=key_hash), ["_hash", *on], how)
     return joined.drop("_hash")
+
+
+def by_group_size(
+    rows: DataFrame,
+    by: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one method to the groups that can be gathered into lists, and another to the rest.
+
+    The groups are counted now. Both methods must return the same columns.
+    """
+    most = MAX_LISTED_BLOCKS * _block_rows(rows)
+    oversized = rows.groupBy(*by).count().where(f"count > {most}").select(*by)
+    if oversized.isEmpty():
+        return ordinary(rows)
+    oversized = materialize(oversized, "oversized")
+    return ordinary(join_groups(rows, oversized, by, "left_anti")).unionByName(
+        large(join_groups(rows, oversized, by, "left_semi"))
+    )
+
+
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group.
+
+    Up to a threshold, Spark applies such a limit before the shuffle too, so large groups shrink.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = derive(rows, _place=f"row_number() OVER ({_window(by, order)})")
+    else:
+        placed = running(rows, by, order, _place=row_number())
+    return placed.where(f"_place <= {int(count)}").drop("_place")

@@ -6,63 +6,73 @@ from runclock.functions.event_kinds import EXECUTOR_ADDED, WORK
 from runclock.operators import breakdown, distributions, runs
 from runclock.operators.representatives import MEAN, RANKED_MODES, TIME_TO_FINISH, check_modes
 from runclock.plans import jobs
-from runclock.plans.inputs import open_buckets, open_lines, open_profile, open_runs
+from runclock.plans.inputs import (
+    Folder,
+    open_buckets,
+    open_logs,
+    open_profile,
+    open_runs,
+    open_settings,
+)
 from runclock.sources.scratch import scratch_path
-from runclock.sources.settings import Settings
 
 
 def runtime_breakdown(
-    spark: SparkSession, folder: str, mode: str = MEAN, key: str = TIME_TO_FINISH, fold: bool = True
+    spark: SparkSession,
+    folder: Folder,
+    mode: str = MEAN,
+    key: str = TIME_TO_FINISH,
+    fold: bool = True,
 ) -> DataFrame:
     """Split each run's time into named buckets, from every stage's mean task and the driver."""
-    lines, settings = open_lines(spark, folder), Settings.from_folder(spark, folder)
+    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
     output = scratch_path(spark, "breakdown")
-    return jobs.publish_breakdown(lines, settings, output, mode=mode, key=key, fold=fold)
+    return jobs.publish_breakdown(logs, settings, output, mode=mode, key=key, fold=fold)
 
 
 def ranked_breakdown(
-    spark: SparkSession, folder: str, modes: tuple[str, ...] = RANKED_MODES
+    spark: SparkSession, folder: Folder, modes: tuple[str, ...] = RANKED_MODES
 ) -> DataFrame:
     """Break runs down by their stages' fastest, median and slowest task."""
     check_modes(modes)
     return breakdown.breakdown_by_mode(open_runs(spark, folder), modes)
 
 
-def detailed_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def detailed_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
     """Break runs down with the overheads kept apart and the tracked timer counted only once."""
     profile = open_runs(spark, folder)
     return breakdown.runtime_breakdown(profile, fold=False, subtract_accumulable=True)
 
 
 def sampled_breakdown(
-    spark: SparkSession, folder: str, sample_size: int = 20, seed: int = 0
+    spark: SparkSession, folder: Folder, sample_size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Estimate every run's breakdown from a few random tasks per stage."""
     return breakdown.sampled_breakdown(open_runs(spark, folder), sample_size, seed)
 
 
-def sum_buckets(spark: SparkSession, folder: str, mode: str = MEAN) -> DataFrame:
+def sum_buckets(spark: SparkSession, folder: Folder, mode: str = MEAN) -> DataFrame:
     """Sum the representative tasks' unfolded buckets over each run's stages, without the driver."""
     return breakdown.task_time_breakdown(open_buckets(spark, folder), mode, fold=False)
 
 
-def fold_overheads(spark: SparkSession, folder: str, mode: str = MEAN) -> DataFrame:
+def fold_overheads(spark: SparkSession, folder: Folder, mode: str = MEAN) -> DataFrame:
     """Sum the stages' buckets with shuffle and serialization time merged into one overhead."""
     return breakdown.task_time_breakdown(open_buckets(spark, folder), mode, fold=True)
 
 
-def run_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+def run_bottlenecks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell how much of each run was useful work, and name its largest bucket."""
     return breakdown.bottlenecks(breakdown.runtime_breakdown(open_runs(spark, folder)))
 
 
-def bucket_stats_summary(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_stats_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give each run's best-case, typical and worst-case time per bucket."""
     profile = open_runs(spark, folder)
-    statistics = distributions.bucket_statistics(profile.counted_tasks)
+    statistics = distributions.bucket_statistics(profile)
     return distributions.statistics_per_run(statistics, profile.gaps)
 
 
-def worst_case_delay(spark: SparkSession, folder: str) -> DataFrame:
+def worst_case_delay(spark: SparkSession, folder: Folder) -> DataFrame:
     """Measure how long each run's stages waited for their last task to start."""
     return runs.worst_case_delay(open_profile(spark, folder, (*WORK, EXECUTOR_ADDED)))

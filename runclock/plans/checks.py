@@ -2,37 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import TIMER
+from runclock.functions.event_kinds import TIMER, WORK
 from runclock.operators import catalogs, validation
 from runclock.plans import jobs
-from runclock.plans.inputs import open_lines, open_profile, open_runs
+from runclock.plans.inputs import Folder, open_lines, open_log, open_logs, open_runs, open_settings
+from runclock.profile import Profile
 from runclock.sources.scratch import scratch_path
-from runclock.sources.settings import Settings
 
 
-def check_tasks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def check_tasks(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
     """Account for every task left out of a run's profile, and test the timing identities."""
-    lines, settings = open_lines(spark, folder), Settings.from_folder(spark, folder)
-    return jobs.check_logs(lines, settings, scratch_path(spark, "checks"), strict=strict)
+    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    return jobs.check_logs(logs, settings, scratch_path(spark, "checks"), strict=strict)
 
 
-def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_run(spark: SparkSession, folder: Folder) -> DataFrame:
     """Prove that every breakdown adds up to its run's wall time."""
     return validation.reconcile(open_runs(spark, folder))
 
 
-def rule_audit(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def rule_audit(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
     """Find missing phase rules, dead settings and driver labels that do not fit."""
-    lines, settings = open_lines(spark, folder), Settings.from_folder(spark, folder)
-    return jobs.audit_settings(lines, settings, strict=strict)
+    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    return jobs.audit_settings(logs, settings, strict=strict)
 
 
-def accumulable_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def accumulable_catalog(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the accumulables that each algorithm's tasks report."""
-    profile = open_profile(spark, folder, details=TIMER, tracked_only=False)
+    profile = Profile(open_log(spark, folder, WORK, TIMER), open_settings(spark, folder))
     return catalogs.accumulable_catalog(profile)
 
 
-def time_metric_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def time_metric_catalog(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show which time metrics each Spark version logs, to catch schema drift."""
     return catalogs.time_metric_catalog(open_lines(spark, folder))

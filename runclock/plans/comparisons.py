@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import APPLICATION, STAGE_COMPLETED
 from runclock.functions.expressions import is_finite, named
 from runclock.keys import CLUSTER_SIZE, RUN
 from runclock.operators import charts, comparison, scaling, trends
@@ -12,16 +11,14 @@ from runclock.operators.breakdown import runtime_breakdown
 from runclock.operators.runs import sized_runs, timed_runs
 from runclock.operators.stages import with_registry
 from runclock.plans import jobs
-from runclock.plans.inputs import open_lines, open_profile, open_runs
+from runclock.plans.inputs import Folder, open_logs, open_runs, open_settings, open_stages
 from runclock.profile import Profile
 from runclock.sources.baseline import unusable_timings
 from runclock.sources.scratch import scratch_path
-from runclock.sources.settings import Settings
 from runclock.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-_STAGES_AND_BOUNDS = (STAGE_COMPLETED, *APPLICATION)
 _WARNED_ROWS = 20
 
 
@@ -33,12 +30,12 @@ def _sized_breakdown(profile: Profile) -> DataFrame:
     return runtime_breakdown(profile).join(sized_runs(profile), RUN)
 
 
-def bucket_universe(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_universe(spark: SparkSession, folder: Folder) -> DataFrame:
     """Collect the bucket names over all runs of each algorithm."""
     return charts.bucket_universe(_registered_breakdown(open_runs(spark, folder)))
 
 
-def bucket_order(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_order(spark: SparkSession, folder: Folder) -> DataFrame:
     """Put each algorithm's bucket names in chart order."""
     profile = open_runs(spark, folder)
     names = charts.bucket_universe(_registered_breakdown(profile))
@@ -46,7 +43,7 @@ def bucket_order(spark: SparkSession, folder: str) -> DataFrame:
     return ordered.select("algo", "bucket", "position", "runs")
 
 
-def stack_offsets(spark: SparkSession, folder: str) -> DataFrame:
+def stack_offsets(spark: SparkSession, folder: Folder) -> DataFrame:
     """Stack every run's breakdown as a bar of its own, unregistered runs in the default order."""
     profile = open_runs(spark, folder)
     rows = with_registry(runtime_breakdown(profile), profile.settings.runs, "left")
@@ -54,51 +51,51 @@ def stack_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return bars.select("run_id", "bucket", "position", "seconds", "bottom_s", "top_s")
 
 
-def scaling_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def scaling_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
     """Put all runs of each algorithm side by side by cluster size, as stacked bars."""
-    lines, settings = open_lines(spark, folder), Settings.from_folder(spark, folder)
-    return jobs.publish_scaling_chart(lines, settings, scratch_path(spark, "chart"))
+    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    return jobs.publish_scaling_chart(logs, settings, scratch_path(spark, "chart"))
 
 
-def scaling_by_nodes(spark: SparkSession, folder: str, wide: bool = False) -> DataFrame:
+def scaling_by_nodes(spark: SparkSession, folder: Folder, wide: bool = False) -> DataFrame:
     """Combine repeated runs into one grid of buckets by cluster size per algorithm."""
     grid = scaling.scaling_grid(_sized_breakdown(open_runs(spark, folder)))
     return scaling.widen_grid(grid) if wide else grid
 
 
-def scaling_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+def scaling_efficiency(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give each algorithm's speedup, parallel efficiency and cost at every cluster size."""
-    return scaling.scaling_efficiency(timed_runs(open_profile(spark, folder, _STAGES_AND_BOUNDS)))
+    return scaling.scaling_efficiency(timed_runs(open_stages(spark, folder)))
 
 
-def bucket_scaling_exponents(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_scaling_exponents(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find which buckets shrink and which grow with the cluster, as power-law exponents."""
     return scaling.scaling_exponents(_sized_breakdown(open_runs(spark, folder)))
 
 
-def scaling_model(spark: SparkSession, folder: str) -> DataFrame:
+def scaling_model(spark: SparkSession, folder: Folder) -> DataFrame:
     """Fit serial, parallel and per-node time for each algorithm, and predict a larger cluster."""
-    return scaling.scaling_model(timed_runs(open_profile(spark, folder, _STAGES_AND_BOUNDS)))
+    return scaling.scaling_model(timed_runs(open_stages(spark, folder)))
 
 
-def run_regressions(spark: SparkSession, folder: str, history: int = 5) -> DataFrame:
+def run_regressions(spark: SparkSession, folder: Folder, history: int = 5) -> DataFrame:
     """Compare every bucket of a run with recent runs of the same algorithm and cluster size."""
     profile = open_runs(spark, folder)
     return trends.regressions(runtime_breakdown(profile), sized_runs(profile), history)
 
 
-def run_stage_diff(spark: SparkSession, folder: str) -> DataFrame:
+def run_stage_diff(spark: SparkSession, folder: Folder) -> DataFrame:
     """Compare each run with its algorithm's previous run, stage by stage."""
-    return trends.stage_differences(open_profile(spark, folder, _STAGES_AND_BOUNDS))
+    return trends.stage_differences(open_stages(spark, folder))
 
 
-def fleet_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_time_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Report where the cluster's node-hours went, by week, algorithm and bucket."""
     profile = open_runs(spark, folder)
     return trends.fleet_rollup(runtime_breakdown(profile), sized_runs(profile, finished=False))
 
 
-def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def load_baseline(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the baseline's rows, whether each is usable, and how many registered runs it fits."""
     counts = read_table(spark, folder, "runs").groupBy(*CLUSTER_SIZE).agg(*named(runs="count(*)"))
     rows = read_table(spark, folder, "baseline").join(counts, CLUSTER_SIZE, "left")
@@ -111,7 +108,7 @@ def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def baseline_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
     """Stack the timings measured outside Spark by cluster size, and warn of unusable ones."""
     baseline = read_table(spark, folder, "baseline")
     if ignored := [tuple(row) for row in unusable_timings(baseline).take(_WARNED_ROWS)]:
@@ -120,25 +117,25 @@ def baseline_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_to_baseline(
-    spark: SparkSession, folder: str, keep_baseline_only: bool = False
+    spark: SparkSession, folder: Folder, keep_baseline_only: bool = False
 ) -> DataFrame:
     """Compare each run, bucket by bucket, with other systems at the same cluster size."""
     return jobs.publish_comparison(
-        open_lines(spark, folder),
-        Settings.from_folder(spark, folder),
+        open_logs(spark, folder),
+        open_settings(spark, folder),
         read_table(spark, folder, "baseline"),
         scratch_path(spark, "comparison"),
         keep_baseline_only=keep_baseline_only,
     )
 
 
-def bucket_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show which buckets Spark and another system share, and which only one of them has."""
     registered = _registered_breakdown(open_runs(spark, folder))
     return comparison.bucket_overlap(registered, read_table(spark, folder, "baseline"))
 
 
-def baseline_gap_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_gap_attribution(spark: SparkSession, folder: Folder) -> DataFrame:
     """Explain how much slower each run is than the other system, and where that comes from."""
     registered = _registered_breakdown(open_runs(spark, folder))
     return comparison.gap_attribution(registered, read_table(spark, folder, "baseline"))

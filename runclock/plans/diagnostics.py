@@ -20,81 +20,81 @@ from runclock.operators import (
     trends,
 )
 from runclock.operators.critical_path import critical_paths
-from runclock.plans.inputs import open_buckets, open_kind, open_log, open_profile
+from runclock.plans.inputs import Folder, open_buckets, open_kind, open_log, open_profile
 from runclock.sources.scratch import scratch_path
 from runclock.sources.tables import publish
 
 
-def straggler_tasks(spark: SparkSession, folder: str) -> DataFrame:
+def straggler_tasks(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the tasks that ran much longer than their stage's typical task, and why."""
     return stragglers.straggler_tasks(open_buckets(spark, folder))
 
 
-def worst_tail_stages(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+def worst_tail_stages(spark: SparkSession, folder: Folder, top: int = 10) -> DataFrame:
     """Rank each algorithm's stages by the time lost waiting for their slowest tasks."""
     return stragglers.worst_tails(open_profile(spark, folder), top)
 
 
-def host_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def host_scorecard(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find machines that fail, straggle or hold up stages more than their share."""
     return stragglers.host_scorecard(open_profile(spark, folder, details=["host"]))
 
 
-def executor_utilization(spark: SparkSession, folder: str) -> DataFrame:
+def executor_utilization(spark: SparkSession, folder: Folder) -> DataFrame:
     """Measure how much of its lifetime and cores each executor spent on tasks."""
     return executors.utilization(open_log(spark, folder, (TASK_END, *EXECUTORS, *APPLICATION)))
 
 
-def executor_warmup(spark: SparkSession, folder: str) -> DataFrame:
+def executor_warmup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show how much deserialization time comes from an executor's first tasks."""
     return executors.warmup(open_profile(spark, folder))
 
 
-def task_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+def task_concurrency(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show how long each run spent at each level of parallelism."""
     return concurrency.task_concurrency(open_log(spark, folder, [TASK_END]).tasks)
 
 
-def stage_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def stage_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find runs whose stages ran side by side, and their true driver-only time."""
     log = open_log(spark, folder, (STAGE_COMPLETED, *APPLICATION))
     return concurrency.stage_overlap(log.stages, log.bounds)
 
 
-def stage_critical_path(spark: SparkSession, folder: str) -> DataFrame:
+def stage_critical_path(spark: SparkSession, folder: Folder) -> DataFrame:
     """Follow stage dependencies to find which stages decide a job's length and which have slack."""
     return critical_paths(open_kind(spark, folder, STAGE_COMPLETED, ["parent_ids"]).stages)
 
 
-def iteration_drift(spark: SparkSession, folder: str) -> DataFrame:
+def iteration_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find iterative programs whose repeated stages get slower or faster during the run."""
     return trends.iteration_drift(open_log(spark, folder, [STAGE_COMPLETED]).stages)
 
 
-def failed_task_waste(spark: SparkSession, folder: str) -> DataFrame:
+def failed_task_waste(spark: SparkSession, folder: Folder) -> DataFrame:
     """Account for the executor time lost to failed and killed tasks."""
     log = open_log(spark, folder, [TASK_END], ["reason", "killed", "speculative"])
     return failures.wasted_task_time(log.tasks)
 
 
-def stage_retry_cost(spark: SparkSession, folder: str) -> DataFrame:
+def stage_retry_cost(spark: SparkSession, folder: Folder) -> DataFrame:
     """Measure what retried stages cost, and link them to executors lost meanwhile."""
     return failures.retry_cost(open_log(spark, folder, (*WORK, EXECUTOR_REMOVED)))
 
 
-def task_launch_rate(spark: SparkSession, folder: str) -> DataFrame:
+def task_launch_rate(spark: SparkSession, folder: Folder) -> DataFrame:
     """Split start delay into the driver's launch ramp and the wait for a free core."""
     return stage_diagnostics.launch_rate(open_profile(spark, folder))
 
 
-def stage_skew_causes(spark: SparkSession, folder: str) -> DataFrame:
+def stage_skew_causes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell whether uneven task times go with uneven data or with garbage collection."""
     profile = open_profile(spark, folder, details=["bytes_read", "gc_ms"])
     return stage_diagnostics.skew_causes(profile)
 
 
 def weekly_delay_quantiles(
-    spark: SparkSession, folder: str, summary_path: str | None = None
+    spark: SparkSession, folder: Folder, summary_path: str | None = None
 ) -> DataFrame:
     """Store daily sketches of task delays, and merge them into weekly percentiles."""
     daily = sketches.daily_delay_summaries(open_profile(spark, folder).counted_tasks)
@@ -103,7 +103,7 @@ def weekly_delay_quantiles(
 
 
 def approx_fleet_activity(
-    spark: SparkSession, folder: str, summary_path: str | None = None
+    spark: SparkSession, folder: Folder, summary_path: str | None = None
 ) -> DataFrame:
     """Store daily sketches of active runs, executors and hosts, and count them by day and week."""
     daily = sketches.daily_activity_summaries(open_kind(spark, folder, TASK_END, ["host"]).tasks)

@@ -18,6 +18,7 @@ from runclock.keys import RUN
 from runclock.operators.decode import decode_lines, standing_events, usable_events
 from runclock.operators.stages import with_registry
 from runclock.profile import EventLog
+from runclock.session import fine_splits
 from runclock.sources.log_files import read_log_files
 from runclock.sources.versioned import VersionedTable
 
@@ -52,8 +53,8 @@ class IngestedLogs:
             line="IF(event IS NULL, line, NULL)",
         )
         tagged = with_registry(rows.drop("status"), registry, "left")
-        with self._store.loading(uuid.uuid4().hex) as version:
-            by_run = tagged.sortWithinPartitions("table", "run_id", "line_no")
+        with fine_splits(lines.sparkSession), self._store.loading(uuid.uuid4().hex) as version:
+            by_run = tagged.hint("rebalance", *RUN).sortWithinPartitions("table", *RUN, "line_no")
             stored = self._store.write(version, "rows", by_run, partition_by=["table"])
             self._store.write(version, "keys", stored.select(*RUN).distinct())
 

@@ -1,53 +1,98 @@
-"""Opening a folder of input tables, decoding no more of the logs than a report needs."""
+"""Opening a folder of input tables for the ready-made reports.
+
+Given a path, a report decodes no more of the logs than it needs. Given a ``DecodedFolder``, any
+number of reports share one decoding.
+"""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import APPLICATION, TIMER, WORK, EventKind
+from runclock.functions.event_kinds import APPLICATION, STAGE_COMPLETED, TIMER, WORK, EventKind
 from runclock.operators.decode import decode_events, standing_events
-from runclock.profile import EventLog, Profile
+from runclock.profile import EventLog, Logs, Profile
 from runclock.sources.settings import Settings
 from runclock.sources.tables import read_table
 
 
-def open_lines(spark: SparkSession, folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class DecodedFolder:
+    """A folder of input tables whose logs are already decoded. It stands in for the path."""
+
+    path: str
+    profile: Profile
+
+    def __str__(self) -> str:
+        return self.path
+
+
+Folder = str | DecodedFolder
+
+
+def decode_folder(spark: SparkSession, folder: str, log: EventLog | None = None) -> DecodedFolder:
+    """Decode the folder's log lines now, or use ``log``, such as ingested tables, instead."""
+    log = log or EventLog.from_lines(open_lines(spark, folder))
+    return DecodedFolder(str(folder), Profile(log, open_settings(spark, folder)))
+
+
+def open_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """The raw log lines."""
     return read_table(spark, folder, "log_lines")
 
 
+def open_logs(spark: SparkSession, folder: Folder) -> Logs:
+    """The logs in the most convenient form that the folder has."""
+    return folder.profile.log if isinstance(folder, DecodedFolder) else open_lines(spark, folder)
+
+
+def open_settings(spark: SparkSession, folder: Folder) -> Settings:
+    """The registry and the settings."""
+    return Settings.from_folder(spark, str(folder))
+
+
 def open_kind(
-    spark: SparkSession, folder: str, kind: EventKind, details: Collection[str] = ()
+    spark: SparkSession, folder: Folder, kind: EventKind, details: Collection[str] = ()
 ) -> EventLog:
     """One kind of event, decoded lazily: for reports that read it exactly once."""
+    if isinstance(folder, DecodedFolder):
+        return folder.profile.log
     events = decode_events(open_lines(spark, folder), [kind], details)
     return EventLog.view(standing_events(events, [kind]), [kind])
 
 
 def open_log(
-    spark: SparkSession, folder: str, kinds: Sequence[EventKind], details: Collection[str] = ()
+    spark: SparkSession, folder: Folder, kinds: Sequence[EventKind], details: Collection[str] = ()
 ) -> EventLog:
     """The given kinds of events, without settings."""
+    if isinstance(folder, DecodedFolder):
+        return folder.profile.log
     return EventLog.from_lines(open_lines(spark, folder), kinds, details)
 
 
 def open_profile(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     kinds: Sequence[EventKind] = WORK,
     details: Collection[str] = (),
-    tracked_only: bool = True,
 ) -> Profile:
     """The given kinds of events, by default tasks and stages, with the folder's settings."""
-    settings = Settings.from_folder(spark, folder)
-    return Profile.from_lines(open_lines(spark, folder), settings, kinds, details, tracked_only)
+    if isinstance(folder, DecodedFolder):
+        return folder.profile
+    lines = open_lines(spark, folder)
+    return Profile.for_report(lines, open_settings(spark, folder), kinds, details)
+
+
+def open_stages(spark: SparkSession, folder: Folder) -> Profile:
+    """What it takes to place stages and driver gaps within their runs."""
+    return open_profile(spark, folder, (STAGE_COMPLETED, *APPLICATION))
 
 
-def open_buckets(spark: SparkSession, folder: str) -> Profile:
+def open_buckets(spark: SparkSession, folder: Folder) -> Profile:
     """What it takes to split tasks into buckets."""
     return open_profile(spark, folder, WORK, TIMER)
 
 
-def open_runs(spark: SparkSession, folder: str) -> Profile:
+def open_runs(spark: SparkSession, folder: Folder) -> Profile:
     """What it takes to split whole runs into buckets."""
     return open_profile(spark, folder, (*WORK, *APPLICATION), TIMER)

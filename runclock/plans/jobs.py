@@ -1,6 +1,6 @@
-"""End-to-end batch jobs: from log lines and settings to published tables.
+"""End-to-end batch jobs: from logs and settings to published tables.
 
-``lines`` has ``run_id``, ``line_no`` and ``line``; it may be a table or ``read_log_files``. Every
+``logs`` are raw lines, from a table or from ``read_log_files``, or a decoded ``EventLog``. Every
 ``output`` must be a new path. Each job returns its main result, read from what it wrote.
 """
 
@@ -12,15 +12,15 @@ from runclock.operators.breakdown import runtime_breakdown
 from runclock.operators.representatives import MEAN, TIME_TO_FINISH, check_modes
 from runclock.operators.stages import with_registry
 from runclock.operators.tasks import IDENTITIES_HOLD
-from runclock.profile import Profile
+from runclock.profile import Logs, Profile
 from runclock.sources.scratch import materialize
 from runclock.sources.settings import Settings
 from runclock.sources.tables import publish
 
 
-def _checked_breakdown(lines: DataFrame, settings: Settings, mode: str, **options) -> DataFrame:
+def _checked_breakdown(logs: Logs, settings: Settings, mode: str, **options) -> DataFrame:
     check_modes([mode])
-    profile = Profile.from_lines(lines, settings, (*WORK, *APPLICATION), TIMER, tracked_only=True)
+    profile = Profile.for_report(logs, settings, (*WORK, *APPLICATION), TIMER)
     if mode != MEAN:
         # The mean verifies every task as it goes. The other modes use only a few tasks.
         broken = profile.counted_tasks.where(f"NOT {IDENTITIES_HOLD}").select("run_id", "task_id")
@@ -29,7 +29,7 @@ def _checked_breakdown(lines: DataFrame, settings: Settings, mode: str, **option
 
 
 def publish_breakdown(
-    lines: DataFrame,
+    logs: Logs,
     settings: Settings,
     output: str,
     *,
@@ -44,21 +44,21 @@ def publish_breakdown(
     The options are those of ``breakdown_by_mode``.
     """
     options = {"key": key, "fold": fold, "subtract_accumulable": subtract_accumulable, "seed": seed}
-    breakdown = _checked_breakdown(lines, settings, mode, **options)
+    breakdown = _checked_breakdown(logs, settings, mode, **options)
     return publish(breakdown, output, ["run_id", "bucket"])
 
 
 def publish_scaling_chart(
-    lines: DataFrame, settings: Settings, output: str, *, mode: str = MEAN, fold: bool = True
+    logs: Logs, settings: Settings, output: str, *, mode: str = MEAN, fold: bool = True
 ) -> DataFrame:
     """Stack the breakdowns of all registered runs by cluster size, and store them by algorithm."""
-    breakdown = _checked_breakdown(lines, settings, mode, fold=fold)
+    breakdown = _checked_breakdown(logs, settings, mode, fold=fold)
     chart = charts.scaling_chart(breakdown, settings.runs, settings.bucket_layouts)
     return publish(chart, output, ["algo", "bar", "position"])
 
 
 def publish_comparison(
-    lines: DataFrame,
+    logs: Logs,
     settings: Settings,
     baseline: DataFrame,
     output: str,
@@ -66,7 +66,7 @@ def publish_comparison(
     keep_baseline_only: bool = False,
 ) -> DataFrame:
     """Compare every run with the ``baseline``, bucket by bucket, and store the result by run."""
-    registered = with_registry(_checked_breakdown(lines, settings, MEAN), settings.runs)
+    registered = with_registry(_checked_breakdown(logs, settings, MEAN), settings.runs)
     if keep_baseline_only:
         registered = materialize(registered, "breakdown")
     compared = comparison.compare_to_baseline(registered, baseline, keep_baseline_only)
@@ -74,14 +74,14 @@ def publish_comparison(
 
 
 def check_logs(
-    lines: DataFrame, settings: Settings, output: str, *, strict: bool = False
+    logs: Logs, settings: Settings, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Store the offending tasks in ``output/tasks`` and a verdict per run in ``output/runs``.
 
     With ``strict``, raise ``ValidationError`` after writing both if any run is not ok.
     """
     kinds = (*WORK, *APPLICATION, LAST_EVENT)
-    profile = Profile.from_lines(lines, settings, kinds, TIMER, tracked_only=True)
+    profile = Profile.for_report(logs, settings, kinds, TIMER)
     offenders = validation.offending_tasks(profile)
     offenders = publish(offenders, f"{output}/tasks", ["run_id", "task_id"])
     accounts = publish(validation.task_accounts(profile, offenders), f"{output}/runs", ["run_id"])
@@ -90,13 +90,13 @@ def check_logs(
     return accounts
 
 
-def audit_settings(lines: DataFrame, settings: Settings, *, strict: bool = False) -> DataFrame:
+def audit_settings(logs: Logs, settings: Settings, *, strict: bool = False) -> DataFrame:
     """Check the settings against all logs; nothing is published.
 
     With ``strict``, raise ``ValidationError`` on an unmapped call site or a label that clashes
     or is out of range.
     """
-    profile = Profile.from_lines(lines, settings, WORK, TIMER, tracked_only=True)
+    profile = Profile.for_report(logs, settings, WORK, TIMER)
     findings = validation.audit_settings(profile)
     if strict:
         findings = materialize(findings, "findings")

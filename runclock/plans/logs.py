@@ -14,19 +14,17 @@ from runclock.functions.expressions import named
 from runclock.keys import RUN, STAGE
 from runclock.operators import runs, stages
 from runclock.operators.decode import classify_lines
-from runclock.plans.inputs import open_kind, open_lines, open_log, open_profile
+from runclock.plans.inputs import Folder, open_kind, open_lines, open_log, open_profile, open_stages
 from runclock.sources.tables import read_table
 
-_STAGES_AND_BOUNDS = (STAGE_COMPLETED, *APPLICATION)
 
-
-def scan_event_log(spark: SparkSession, folder: str) -> DataFrame:
+def scan_event_log(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell each distinct log line to be an event, blank or malformed."""
     lines = classify_lines(open_lines(spark, folder))
     return lines.select("run_id", "line_no", "status", "event").distinct()
 
 
-def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
+def scan_runs(spark: SparkSession, folder: Folder) -> DataFrame:
     """List every delivered log with its algorithm, cluster size and number of distinct lines."""
     logs = open_lines(spark, folder).groupBy("run_id").agg(*named(lines="count(DISTINCT line_no)"))
     tagged = stages.with_registry(logs, read_table(spark, folder, "runs"), "left")
@@ -34,41 +32,41 @@ def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_event_type(
-    spark: SparkSession, folder: str, kind: EventKind = EXECUTOR_ADDED
+    spark: SparkSession, folder: Folder, kind: EventKind = EXECUTOR_ADDED
 ) -> DataFrame:
     """Return the events of one kind with their typed fields; by default, added executors."""
     return open_kind(spark, folder, kind, details=kind.fields)[kind]
 
 
-def app_bounds(spark: SparkSession, folder: str) -> DataFrame:
+def app_bounds(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give the first start and the first end that each application logged."""
     return open_log(spark, folder, APPLICATION).bounds
 
 
-def executor_count(spark: SparkSession, folder: str) -> DataFrame:
+def executor_count(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count how often each run added an executor."""
     log = open_log(spark, folder, [EXECUTOR_ADDED, LAST_EVENT])
     return log.run_ids.join(log.executor_counts, RUN, "left").fillna(0, ["executors"])
 
 
-def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+def run_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Report every run's bounds, executors, stages, tasks, driver time and run time."""
     kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, LAST_EVENT)
     return runs.run_summary(open_profile(spark, folder, kinds))
 
 
-def run_time(spark: SparkSession, folder: str) -> DataFrame:
+def run_time(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give the wall, net and padded time of every run that started and ended."""
-    times = runs.run_times(open_profile(spark, folder, _STAGES_AND_BOUNDS))
+    times = runs.run_times(open_stages(spark, folder))
     return times.where("wall_s IS NOT NULL").select("run_id", "wall_s", "net_s", "padded_s")
 
 
-def stage_names(spark: SparkSession, folder: str) -> DataFrame:
+def stage_names(spark: SparkSession, folder: Folder) -> DataFrame:
     """List each run's distinct stage names and call sites, to write phase rules from."""
     return stages.stage_names(open_lines(spark, folder))
 
 
-def stage_table(spark: SparkSession, folder: str) -> DataFrame:
+def stage_table(spark: SparkSession, folder: Folder) -> DataFrame:
     """List the completed stage attempts with their bounds, phase and exclusion."""
     return open_profile(spark, folder, [STAGE_COMPLETED]).stages.select(
         *STAGE,
@@ -77,36 +75,36 @@ def stage_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+def stage_durations(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give each stage's time from submission to completion."""
     return open_kind(spark, folder, STAGE_COMPLETED).stages.select(*STAGE, "duration_ms")
 
 
-def stage_call_site(spark: SparkSession, folder: str) -> DataFrame:
+def stage_call_site(spark: SparkSession, folder: Folder) -> DataFrame:
     """Give each stage's call site: its name without the line number."""
     return open_kind(spark, folder, STAGE_COMPLETED).stages.select(*STAGE, "call_site")
 
 
-def assign_phase(spark: SparkSession, folder: str) -> DataFrame:
+def assign_phase(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show each stage's phase, and which rule, if any, decided it."""
     return open_profile(spark, folder, [STAGE_COMPLETED]).stages.select(
         *STAGE, "algo", "call_site", "phase", "mapped", "rule_stage_id"
     )
 
 
-def driver_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def driver_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find the driver's time before, between and after stages, each gap with its bucket."""
-    gaps = open_profile(spark, folder, _STAGES_AND_BOUNDS).gaps
+    gaps = open_stages(spark, folder).gaps
     return gaps.select("run_id", "gap_index", "after_stage_id", "gap_ms", "bucket")
 
 
-def label_driver_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def label_driver_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Total each run's driver gaps by bucket, with labelled gaps under their own names."""
     gaps = driver_gaps(spark, folder)
     return gaps.groupBy("run_id", "bucket").agg(*named(gaps="count(*)", gap_ms="sum(gap_ms)"))
 
 
-def driver_time(spark: SparkSession, folder: str) -> DataFrame:
+def driver_time(spark: SparkSession, folder: Folder) -> DataFrame:
     """Total each run's known driver gaps, also where the run has no start or end yet."""
     gaps = driver_gaps(spark, folder)
     return gaps.groupBy("run_id").agg(*named(known_gaps="count(gap_ms)", gap_ms="sum(gap_ms)"))

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import APPLICATION, STAGE_COMPLETED
 from runclock.operators import timelines
 from runclock.operators.representatives import MAX, MIN
-from runclock.plans.inputs import open_buckets, open_profile, open_runs
+from runclock.plans.inputs import Folder, open_buckets, open_runs, open_stages
 
 
 def task_timeline(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     stage_ids: list[int] | None = None,
     executor_ids: list[str] | None = None,
 ) -> DataFrame:
@@ -20,7 +19,7 @@ def task_timeline(
 
 def executor_timeline(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     modes: tuple[str, ...] = (MIN, MAX),
     executor_ids: list[str] | None = None,
     seed: int = 0,
@@ -29,7 +28,6 @@ def executor_timeline(
     return timelines.executor_timeline(open_runs(spark, folder), modes, executor_ids, seed)
 
 
-def driver_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def driver_timeline(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show when the driver worked and when each stage began and ended."""
-    profile = open_profile(spark, folder, (STAGE_COMPLETED, *APPLICATION))
-    return timelines.driver_timeline(profile.gaps)
+    return timelines.driver_timeline(open_stages(spark, folder).gaps)

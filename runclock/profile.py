@@ -131,6 +131,10 @@ class EventLog:
         return self[LAST_EVENT].select("run_id")
 
 
+# Raw lines with ``run_id``, ``line_no`` and ``line``, or the events already decoded from them.
+Logs = DataFrame | EventLog
+
+
 @dataclass(frozen=True)
 class Profile:
     """An event log together with the settings that say how to attribute its time."""
@@ -158,6 +162,19 @@ class Profile:
             events = drop_untracked(events, settings.accumulables)
         return cls(EventLog.store(standing_events(events, kinds), kinds), settings)
 
+    @classmethod
+    def for_report(
+        cls,
+        logs: Logs,
+        settings: Settings,
+        kinds: Sequence[EventKind],
+        details: Collection[str] = (),
+    ) -> Self:
+        """Use logs that are already decoded, or decode no more of raw ones than is named."""
+        if isinstance(logs, EventLog):
+            return cls(logs, settings)
+        return cls.from_lines(logs, settings, kinds, details, tracked_only=True)
+
     @cached_property
     def stages(self) -> DataFrame:
         """All stages with their algorithm, phase, exclusion and tracked timer."""

@@ -6,6 +6,9 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# No split is made smaller than this cost, whose default of 4 MB holds some 80 MB of log text.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+
 DEFAULTS = {
     "spark.app.name": "runclock",
     "spark.ui.enabled": "false",
@@ -13,6 +16,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports share most of their generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **_SMALL_SPLITS,
 }
 SPLITS_PER_CORE = 4
 
@@ -50,7 +54,4 @@ def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
     ordinary tables would leave most cores idle. Large inputs are not affected.
     """
     splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    return unless_set(
-        spark,
-        {"spark.sql.files.minPartitionNum": str(splits), "spark.sql.files.openCostInBytes": "1m"},
-    )
+    return unless_set(spark, {"spark.sql.files.minPartitionNum": str(splits), **_SMALL_SPLITS})

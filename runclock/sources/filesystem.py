@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's ``(FileSystem, Path)`` pair for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

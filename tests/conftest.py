@@ -20,6 +20,9 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run many short jobs, for which the JVM's optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests use an awkward one.

@@ -37,10 +37,10 @@ def test_task_times_and_gaps_of_the_golden_run(golden_profile):
 
 
 def test_start_delay_distribution_of_the_golden_run(golden_profile):
-    tasks = golden_profile.counted_tasks
-    (box,) = distributions.box_statistics(tasks, [1], ["Task Start Delay"], False).collect()
+    boxes = distributions.box_statistics(golden_profile, [1], ["Task Start Delay"], False)
+    (box,) = boxes.collect()
     assert box[4:] == pytest.approx((3, 0.1, 0.15, 0.2, 2.2, 4.2, 0))
-    spreads = distributions.bucket_spread(tasks)
+    spreads = distributions.bucket_spread(golden_profile.counted_tasks)
     spread = spreads.where("stage_id = 1 AND bucket = 'Task Start Delay'")
     assert spread.first()[5:] == pytest.approx((1.5, 1.909625, 1.102522), abs=1e-6)
 
