@@ -6,6 +6,7 @@ and ``runclock.streaming`` keeps results current as lines arrive.
 """
 
 from runclock.operators.breakdown import breakdown_by_mode, runtime_breakdown
+from runclock.plans.inputs import Inputs
 from runclock.profile import EventLog, Profile
 from runclock.session import build_session
 from runclock.sources.baseline import baseline_from_mapping
@@ -15,6 +16,7 @@ from runclock.sources.settings import Settings
 
 __all__ = [
     "EventLog",
+    "Inputs",
     "Profile",
     "Settings",
     "baseline_from_mapping",

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.operators.representatives import MEAN, MODES, TIME_TO_FINISH
 from runclock.operators.validation import ValidationError
 from runclock.plans import ingest, jobs
-from runclock.plans.catalog import REPORTS
+from runclock.plans.catalog import REPORTS, options_of, publish_reports
+from runclock.plans.inputs import Inputs, MissingInputError, open_logs, open_settings, open_table
+from runclock.profile import Logs
 from runclock.session import build_session
+from runclock.sources.baseline import baseline_from_config
 from runclock.sources.log_files import read_log_files
 from runclock.sources.scratch import scratch_path, scratch_scope
 from runclock.sources.settings import Settings
@@ -28,18 +31,32 @@ from runclock.streaming.reports import LIVE_REPORTS
 _STREAMS_WITH_STATE = {"events": EventTable, "open_tasks": OpenTasks}
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    """The tables of ``--tables``, except for what the other arguments give."""
+    tables, settings = {}, None
+    if args.settings:
+        config = json.loads(Path(args.settings).read_text("utf-8"))
+        if "baseline" in config:
+            tables["baseline"] = baseline_from_config(spark, config["baseline"])
+        settings = Settings.from_config(spark, config)
+    if args.logs:
+        tables["log_lines"] = read_log_files(spark, *args.logs)
+    elif args.lines:
+        tables["log_lines"] = spark.read.schema(SCHEMAS["log_lines"]).parquet(args.lines)
+    log = ingest.IngestedLogs(spark, args.ingested).event_log() if args.ingested else None
+    return Inputs(spark, args.tables, tables, settings, log)
+
+
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
-    if args.settings is None:
-        return Settings.of(spark)
-    if args.settings.endswith(".json"):
-        return Settings.from_config(spark, json.loads(Path(args.settings).read_text("utf-8")))
-    return Settings.from_folder(spark, args.settings)
+    return open_settings(spark, _inputs(spark, args))
+
+
+def _logs_and_settings(inputs: Inputs) -> tuple[Logs, Settings]:
+    return open_logs(inputs.spark, inputs), open_settings(inputs.spark, inputs)
 
 
-def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.lines:
-        return spark.read.schema(SCHEMAS["log_lines"]).parquet(args.lines)
-    return read_log_files(spark, *args.logs)
+def _output(spark: SparkSession, args: argparse.Namespace) -> str:
+    return args.output or scratch_path(spark, args.command)
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -53,20 +70,24 @@ def _option(text: str) -> tuple[str, object]:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one ready-made report over a folder of input tables."""
-    result = REPORTS[args.name](spark, args.tables, **dict(args.set))
+    """Run one ready-made report."""
+    result = REPORTS[args.names[0]](spark, _inputs(spark, args), **dict(args.set))
     if not args.output:
         return result
     result.write.parquet(args.output)
     return spark.read.parquet(args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write several ready-made reports from one decoding of the logs."""
+    publish_reports(_inputs(spark, args), args.names, args.output, **dict(args.set))
+
+
 def _breakdown(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split the wall-clock time of every run into buckets."""
     return jobs.publish_breakdown(
-        _lines(spark, args),
-        _settings(spark, args),
-        args.output or scratch_path(spark, "breakdown"),
+        *_logs_and_settings(_inputs(spark, args)),
+        _output(spark, args),
         mode=args.mode,
         key=args.key,
         fold=args.fold,
@@ -77,27 +98,38 @@ def _breakdown(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stack the runs of every algorithm side by side, by cluster size."""
-    output = args.output or scratch_path(spark, "chart")
-    return jobs.publish_scaling_chart(
-        _lines(spark, args), _settings(spark, args), output, mode=args.mode, fold=args.fold
+    logs, settings = _logs_and_settings(_inputs(spark, args))
+    output = _output(spark, args)
+    return jobs.publish_scaling_chart(logs, settings, output, mode=args.mode, fold=args.fold)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare every run with another system's timings, bucket by bucket."""
+    inputs = _inputs(spark, args)
+    return jobs.publish_comparison(
+        *_logs_and_settings(inputs),
+        open_table(spark, inputs, "baseline"),
+        _output(spark, args),
+        keep_baseline_only=args.keep_baseline_only,
     )
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate logs, and account for every task that is left out."""
-    output = args.output or scratch_path(spark, "checks")
-    return jobs.check_logs(_lines(spark, args), _settings(spark, args), output, strict=args.strict)
+    logs, settings = _logs_and_settings(_inputs(spark, args))
+    return jobs.check_logs(logs, settings, _output(spark, args), strict=args.strict)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish a tree of log files as typed tables."""
-    return ingest.ingest_event_logs(spark, args.logs, _settings(spark, args).runs, args.output)
+    return ingest.ingest_event_logs(spark, args.tree, _settings(spark, args).runs, args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply one load of log lines to a stored breakdown."""
-    store = BreakdownStore(spark, args.output, _settings(spark, args))
-    store.apply(args.load, _lines(spark, args))
+    lines, settings = _logs_and_settings(_inputs(spark, args))
+    store = BreakdownStore(spark, args.output, settings)
+    store.apply(args.load, lines)
     return store.read()
 
 
@@ -108,7 +140,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         table = LiveTable(spark, args.output, report, lambda: _settings(spark, args))
     else:
         table = _STREAMS_WITH_STATE[args.name](spark, args.output)
-    lines = read_line_stream(spark, args.lines, args.files_per_batch)
+    lines = read_line_stream(spark, args.inbox, args.files_per_batch)
     table.start(lines, **({"processingTime": args.every} if args.every else {})).awaitTermination()
 
 
@@ -117,42 +149,46 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made reports.")
 
-    def command(job, needs_output: bool = False) -> argparse.ArgumentParser:
+    def command(job, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
-        sub.set_defaults(job=job)
+        sub.set_defaults(job=job, logs=None, lines=None, ingested=None, names=[], set=[])
+        sub.add_argument("--tables", help="folder of input tables, for what is not given otherwise")
+        sub.add_argument("--settings", help="JSON file with the registry, settings and baseline")
         sub.add_argument("--output", required=needs_output, help="folder to write to")
         sub.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-        if job is not _report:
-            sub.add_argument("--settings", help="folder of settings tables, or a .json file")
         return sub
 
-    report = command(_report)
-    report.add_argument("name", choices=REPORTS, metavar="NAME")
-    report.add_argument("--tables", required=True, help="folder of input tables")
-    report.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    def analysis(job, needs_output: bool = False) -> argparse.ArgumentParser:
+        sub = command(job, needs_output)
+        logs = sub.add_mutually_exclusive_group()
+        logs.add_argument("--logs", nargs="+", help="event-log files, or folders of them")
+        logs.add_argument("--lines", help="Parquet table of log lines")
+        logs.add_argument("--ingested", help="output folder of the ingest command")
+        return sub
+
+    for sub, count in ((analysis(_report), 1), (analysis(_publish, needs_output=True), "+")):
+        sub.add_argument("names", nargs=count, choices=REPORTS, metavar="NAME")
+        sub.add_argument("--set", type=_option, action="append", metavar="OPTION=VALUE")
 
-    breakdown, chart, check = command(_breakdown), command(_chart), command(_check)
-    for sub in (breakdown, chart, check):
-        source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--logs", nargs="+", help="event-log files, or folders of them")
-        source.add_argument("--lines", help="Parquet table of log lines")
+    breakdown, chart = analysis(_breakdown), analysis(_chart)
     for sub in (breakdown, chart):
         sub.add_argument("--mode", choices=MODES, default=MEAN, help="task that stands for a stage")
         sub.add_argument("--fold", action=argparse.BooleanOptionalAction, default=True)
     breakdown.add_argument("--key", default=TIME_TO_FINISH, help="bucket to rank tasks by")
     breakdown.add_argument("--subtract-accumulable", action="store_true")
     breakdown.add_argument("--seed", type=int, default=0)
-    check.add_argument("--strict", action="store_true", help="fail if any run is not ok")
+    analysis(_compare).add_argument("--keep-baseline-only", action="store_true")
+    analysis(_check).add_argument("--strict", action="store_true", help="fail if a run is not ok")
 
-    command(_ingest, needs_output=True).add_argument("--logs", required=True, help="log folder")
+    command(_ingest).add_argument("--logs", dest="tree", required=True, help="log folder")
 
-    refresh = command(_refresh, needs_output=True)
+    refresh = command(_refresh)
     refresh.add_argument("--lines", required=True, help="Parquet table of this load's lines")
     refresh.add_argument("--load", required=True, help="name of the load; a repeat is skipped")
 
-    stream = command(_stream, needs_output=True)
+    stream = command(_stream)
     stream.add_argument("name", choices=[*_STREAMS_WITH_STATE, *LIVE_REPORTS])
-    stream.add_argument("--lines", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--lines", dest="inbox", required=True, help="folder where files arrive")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
@@ -166,17 +202,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, report in REPORTS.items():
             print(f"{name:26}{inspect.getdoc(report).splitlines()[0]}")
         return 0
-    if args.command == "report":
-        known = list(inspect.signature(REPORTS[args.name]).parameters)[2:]
-        if unknown := [name for name, _ in args.set if name not in known]:
-            parser.error(f"{args.name} has no option {unknown[0]!r}; its options are {known}")
+    known = [option for name in args.names for option in options_of(name)]
+    if unknown := [option for option, _ in args.set if option not in known]:
+        parser.error(f"there is no option {unknown[0]!r}; the options are {known}")
     spark = SparkSession.getActiveSession() or build_session()
     try:
         with scratch_scope(spark):
             result = args.job(spark, args)
             if result is not None and args.show:
                 result.show(args.show, truncate=False)
-    except ValidationError as error:
+    except (ValidationError, MissingInputError) as error:
         print(f"runclock: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,12 +1,11 @@
 """Longest chains and connected groups within one bounded block of a stage graph.
 
 A parent always has a smaller id than its child, so one pass in id order and one in reverse settle
-the block. Stages outside it take part with the values that they had after the previous pass.
+the block. Each stage starts from the best values that its neighbours in other blocks offer it.
 """
 
 import sys
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -24,9 +23,14 @@ _SOLVED_DDL = f"array<struct<{', '.join(f'{name}: bigint' for name in _SOLVED)}>
 _SOLVED_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in _SOLVED]))
 
 
-def _solve(members: list[dict], outsiders: list[dict]) -> list[dict]:
+def _extend(stage: dict, value: str, neighbours: list[dict], step: int) -> None:
+    offers = [each[value] for each in (stage, *neighbours) if each[value] is not None]
+    stage[value] = max(offers, default=0) + step
+
+
+def _solve(members: list[dict]) -> list[dict]:
     members.sort(key=lambda stage: stage["stage_id"])
-    stages = {stage["stage_id"]: stage for stage in outsiders + members}
+    earlier: dict[int, dict] = {}
     leaders: dict[int, int] = {}
 
     def leader(stage_id: int) -> int:
@@ -38,32 +42,33 @@ def _solve(members: list[dict], outsiders: list[dict]) -> list[dict]:
         low, high = sorted((leader(one), leader(other)))
         leaders[high] = low
 
-    def best(neighbours: np.ndarray, value: str) -> int:
-        known = (stages[each][value] for each in neighbours.tolist() if each in stages)
-        return max(known, default=0)
-
-    for stage in outsiders:
-        connect(stage["stage_id"], stage["group_id"])
     for stage in members:
-        stage["depth"] = best(stage["parents"], "depth") + 1
-        stage["reach_ms"] = best(stage["parents"], "reach_ms") + stage["duration_ms"]
-        for neighbour in stage["parents"].tolist() + stage["children"].tolist():
-            connect(stage["stage_id"], neighbour)
+        parents = [earlier[each] for each in stage["parent_ids"] if each in earlier]
+        _extend(stage, "depth", parents, 1)
+        _extend(stage, "reach_ms", parents, stage["duration_ms"])
+        if stage["group_id"] is not None:
+            connect(stage["stage_id"], stage["group_id"])
+        for parent in parents:
+            connect(stage["stage_id"], parent["stage_id"])
+            parent["children"].append(stage)
+        stage["children"] = []
+        earlier[stage["stage_id"]] = stage
     for stage in reversed(members):
-        stage["tail_ms"] = best(stage["children"], "tail_ms") + stage["duration_ms"]
+        _extend(stage, "tail_ms", stage.pop("children"), stage["duration_ms"])
         stage["group_id"] = leader(stage["stage_id"])
     return members
 
 
-def _solve_batch(members: pa.Array, outsiders: pa.Array) -> pa.Array:
-    blocks = zip(members.to_pandas(), outsiders.to_pandas(), strict=True)
-    solved = [_solve(list(inside), list(outside)) for inside, outside in blocks]
-    return pa.array(solved, _SOLVED_TYPE)
+def _solve_batch(blocks: pa.Array) -> pa.Array:
+    solved = (pa.array([_solve(block.as_py())], _SOLVED_TYPE) for block in blocks)
+    return pa.chunked_array(solved, _SOLVED_TYPE).combine_chunks()
 
 
-def solve_block(members: Column | str, outsiders: Column | str) -> Column:
-    """The ``VALUES`` of a block's ``members``, given those of their neighbours in other blocks.
+def solve_block(members: Column | str) -> Column:
+    """The ``VALUES`` of a block's ``members``.
 
-    Members have ``stage_id``, ``duration_ms``, ``parents`` and ``children``.
+    Members have ``stage_id``, ``duration_ms`` and ``parent_ids``. Their ``VALUES`` hold what other
+    blocks offer: the smallest group, the parents' best depth and reach and the children's best
+    tail, each null if there is no such neighbour.
     """
-    return F.arrow_udf(_solve_batch, _SOLVED_DDL)(members, outsiders)
+    return F.arrow_udf(_solve_batch, _SOLVED_DDL)(members)

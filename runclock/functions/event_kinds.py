@@ -42,6 +42,7 @@ _OR_ZERO = "coalesce({0}, 0)"
 _OR_FALSE = "coalesce({0}, false)"
 _TIMESTAMP = {"time_ms": Field("bigint", "Timestamp")}
 _EXECUTOR = {**_TIMESTAMP, "executor_id": Field("string", "Executor ID")}
+_JOB = {"job_id": Field("bigint", "Job ID")}
 _STAGE = {
     "stage_id": Field("bigint", "Stage Info/Stage ID"),
     "attempt": Field("int", "Stage Info/Stage Attempt ID", value=_OR_ZERO),
@@ -69,6 +70,26 @@ EXECUTOR_ADDED = EventKind(
     identity=("line_no",),
 )
 EXECUTOR_REMOVED = EventKind("ExecutorRemoved", _EXECUTOR, identity=("line_no",))
+JOB_START = EventKind(
+    "JobStart",
+    {
+        **_JOB,
+        "submit_ms": Field("bigint", "Submission Time"),
+        "stage_ids": Field("array<bigint>", "Stage IDs"),
+    },
+    required=("job_id", "submit_ms"),
+    identity=("job_id",),
+)
+JOB_END = EventKind(
+    "JobEnd",
+    {
+        **_JOB,
+        "complete_ms": Field("bigint", "Completion Time"),
+        "result": Field("string", "Job Result/Result"),
+    },
+    required=("job_id", "complete_ms"),
+    identity=("job_id",),
+)
 STAGE_SUBMITTED = EventKind(
     "StageSubmitted", _STAGE, required=("stage_id",), identity=("stage_id", "attempt")
 )
@@ -81,6 +102,7 @@ STAGE_COMPLETED = EventKind(
         "complete_ms": Field("bigint", "Stage Info/Completion Time"),
         "failed": Field("string", "Stage Info/Failure Reason", value="{0} IS NOT NULL"),
         "parent_ids": Field("array<bigint>", "Stage Info/Parent IDs", detail=True),
+        "planned_tasks": Field("bigint", "Stage Info/Number of Tasks", detail=True),
     },
     required=("stage_id", "submit_ms", "complete_ms"),
     identity=("stage_id", "attempt"),
@@ -112,7 +134,11 @@ TASK_END = EventKind(
         "reason": Field("string", "Task End Reason/Reason", detail=True),
         "killed": Field("boolean", "Task Info/Killed", value=_OR_FALSE, detail=True),
         "speculative": Field("boolean", "Task Info/Speculative", value=_OR_FALSE, detail=True),
+        "partition_index": Field("bigint", "Task Info/Index", detail=True),
         "gc_ms": Field("bigint", "Task Metrics/JVM GC Time", detail=True),
+        "cpu_ns": Field("bigint", "Task Metrics/Executor CPU Time", detail=True),
+        "spilled_bytes": Field("bigint", "Task Metrics/Disk Bytes Spilled", detail=True),
+        "result_bytes": Field("bigint", "Task Metrics/Result Size", detail=True),
         "bytes_read": Field(
             "bigint",
             "Task Metrics/Input Metrics/Bytes Read",
@@ -136,8 +162,9 @@ LAST_EVENT = EventKind("LastEvent", last_wins=True)
 
 APPLICATION = (APPLICATION_START, APPLICATION_END)
 EXECUTORS = (EXECUTOR_ADDED, EXECUTOR_REMOVED)
+JOBS = (JOB_START, JOB_END)
 WORK = (TASK_END, STAGE_COMPLETED)
-PROFILED_KINDS = (*WORK, *APPLICATION, *EXECUTORS, LAST_EVENT)
+PROFILED_KINDS = (*WORK, *APPLICATION, *EXECUTORS, *JOBS, LAST_EVENT)
 
 # The detail that the tracked timer, and so any task's full set of buckets, comes from.
 TIMER = ("accumulables",)

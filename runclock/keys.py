@@ -1,8 +1,10 @@
 """The columns that identify each entity. A stage always means one attempt of a stage."""
 
 RUN = ["run_id"]
+JOB = ["run_id", "job_id"]
 TASK = ["run_id", "task_id"]
 STAGE = ["run_id", "stage_id", "attempt"]
+STAGE_ID = ["run_id", "stage_id"]
 EXECUTOR = ["run_id", "executor_id"]
 STAGE_EXECUTOR = [*STAGE, "executor_id"]
 STAGE_BUCKET = [*STAGE, "bucket"]

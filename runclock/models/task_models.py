@@ -1,12 +1,16 @@
 """Predicting a task's run time, and its risk of straggling, from earlier runs.
 
 Both are linear models over hashed features. Hashing needs no dictionary of hosts or stage names,
-so the model has a fixed size and takes unseen or null inputs in its stride. Each model is saved to
-``model_path``, and the held-out runs are scored with the copy that is loaded from there.
+so the model has a fixed size and takes unseen or null inputs in its stride. Numeric features are
+rounded, and tasks with equal features become one weighted example. The tasks are thus read once,
+however many passes the optimizer makes.
+
+Each model is saved to ``model_path``, and the held-out runs are scored with the copy that is loaded
+from there.
 """
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import Classifier, LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -35,18 +39,19 @@ _PLACEMENT = {
     "host": "host",
     "locality": "locality",
 }
+_LOG_TASKS = "rint(ln(tasks) * 10) / 10"
 # Run time follows the bytes read. Where none are, it follows the task's share of its stage.
 _TIME_FEATURES = {
     **_PLACEMENT,
     "reads": "bytes_read > 0",
-    "log_size": "IF(bytes_read > 0, ln(bytes_read / 1e7), 0)",
-    "log_tasks": "ln(tasks)",
-    "log_tasks_in_memory": "IF(bytes_read > 0, 0, ln(tasks))",
+    "log_size": "IF(bytes_read > 0, rint(ln(bytes_read / 1e7) * 10) / 10, 0)",
+    "log_tasks": _LOG_TASKS,
+    "log_tasks_in_memory": f"IF(bytes_read > 0, 0, {_LOG_TASKS})",
 }
 _RISK_FEATURES = {
     **_PLACEMENT,
     "speculative": "speculative",
-    "log_start_delay": "log1p(greatest(launch_ms - submit_ms, 0))",
+    "log_start_delay": "rint(log1p(greatest(launch_ms - submit_ms, 0)))",
 }
 
 
@@ -89,16 +94,20 @@ def _with_stage(profile: Profile, stages: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(
-    examples: DataFrame, features: list[str], learner: Estimator, model_path: str
+    examples: DataFrame,
+    features: list[str],
+    learner: LinearRegression | LogisticRegression,
+    model_path: str,
 ) -> tuple[DataFrame, bool]:
     """The held-out examples, scored if there was anything to learn from, and whether there was."""
-    training, held_out = examples.where("NOT held_out"), examples.where("held_out")
+    # Least squares needs only the mean label of equal examples; a classifier needs each class.
+    alike = [*features, "label"] if isinstance(learner, Classifier) else features
+    merged = examples.where("NOT held_out").groupBy(*alike)
+    training = materialize(merged.agg(*named(target="avg(label)", weight="count(*)")), "training")
+    held_out = examples.where("held_out")
     if training.isEmpty():
         return held_out, False
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    hashed = hasher.transform(training).select("label", "features").persist()
-    try:
-        PipelineModel([hasher, learner.fit(hashed)]).save(model_path)
-    finally:
-        hashed.unpersist()
+    weighted = learner.setLabelCol("target").setWeightCol("weight")
+    Pipeline(stages=[hasher, weighted]).fit(training).save(model_path)
     return PipelineModel.load(model_path).transform(held_out), True

@@ -27,6 +27,11 @@ _WHOLE_NS = "DECIMAL(26, 0)"
 _SHARE_NS = "DECIMAL(38, 12)"
 
 
+def as_share(ms: str) -> str:
+    """SQL for whole milliseconds as a share in decimal nanoseconds."""
+    return f"CAST(CAST({ms} AS {_WHOLE_NS}) * {NS_PER_MS} AS {_SHARE_NS})"
+
+
 def task_shares(chosen: DataFrame, keep: Sequence[str], fold: bool) -> DataFrame:
     """What each representative task adds to its run: ``keep``, ``bucket`` and decimal ``ns``."""
     rows = bucket_rows(chosen, [*keep, "divisor"], fold=fold)
@@ -41,9 +46,7 @@ def driver_shares(gaps: DataFrame, fold: bool) -> DataFrame:
         "coalesce(gap_ms, 0) AS gap_ms",
         f"IF(closing, '{buckets.DRIVER}', NULL) AS always",
     ).selectExpr("run_id", "stack(2, bucket, gap_ms, always, 0L) AS (bucket, ms)")
-    return rows.where("bucket IS NOT NULL").selectExpr(
-        "run_id", "bucket", f"CAST(CAST(ms AS {_WHOLE_NS}) * {NS_PER_MS} AS {_SHARE_NS}) AS ns"
-    )
+    return rows.where("bucket IS NOT NULL").select("run_id", "bucket", *named(ns=as_share("ms")))
 
 
 def total_seconds(ns: str = "ns") -> str:
@@ -107,7 +110,7 @@ def sampled_breakdown(profile: Profile, sample_size: int = 20, seed: int = 0) ->
     means = derive(task_totals(profile.counted(drawn)), divisor="tasks")
     # Once folded, this is the only bucket that some tasks have and a sample can miss.
     fetching = profile.counted_tasks.where("getting_result_ms IS NOT NULL").selectExpr(
-        "run_id", f"'{buckets.GETTING_RESULT}' AS bucket", f"CAST(0 AS {_SHARE_NS}) AS ns"
+        "run_id", f"'{buckets.GETTING_RESULT}' AS bucket", f"{as_share('0')} AS ns"
     )
     shares = task_shares(means, RUN, fold=True).unionByName(
         driver_shares(profile.gaps, fold=True).union(fetching), allowMissingColumns=True

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from runclock.functions.chains import VALUES, solve_block
 from runclock.functions.expressions import derive, named
-from runclock.keys import RUN
+from runclock.keys import RUN, STAGE_ID
 from runclock.operators.skew import join_groups, row_number, running
 from runclock.sources.scratch import materialize
 
 BLOCK_STAGES = 50_000
 
-_NODE = ["run_id", "stage_id"]
 _BLOCK = ["run_id", "block"]
 
 
@@ -29,17 +28,18 @@ def critical_paths(stages: DataFrame, block_stages: int = BLOCK_STAGES) -> DataF
     stages and the most time on a way to it. ``slack_ms`` is how much shorter the longest chain
     through it is than the group's longest, so 0 marks the critical path.
     """
-    nodes, edges = _graph(stages, block_stages)
-    blocks = _pack(nodes, edges)
-    borders = edges.where("block != other_block").select(*_BLOCK, "other_id").distinct()
-    solved = _solve(derive(blocks, outsiders="CAST(array() AS ARRAY<BIGINT>)"))
-    if not borders.isEmpty():
-        solved = _settle(blocks, borders, solved)
+    nodes = _nodes(stages, block_stages)
+    solved = _solve(derive(nodes, **dict.fromkeys(VALUES, "bigint(NULL)")))
+    large_runs = solved.where("block = 1").select(*RUN).distinct()
+    if not large_runs.isEmpty():
+        unsettled = materialize(nodes.join(large_runs, RUN, "left_semi"), "nodes")
+        settled = _settle(unsettled, solved.join(large_runs, RUN, "left_semi"))
+        solved = solved.join(large_runs, RUN, "left_anti").unionByName(settled)
     longest = solved.groupBy("run_id", "group_id").agg(
         *named(longest_ms="max(reach_ms + tail_ms - duration_ms)")
     )
     return join_groups(solved, longest, ["run_id", "group_id"]).select(
-        *_NODE,
+        *STAGE_ID,
         "group_id",
         "duration_ms",
         *named(depth="int(depth)"),
@@ -48,65 +48,46 @@ def critical_paths(stages: DataFrame, block_stages: int = BLOCK_STAGES) -> DataF
     )
 
 
-def _graph(stages: DataFrame, block_stages: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their ``block``, and every dependency once from each of its two ends."""
-    merged = stages.groupBy(*_NODE).agg(
+def _nodes(stages: DataFrame, block_stages: int) -> DataFrame:
+    """One row per run and stage id, with its ``parent_ids`` and its ``block``."""
+    merged = stages.groupBy(*STAGE_ID).agg(
         *named(
             duration_ms="sum(duration_ms)",
             parent_ids="array_distinct(flatten(collect_set(parent_ids)))",
         )
     )
     numbered = running(materialize(merged, "stages"), RUN, ["stage_id"], position=row_number())
-    nodes = materialize(derive(numbered, block=f"(position - 1) div {int(block_stages)}"), "nodes")
-    claims = nodes.selectExpr(*_NODE, "block", "explode(parent_ids) AS parent_id")
-    parents = nodes.selectExpr("run_id", "stage_id AS parent_id", "block AS parent_block")
-    links = join_groups(claims.where("parent_id < stage_id"), parents, ["run_id", "parent_id"])
-    edges = links.selectExpr(
-        "run_id",
-        """stack(2, stage_id, block, parent_id, parent_block,
-                    parent_id, parent_block, stage_id, block)
-           AS (stage_id, block, other_id, other_block)""",
-    )
-    return nodes, edges
+    return derive(numbered, block=f"(position - 1) div {int(block_stages)}").drop("position")
 
 
-def _pack(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per block, with its stages and their neighbours' ids as ``members``."""
-    rows = nodes.select(*_BLOCK, "stage_id", "duration_ms").unionByName(
-        edges.drop("other_block"), allowMissingColumns=True
-    )
-    linked = (
-        rows.repartition(*_BLOCK)
-        .groupBy(*_BLOCK, "stage_id")
-        .agg(
-            *named(
-                duration_ms="max(duration_ms)",
-                parents="collect_list(IF(other_id < stage_id, other_id, NULL))",
-                children="collect_list(IF(other_id > stage_id, other_id, NULL))",
-            )
-        )
-    )
-    return linked.groupBy(*_BLOCK).agg(
-        *named(members="collect_list(struct(stage_id, duration_ms, parents, children))")
-    )
+def _solve(nodes: DataFrame) -> DataFrame:
+    member = f"struct(stage_id, duration_ms, parent_ids, {', '.join(VALUES)})"
+    blocks = nodes.groupBy(*_BLOCK).agg(*named(members=f"collect_list({member})"))
+    return materialize(blocks.select(*_BLOCK, F.inline(solve_block("members"))), "chains")
 
 
-def _solve(blocks: DataFrame) -> DataFrame:
-    solved = blocks.select(*_BLOCK, F.inline(solve_block("members", "outsiders")))
-    return materialize(solved, "chains")
+def _crossings(nodes: DataFrame) -> DataFrame:
+    """Every dependency between two blocks, once from each end, as ``stage_id`` and ``other_id``."""
+    claims = nodes.selectExpr(*STAGE_ID, "block", "explode(parent_ids) AS parent_id")
+    parents = nodes.selectExpr("run_id", "stage_id AS parent_id", "block AS parent_block")
+    links = join_groups(claims, parents, ["run_id", "parent_id"]).where("parent_block < block")
+    return links.selectExpr(
+        "run_id", "stack(2, stage_id, parent_id, parent_id, stage_id) AS (stage_id, other_id)"
+    )
 
 
-def _settle(blocks: DataFrame, borders: DataFrame, solved: DataFrame) -> DataFrame:
-    """Solve the blocks that have ``borders`` again and again, until their values stop changing."""
-    open_blocks = materialize(blocks.join(borders, _BLOCK, "left_semi"), "blocks")
-    borders = materialize(borders.withColumnRenamed("other_id", "stage_id"), "borders")
-    current = solved.join(borders, _BLOCK, "left_semi")
+def _settle(nodes: DataFrame, solved: DataFrame) -> DataFrame:
+    """Solve the blocks again with what their neighbours offer, until no value changes."""
+    crossings = materialize(_crossings(nodes), "crossings")
+    best = named(
+        group_id="min(group_id)",
+        depth="max(IF(other_id < stage_id, depth, NULL))",
+        reach_ms="max(IF(other_id < stage_id, reach_ms, NULL))",
+        tail_ms="max(IF(other_id > stage_id, tail_ms, NULL))",
+    )
     while True:
-        outsiders = (
-            borders.join(current.drop("block"), _NODE)
-            .groupBy(*_BLOCK)
-            .agg(*named(outsiders=f"collect_list(struct(stage_id, {', '.join(VALUES)}))"))
-        )
-        before, current = current, _solve(open_blocks.join(outsiders, _BLOCK))
-        if current.join(before, [*_NODE, *VALUES], "left_anti").isEmpty():
-            return solved.join(borders, _BLOCK, "left_anti").unionByName(current)
+        others = solved.withColumnRenamed("stage_id", "other_id")
+        offers = join_groups(crossings, others, ["run_id", "other_id"]).groupBy(*STAGE_ID)
+        before, solved = solved, _solve(nodes.join(offers.agg(*best), STAGE_ID, "left"))
+        if solved.join(before, [*STAGE_ID, *VALUES], "left_anti").isEmpty():
+            return solved

@@ -1,16 +1,14 @@
-"""What failed tasks and retried stages cost."""
+"""What failed tasks, speculative tasks and retried stages cost."""
 
 from pyspark.sql import DataFrame
 
 from runclock.functions.event_kinds import EXECUTOR_REMOVED
 from runclock.functions.expressions import derive, named, ratio
-from runclock.keys import RUN, STAGE
+from runclock.keys import RUN, STAGE, STAGE_ID
 from runclock.operators.skew import join_groups
 from runclock.profile import EventLog
 from runclock.sources.scratch import materialize
 
-_STAGE_ID = ["run_id", "stage_id"]
-
 
 def wasted_task_time(tasks: DataFrame) -> DataFrame:
     """The time lost to failed and killed tasks by run and reason, and its share of task time."""
@@ -32,13 +30,44 @@ def wasted_task_time(tasks: DataFrame) -> DataFrame:
     return derive(causes.join(totals, RUN), share=ratio("wasted_ms", "all_ms")).drop("all_ms")
 
 
+def speculation_payoff(tasks: DataFrame) -> DataFrame:
+    """Whether speculative execution pays in each run that used it.
+
+    A *race* is a partition of a stage for which a speculative task ran. Its winner is the first of
+    its tasks to finish without failing or being killed; ``won`` counts the speculative winners.
+    ``speculative_ms`` is the time of all speculative tasks, and ``lost_ms`` that of all losers.
+    """
+    partition = [*STAGE, "partition_index"]
+    contested = tasks.where("speculative").select(*partition).distinct()
+    entrants = derive(
+        tasks.join(contested, partition, "left_semi"),
+        spent_ms="greatest(finish_ms - launch_ms, 0)",
+    )
+    finisher = "struct(finish_ms, task_id, speculative, spent_ms)"
+    races = entrants.groupBy(*partition).agg(
+        *named(
+            spent_ms="sum(spent_ms)",
+            speculative_ms="sum(IF(speculative, spent_ms, 0))",
+            winner=f"min(IF(failed OR killed, NULL, {finisher}))",
+        )
+    )
+    return races.groupBy("run_id").agg(
+        *named(
+            races="count(*)",
+            won="count_if(winner.speculative)",
+            speculative_ms="sum(speculative_ms)",
+            lost_ms="sum(spent_ms - coalesce(winner.spent_ms, 0))",
+        )
+    )
+
+
 def retry_cost(log: EventLog) -> DataFrame:
     """The time and tasks spent on retries of each stage, and the executors lost meanwhile."""
     counts = log.tasks.groupBy(*STAGE).agg(*named(tasks="count(*)"))
     retried = materialize(
         log.stages.join(counts, STAGE, "left")
         .fillna(0, ["tasks"])
-        .groupBy(*_STAGE_ID)
+        .groupBy(*STAGE_ID)
         .agg(
             *named(
                 attempts="count(*)",
@@ -53,7 +82,7 @@ def retry_cost(log: EventLog) -> DataFrame:
         "retried",
     )
     lost = _executors_lost(retried, log[EXECUTOR_REMOVED])
-    return retried.join(lost, _STAGE_ID, "left").fillna(0, ["executors_lost"]).drop("from_ms")
+    return retried.join(lost, STAGE_ID, "left").fillna(0, ["executors_lost"]).drop("from_ms")
 
 
 def _executors_lost(spans: DataFrame, removals: DataFrame) -> DataFrame:
@@ -63,7 +92,7 @@ def _executors_lost(spans: DataFrame, removals: DataFrame) -> DataFrame:
     two, and meets only the removals near it in time, not all those of its run.
     """
     scaled = derive(
-        spans.where("span_ms >= 0").select(*_STAGE_ID, "from_ms", "span_ms"),
+        spans.where("span_ms >= 0").select(*STAGE_ID, "from_ms", "span_ms"),
         scale="length(bin(span_ms))",
     )
     span_bins = scaled.selectExpr(
@@ -78,6 +107,6 @@ def _executors_lost(spans: DataFrame, removals: DataFrame) -> DataFrame:
     return (
         join_groups(removal_bins, span_bins, ["run_id", "scale", "bin"])
         .where("time_ms BETWEEN from_ms AND from_ms + span_ms")
-        .groupBy(*_STAGE_ID)
+        .groupBy(*STAGE_ID)
         .agg(*named(executors_lost="count(DISTINCT executor_id)"))
     )

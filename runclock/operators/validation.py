@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from runclock.functions.buckets import with_slots
-from runclock.functions.expressions import NS_PER_MS, derive, named
+from runclock.functions.expressions import NS_PER_MS, derive, named, ratio
 from runclock.keys import RUN, STAGE
 from runclock.operators.breakdown import combine
 from runclock.operators.representatives import MEAN, RANKED_MODES, representatives
 from runclock.operators.tasks import HAS_METRICS, IDENTITIES_HOLD, join_stages
-from runclock.profile import Profile
+from runclock.profile import EventLog, Profile
 from runclock.sources.scratch import materialize
 
 # Why a task is left out of the profile. Only the first reason that applies is reported.
@@ -79,6 +79,30 @@ def task_accounts(profile: Profile, offenders: DataFrame) -> DataFrame:
     return runs.select("run_id", "tasks", *LEFT_OUT, "counted", *SUSPICIOUS, "has_bounds", *verdict)
 
 
+def log_completeness(log: EventLog) -> DataFrame:
+    """How many task ends each log has lost, which would bias the profiles of their stages.
+
+    A stage that succeeded says how many partitions it computed. Each must have a task that did not
+    fail; those without one are ``missing_tasks``. Stages that give no number are not judged.
+    """
+    logged = (
+        log.tasks.where("NOT failed")
+        .groupBy(*STAGE)
+        .agg(*named(logged="count(DISTINCT partition_index)"))
+    )
+    stages = log.stages.where("NOT failed AND planned_tasks >= 0").join(logged, STAGE, "left")
+    judged = derive(stages, missing="greatest(planned_tasks - coalesce(logged, 0), 0)")
+    return judged.groupBy("run_id").agg(
+        *named(
+            stages="count(*)",
+            incomplete_stages="count_if(missing > 0)",
+            planned_tasks="sum(planned_tasks)",
+            missing_tasks="sum(missing)",
+            logged_share=ratio("sum(planned_tasks - missing)", "sum(planned_tasks)"),
+        )
+    )
+
+
 def reconcile(profile: Profile, modes: Sequence[str] = (MEAN, *RANKED_MODES)) -> DataFrame:
     """Compare each breakdown's total with the run's wall time, and account for the difference.
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.functions.event_kinds import EXECUTOR_ADDED, WORK
-from runclock.operators import breakdown, distributions, runs
+from runclock.functions.event_kinds import EXECUTOR_ADDED, JOBS, TIMER, WORK
+from runclock.operators import breakdown, distributions, phases, runs, spark_jobs
 from runclock.operators.representatives import MEAN, RANKED_MODES, TIME_TO_FINISH, check_modes
 from runclock.plans import jobs
 from runclock.plans.inputs import (
-    Folder,
+    Source,
     open_buckets,
     open_logs,
     open_profile,
@@ -19,60 +19,74 @@ from runclock.sources.scratch import scratch_path
 
 def runtime_breakdown(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     mode: str = MEAN,
     key: str = TIME_TO_FINISH,
     fold: bool = True,
 ) -> DataFrame:
     """Split each run's time into named buckets, from every stage's mean task and the driver."""
-    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    logs, settings = open_logs(spark, source), open_settings(spark, source)
     output = scratch_path(spark, "breakdown")
     return jobs.publish_breakdown(logs, settings, output, mode=mode, key=key, fold=fold)
 
 
 def ranked_breakdown(
-    spark: SparkSession, folder: Folder, modes: tuple[str, ...] = RANKED_MODES
+    spark: SparkSession, source: Source, modes: tuple[str, ...] = RANKED_MODES
 ) -> DataFrame:
     """Break runs down by their stages' fastest, median and slowest task."""
     check_modes(modes)
-    return breakdown.breakdown_by_mode(open_runs(spark, folder), modes)
+    return breakdown.breakdown_by_mode(open_runs(spark, source), modes)
 
 
-def detailed_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
+def detailed_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Break runs down with the overheads kept apart and the tracked timer counted only once."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     return breakdown.runtime_breakdown(profile, fold=False, subtract_accumulable=True)
 
 
 def sampled_breakdown(
-    spark: SparkSession, folder: Folder, sample_size: int = 20, seed: int = 0
+    spark: SparkSession, source: Source, sample_size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Estimate every run's breakdown from a few random tasks per stage."""
-    return breakdown.sampled_breakdown(open_runs(spark, folder), sample_size, seed)
+    return breakdown.sampled_breakdown(open_runs(spark, source), sample_size, seed)
 
 
-def sum_buckets(spark: SparkSession, folder: Folder, mode: str = MEAN) -> DataFrame:
+def job_breakdown(
+    spark: SparkSession, source: Source, mode: str = MEAN, fold: bool = True
+) -> DataFrame:
+    """Split the time of every job, and so of every action of the program, into buckets."""
+    check_modes([mode])
+    profile = open_profile(spark, source, (*WORK, *JOBS), TIMER)
+    return spark_jobs.job_breakdown(profile, mode, fold)
+
+
+def phase_overheads(spark: SparkSession, source: Source) -> DataFrame:
+    """Charge waits and overheads to the phase that incurred them, over all runs of an algorithm."""
+    return phases.phase_overheads(open_profile(spark, source))
+
+
+def sum_buckets(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
     """Sum the representative tasks' unfolded buckets over each run's stages, without the driver."""
-    return breakdown.task_time_breakdown(open_buckets(spark, folder), mode, fold=False)
+    return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=False)
 
 
-def fold_overheads(spark: SparkSession, folder: Folder, mode: str = MEAN) -> DataFrame:
+def fold_overheads(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
     """Sum the stages' buckets with shuffle and serialization time merged into one overhead."""
-    return breakdown.task_time_breakdown(open_buckets(spark, folder), mode, fold=True)
+    return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=True)
 
 
-def run_bottlenecks(spark: SparkSession, folder: Folder) -> DataFrame:
+def run_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     """Tell how much of each run was useful work, and name its largest bucket."""
-    return breakdown.bottlenecks(breakdown.runtime_breakdown(open_runs(spark, folder)))
+    return breakdown.bottlenecks(breakdown.runtime_breakdown(open_runs(spark, source)))
 
 
-def bucket_stats_summary(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_stats_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Give each run's best-case, typical and worst-case time per bucket."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     statistics = distributions.bucket_statistics(profile)
     return distributions.statistics_per_run(statistics, profile.gaps)
 
 
-def worst_case_delay(spark: SparkSession, folder: Folder) -> DataFrame:
+def worst_case_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long each run's stages waited for their last task to start."""
-    return runs.worst_case_delay(open_profile(spark, folder, (*WORK, EXECUTOR_ADDED)))
+    return runs.worst_case_delay(open_profile(spark, source, (*WORK, EXECUTOR_ADDED)))

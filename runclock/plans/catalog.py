@@ -1,7 +1,7 @@
-"""All ready-made reports by name. Each takes a session and a folder of input tables."""
+"""All ready-made reports by name. Each takes a session, and a folder of tables or ``Inputs``."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from runclock.plans import (
     tasks,
     timelines,
 )
+from runclock.plans.inputs import Inputs
 
 TOPICS = (
     logs,
@@ -39,3 +40,28 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == topic.__name__
     and not name.startswith("_")
 }
+
+
+def options_of(name: str) -> list[str]:
+    """The names of the options that a report takes."""
+    return list(inspect.signature(REPORTS[name]).parameters)[2:]
+
+
+def publish_reports(
+    inputs: Inputs, names: Sequence[str], output: str, /, **options
+) -> dict[str, DataFrame]:
+    """Decode the logs once, write every named report to ``output/NAME``, and return their scans.
+
+    Each report gets those of ``options`` that it takes.
+    """
+    if unknown := [name for name in names if name not in REPORTS]:
+        raise ValueError(f"unknown reports {unknown}")
+    if unused := set(options).difference(*map(options_of, names)):
+        raise ValueError(f"none of the reports takes the options {sorted(unused)}")
+    spark, decoded, published = inputs.spark, inputs.decoded(), {}
+    for name in dict.fromkeys(names):
+        own = {option: options[option] for option in options_of(name) if option in options}
+        report = REPORTS[name](spark, decoded, **own)
+        report.write.parquet(f"{output}/{name}")
+        published[name] = spark.read.schema(report.schema).parquet(f"{output}/{name}")
+    return published

@@ -5,34 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.functions.event_kinds import TIMER, WORK
 from runclock.operators import catalogs, validation
 from runclock.plans import jobs
-from runclock.plans.inputs import Folder, open_lines, open_log, open_logs, open_runs, open_settings
+from runclock.plans.inputs import Source, open_lines, open_log, open_logs, open_runs, open_settings
 from runclock.profile import Profile
 from runclock.sources.scratch import scratch_path
 
 
-def check_tasks(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
+def check_tasks(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Account for every task left out of a run's profile, and test the timing identities."""
-    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    logs, settings = open_logs(spark, source), open_settings(spark, source)
     return jobs.check_logs(logs, settings, scratch_path(spark, "checks"), strict=strict)
 
 
-def reconcile_run(spark: SparkSession, folder: Folder) -> DataFrame:
+def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
+    """Find logs that lost task events, by the number of tasks that their stages say they ran."""
+    log = open_log(spark, source, WORK, ["planned_tasks", "partition_index"])
+    return validation.log_completeness(log)
+
+
+def reconcile_run(spark: SparkSession, source: Source) -> DataFrame:
     """Prove that every breakdown adds up to its run's wall time."""
-    return validation.reconcile(open_runs(spark, folder))
+    return validation.reconcile(open_runs(spark, source))
 
 
-def rule_audit(spark: SparkSession, folder: Folder, strict: bool = False) -> DataFrame:
+def rule_audit(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Find missing phase rules, dead settings and driver labels that do not fit."""
-    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    logs, settings = open_logs(spark, source), open_settings(spark, source)
     return jobs.audit_settings(logs, settings, strict=strict)
 
 
-def accumulable_catalog(spark: SparkSession, folder: Folder) -> DataFrame:
+def accumulable_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """List the accumulables that each algorithm's tasks report."""
-    profile = Profile(open_log(spark, folder, WORK, TIMER), open_settings(spark, folder))
+    profile = Profile(open_log(spark, source, WORK, TIMER), open_settings(spark, source))
     return catalogs.accumulable_catalog(profile)
 
 
-def time_metric_catalog(spark: SparkSession, folder: Folder) -> DataFrame:
+def time_metric_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Show which time metrics each Spark version logs, to catch schema drift."""
-    return catalogs.time_metric_catalog(open_lines(spark, folder))
+    return catalogs.time_metric_catalog(open_lines(spark, source))

@@ -11,11 +11,17 @@ from runclock.operators.breakdown import runtime_breakdown
 from runclock.operators.runs import sized_runs, timed_runs
 from runclock.operators.stages import with_registry
 from runclock.plans import jobs
-from runclock.plans.inputs import Folder, open_logs, open_runs, open_settings, open_stages
+from runclock.plans.inputs import (
+    Source,
+    open_logs,
+    open_runs,
+    open_settings,
+    open_stages,
+    open_table,
+)
 from runclock.profile import Profile
 from runclock.sources.baseline import unusable_timings
 from runclock.sources.scratch import scratch_path
-from runclock.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,75 +36,75 @@ def _sized_breakdown(profile: Profile) -> DataFrame:
     return runtime_breakdown(profile).join(sized_runs(profile), RUN)
 
 
-def bucket_universe(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_universe(spark: SparkSession, source: Source) -> DataFrame:
     """Collect the bucket names over all runs of each algorithm."""
-    return charts.bucket_universe(_registered_breakdown(open_runs(spark, folder)))
+    return charts.bucket_universe(_registered_breakdown(open_runs(spark, source)))
 
 
-def bucket_order(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_order(spark: SparkSession, source: Source) -> DataFrame:
     """Put each algorithm's bucket names in chart order."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     names = charts.bucket_universe(_registered_breakdown(profile))
     ordered = charts.order_buckets(names, profile.settings.bucket_layouts)
     return ordered.select("algo", "bucket", "position", "runs")
 
 
-def stack_offsets(spark: SparkSession, folder: Folder) -> DataFrame:
+def stack_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """Stack every run's breakdown as a bar of its own, unregistered runs in the default order."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     rows = with_registry(runtime_breakdown(profile), profile.settings.runs, "left")
     bars = charts.stack(charts.order_buckets(rows, profile.settings.bucket_layouts, RUN), RUN)
     return bars.select("run_id", "bucket", "position", "seconds", "bottom_s", "top_s")
 
 
-def scaling_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
+def scaling_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Put all runs of each algorithm side by side by cluster size, as stacked bars."""
-    logs, settings = open_logs(spark, folder), open_settings(spark, folder)
+    logs, settings = open_logs(spark, source), open_settings(spark, source)
     return jobs.publish_scaling_chart(logs, settings, scratch_path(spark, "chart"))
 
 
-def scaling_by_nodes(spark: SparkSession, folder: Folder, wide: bool = False) -> DataFrame:
+def scaling_by_nodes(spark: SparkSession, source: Source, wide: bool = False) -> DataFrame:
     """Combine repeated runs into one grid of buckets by cluster size per algorithm."""
-    grid = scaling.scaling_grid(_sized_breakdown(open_runs(spark, folder)))
+    grid = scaling.scaling_grid(_sized_breakdown(open_runs(spark, source)))
     return scaling.widen_grid(grid) if wide else grid
 
 
-def scaling_efficiency(spark: SparkSession, folder: Folder) -> DataFrame:
+def scaling_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     """Give each algorithm's speedup, parallel efficiency and cost at every cluster size."""
-    return scaling.scaling_efficiency(timed_runs(open_stages(spark, folder)))
+    return scaling.scaling_efficiency(timed_runs(open_stages(spark, source)))
 
 
-def bucket_scaling_exponents(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_scaling_exponents(spark: SparkSession, source: Source) -> DataFrame:
     """Find which buckets shrink and which grow with the cluster, as power-law exponents."""
-    return scaling.scaling_exponents(_sized_breakdown(open_runs(spark, folder)))
+    return scaling.scaling_exponents(_sized_breakdown(open_runs(spark, source)))
 
 
-def scaling_model(spark: SparkSession, folder: Folder) -> DataFrame:
+def scaling_model(spark: SparkSession, source: Source) -> DataFrame:
     """Fit serial, parallel and per-node time for each algorithm, and predict a larger cluster."""
-    return scaling.scaling_model(timed_runs(open_stages(spark, folder)))
+    return scaling.scaling_model(timed_runs(open_stages(spark, source)))
 
 
-def run_regressions(spark: SparkSession, folder: Folder, history: int = 5) -> DataFrame:
+def run_regressions(spark: SparkSession, source: Source, history: int = 5) -> DataFrame:
     """Compare every bucket of a run with recent runs of the same algorithm and cluster size."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     return trends.regressions(runtime_breakdown(profile), sized_runs(profile), history)
 
 
-def run_stage_diff(spark: SparkSession, folder: Folder) -> DataFrame:
+def run_stage_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each run with its algorithm's previous run, stage by stage."""
-    return trends.stage_differences(open_stages(spark, folder))
+    return trends.stage_differences(open_stages(spark, source))
 
 
-def fleet_time_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
+def fleet_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report where the cluster's node-hours went, by week, algorithm and bucket."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     return trends.fleet_rollup(runtime_breakdown(profile), sized_runs(profile, finished=False))
 
 
-def load_baseline(spark: SparkSession, folder: Folder) -> DataFrame:
+def load_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """List the baseline's rows, whether each is usable, and how many registered runs it fits."""
-    counts = read_table(spark, folder, "runs").groupBy(*CLUSTER_SIZE).agg(*named(runs="count(*)"))
-    rows = read_table(spark, folder, "baseline").join(counts, CLUSTER_SIZE, "left")
+    counts = open_settings(spark, source).runs.groupBy(*CLUSTER_SIZE).agg(*named(runs="count(*)"))
+    rows = open_table(spark, source, "baseline").join(counts, CLUSTER_SIZE, "left")
     return rows.select(
         "platform",
         *CLUSTER_SIZE,
@@ -108,34 +114,34 @@ def load_baseline(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def baseline_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
+def baseline_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Stack the timings measured outside Spark by cluster size, and warn of unusable ones."""
-    baseline = read_table(spark, folder, "baseline")
+    baseline = open_table(spark, source, "baseline")
     if ignored := [tuple(row) for row in unusable_timings(baseline).take(_WARNED_ROWS)]:
         logger.warning("baseline rows without usable seconds (all in load_baseline): %s", ignored)
-    return charts.baseline_chart(baseline, read_table(spark, folder, "bucket_layouts"))
+    return charts.baseline_chart(baseline, open_settings(spark, source).bucket_layouts)
 
 
 def compare_to_baseline(
-    spark: SparkSession, folder: Folder, keep_baseline_only: bool = False
+    spark: SparkSession, source: Source, keep_baseline_only: bool = False
 ) -> DataFrame:
     """Compare each run, bucket by bucket, with other systems at the same cluster size."""
     return jobs.publish_comparison(
-        open_logs(spark, folder),
-        open_settings(spark, folder),
-        read_table(spark, folder, "baseline"),
+        open_logs(spark, source),
+        open_settings(spark, source),
+        open_table(spark, source, "baseline"),
         scratch_path(spark, "comparison"),
         keep_baseline_only=keep_baseline_only,
     )
 
 
-def bucket_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Show which buckets Spark and another system share, and which only one of them has."""
-    registered = _registered_breakdown(open_runs(spark, folder))
-    return comparison.bucket_overlap(registered, read_table(spark, folder, "baseline"))
+    registered = _registered_breakdown(open_runs(spark, source))
+    return comparison.bucket_overlap(registered, open_table(spark, source, "baseline"))
 
 
-def baseline_gap_attribution(spark: SparkSession, folder: Folder) -> DataFrame:
+def baseline_gap_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Explain how much slower each run is than the other system, and where that comes from."""
-    registered = _registered_breakdown(open_runs(spark, folder))
-    return comparison.gap_attribution(registered, read_table(spark, folder, "baseline"))
+    registered = _registered_breakdown(open_runs(spark, source))
+    return comparison.gap_attribution(registered, open_table(spark, source, "baseline"))

@@ -14,98 +14,116 @@ from runclock.operators import (
     concurrency,
     executors,
     failures,
+    phases,
     sketches,
     stage_diagnostics,
     stragglers,
     trends,
 )
 from runclock.operators.critical_path import critical_paths
-from runclock.plans.inputs import Folder, open_buckets, open_kind, open_log, open_profile
+from runclock.plans.inputs import Source, open_buckets, open_kind, open_log, open_profile
 from runclock.sources.scratch import scratch_path
 from runclock.sources.tables import publish
 
 
-def straggler_tasks(spark: SparkSession, folder: Folder) -> DataFrame:
+def straggler_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks that ran much longer than their stage's typical task, and why."""
-    return stragglers.straggler_tasks(open_buckets(spark, folder))
+    return stragglers.straggler_tasks(open_buckets(spark, source))
 
 
-def worst_tail_stages(spark: SparkSession, folder: Folder, top: int = 10) -> DataFrame:
+def worst_tail_stages(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Rank each algorithm's stages by the time lost waiting for their slowest tasks."""
-    return stragglers.worst_tails(open_profile(spark, folder), top)
+    return stragglers.worst_tails(open_profile(spark, source), top)
 
 
-def host_scorecard(spark: SparkSession, folder: Folder) -> DataFrame:
+def host_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Find machines that fail, straggle or hold up stages more than their share."""
-    return stragglers.host_scorecard(open_profile(spark, folder, details=["host"]))
+    return stragglers.host_scorecard(open_profile(spark, source, details=["host"]))
 
 
-def executor_utilization(spark: SparkSession, folder: Folder) -> DataFrame:
+def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of its lifetime and cores each executor spent on tasks."""
-    return executors.utilization(open_log(spark, folder, (TASK_END, *EXECUTORS, *APPLICATION)))
+    return executors.utilization(open_log(spark, source, (TASK_END, *EXECUTORS, *APPLICATION)))
 
 
-def executor_warmup(spark: SparkSession, folder: Folder) -> DataFrame:
+def executor_warmup(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much deserialization time comes from an executor's first tasks."""
-    return executors.warmup(open_profile(spark, folder))
+    return executors.warmup(open_profile(spark, source))
 
 
-def task_concurrency(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     """Show how long each run spent at each level of parallelism."""
-    return concurrency.task_concurrency(open_log(spark, folder, [TASK_END]).tasks)
+    return concurrency.task_concurrency(open_log(spark, source, [TASK_END]).tasks)
 
 
-def stage_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find runs whose stages ran side by side, and their true driver-only time."""
-    log = open_log(spark, folder, (STAGE_COMPLETED, *APPLICATION))
+    log = open_log(spark, source, (STAGE_COMPLETED, *APPLICATION))
     return concurrency.stage_overlap(log.stages, log.bounds)
 
 
-def stage_critical_path(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
     """Follow stage dependencies to find which stages decide a job's length and which have slack."""
-    return critical_paths(open_kind(spark, folder, STAGE_COMPLETED, ["parent_ids"]).stages)
+    return critical_paths(open_kind(spark, source, STAGE_COMPLETED, ["parent_ids"]).stages)
 
 
-def iteration_drift(spark: SparkSession, folder: Folder) -> DataFrame:
+def iteration_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find iterative programs whose repeated stages get slower or faster during the run."""
-    return trends.iteration_drift(open_log(spark, folder, [STAGE_COMPLETED]).stages)
+    return trends.iteration_drift(open_log(spark, source, [STAGE_COMPLETED]).stages)
 
 
-def failed_task_waste(spark: SparkSession, folder: Folder) -> DataFrame:
+def failed_task_waste(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the executor time lost to failed and killed tasks."""
-    log = open_log(spark, folder, [TASK_END], ["reason", "killed", "speculative"])
+    log = open_log(spark, source, [TASK_END], ["reason", "killed", "speculative"])
     return failures.wasted_task_time(log.tasks)
 
 
-def stage_retry_cost(spark: SparkSession, folder: Folder) -> DataFrame:
+def speculation_payoff(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell how often speculative tasks beat the originals, and what the losers cost."""
+    log = open_log(spark, source, [TASK_END], ["partition_index", "killed", "speculative"])
+    return failures.speculation_payoff(log.tasks)
+
+
+def stage_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Measure what retried stages cost, and link them to executors lost meanwhile."""
-    return failures.retry_cost(open_log(spark, folder, (*WORK, EXECUTOR_REMOVED)))
+    return failures.retry_cost(open_log(spark, source, (*WORK, EXECUTOR_REMOVED)))
 
 
-def task_launch_rate(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_launch_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Split start delay into the driver's launch ramp and the wait for a free core."""
-    return stage_diagnostics.launch_rate(open_profile(spark, folder))
+    return stage_diagnostics.launch_rate(open_profile(spark, source))
 
 
-def stage_skew_causes(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_skew_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether uneven task times go with uneven data or with garbage collection."""
-    profile = open_profile(spark, folder, details=["bytes_read", "gc_ms"])
+    profile = open_profile(spark, source, details=["bytes_read", "gc_ms"])
     return stage_diagnostics.skew_causes(profile)
 
 
+def phase_resources(spark: SparkSession, source: Source) -> DataFrame:
+    """Show whether each phase is bound by CPU, garbage collection, spills or large results."""
+    details = ["cpu_ns", "gc_ms", "spilled_bytes", "result_bytes"]
+    return phases.phase_resources(open_profile(spark, source, details=details))
+
+
+def locality_penalty(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how much slower tasks run when they are placed away from their data."""
+    return phases.locality_penalty(open_profile(spark, source, details=["locality"]))
+
+
 def weekly_delay_quantiles(
-    spark: SparkSession, folder: Folder, summary_path: str | None = None
+    spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:
     """Store daily sketches of task delays, and merge them into weekly percentiles."""
-    daily = sketches.daily_delay_summaries(open_profile(spark, folder).counted_tasks)
+    daily = sketches.daily_delay_summaries(open_profile(spark, source).counted_tasks)
     stored = publish(daily, summary_path or scratch_path(spark, "delays"), ["day", "algo"])
     return sketches.weekly_delay_quantiles(stored)
 
 
 def approx_fleet_activity(
-    spark: SparkSession, folder: Folder, summary_path: str | None = None
+    spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:
     """Store daily sketches of active runs, executors and hosts, and count them by day and week."""
-    daily = sketches.daily_activity_summaries(open_kind(spark, folder, TASK_END, ["host"]).tasks)
+    daily = sketches.daily_activity_summaries(open_kind(spark, source, TASK_END, ["host"]).tasks)
     stored = publish(daily, summary_path or scratch_path(spark, "activity"), ["day"])
     return sketches.fleet_activity(stored)

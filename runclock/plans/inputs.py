@@ -1,11 +1,13 @@
-"""Opening a folder of input tables for the ready-made reports.
+"""What the ready-made reports read: a folder of input tables, or ``Inputs`` in any other form.
 
-Given a path, a report decodes no more of the logs than it needs. Given a ``DecodedFolder``, any
-number of reports share one decoding.
+A report decodes no more of the raw logs than it needs. Reports that are given the same
+``Inputs.decoded()`` share one decoding instead.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,83 +18,117 @@ from runclock.sources.settings import Settings
 from runclock.sources.tables import read_table
 
 
+class MissingInputError(LookupError):
+    """A report needs a table that it was not given."""
+
+
 @dataclass(frozen=True)
-class DecodedFolder:
-    """A folder of input tables whose logs are already decoded. It stands in for the path."""
+class Inputs:
+    """The input tables. Whatever is not given directly is read from ``folder``.
+
+    Attributes:
+        folder: holds ``NAME.parquet`` for each table.
+        tables: ``log_lines``, ``baseline`` or ``task_selections`` as DataFrames.
+        settings: the registry and settings; without them and without a folder there are none.
+        log: events that are already decoded, such as ingested ones, to use in place of the lines.
+    """
+
+    spark: SparkSession
+    folder: str | None = None
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    settings: Settings | None = None
+    log: EventLog | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> Self:
+        """``source`` itself, or the tables of the folder that it names."""
+        return source if isinstance(source, cls) else cls(spark, str(source))
 
-    path: str
-    profile: Profile
+    def decoded(self) -> Self:
+        """The same inputs with their logs decoded now, in full, for any number of reports."""
+        log = self.log or EventLog.from_lines(open_lines(self.spark, self))
+        return replace(self, log=log, settings=open_settings(self.spark, self))
 
-    def __str__(self) -> str:
-        return self.path
+    @cached_property
+    def profile(self) -> Profile:
+        """The decoded log with its settings; its stage table is shared too."""
+        decoded = self.decoded()
+        return Profile(decoded.log, decoded.settings)
 
 
-Folder = str | DecodedFolder
+Source = str | Inputs
 
 
-def decode_folder(spark: SparkSession, folder: str, log: EventLog | None = None) -> DecodedFolder:
-    """Decode the folder's log lines now, or use ``log``, such as ingested tables, instead."""
-    log = log or EventLog.from_lines(open_lines(spark, folder))
-    return DecodedFolder(str(folder), Profile(log, open_settings(spark, folder)))
+def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The raw log lines, the baseline or the saved selections."""
+    inputs = Inputs.of(spark, source)
+    if name in inputs.tables:
+        return inputs.tables[name]
+    if inputs.folder is None:
+        raise MissingInputError(f"this needs the table {name}, which was not given")
+    return read_table(spark, inputs.folder, name)
 
 
-def open_lines(spark: SparkSession, folder: Folder) -> DataFrame:
+def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw log lines."""
-    return read_table(spark, folder, "log_lines")
+    return open_table(spark, source, "log_lines")
 
 
-def open_logs(spark: SparkSession, folder: Folder) -> Logs:
-    """The logs in the most convenient form that the folder has."""
-    return folder.profile.log if isinstance(folder, DecodedFolder) else open_lines(spark, folder)
+def open_logs(spark: SparkSession, source: Source) -> Logs:
+    """The decoded events if there are any, else the raw lines."""
+    return Inputs.of(spark, source).log or open_lines(spark, source)
 
 
-def open_settings(spark: SparkSession, folder: Folder) -> Settings:
+def open_settings(spark: SparkSession, source: Source) -> Settings:
     """The registry and the settings."""
-    return Settings.from_folder(spark, str(folder))
+    inputs = Inputs.of(spark, source)
+    if inputs.settings:
+        return inputs.settings
+    return Settings.from_folder(spark, inputs.folder) if inputs.folder else Settings.of(spark)
 
 
 def open_kind(
-    spark: SparkSession, folder: Folder, kind: EventKind, details: Collection[str] = ()
+    spark: SparkSession, source: Source, kind: EventKind, details: Collection[str] = ()
 ) -> EventLog:
     """One kind of event, decoded lazily: for reports that read it exactly once."""
-    if isinstance(folder, DecodedFolder):
-        return folder.profile.log
-    events = decode_events(open_lines(spark, folder), [kind], details)
+    if log := Inputs.of(spark, source).log:
+        return log
+    events = decode_events(open_lines(spark, source), [kind], details)
     return EventLog.view(standing_events(events, [kind]), [kind])
 
 
 def open_log(
-    spark: SparkSession, folder: Folder, kinds: Sequence[EventKind], details: Collection[str] = ()
+    spark: SparkSession, source: Source, kinds: Sequence[EventKind], details: Collection[str] = ()
 ) -> EventLog:
     """The given kinds of events, without settings."""
-    if isinstance(folder, DecodedFolder):
-        return folder.profile.log
-    return EventLog.from_lines(open_lines(spark, folder), kinds, details)
+    log = Inputs.of(spark, source).log
+    return log or EventLog.from_lines(open_lines(spark, source), kinds, details)
 
 
 def open_profile(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     kinds: Sequence[EventKind] = WORK,
     details: Collection[str] = (),
 ) -> Profile:
-    """The given kinds of events, by default tasks and stages, with the folder's settings."""
-    if isinstance(folder, DecodedFolder):
-        return folder.profile
-    lines = open_lines(spark, folder)
-    return Profile.for_report(lines, open_settings(spark, folder), kinds, details)
+    """The given kinds of events, by default tasks and stages, with their settings."""
+    inputs = Inputs.of(spark, source)
+    if inputs.log:
+        return inputs.profile
+    lines = open_lines(spark, inputs)
+    return Profile.for_report(lines, open_settings(spark, inputs), kinds, details)
 
 
-def open_stages(spark: SparkSession, folder: Folder) -> Profile:
+def open_stages(spark: SparkSession, source: Source) -> Profile:
     """What it takes to place stages and driver gaps within their runs."""
-    return open_profile(spark, folder, (STAGE_COMPLETED, *APPLICATION))
+    return open_profile(spark, source, (STAGE_COMPLETED, *APPLICATION))
 
 
-def open_buckets(spark: SparkSession, folder: Folder) -> Profile:
+def open_buckets(spark: SparkSession, source: Source) -> Profile:
     """What it takes to split tasks into buckets."""
-    return open_profile(spark, folder, WORK, TIMER)
+    return open_profile(spark, source, WORK, TIMER)
 
 
-def open_runs(spark: SparkSession, folder: Folder) -> Profile:
+def open_runs(spark: SparkSession, source: Source) -> Profile:
     """What it takes to split whole runs into buckets."""
-    return open_profile(spark, folder, (*WORK, *APPLICATION), TIMER)
+    return open_profile(spark, source, (*WORK, *APPLICATION), TIMER)

@@ -6,7 +6,7 @@ micro-batches, which bounds how much one of them has to process.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.plans.inputs import Folder, open_settings
+from runclock.plans.inputs import Inputs, Source, open_lines, open_settings
 from runclock.sources.scratch import scratch_path
 from runclock.sources.tables import table_path
 from runclock.streaming import reports
@@ -18,75 +18,80 @@ from runclock.streaming.queries import replay_table
 BATCHES = 3
 
 
-def _fill(table: LiveTable | EventTable | OpenTasks, folder: Folder, batches: int) -> None:
-    lines = replay_table(table.spark, table_path(folder, "log_lines"), batches, table.path)
-    table.start(lines).awaitTermination()
+def _fill(table: LiveTable | EventTable | OpenTasks, source: Source, batches: int) -> None:
+    spark, inputs = table.spark, Inputs.of(table.spark, source)
+    if inputs.folder and "log_lines" not in inputs.tables:
+        stored = table_path(inputs.folder, "log_lines")
+    else:
+        stored = f"{table.path}/given"
+        open_lines(spark, inputs).write.parquet(stored)
+    table.start(replay_table(spark, stored, batches, table.path)).awaitTermination()
 
 
 def _live(
-    report: LiveReport, spark: SparkSession, folder: Folder, output: str | None, batches: int
+    report: LiveReport, spark: SparkSession, source: Source, output: str | None, batches: int
 ) -> DataFrame:
     path = output or scratch_path(spark, "live")
-    table = LiveTable(spark, path, report, open_settings(spark, folder))
-    _fill(table, folder, batches)
+    table = LiveTable(spark, path, report, open_settings(spark, source))
+    _fill(table, source, batches)
     return table.read()
 
 
 def stream_ingest_events(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest every line exactly once into an event table or a quarantine, and count both."""
     table = EventTable(spark, output or scratch_path(spark, "events"))
-    _fill(table, folder, batches)
+    _fill(table, source, batches)
     return table.line_counts()
 
 
 def stream_open_tasks(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match task starts with task ends as they arrive, to show hanging tasks and lost lines."""
     table = OpenTasks(spark, output or scratch_path(spark, "open"))
-    _fill(table, folder, batches)
+    _fill(table, source, batches)
     return table.read()
 
 
 def stream_run_status(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a board of all runs: finished or not, stages done and open, executors alive."""
-    return _live(reports.RUN_STATUS, spark, folder, output, batches)
+    return _live(reports.RUN_STATUS, spark, source, output, batches)
 
 
 def stream_stage_profiles(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Publish each stage's mean task when the stage completes, and correct it for late lines."""
-    return _live(reports.STAGE_PROFILES, spark, folder, output, batches)
+    return _live(reports.STAGE_PROFILES, spark, source, output, batches)
 
 
 def stream_runtime_breakdown(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Publish each run's breakdown when its log ends, and repair it for late lines."""
-    return _live(reports.RUNTIME_BREAKDOWN, spark, folder, output, batches)
+    return _live(reports.RUNTIME_BREAKDOWN, spark, source, output, batches)
 
 
 def stream_task_throughput(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Track finished tasks, failures and late delivery per run and minute of event time."""
-    return _live(reports.TASK_THROUGHPUT, spark, folder, output, batches)
+    return _live(reports.TASK_THROUGHPUT, spark, source, output, batches)
 
 
 def stream_executor_sessions(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge each executor's tasks into busy spells as they arrive."""
-    return _live(reports.EXECUTOR_SESSIONS, spark, folder, output, batches)
+    return _live(reports.EXECUTOR_SESSIONS, spark, source, output, batches)
 
 
 def stream_straggler_alerts(
-    spark: SparkSession, folder: Folder, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise one alert per completed stage with stragglers, and withdraw those that lapse."""
-    return _live(reports.STRAGGLER_ALERTS, spark, folder, output, batches)
+    return _live(reports.STRAGGLER_ALERTS, spark, source, output, batches)

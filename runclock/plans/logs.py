@@ -1,110 +1,126 @@
-"""Reports on the logs themselves: their lines, runs, stages and driver gaps."""
+"""Reports on the logs themselves: their lines, runs, jobs, stages and driver gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runclock.functions.event_kinds import (
     APPLICATION,
     EXECUTOR_ADDED,
+    JOBS,
     LAST_EVENT,
+    PROFILED_KINDS,
     STAGE_COMPLETED,
     WORK,
-    EventKind,
 )
 from runclock.functions.expressions import named
 from runclock.keys import RUN, STAGE
-from runclock.operators import runs, stages
+from runclock.operators import runs, spark_jobs, stages
 from runclock.operators.decode import classify_lines
-from runclock.plans.inputs import Folder, open_kind, open_lines, open_log, open_profile, open_stages
-from runclock.sources.tables import read_table
+from runclock.plans.inputs import (
+    Source,
+    open_kind,
+    open_lines,
+    open_log,
+    open_profile,
+    open_settings,
+    open_stages,
+)
 
 
-def scan_event_log(spark: SparkSession, folder: Folder) -> DataFrame:
+def scan_event_log(spark: SparkSession, source: Source) -> DataFrame:
     """Tell each distinct log line to be an event, blank or malformed."""
-    lines = classify_lines(open_lines(spark, folder))
+    lines = classify_lines(open_lines(spark, source))
     return lines.select("run_id", "line_no", "status", "event").distinct()
 
 
-def scan_runs(spark: SparkSession, folder: Folder) -> DataFrame:
+def scan_runs(spark: SparkSession, source: Source) -> DataFrame:
     """List every delivered log with its algorithm, cluster size and number of distinct lines."""
-    logs = open_lines(spark, folder).groupBy("run_id").agg(*named(lines="count(DISTINCT line_no)"))
-    tagged = stages.with_registry(logs, read_table(spark, folder, "runs"), "left")
+    logs = open_lines(spark, source).groupBy("run_id").agg(*named(lines="count(DISTINCT line_no)"))
+    tagged = stages.with_registry(logs, open_settings(spark, source).runs, "left")
     return tagged.select("run_id", "algo", "nodes", "lines")
 
 
 def filter_event_type(
-    spark: SparkSession, folder: Folder, kind: EventKind = EXECUTOR_ADDED
+    spark: SparkSession, source: Source, kind: str = EXECUTOR_ADDED.name
 ) -> DataFrame:
     """Return the events of one kind with their typed fields; by default, added executors."""
-    return open_kind(spark, folder, kind, details=kind.fields)[kind]
+    known = {each.name: each for each in PROFILED_KINDS if each.fields}
+    if kind not in known:
+        raise ValueError(f"unknown kind of event {kind!r}; choose from {list(known)}")
+    return open_kind(spark, source, known[kind], details=known[kind].fields)[known[kind]]
 
 
-def app_bounds(spark: SparkSession, folder: Folder) -> DataFrame:
+def app_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Give the first start and the first end that each application logged."""
-    return open_log(spark, folder, APPLICATION).bounds
+    return open_log(spark, source, APPLICATION).bounds
 
 
-def executor_count(spark: SparkSession, folder: Folder) -> DataFrame:
+def executor_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count how often each run added an executor."""
-    log = open_log(spark, folder, [EXECUTOR_ADDED, LAST_EVENT])
+    log = open_log(spark, source, [EXECUTOR_ADDED, LAST_EVENT])
     return log.run_ids.join(log.executor_counts, RUN, "left").fillna(0, ["executors"])
 
 
-def run_summary(spark: SparkSession, folder: Folder) -> DataFrame:
+def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Report every run's bounds, executors, stages, tasks, driver time and run time."""
     kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, LAST_EVENT)
-    return runs.run_summary(open_profile(spark, folder, kinds))
+    return runs.run_summary(open_profile(spark, source, kinds))
 
 
-def run_time(spark: SparkSession, folder: Folder) -> DataFrame:
+def run_time(spark: SparkSession, source: Source) -> DataFrame:
     """Give the wall, net and padded time of every run that started and ended."""
-    times = runs.run_times(open_stages(spark, folder))
+    times = runs.run_times(open_stages(spark, source))
     return times.where("wall_s IS NOT NULL").select("run_id", "wall_s", "net_s", "padded_s")
 
 
-def stage_names(spark: SparkSession, folder: Folder) -> DataFrame:
+def job_table(spark: SparkSession, source: Source) -> DataFrame:
+    """List every run's jobs with their duration, result, and the stages that they ran."""
+    return spark_jobs.job_table(open_log(spark, source, (*JOBS, STAGE_COMPLETED)))
+
+
+def stage_names(spark: SparkSession, source: Source) -> DataFrame:
     """List each run's distinct stage names and call sites, to write phase rules from."""
-    return stages.stage_names(open_lines(spark, folder))
+    return stages.stage_names(open_lines(spark, source))
 
 
-def stage_table(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_table(spark: SparkSession, source: Source) -> DataFrame:
     """List the completed stage attempts with their bounds, phase and exclusion."""
-    return open_profile(spark, folder, [STAGE_COMPLETED]).stages.select(
+    return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
         *STAGE,
         *("stage_name", "call_site", "submit_ms", "complete_ms", "duration_ms"),
         *("failed", "phase", "mapped", "excluded"),
     )
 
 
-def stage_durations(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Give each stage's time from submission to completion."""
-    return open_kind(spark, folder, STAGE_COMPLETED).stages.select(*STAGE, "duration_ms")
+    return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "duration_ms")
 
 
-def stage_call_site(spark: SparkSession, folder: Folder) -> DataFrame:
+def stage_call_site(spark: SparkSession, source: Source) -> DataFrame:
     """Give each stage's call site: its name without the line number."""
-    return open_kind(spark, folder, STAGE_COMPLETED).stages.select(*STAGE, "call_site")
+    return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "call_site")
 
 
-def assign_phase(spark: SparkSession, folder: Folder) -> DataFrame:
+def assign_phase(spark: SparkSession, source: Source) -> DataFrame:
     """Show each stage's phase, and which rule, if any, decided it."""
-    return open_profile(spark, folder, [STAGE_COMPLETED]).stages.select(
+    return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
         *STAGE, "algo", "call_site", "phase", "mapped", "rule_stage_id"
     )
 
 
-def driver_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
+def driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the driver's time before, between and after stages, each gap with its bucket."""
-    gaps = open_stages(spark, folder).gaps
+    gaps = open_stages(spark, source).gaps
     return gaps.select("run_id", "gap_index", "after_stage_id", "gap_ms", "bucket")
 
 
-def label_driver_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
+def label_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Total each run's driver gaps by bucket, with labelled gaps under their own names."""
-    gaps = driver_gaps(spark, folder)
+    gaps = driver_gaps(spark, source)
     return gaps.groupBy("run_id", "bucket").agg(*named(gaps="count(*)", gap_ms="sum(gap_ms)"))
 
 
-def driver_time(spark: SparkSession, folder: Folder) -> DataFrame:
+def driver_time(spark: SparkSession, source: Source) -> DataFrame:
     """Total each run's known driver gaps, also where the run has no start or end yet."""
-    gaps = driver_gaps(spark, folder)
+    gaps = driver_gaps(spark, source)
     return gaps.groupBy("run_id").agg(*named(known_gaps="count(gap_ms)", gap_ms="sum(gap_ms)"))

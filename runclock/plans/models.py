@@ -7,54 +7,54 @@ from runclock.models import anomalies, phase_suggestions, stage_clusters, task_m
 from runclock.models import host_effects as host_model
 from runclock.models import similar_runs as run_search
 from runclock.operators.breakdown import runtime_breakdown
-from runclock.plans.inputs import Folder, open_profile, open_runs
+from runclock.plans.inputs import Source, open_profile, open_runs
 from runclock.sources.scratch import materialize, scratch_path
 from runclock.sources.tables import publish
 
 _WORK_AND_STARTS = (*WORK, APPLICATION_START)
 
 
-def host_effects(spark: SparkSession, folder: Folder) -> DataFrame:
+def host_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how much each machine slows tasks down, whichever stages it served."""
-    return host_model.host_effects(open_profile(spark, folder, details=["host"]))
+    return host_model.host_effects(open_profile(spark, source, details=["host"]))
 
 
-def similar_runs(spark: SparkSession, folder: Folder, k: int = 5) -> DataFrame:
+def similar_runs(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Find, for every run, the other runs whose time is divided most alike."""
-    return run_search.similar_runs(runtime_breakdown(open_runs(spark, folder)), k)
+    return run_search.similar_runs(runtime_breakdown(open_runs(spark, source)), k)
 
 
-def anomalous_runs(spark: SparkSession, folder: Folder) -> DataFrame:
+def anomalous_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each algorithm's runs by how unusual their breakdown is for their cluster size."""
-    profile = open_runs(spark, folder)
+    profile = open_runs(spark, source)
     breakdown = runtime_breakdown(profile)
     return anomalies.anomalous_runs(breakdown, profile.settings.runs, profile.log.bounds)
 
 
 def task_time_model(
-    spark: SparkSession, folder: Folder, model_path: str | None = None
+    spark: SparkSession, source: Source, model_path: str | None = None
 ) -> DataFrame:
     """Learn how long tasks should run, save the model, and score the tasks of the latest runs."""
-    profile = open_profile(spark, folder, _WORK_AND_STARTS, ["host", "locality", "bytes_read"])
+    profile = open_profile(spark, source, _WORK_AND_STARTS, ["host", "locality", "bytes_read"])
     return task_models.predict_task_times(profile, model_path or scratch_path(spark, "model"))
 
 
-def straggler_risk(spark: SparkSession, folder: Folder, model_path: str | None = None) -> DataFrame:
+def straggler_risk(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
     """Learn which tasks straggle, save the model, and score the tasks of the latest runs."""
-    profile = open_profile(spark, folder, _WORK_AND_STARTS, ["host", "locality", "speculative"])
+    profile = open_profile(spark, source, _WORK_AND_STARTS, ["host", "locality", "speculative"])
     return task_models.predict_straggler_risk(profile, model_path or scratch_path(spark, "model"))
 
 
 def stage_profile_clusters(
-    spark: SparkSession, folder: Folder, clusters: int = 5, seed: int = 0
+    spark: SparkSession, source: Source, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
     """Group the stages of all runs into a few types by how they spend their time."""
-    return stage_clusters.cluster_stages(open_profile(spark, folder).counted_tasks, clusters, seed)
+    return stage_clusters.cluster_stages(open_profile(spark, source).counted_tasks, clusters, seed)
 
 
-def suggest_phases(spark: SparkSession, folder: Folder, rules_path: str | None = None) -> DataFrame:
+def suggest_phases(spark: SparkSession, source: Source, rules_path: str | None = None) -> DataFrame:
     """Propose a phase for stages that no rule covers, and write the proposals as phase rules."""
-    profile = open_profile(spark, folder, _WORK_AND_STARTS, ["bytes_read"])
+    profile = open_profile(spark, source, _WORK_AND_STARTS, ["bytes_read"])
     suggestions = materialize(phase_suggestions.suggest_phases(profile), "suggestions")
     rules = phase_suggestions.proposed_rules(suggestions)
     publish(rules, rules_path or scratch_path(spark, "rules"), ["algo", "call_site"])

@@ -5,6 +5,7 @@ SELECT run_id, line_no, event = 'SparkListenerStageCompleted' AS completed,
        TRY_CAST(j ->> '/Stage Info/Submission Time' AS BIGINT) AS submit_ms,
        TRY_CAST(j ->> '/Stage Info/Completion Time' AS BIGINT) AS complete_ms,
        (j ->> '/Stage Info/Failure Reason') IS NOT NULL AS failed,
-       TRY_CAST(j -> '/Stage Info/Parent IDs' AS BIGINT[]) AS parent_ids
+       TRY_CAST(j -> '/Stage Info/Parent IDs' AS BIGINT[]) AS parent_ids,
+       TRY_CAST(j ->> '/Stage Info/Number of Tasks' AS BIGINT) AS planned_tasks
 FROM judged_lines
 WHERE event IN ('SparkListenerStageSubmitted', 'SparkListenerStageCompleted')

@@ -6,68 +6,68 @@ from runclock.functions.buckets import bucket_rows
 from runclock.keys import STAGE, STAGE_BUCKET, STAGE_EXECUTOR
 from runclock.operators import distributions, representatives, runs
 from runclock.operators.representatives import MAX, MEAN, MEDIAN, MIN, RANDOM, RANKED_MODES
-from runclock.plans.inputs import Folder, open_buckets, open_profile
+from runclock.plans.inputs import Source, open_buckets, open_profile
 
 _PICK = ["tasks", "task_id", "executor_id", "start_delay_ms", "time_to_finish_ms"]
 
 
-def _one_task_per_stage(spark: SparkSession, folder: Folder, mode: str, seed: int = 0) -> DataFrame:
-    picks = representatives.picked_tasks(open_profile(spark, folder), [mode], seed=seed)
+def _one_task_per_stage(spark: SparkSession, source: Source, mode: str, seed: int = 0) -> DataFrame:
+    picks = representatives.picked_tasks(open_profile(spark, source), [mode], seed=seed)
     return picks.select(*STAGE, *_PICK)
 
 
-def task_counts(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the counted tasks of every stage that has any."""
-    return runs.task_counts(open_profile(spark, folder)).select(*STAGE, "tasks")
+    return runs.task_counts(open_profile(spark, source)).select(*STAGE, "tasks")
 
 
-def mean_task_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def mean_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Describe every stage by its mean task, bucket by bucket."""
-    means = representatives.representative_buckets(open_buckets(spark, folder), [MEAN])
+    means = representatives.representative_buckets(open_buckets(spark, source), [MEAN])
     return means.select(*STAGE_BUCKET, "tasks", "seconds")
 
 
-def min_task_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def min_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage that finished first."""
-    return _one_task_per_stage(spark, folder, MIN)
+    return _one_task_per_stage(spark, source, MIN)
 
 
-def median_task_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def median_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage with the exact upper median time to finish."""
-    return _one_task_per_stage(spark, folder, MEDIAN)
+    return _one_task_per_stage(spark, source, MEDIAN)
 
 
-def max_task_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def max_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage that finished last."""
-    return _one_task_per_stage(spark, folder, MAX)
+    return _one_task_per_stage(spark, source, MAX)
 
 
-def random_task_per_stage(spark: SparkSession, folder: Folder, seed: int = 0) -> DataFrame:
+def random_task_per_stage(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Draw one task from every stage, fairly and repeatably."""
-    return _one_task_per_stage(spark, folder, RANDOM, seed)
+    return _one_task_per_stage(spark, source, RANDOM, seed)
 
 
-def approx_median_task(spark: SparkSession, folder: Folder) -> DataFrame:
+def approx_median_task(spark: SparkSession, source: Source) -> DataFrame:
     """Pick a nearly median task of every stage without ordering its tasks."""
-    picks = representatives.nearly_median_tasks(open_profile(spark, folder))
+    picks = representatives.nearly_median_tasks(open_profile(spark, source))
     return picks.select(*STAGE, *_PICK, "end_wait_ms")
 
 
-def ranked_task_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def ranked_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Return the fastest, median and slowest task of every stage, with their buckets."""
-    picks = representatives.picked_tasks(open_buckets(spark, folder), RANKED_MODES)
+    picks = representatives.picked_tasks(open_buckets(spark, source), RANKED_MODES)
     task = ["task_id", "executor_id", "time_to_finish_ms"]
     return bucket_rows(picks, [*STAGE, "mode", *task]).select(*STAGE, "mode", "bucket", *task, "ns")
 
 
-def ranked_task_by_bucket(spark: SparkSession, folder: Folder) -> DataFrame:
+def ranked_task_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
     """Find each stage's best, median and worst task for every one of its buckets."""
-    return representatives.ranked_by_every_bucket(open_buckets(spark, folder))
+    return representatives.ranked_by_every_bucket(open_buckets(spark, source))
 
 
 def task_per_executor(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     modes: tuple[str, ...] = (MEAN, *RANKED_MODES),
     key: str = representatives.TIME_TO_FINISH,
     fold: bool = True,
@@ -75,30 +75,30 @@ def task_per_executor(
 ) -> DataFrame:
     """Describe each executor's work in each stage by its mean, fastest, median and slowest task."""
     return representatives.representative_buckets(
-        open_buckets(spark, folder), modes, STAGE_EXECUTOR, key=key, fold=fold, seed=seed
+        open_buckets(spark, source), modes, STAGE_EXECUTOR, key=key, fold=fold, seed=seed
     )
 
 
-def bucket_stats_per_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_stats_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Give the minimum, median, mean and maximum of every bucket in every stage."""
-    return distributions.bucket_statistics(open_buckets(spark, folder))
+    return distributions.bucket_statistics(open_buckets(spark, source))
 
 
-def bucket_spread(spark: SparkSession, folder: Folder) -> DataFrame:
+def bucket_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much each bucket varies between the tasks of a stage, for error bars."""
-    return distributions.bucket_spread(open_buckets(spark, folder).counted_tasks)
+    return distributions.bucket_spread(open_buckets(spark, source).counted_tasks)
 
 
 def bucket_box_stats(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     stage_ids: list[int] | None = None,
     buckets: list[str] | None = None,
 ) -> DataFrame:
     """Compute exact box-plot figures of the waits, delays and compute time in every stage."""
-    return distributions.box_statistics(open_buckets(spark, folder), stage_ids, buckets)
+    return distributions.box_statistics(open_buckets(spark, source), stage_ids, buckets)
 
 
-def approx_box_stats(spark: SparkSession, folder: Folder) -> DataFrame:
+def approx_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles of every bucket in every stage without sorting its tasks."""
-    return distributions.approximate_quartiles(open_buckets(spark, folder).counted_tasks)
+    return distributions.approximate_quartiles(open_buckets(spark, source).counted_tasks)

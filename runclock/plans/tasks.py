@@ -8,32 +8,38 @@ from runclock.functions.expressions import named
 from runclock.keys import TASK
 from runclock.operators import catalogs, selections, timelines
 from runclock.operators.tasks import join_stages
-from runclock.plans.inputs import Folder, open_buckets, open_kind, open_lines, open_profile
-from runclock.sources.tables import read_table
+from runclock.plans.inputs import (
+    Source,
+    open_buckets,
+    open_kind,
+    open_lines,
+    open_profile,
+    open_table,
+)
 
 _PLACE = ["stage_id", "attempt", "executor_id"]
 
 
-def task_table(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_table(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten task-end events into one typed row per task, failed ones too."""
     columns = [
         *("host", "locality", "reason", "failed", "killed", "speculative"),
         *("launch_ms", "finish_ms", "deserialize_ms", "run_ms", "serialize_ms", "gc_ms"),
         *("fetch_wait_ms", "shuffle_write_ns", "getting_result_ms", "bytes_read"),
     ]
-    return open_kind(spark, folder, TASK_END, columns).tasks.select(*TASK, *_PLACE, *columns)
+    return open_kind(spark, source, TASK_END, columns).tasks.select(*TASK, *_PLACE, *columns)
 
 
-def drop_failed_tasks(spark: SparkSession, folder: Folder) -> DataFrame:
+def drop_failed_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks that did not fail; killed and speculative ones stay, with their flags."""
     flags = ["killed", "speculative"]
-    tasks = open_kind(spark, folder, TASK_END, flags).tasks
+    tasks = open_kind(spark, source, TASK_END, flags).tasks
     return tasks.where("NOT failed").select(*TASK, *_PLACE, *flags)
 
 
-def normalize_units(spark: SparkSession, folder: Folder) -> DataFrame:
+def normalize_units(spark: SparkSession, source: Source) -> DataFrame:
     """Give every task's logged durations in seconds, whichever unit Spark logs them in."""
-    return open_kind(spark, folder, TASK_END).tasks.select(
+    return open_kind(spark, source, TASK_END).tasks.select(
         *TASK,
         *named(
             deserialize_s="deserialize_ms / 1e3",
@@ -46,22 +52,22 @@ def normalize_units(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def join_task_stage(spark: SparkSession, folder: Folder) -> DataFrame:
+def join_task_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Give every task of a completed stage that stage's name and bounds."""
-    profile = open_profile(spark, folder)
+    profile = open_profile(spark, source)
     tasks = join_stages(profile.log.tasks, profile.stages)
     return tasks.select(*TASK, *_PLACE, "stage_name", "submit_ms", "complete_ms")
 
 
-def exclude_stages(spark: SparkSession, folder: Folder) -> DataFrame:
+def exclude_stages(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks of completed stages that remain once the excluded stages are taken out."""
-    profile = open_profile(spark, folder)
+    profile = open_profile(spark, source)
     return join_stages(profile.log.tasks, profile.included_stages).select(*TASK, *_PLACE, "failed")
 
 
-def task_delays(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Derive every counted task's start delay, scheduler delay, time to finish and end wait."""
-    return open_profile(spark, folder).counted_tasks.select(
+    return open_profile(spark, source).counted_tasks.select(
         *TASK,
         *_PLACE,
         *("duration_ms", "start_delay_ms", "scheduler_delay_ms"),
@@ -69,43 +75,43 @@ def task_delays(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def task_compute_time(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_compute_time(spark: SparkSession, source: Source) -> DataFrame:
     """Give every counted task's run time less its shuffle waits, under its stage's phase."""
-    return open_profile(spark, folder).counted_tasks.select(*TASK, "phase", "compute_ns")
+    return open_profile(spark, source).counted_tasks.select(*TASK, "phase", "compute_ns")
 
 
-def task_accumulable(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_accumulable(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the tracked timer from the accumulables of every counted task."""
-    tasks = open_buckets(spark, folder).counted_tasks.where("timer_name IS NOT NULL")
+    tasks = open_buckets(spark, source).counted_tasks.where("timer_name IS NOT NULL")
     timer = named(bucket="timer_bucket", matches="timer_matches", ns="timer_ns")
     return tasks.select(*TASK, *timer)
 
 
-def task_buckets(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Split every counted task into buckets that add up to its stage's duration."""
-    rows = bucket_rows(open_buckets(spark, folder).counted_tasks, [*TASK, *_PLACE])
+    rows = bucket_rows(open_buckets(spark, source).counted_tasks, [*TASK, *_PLACE])
     return rows.select(*TASK, "bucket", *_PLACE, "ns")
 
 
-def unpivot_buckets(spark: SparkSession, folder: Folder) -> DataFrame:
+def unpivot_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Give every counted task's buckets as charts show them: in seconds, overheads folded."""
-    rows = bucket_rows(open_buckets(spark, folder).counted_tasks, TASK, fold=True)
+    rows = bucket_rows(open_buckets(spark, source).counted_tasks, TASK, fold=True)
     return rows.select(*TASK, "bucket", *named(seconds="ns / 1e9"))
 
 
-def task_time_metrics(spark: SparkSession, folder: Folder) -> DataFrame:
+def task_time_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Discover every time metric that tasks log, at any depth."""
-    return catalogs.task_time_metrics(open_lines(spark, folder))
+    return catalogs.task_time_metrics(open_lines(spark, source))
 
 
-def tasks_by_start_delay(spark: SparkSession, folder: Folder) -> DataFrame:
+def tasks_by_start_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Number the counted tasks of each stage and executor by ascending start delay."""
-    profile = open_profile(spark, folder)
+    profile = open_profile(spark, source)
     tasks = profile.counted(timelines.numbered_by_launch(profile.measured_tasks))
     return tasks.select(*TASK, *_PLACE, *named(position="lane"), "start_delay_ms")
 
 
-def select_tasks(spark: SparkSession, folder: Folder) -> DataFrame:
+def select_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all saved drill-downs by stage, executor or bucket at once."""
-    requests = read_table(spark, folder, "task_selections")
-    return selections.select_tasks(open_buckets(spark, folder), requests)
+    requests = open_table(spark, source, "task_selections")
+    return selections.select_tasks(open_buckets(spark, source), requests)

@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runclock.operators import timelines
 from runclock.operators.representatives import MAX, MIN
-from runclock.plans.inputs import Folder, open_buckets, open_runs, open_stages
+from runclock.plans.inputs import Source, open_buckets, open_runs, open_stages
 
 
 def task_timeline(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     stage_ids: list[int] | None = None,
     executor_ids: list[str] | None = None,
 ) -> DataFrame:
     """Lay out the tasks of every stage and executor as lanes of consecutive segments."""
-    return timelines.task_timeline(open_buckets(spark, folder), stage_ids, executor_ids)
+    return timelines.task_timeline(open_buckets(spark, source), stage_ids, executor_ids)
 
 
 def executor_timeline(
     spark: SparkSession,
-    folder: Folder,
+    source: Source,
     modes: tuple[str, ...] = (MIN, MAX),
     executor_ids: list[str] | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Follow every executor through its run, by its fastest and its slowest task of each stage."""
-    return timelines.executor_timeline(open_runs(spark, folder), modes, executor_ids, seed)
+    return timelines.executor_timeline(open_runs(spark, source), modes, executor_ids, seed)
 
 
-def driver_timeline(spark: SparkSession, folder: Folder) -> DataFrame:
+def driver_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Show when the driver worked and when each stage began and ended."""
-    return timelines.driver_timeline(open_stages(spark, folder).gaps)
+    return timelines.driver_timeline(open_stages(spark, source).gaps)

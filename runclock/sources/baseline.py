@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.functions.expressions import is_finite
 from runclock.sources.tables import SCHEMAS, literal_table
 
+# Seconds by node count and bucket.
+Timings = Mapping[int | str, Mapping[str, float | None]]
+
 
 def baseline_from_mapping(
-    spark: SparkSession, platform: str, algo: str, timings: Mapping[int, Mapping[str, float | None]]
+    spark: SparkSession, platform: str, algo: str, timings: Timings
 ) -> DataFrame:
     """A baseline table from ``{nodes: {bucket: seconds}}``."""
+    return baseline_from_config(spark, {platform: {algo: timings}})
+
+
+def baseline_from_config(
+    spark: SparkSession, config: Mapping[str, Mapping[str, Timings]]
+) -> DataFrame:
+    """A baseline table from ``{platform: {algo: {nodes: {bucket: seconds}}}}``."""
     rows = [
         (platform, algo, int(nodes), bucket, None if seconds is None else float(seconds))
+        for platform, by_algo in config.items()
+        for algo, timings in by_algo.items()
         for nodes, by_bucket in timings.items()
         for bucket, seconds in by_bucket.items()
     ]

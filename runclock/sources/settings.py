@@ -66,9 +66,9 @@ class Settings:
                  "bucket_order": {"middle": ["Read", "Multiply"]}}}}
 
         ``bucket_order`` has any of the sections ``start``, ``middle`` and ``end``, or is a list of
-        exactly the buckets to show.
+        exactly the buckets to show. A top-level ``baseline`` is left to ``baseline_from_config``.
         """
-        _reject_unknown(config, ("runs", "algorithms"))
+        _reject_unknown(config, ("runs", "algorithms", "baseline"))
         rows = {field.name: [] for field in fields(cls)}
         for run_id, run in config.get("runs", {}).items():
             rows["runs"].append((run_id, run["algo"], run.get("nodes"), run.get("log_path")))

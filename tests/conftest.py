@@ -25,6 +25,8 @@ def spark() -> SparkSession:
             "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Plans are searched for their pushed filters, which must not be cut short.
+            "spark.sql.maxMetadataStringLength": "2000",
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

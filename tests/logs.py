@@ -49,6 +49,15 @@ def executor(executor_id, time_ms=0, cores=2, kind="ExecutorAdded") -> dict:
     return event(kind, {"Timestamp": time_ms, "Executor ID": executor_id, "Executor Info": info})
 
 
+def job_start(job_id, time_ms, stage_ids) -> dict:
+    return event("JobStart", {"Job ID": job_id, "Submission Time": time_ms, "Stage IDs": stage_ids})
+
+
+def job_end(job_id, time_ms, result="JobSucceeded") -> dict:
+    outcome = {"Result": result}
+    return event("JobEnd", {"Job ID": job_id, "Completion Time": time_ms, "Job Result": outcome})
+
+
 def stage(
     stage_id,
     submit,
@@ -57,6 +66,7 @@ def stage(
     *,
     attempt=None,
     parents=None,
+    planned=None,
     failure=None,
     kind="StageCompleted",
 ) -> dict:
@@ -65,6 +75,7 @@ def stage(
         "Stage Attempt ID": attempt,
         "Stage Name": name,
         "Parent IDs": parents,
+        "Number of Tasks": planned,
         "Submission Time": submit,
         "Completion Time": complete,
         "Failure Reason": failure,
@@ -78,6 +89,7 @@ def task(task_id, stage_id, launch, finish, *, kind="TaskEnd", **fields) -> dict
     timers = option("timers")
     info = {
         "Task ID": task_id,
+        "Index": option("index"),
         "Executor ID": option("executor"),
         "Host": option("host"),
         "Locality": option("locality"),
@@ -94,6 +106,9 @@ def task(task_id, stage_id, launch, finish, *, kind="TaskEnd", **fields) -> dict
         "Executor Run Time": option("run"),
         "Result Serialization Time": option("serialize"),
         "JVM GC Time": option("gc"),
+        "Executor CPU Time": option("cpu_ns"),
+        "Disk Bytes Spilled": option("spilled_bytes"),
+        "Result Size": option("result_bytes"),
         "Shuffle Read Metrics": {
             "Fetch Wait Time": option("fetch"),
             "Remote Bytes Read": option("remote_bytes"),

@@ -9,7 +9,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from tests.logs import end, event, executor, stage, start, task, write_tables
+from tests.logs import end, event, executor, job_end, job_start, stage, start, task, write_tables
 
 RUNS = 36
 EPOCH_MS = int(datetime(2025, 2, 27, 23, 58, tzinfo=UTC).timestamp() * 1000)
@@ -85,6 +85,8 @@ class _Run:
         for stage_id in sorted(rng.sample(range(12), rng.choice([0, 1, 2, 4, 6, 10]))):
             for attempt in rng.choice([[None], [0], [0], [0, 1], [1, 3, 4]]):
                 self.add_stage(stage_id, attempt)
+            if rng.random() < 0.6:
+                self.add_job(stage_id)
         for _ in range(self.repeats()):
             self.events.append(end(self.number(self.now + 700, self.now - 900)))
 
@@ -97,6 +99,17 @@ class _Run:
     def text(self, *values):
         return None if self.rng.random() < 0.04 else self.rng.choice(values)
 
+    def add_job(self, last_stage: int) -> None:
+        rng, job_id = self.rng, self.rng.randrange(8)
+        for _ in range(self.repeats()):
+            listed = [last_stage, *rng.choices(range(12), k=3)]
+            submit = self.number(self.now - 3000, self.now - 9000)
+            stage_ids = rng.choice([listed] * 5 + [[], None])
+            self.events.append(job_start(self.number(job_id), submit, stage_ids))
+        for _ in range(self.repeats()):
+            result = self.text("JobSucceeded", "JobFailed")
+            self.events.append(job_end(job_id, self.number(self.now, self.now + 10), result))
+
     def add_stage(self, stage_id: int, attempt: int | None) -> None:
         rng = self.rng
         submit = self.now + rng.choice([0, 100, 500, -1500, 50_000])
@@ -112,7 +125,7 @@ class _Run:
         for later in range(self.repeats()):
             bounds = self.number(submit), self.number(self.now + 100 * later)
             parents = rng.choice([None, [], rng.choices(range(12), k=4), [stage_id - 1]])
-            options = {"attempt": attempt, "parents": parents}
+            options = {"attempt": attempt, "parents": parents, "planned": self.number(0, 2, 5, -1)}
             failure = rng.choice([None] * 6 + ["lost", ""])
             completed = stage(self.number(stage_id), *bounds, name, failure=failure, **options)
             self.events.append(completed)
@@ -139,6 +152,10 @@ class _Run:
                 "run": self.number(0, 300, 400, 900, 5000, -5),
                 "serialize": self.number(0, 5),
                 "gc": self.number(None, 0, 30),
+                "index": self.number(*range(6)),
+                "cpu_ns": self.number(None, 0, 250_000_000),
+                "spilled_bytes": self.number(None, 0, 4096),
+                "result_bytes": self.number(1408, 0),
                 "fetch": self.number(None, None, 0, 40),
                 "write_ns": self.number(None, 0, 1, 2_500_001),
                 "input_bytes": self.number(None, 0, 1000, 5000),
