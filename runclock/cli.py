@@ -69,6 +69,14 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _list(name: str | None) -> list[str]:
+    """List the ready-made reports, or explain one."""
+    if name is None:
+        return [f"{each:26}{inspect.getdoc(REPORTS[each]).splitlines()[0]}" for each in REPORTS]
+    defaults = [f"  --set {key}={json.dumps(value)}" for key, value in options_of(name).items()]
+    return [inspect.getdoc(REPORTS[name]), "", *defaults]
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made report."""
     result = REPORTS[args.names[0]](spark, _inputs(spark, args), **dict(args.set))
@@ -147,7 +155,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="runclock", description="Profile Spark event logs.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made reports.")
+    listing = commands.add_parser("list", help=_list.__doc__)
+    listing.add_argument("name", nargs="?", choices=REPORTS, metavar="NAME")
 
     def command(job, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
@@ -199,8 +208,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, report in REPORTS.items():
-            print(f"{name:26}{inspect.getdoc(report).splitlines()[0]}")
+        print(*_list(args.name), sep="\n")
         return 0
     known = [option for name in args.names for option in options_of(name)]
     if unknown := [option for option, _ in args.set if option not in known]:

@@ -14,6 +14,7 @@ from runclock.functions.chains import VALUES, solve_block
 from runclock.functions.expressions import derive, named
 from runclock.keys import RUN, STAGE_ID
 from runclock.operators.skew import join_groups, row_number, running
+from runclock.session import shuffle_partitions
 from runclock.sources.scratch import materialize
 
 BLOCK_STAGES = 50_000
@@ -62,7 +63,9 @@ def _nodes(stages: DataFrame, block_stages: int) -> DataFrame:
 
 def _solve(nodes: DataFrame) -> DataFrame:
     member = f"struct(stage_id, duration_ms, parent_ids, {', '.join(VALUES)})"
-    blocks = nodes.groupBy(*_BLOCK).agg(*named(members=f"collect_list({member})"))
+    # Solving costs far more than the rows' size suggests, so small partitions are not merged.
+    spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), *_BLOCK)
+    blocks = spread.groupBy(*_BLOCK).agg(*named(members=f"collect_list({member})"))
     return materialize(blocks.select(*_BLOCK, F.inline(solve_block("members"))), "chains")
 
 

@@ -18,7 +18,6 @@ from runclock.functions.event_kinds import (
     Field,
 )
 from runclock.functions.expressions import derive, derive_once
-from runclock.operators.skew import first_rows
 
 SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
 PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
@@ -179,5 +178,11 @@ def standing_events(events: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
     All kinds share one shuffle. Its key includes the task or stage, so a large run is spread out,
     and Spark applies the top-1 filter before the shuffle too, so a flood of copies never meets.
     """
-    firsts = first_rows(with_precedence(events, kinds), SUBJECT, ["precedence"], 1)
-    return firsts.drop(*PRECEDENCE_COLUMNS)
+    # Numbers lead the key so that the sort is cheap. It leaves each run's events together and in
+    # order, which makes the stored tables smaller and faster to aggregate.
+    subject = "xxhash64(run_id, kind), subject, subject_attempt, run_id, kind"
+    ranked = derive(
+        with_precedence(events, kinds),
+        _place=f"row_number() OVER (PARTITION BY {subject} ORDER BY precedence)",
+    )
+    return ranked.where("_place = 1").drop("_place", *PRECEDENCE_COLUMNS)

@@ -40,7 +40,7 @@ def speculation_payoff(tasks: DataFrame) -> DataFrame:
     partition = [*STAGE, "partition_index"]
     contested = tasks.where("speculative").select(*partition).distinct()
     entrants = derive(
-        tasks.join(contested, partition, "left_semi"),
+        join_groups(tasks, contested, partition, "left_semi"),
         spent_ms="greatest(finish_ms - launch_ms, 0)",
     )
     finisher = "struct(finish_ms, task_id, speculative, spent_ms)"

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runclock.functions.expressions import derive, named
+from runclock.session import shuffle_partitions
 from runclock.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.runclock.blockRows"
@@ -184,7 +185,7 @@ def _choose_cuts(keyed: DataFrame, by: list[str], draw_by: Sequence[str]) -> pa.
     The cuts are the rows with the smallest hashes: about one per ``block_rows`` rows, until there
     are enough to keep all shuffle partitions evenly busy.
     """
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keyed.sparkSession)
     block_rows = _block_rows(keyed)
     return (
         keyed.selectExpr(*by, "_key", f"xxhash64({', '.join(draw_by)}) AS _draw")

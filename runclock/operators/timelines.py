@@ -17,33 +17,30 @@ from runclock.profile import Profile
 _LEADING = (buckets.START_DELAY, buckets.DESERIALIZE, buckets.SCHEDULER_DELAY)
 
 
+def _place(name: str) -> str:
+    """SQL for a text that sorts bucket names into the order of a task's segments."""
+    leading = " ".join(f"WHEN '{bucket}' THEN '{rank}'" for rank, bucket in enumerate(_LEADING))
+    return f"CASE {name} {leading} WHEN '{buckets.END_WAIT}' THEN '9' ELSE concat('5', {name}) END"
+
+
 def segments(tasks: DataFrame, keep: Sequence[str], origin_ns: str, fold: bool) -> DataFrame:
     """Lay each counted task's buckets end to end: ``keep``, ``bucket``, ``start_ns``, ``end_ns``.
 
     ``origin_ns`` is SQL for the moment at which the task's stage was submitted. The start delay
-    only shifts what follows, and the wait for the stage's end is left out. The few buckets of a
-    task are sorted and summed within its row, which needs no shuffle.
+    only shifts what follows, and the wait for the stage's end is left out. A segment starts after
+    the sum of those that sort before it, which is found within the task's row, without a shuffle.
     """
-    ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_LEADING))
-    rank = f"CASE {{}} {ranks} WHEN '{buckets.END_WAIT}' THEN 9 ELSE {len(_LEADING)} END"
     slotted, slots = with_slots(tasks, fold)
-    entries = [
-        f"named_struct('rank', {rank.format(slot.name)}, 'bucket', {slot.name},"
-        f" 'ns', IF({slot.name} IS NULL, NULL, {slot.ns}))"
-        for slot in slots
-    ]
-    lanes = slotted.select(
-        *keep, *named(_origin=origin_ns, _entries=f"sort_array(array({', '.join(entries)}))")
-    )
-    shown = lanes.selectExpr("*", "posexplode_outer(_entries) AS (_index, _entry)").where(
-        f"_entry.ns IS NOT NULL AND _entry.bucket NOT IN {sql_list(buckets.WAITS)}"
-    )
+    places = {f"_place{slot.ns}": _place(slot.name) for slot in slots}
+    placed = derive(slotted, _origin=origin_ns, **places)
+    entries = ", ".join(f"{slot.name}, _place{slot.ns}, {slot.ns}" for slot in slots)
+    rows = placed.selectExpr("*", f"stack({len(slots)}, {entries}) AS (bucket, _place, ns)")
+    shown = rows.where(f"ns IS NOT NULL AND bucket NOT IN {sql_list(buckets.WAITS)}")
     before = " + ".join(
-        f"IF(_index > {index}, coalesce(_entries[{index}].ns, 0), 0)"
-        for index in range(len(entries) - 1)
+        f"IF(_place{slot.ns} < _place, coalesce({slot.ns}, 0), 0)" for slot in slots
     )
     return derive(shown, start_ns=f"_origin + {before}").selectExpr(
-        *keep, "_entry.bucket AS bucket", "start_ns", "start_ns + _entry.ns AS end_ns"
+        *keep, "bucket", "start_ns", "start_ns + ns AS end_ns"
     )
 
 

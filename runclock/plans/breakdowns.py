@@ -23,23 +23,37 @@ def runtime_breakdown(
     mode: str = MEAN,
     key: str = TIME_TO_FINISH,
     fold: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
-    """Split each run's time into named buckets, from every stage's mean task and the driver."""
+    """Split each run's time into named buckets, from every stage's mean task and the driver.
+
+    The main report: one row per run and bucket. The buckets add up to the wall time, less the
+    stages without counted tasks, plus any tracked timer. Every task's timing is checked on the way,
+    and the result is stored at ``output``, by default in scratch space.
+    """
     logs, settings = open_logs(spark, source), open_settings(spark, source)
-    output = scratch_path(spark, "breakdown")
+    output = output or scratch_path(spark, "breakdown")
     return jobs.publish_breakdown(logs, settings, output, mode=mode, key=key, fold=fold)
 
 
 def ranked_breakdown(
     spark: SparkSession, source: Source, modes: tuple[str, ...] = RANKED_MODES
 ) -> DataFrame:
-    """Break runs down by their stages' fastest, median and slowest task."""
+    """Break runs down by their stages' fastest, median and slowest task.
+
+    One row per run, mode and bucket. All modes divide the same total, so the shift between compute
+    and waiting from one to the next is what uneven tasks cost.
+    """
     check_modes(modes)
     return breakdown.breakdown_by_mode(open_runs(spark, source), modes)
 
 
 def detailed_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Break runs down with the overheads kept apart and the tracked timer counted only once."""
+    """Break runs down with the overheads kept apart and the tracked timer counted only once.
+
+    One row per run and bucket. Use it when Task Overhead Time is large, to see whether fetching,
+    shuffle writing or serialization is the cause.
+    """
     profile = open_runs(spark, source)
     return breakdown.runtime_breakdown(profile, fold=False, subtract_accumulable=True)
 
@@ -47,46 +61,77 @@ def detailed_breakdown(spark: SparkSession, source: Source) -> DataFrame:
 def sampled_breakdown(
     spark: SparkSession, source: Source, sample_size: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Estimate every run's breakdown from a few random tasks per stage."""
+    """Estimate every run's breakdown from a few random tasks per stage.
+
+    It has the rows and, the tracked timer aside, the totals of the exact breakdown; only the split
+    between buckets is estimated. The same ``seed`` draws the same tasks.
+    """
     return breakdown.sampled_breakdown(open_runs(spark, source), sample_size, seed)
 
 
 def job_breakdown(
     spark: SparkSession, source: Source, mode: str = MEAN, fold: bool = True
 ) -> DataFrame:
-    """Split the time of every job, and so of every action of the program, into buckets."""
+    """Split the time of every job, and so of every action of the program, into buckets.
+
+    One row per job and bucket. Whatever a job lasted beyond its stages is driver time. It narrows a
+    run's breakdown down to the step of the program that is to blame.
+    """
     check_modes([mode])
     profile = open_profile(spark, source, (*WORK, *JOBS), TIMER)
     return spark_jobs.job_breakdown(profile, mode, fold)
 
 
 def phase_overheads(spark: SparkSession, source: Source) -> DataFrame:
-    """Charge waits and overheads to the phase that incurred them, over all runs of an algorithm."""
+    """Charge waits and overheads to the phase that incurred them, over all runs of an algorithm.
+
+    One row per algorithm and phase. A long phase with a low ``compute_share`` gains more from
+    different task sizes than from faster code.
+    """
     return phases.phase_overheads(open_profile(spark, source))
 
 
 def sum_buckets(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
-    """Sum the representative tasks' unfolded buckets over each run's stages, without the driver."""
+    """Sum the representative tasks' unfolded buckets over each run's stages, without the driver.
+
+    One row per run and bucket: the part of the breakdown that was spent on executors.
+    """
     return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=False)
 
 
 def fold_overheads(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
-    """Sum the stages' buckets with shuffle and serialization time merged into one overhead."""
+    """Sum the stages' buckets with shuffle and serialization time merged into one overhead.
+
+    One row per run and bucket, without the driver. The three merged buckets are usually too thin to
+    see in a chart.
+    """
     return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=True)
 
 
 def run_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell how much of each run was useful work, and name its largest bucket."""
+    """Tell how much of each run was useful work, and name its largest bucket.
+
+    One row per run. Waiting is start delay and the wait for a stage's end; overhead is scheduling,
+    serialization and shuffle. Sort by ``useful_share`` to find the runs most worth tuning.
+    """
     return breakdown.bottlenecks(breakdown.runtime_breakdown(open_runs(spark, source)))
 
 
 def bucket_stats_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each run's best-case, typical and worst-case time per bucket."""
+    """Give each run's best-case, typical and worst-case time per bucket.
+
+    One row per run and unfolded bucket: each stage's minimum, median, mean and maximum, summed,
+    with the driver's gaps added to all four. Only the means add up to the run's time.
+    """
     profile = open_runs(spark, source)
     statistics = distributions.bucket_statistics(profile)
     return distributions.statistics_per_run(statistics, profile.gaps)
 
 
 def worst_case_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how long each run's stages waited for their last task to start."""
+    """Measure how long each run's stages waited for their last task to start.
+
+    One row per run, with the delays in stage order and the run's number of executors. Plotted
+    against that number, it shows when the driver can no longer launch tasks fast enough.
+    """
     return runs.worst_case_delay(open_profile(spark, source, (*WORK, EXECUTOR_ADDED)))

@@ -42,9 +42,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def options_of(name: str) -> list[str]:
-    """The names of the options that a report takes."""
-    return list(inspect.signature(REPORTS[name]).parameters)[2:]
+def options_of(name: str) -> dict[str, object]:
+    """The options that a report takes, with their defaults."""
+    _, _, *options = inspect.signature(REPORTS[name]).parameters.values()
+    return {option.name: option.default for option in options}
 
 
 def publish_reports(

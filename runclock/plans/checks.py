@@ -10,35 +10,62 @@ from runclock.profile import Profile
 from runclock.sources.scratch import scratch_path
 
 
-def check_tasks(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """Account for every task left out of a run's profile, and test the timing identities."""
+def check_tasks(
+    spark: SparkSession, source: Source, strict: bool = False, output: str | None = None
+) -> DataFrame:
+    """Account for every task left out of a run's profile, and test the timing identities.
+
+    One row per run with an event. Failed and excluded tasks are normal; missing bounds, metrics,
+    stages or rules make a run not ``ok``, which ``strict`` turns into an error. The offending tasks
+    are stored in ``output``/tasks.
+    """
     logs, settings = open_logs(spark, source), open_settings(spark, source)
-    return jobs.check_logs(logs, settings, scratch_path(spark, "checks"), strict=strict)
+    return jobs.check_logs(logs, settings, output or scratch_path(spark, "checks"), strict=strict)
 
 
 def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Find logs that lost task events, by the number of tasks that their stages say they ran."""
+    """Find logs that lost task events, by the number of tasks that their stages say they ran.
+
+    One row per run. A busy driver drops events without a trace, and the remaining tasks need not be
+    typical, so treat the profile of a run with a low ``logged_share`` with care.
+    """
     log = open_log(spark, source, WORK, ["planned_tasks", "partition_index"])
     return validation.log_completeness(log)
 
 
 def reconcile_run(spark: SparkSession, source: Source) -> DataFrame:
-    """Prove that every breakdown adds up to its run's wall time."""
+    """Prove that every breakdown adds up to its run's wall time.
+
+    One row per run and mode. The tracked timer and the stages without counted tasks are allowed
+    for, so any ``residual_ms`` other than 0 is a fault.
+    """
     return validation.reconcile(open_runs(spark, source))
 
 
 def rule_audit(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """Find missing phase rules, dead settings and driver labels that do not fit."""
+    """Find missing phase rules, dead settings and driver labels that do not fit.
+
+    One row per algorithm, finding and subject. Settings go stale silently when programs change.
+    With ``strict``, a finding that distorts breakdowns is an error; unused settings never are.
+    """
     logs, settings = open_logs(spark, source), open_settings(spark, source)
     return jobs.audit_settings(logs, settings, strict=strict)
 
 
 def accumulable_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """List the accumulables that each algorithm's tasks report."""
+    """List the accumulables that each algorithm's tasks report.
+
+    One row per algorithm and name. A good timer to track is reported by many tasks, is always
+    numeric, and is in milliseconds.
+    """
     profile = Profile(open_log(spark, source, WORK, TIMER), open_settings(spark, source))
     return catalogs.accumulable_catalog(profile)
 
 
 def time_metric_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which time metrics each Spark version logs, to catch schema drift."""
+    """Show which time metrics each Spark version logs, to catch schema drift.
+
+    One row per version and metric. ``coverage`` is the share of that version's successful tasks
+    that have it; a drop after an upgrade means that a bucket has lost its source.
+    """
     return catalogs.time_metric_catalog(open_lines(spark, source))

@@ -37,12 +37,19 @@ def _sized_breakdown(profile: Profile) -> DataFrame:
 
 
 def bucket_universe(spark: SparkSession, source: Source) -> DataFrame:
-    """Collect the bucket names over all runs of each algorithm."""
+    """Collect the bucket names over all runs of each algorithm.
+
+    One row per algorithm and bucket, with the number of runs that have it: the legend of a chart.
+    """
     return charts.bucket_universe(_registered_breakdown(open_runs(spark, source)))
 
 
 def bucket_order(spark: SparkSession, source: Source) -> DataFrame:
-    """Put each algorithm's bucket names in chart order."""
+    """Put each algorithm's bucket names in chart order.
+
+    One row per algorithm and bucket. By default the driver and the launch delays come first and the
+    wait for a stage's end last; ``bucket_layouts`` changes the order or picks buckets.
+    """
     profile = open_runs(spark, source)
     names = charts.bucket_universe(_registered_breakdown(profile))
     ordered = charts.order_buckets(names, profile.settings.bucket_layouts)
@@ -50,59 +57,98 @@ def bucket_order(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stack_offsets(spark: SparkSession, source: Source) -> DataFrame:
-    """Stack every run's breakdown as a bar of its own, unregistered runs in the default order."""
+    """Stack every run's breakdown as a bar of its own, unregistered runs in the default order.
+
+    One row per run and bucket, with the heights at which its segment begins and ends.
+    """
     profile = open_runs(spark, source)
     rows = with_registry(runtime_breakdown(profile), profile.settings.runs, "left")
     bars = charts.stack(charts.order_buckets(rows, profile.settings.bucket_layouts, RUN), RUN)
     return bars.select("run_id", "bucket", "position", "seconds", "bottom_s", "top_s")
 
 
-def scaling_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Put all runs of each algorithm side by side by cluster size, as stacked bars."""
+def scaling_breakdown(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Put all runs of each algorithm side by side by cluster size, as stacked bars.
+
+    One row per registered run and bucket. ``bar`` is the run's place on the horizontal axis, and
+    ``bottom_s`` and ``top_s`` are its segment's heights. The table is stored at ``output``.
+    """
     logs, settings = open_logs(spark, source), open_settings(spark, source)
-    return jobs.publish_scaling_chart(logs, settings, scratch_path(spark, "chart"))
+    return jobs.publish_scaling_chart(logs, settings, output or scratch_path(spark, "chart"))
 
 
 def scaling_by_nodes(spark: SparkSession, source: Source, wide: bool = False) -> DataFrame:
-    """Combine repeated runs into one grid of buckets by cluster size per algorithm."""
+    """Combine repeated runs into one grid of buckets by cluster size per algorithm.
+
+    One row per algorithm, node count and bucket, over finished runs, with mean and range. A run
+    without the bucket counts 0. With ``wide``, each node count is a column.
+    """
     grid = scaling.scaling_grid(_sized_breakdown(open_runs(spark, source)))
     return scaling.widen_grid(grid) if wide else grid
 
 
 def scaling_efficiency(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each algorithm's speedup, parallel efficiency and cost at every cluster size."""
+    """Give each algorithm's speedup, parallel efficiency and cost at every cluster size.
+
+    One row per algorithm and node count, from the median net time and against the smallest cluster.
+    It shows the size beyond which more nodes stop paying.
+    """
     return scaling.scaling_efficiency(timed_runs(open_stages(spark, source)))
 
 
 def bucket_scaling_exponents(spark: SparkSession, source: Source) -> DataFrame:
-    """Find which buckets shrink and which grow with the cluster, as power-law exponents."""
+    """Find which buckets shrink and which grow with the cluster, as power-law exponents.
+
+    One row per algorithm and bucket that was seen at two sizes or more. An exponent of -1 is
+    perfect scaling; a bucket with a positive one will dominate on a large enough cluster.
+    """
     return scaling.scaling_exponents(_sized_breakdown(open_runs(spark, source)))
 
 
 def scaling_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit serial, parallel and per-node time for each algorithm, and predict a larger cluster."""
+    """Fit serial, parallel and per-node time for each algorithm, and predict a larger cluster.
+
+    One row per algorithm that ran at three sizes or more. The prediction is for twice the largest
+    of them, and ``r_squared`` says how far to trust it.
+    """
     return scaling.scaling_model(timed_runs(open_stages(spark, source)))
 
 
 def run_regressions(spark: SparkSession, source: Source, history: int = 5) -> DataFrame:
-    """Compare every bucket of a run with recent runs of the same algorithm and cluster size."""
+    """Compare every bucket of a run with recent runs of the same algorithm and cluster size.
+
+    One row per finished run and bucket. ``usual_s`` is the median over the ``history`` runs before
+    it, so a ``ratio`` well above 1 tells both that a run slowed down and where.
+    """
     profile = open_runs(spark, source)
     return trends.regressions(runtime_breakdown(profile), sized_runs(profile), history)
 
 
 def run_stage_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each run with its algorithm's previous run, stage by stage."""
+    """Compare each run with its algorithm's previous run, stage by stage.
+
+    One row per run, call site and repetition of it. Stage ids shift when a program changes, so they
+    are not used for matching. A stage that only one of the runs has is null in the other.
+    """
     return trends.stage_differences(open_stages(spark, source))
 
 
 def fleet_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Report where the cluster's node-hours went, by week, algorithm and bucket."""
+    """Report where the cluster's node-hours went, by week, algorithm and bucket.
+
+    ``level`` marks the subtotals per algorithm and per week, and the grand total. Time is weighted
+    by cluster size, which shows where tuning would free the most capacity.
+    """
     profile = open_runs(spark, source)
     return trends.fleet_rollup(runtime_breakdown(profile), sized_runs(profile, finished=False))
 
 
 def load_baseline(spark: SparkSession, source: Source) -> DataFrame:
-    """List the baseline's rows, whether each is usable, and how many registered runs it fits."""
+    """List the baseline's rows, whether each is usable, and how many registered runs it fits.
+
+    One row per typed-in timing. A row that is not ``usable`` or fits no run takes part in no
+    comparison, which often means a typing error.
+    """
     counts = open_settings(spark, source).runs.groupBy(*CLUSTER_SIZE).agg(*named(runs="count(*)"))
     rows = open_table(spark, source, "baseline").join(counts, CLUSTER_SIZE, "left")
     return rows.select(
@@ -115,7 +161,11 @@ def load_baseline(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def baseline_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Stack the timings measured outside Spark by cluster size, and warn of unusable ones."""
+    """Stack the timings measured outside Spark by cluster size, and warn of unusable ones.
+
+    One row per platform, algorithm, node count and bucket, in the same bucket order as the Spark
+    chart, so that the two can be shown together. No logs are read.
+    """
     baseline = open_table(spark, source, "baseline")
     if ignored := [tuple(row) for row in unusable_timings(baseline).take(_WARNED_ROWS)]:
         logger.warning("baseline rows without usable seconds (all in load_baseline): %s", ignored)
@@ -123,25 +173,37 @@ def baseline_breakdown(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def compare_to_baseline(
-    spark: SparkSession, source: Source, keep_baseline_only: bool = False
+    spark: SparkSession, source: Source, keep_baseline_only: bool = False, output: str | None = None
 ) -> DataFrame:
-    """Compare each run, bucket by bucket, with other systems at the same cluster size."""
+    """Compare each run, bucket by bucket, with other systems at the same cluster size.
+
+    One row per run, platform and bucket, shared buckets first. Buckets that Spark lacks are left
+    out unless ``keep_baseline_only`` is set. The table is stored at ``output``.
+    """
     return jobs.publish_comparison(
         open_logs(spark, source),
         open_settings(spark, source),
         open_table(spark, source, "baseline"),
-        scratch_path(spark, "comparison"),
+        output or scratch_path(spark, "comparison"),
         keep_baseline_only=keep_baseline_only,
     )
 
 
 def bucket_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which buckets Spark and another system share, and which only one of them has."""
+    """Show which buckets Spark and another system share, and which only one of them has.
+
+    One row per platform, algorithm and name. Names are compared exactly, so check here that both
+    sides spell a phase alike before reading a comparison.
+    """
     registered = _registered_breakdown(open_runs(spark, source))
     return comparison.bucket_overlap(registered, open_table(spark, source, "baseline"))
 
 
 def baseline_gap_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain how much slower each run is than the other system, and where that comes from."""
+    """Explain how much slower each run is than the other system, and where that comes from.
+
+    One row per run and platform. The difference in time is the gap in shared phases, plus the
+    buckets that only Spark has, less those that only the other system has.
+    """
     registered = _registered_breakdown(open_runs(spark, source))
     return comparison.gap_attribution(registered, open_table(spark, source, "baseline"))

@@ -27,94 +27,162 @@ from runclock.sources.tables import publish
 
 
 def straggler_tasks(spark: SparkSession, source: Source) -> DataFrame:
-    """List the tasks that ran much longer than their stage's typical task, and why."""
+    """List the tasks that ran much longer than their stage's typical task, and why.
+
+    One row per task that lasted more than 1.5 times its stage's median. ``cause`` is the bucket in
+    which it exceeds the median task most.
+    """
     return stragglers.straggler_tasks(open_buckets(spark, source))
 
 
 def worst_tail_stages(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
-    """Rank each algorithm's stages by the time lost waiting for their slowest tasks."""
+    """Rank each algorithm's stages by the time lost waiting for their slowest tasks.
+
+    The ``top`` stages per algorithm, by the time from the median task's finish to the last one's,
+    each with the task and executor that held it up.
+    """
     return stragglers.worst_tails(open_profile(spark, source), top)
 
 
 def host_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Find machines that fail, straggle or hold up stages more than their share."""
+    """Find machines that fail, straggle or hold up stages more than their share.
+
+    One row per host, over all runs. Compare ``last_finishes`` with ``expected_last``, the number
+    that chance alone would give.
+    """
     return stragglers.host_scorecard(open_profile(spark, source, details=["host"]))
 
 
 def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much of its lifetime and cores each executor spent on tasks."""
+    """Measure how much of its lifetime and cores each executor spent on tasks.
+
+    One row per run and executor. ``busy_ms`` is the time with any task running, and ``utilization``
+    the share of its core time that tasks took. Low values mean an oversized cluster.
+    """
     return executors.utilization(open_log(spark, source, (TASK_END, *EXECUTORS, *APPLICATION)))
 
 
 def executor_warmup(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much deserialization time comes from an executor's first tasks."""
+    """Show how much deserialization time comes from an executor's first tasks.
+
+    One row per run and ``warmth``. The first task of a run loads code and the first of a stage
+    fetches broadcasts; if warm tasks are slow too, their closures are too large.
+    """
     return executors.warmup(open_profile(spark, source))
 
 
 def task_concurrency(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how long each run spent at each level of parallelism."""
+    """Show how long each run spent at each level of parallelism.
+
+    One row per run and number of tasks running at once, 0 included. Much time at low numbers means
+    that the cluster stood mostly idle.
+    """
     return concurrency.task_concurrency(open_log(spark, source, [TASK_END]).tasks)
 
 
 def stage_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Find runs whose stages ran side by side, and their true driver-only time."""
+    """Find runs whose stages ran side by side, and their true driver-only time.
+
+    One row per run. Where stages overlap, the breakdown's driver time is too low or even negative;
+    ``driver_only_ms`` is the time in which really no stage ran.
+    """
     log = open_log(spark, source, (STAGE_COMPLETED, *APPLICATION))
     return concurrency.stage_overlap(log.stages, log.bounds)
 
 
 def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow stage dependencies to find which stages decide a job's length and which have slack."""
+    """Follow stage dependencies to find which stages decide a job's length and which have slack.
+
+    One row per run and stage id, attempts together. Only speeding up a stage whose ``slack_ms`` is
+    0 can shorten its group of connected stages.
+    """
     return critical_paths(open_kind(spark, source, STAGE_COMPLETED, ["parent_ids"]).stages)
 
 
 def iteration_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Find iterative programs whose repeated stages get slower or faster during the run."""
+    """Find iterative programs whose repeated stages get slower or faster during the run.
+
+    One row per run and stage name that ran three times or more. A positive ``slope_ms`` often comes
+    from a growing lineage or a cache that no longer fits.
+    """
     return trends.iteration_drift(open_log(spark, source, [STAGE_COMPLETED]).stages)
 
 
 def failed_task_waste(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for the executor time lost to failed and killed tasks."""
+    """Account for the executor time lost to failed and killed tasks.
+
+    One row per run, outcome and reason, with its share of the run's task time. Breakdowns leave
+    failed tasks out, so their cost shows only here.
+    """
     log = open_log(spark, source, [TASK_END], ["reason", "killed", "speculative"])
     return failures.wasted_task_time(log.tasks)
 
 
 def speculation_payoff(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell how often speculative tasks beat the originals, and what the losers cost."""
+    """Tell how often speculative tasks beat the originals, and what the losers cost.
+
+    One row per run that speculated. Few races ``won`` and much time lost mean that the slow tasks
+    are slow because of their data, which a second copy cannot help.
+    """
     log = open_log(spark, source, [TASK_END], ["partition_index", "killed", "speculative"])
     return failures.speculation_payoff(log.tasks)
 
 
 def stage_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure what retried stages cost, and link them to executors lost meanwhile."""
+    """Measure what retried stages cost, and link them to executors lost meanwhile.
+
+    One row per run and stage id with several attempts. ``executors_lost`` counts those removed
+    between its first submission and its last completion.
+    """
     return failures.retry_cost(open_log(spark, source, (*WORK, EXECUTOR_REMOVED)))
 
 
 def task_launch_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Split start delay into the driver's launch ramp and the wait for a free core."""
+    """Split start delay into the driver's launch ramp and the wait for a free core.
+
+    One row per stage. The first wave is the tasks launched before any finished. Its delay is down
+    to the driver, and that of the later tasks to a lack of cores.
+    """
     return stage_diagnostics.launch_rate(open_profile(spark, source))
 
 
 def stage_skew_causes(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell whether uneven task times go with uneven data or with garbage collection."""
+    """Tell whether uneven task times go with uneven data or with garbage collection.
+
+    One row per stage. A high ``correlation`` of bytes and run time calls for repartitioning, a high
+    ``gc_share`` for more memory, and neither for a look at the hosts.
+    """
     profile = open_profile(spark, source, details=["bytes_read", "gc_ms"])
     return stage_diagnostics.skew_causes(profile)
 
 
 def phase_resources(spark: SparkSession, source: Source) -> DataFrame:
-    """Show whether each phase is bound by CPU, garbage collection, spills or large results."""
+    """Show whether each phase is bound by CPU, garbage collection, spills or large results.
+
+    One row per algorithm and phase, over all runs. A low ``cpu_share`` means that tasks mostly wait
+    for input.
+    """
     details = ["cpu_ns", "gc_ms", "spilled_bytes", "result_bytes"]
     return phases.phase_resources(open_profile(spark, source, details=details))
 
 
 def locality_penalty(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much slower tasks run when they are placed away from their data."""
+    """Measure how much slower tasks run when they are placed away from their data.
+
+    One row per algorithm and locality level. Tasks are compared only within their own stage. If the
+    levels hardly differ, waiting for a local slot is not worth it.
+    """
     return phases.locality_penalty(open_profile(spark, source, details=["locality"]))
 
 
 def weekly_delay_quantiles(
     spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of task delays, and merge them into weekly percentiles."""
+    """Store daily sketches of task delays, and merge them into weekly percentiles.
+
+    One row per algorithm, week and delay, to watch the scheduler's health over time. The sketches
+    at ``summary_path`` are small, and can be kept after the logs are gone.
+    """
     daily = sketches.daily_delay_summaries(open_profile(spark, source).counted_tasks)
     stored = publish(daily, summary_path or scratch_path(spark, "delays"), ["day", "algo"])
     return sketches.weekly_delay_quantiles(stored)
@@ -123,7 +191,11 @@ def weekly_delay_quantiles(
 def approx_fleet_activity(
     spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of active runs, executors and hosts, and count them by day and week."""
+    """Store daily sketches of active runs, executors and hosts, and count them by day and week.
+
+    Two rows per active day: the day itself and the seven days up to it. Distinct counts cannot be
+    added up, but the sketches at ``summary_path`` can be merged, with an error of about 1%.
+    """
     daily = sketches.daily_activity_summaries(open_kind(spark, source, TASK_END, ["host"]).tasks)
     stored = publish(daily, summary_path or scratch_path(spark, "activity"), ["day"])
     return sketches.fleet_activity(stored)

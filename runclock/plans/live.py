@@ -40,7 +40,11 @@ def _live(
 def stream_ingest_events(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Ingest every line exactly once into an event table or a quarantine, and count both."""
+    """Ingest every line exactly once into an event table or a quarantine, and count both.
+
+    One row per run, status and event name, read from what was stored. Later jobs can use the typed
+    events without meeting copies or broken text.
+    """
     table = EventTable(spark, output or scratch_path(spark, "events"))
     _fill(table, source, batches)
     return table.line_counts()
@@ -49,7 +53,11 @@ def stream_ingest_events(
 def stream_open_tasks(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Match task starts with task ends as they arrive, to show hanging tasks and lost lines."""
+    """Match task starts with task ends as they arrive, to show hanging tasks and lost lines.
+
+    One row per task that has only one of the two: 'open' lacks its end and 'no_start' its start.
+    The row goes as soon as the other event arrives.
+    """
     table = OpenTasks(spark, output or scratch_path(spark, "open"))
     _fill(table, source, batches)
     return table.read()
@@ -58,40 +66,63 @@ def stream_open_tasks(
 def stream_run_status(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep a board of all runs: finished or not, stages done and open, executors alive."""
+    """Keep a board of all runs: finished or not, stages done and open, executors alive.
+
+    One row per run with an event. A run stays 'open' until its end is logged, however long it has
+    been silent.
+    """
     return _live(reports.RUN_STATUS, spark, source, output, batches)
 
 
 def stream_stage_profiles(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Publish each stage's mean task when the stage completes, and correct it for late lines."""
+    """Publish each stage's mean task when the stage completes, and correct it for late lines.
+
+    It ends equal to ``mean_task_per_stage``, but shows a run's stages while the run is still going.
+    """
     return _live(reports.STAGE_PROFILES, spark, source, output, batches)
 
 
 def stream_runtime_breakdown(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Publish each run's breakdown when its log ends, and repair it for late lines."""
+    """Publish each run's breakdown when its log ends, and repair it for late lines.
+
+    It ends equal to ``runtime_breakdown`` for the runs that logged an end. A repair replaces all of
+    a run's rows, so no stale bucket is left.
+    """
     return _live(reports.RUNTIME_BREAKDOWN, spark, source, output, batches)
 
 
 def stream_task_throughput(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Track finished tasks, failures and late delivery per run and minute of event time."""
+    """Track finished tasks, failures and late delivery per run and minute of event time.
+
+    One row per run and minute in which a task finished. ``late_tasks`` were collected more than ten
+    minutes after that, which tells a slow collector from a stalled run.
+    """
     return _live(reports.TASK_THROUGHPUT, spark, source, output, batches)
 
 
 def stream_executor_sessions(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge each executor's tasks into busy spells as they arrive."""
+    """Merge each executor's tasks into busy spells as they arrive.
+
+    One row per spell; a pause of more than a second ends one. The stretches between spells are when
+    the executor was held without work.
+    """
     return _live(reports.EXECUTOR_SESSIONS, spark, source, output, batches)
 
 
 def stream_straggler_alerts(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Raise one alert per completed stage with stragglers, and withdraw those that lapse."""
+    """Raise one alert per completed stage with stragglers, and withdraw those that lapse.
+
+    One row per stage, naming its longest task. Late lines can move a stage's median, so the stage
+    is judged again whenever they arrive.
+    """
     return _live(reports.STRAGGLER_ALERTS, spark, source, output, batches)

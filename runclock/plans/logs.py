@@ -27,13 +27,21 @@ from runclock.plans.inputs import (
 
 
 def scan_event_log(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell each distinct log line to be an event, blank or malformed."""
+    """Tell each distinct log line to be an event, blank or malformed.
+
+    One row per line, copies once. Use it to see how much of a delivery is unreadable before
+    trusting anything built on it. A line that is cut off is malformed, however well it begins.
+    """
     lines = classify_lines(open_lines(spark, source))
     return lines.select("run_id", "line_no", "status", "event").distinct()
 
 
 def scan_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """List every delivered log with its algorithm, cluster size and number of distinct lines."""
+    """List every delivered log with its algorithm, cluster size and number of distinct lines.
+
+    One row per log. No JSON is parsed, so this is the cheap way to see what has arrived and which
+    logs the registry does not know.
+    """
     logs = open_lines(spark, source).groupBy("run_id").agg(*named(lines="count(DISTINCT line_no)"))
     tagged = stages.with_registry(logs, open_settings(spark, source).runs, "left")
     return tagged.select("run_id", "algo", "nodes", "lines")
@@ -42,7 +50,11 @@ def scan_runs(spark: SparkSession, source: Source) -> DataFrame:
 def filter_event_type(
     spark: SparkSession, source: Source, kind: str = EXECUTOR_ADDED.name
 ) -> DataFrame:
-    """Return the events of one kind with their typed fields; by default, added executors."""
+    """Return the events of one kind with their typed fields; by default, added executors.
+
+    One row per event that stands once repeats are settled. ``kind`` is the event's name without its
+    prefix, such as 'TaskEnd'.
+    """
     known = {each.name: each for each in PROFILED_KINDS if each.fields}
     if kind not in known:
         raise ValueError(f"unknown kind of event {kind!r}; choose from {list(known)}")
@@ -50,40 +62,69 @@ def filter_event_type(
 
 
 def app_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the first start and the first end that each application logged."""
+    """Give the first start and the first end that each application logged.
+
+    One row per run that logged either, in epoch milliseconds. A missing end means that the run is
+    still going or that its log broke off.
+    """
     return open_log(spark, source, APPLICATION).bounds
 
 
 def executor_count(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how often each run added an executor."""
+    """Count how often each run added an executor.
+
+    One row per run with an event. Replacements count too, so a number above the cluster's size
+    points to lost executors.
+    """
     log = open_log(spark, source, [EXECUTOR_ADDED, LAST_EVENT])
     return log.run_ids.join(log.executor_counts, RUN, "left").fillna(0, ["executors"])
 
 
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Report every run's bounds, executors, stages, tasks, driver time and run time."""
+    """Report every run's bounds, executors, stages, tasks, driver time and run time.
+
+    One row per run with an event: the overview to start from. ``net_s`` leaves out the excluded
+    stages, and ``padded_s`` counts start-up and shutdown once more. Times are null until both ends
+    of the run are known.
+    """
     kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, LAST_EVENT)
     return runs.run_summary(open_profile(spark, source, kinds))
 
 
 def run_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the wall, net and padded time of every run that started and ended."""
+    """Give the wall, net and padded time of every run that started and ended.
+
+    One row per run. ``net_s`` leaves out the excluded stages and is the figure to compare runs by;
+    ``padded_s`` adds the first and the last driver gap to it.
+    """
     times = runs.run_times(open_stages(spark, source))
     return times.where("wall_s IS NOT NULL").select("run_id", "wall_s", "net_s", "padded_s")
 
 
 def job_table(spark: SparkSession, source: Source) -> DataFrame:
-    """List every run's jobs with their duration, result, and the stages that they ran."""
+    """List every run's jobs with their duration, result, and the stages that they ran.
+
+    One row per started job, which is one action of the profiled program. A stage that several jobs
+    list is credited to the first, since the later ones only reuse its output.
+    """
     return spark_jobs.job_table(open_log(spark, source, (*JOBS, STAGE_COMPLETED)))
 
 
 def stage_names(spark: SparkSession, source: Source) -> DataFrame:
-    """List each run's distinct stage names and call sites, to write phase rules from."""
+    """List each run's distinct stage names and call sites, to write phase rules from.
+
+    One row per run and name, with how often a stage of that name completed. A phase rule matches
+    ``call_site`` exactly.
+    """
     return stages.stage_names(open_lines(spark, source))
 
 
 def stage_table(spark: SparkSession, source: Source) -> DataFrame:
-    """List the completed stage attempts with their bounds, phase and exclusion."""
+    """List the completed stage attempts with their bounds, phase and exclusion.
+
+    One row per attempt, failed ones too; if its completion was logged twice, the later line stands.
+    Without a rule, ``mapped`` is false and the phase is the call site.
+    """
     return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
         *STAGE,
         *("stage_name", "call_site", "submit_ms", "complete_ms", "duration_ms"),
@@ -92,35 +133,57 @@ def stage_table(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stage_durations(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each stage's time from submission to completion."""
+    """Give each stage's time from submission to completion.
+
+    One row per completed attempt. Settings play no part.
+    """
     return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "duration_ms")
 
 
 def stage_call_site(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each stage's call site: its name without the line number."""
+    """Give each stage's call site: its name without the line number.
+
+    One row per completed attempt. Rules match call sites, so they survive edits that only move code
+    within a file.
+    """
     return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "call_site")
 
 
 def assign_phase(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each stage's phase, and which rule, if any, decided it."""
+    """Show each stage's phase, and which rule, if any, decided it.
+
+    One row per completed attempt. ``rule_stage_id`` is set where a rule for that very stage
+    overrode the call site's general one.
+    """
     return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
         *STAGE, "algo", "call_site", "phase", "mapped", "rule_stage_id"
     )
 
 
 def driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the driver's time before, between and after stages, each gap with its bucket."""
+    """Find the driver's time before, between and after stages, each gap with its bucket.
+
+    A run with n stages has n + 1 rows; ``gap_index`` is what a driver label points at. Overlapping
+    stages give negative gaps, which are kept so that the run still adds up.
+    """
     gaps = open_stages(spark, source).gaps
     return gaps.select("run_id", "gap_index", "after_stage_id", "gap_ms", "bucket")
 
 
 def label_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each run's driver gaps by bucket, with labelled gaps under their own names."""
+    """Total each run's driver gaps by bucket, with labelled gaps under their own names.
+
+    One row per run and bucket. Labels credit serial steps, such as a local solve between two
+    stages, to the algorithm and not to the framework.
+    """
     gaps = driver_gaps(spark, source)
     return gaps.groupBy("run_id", "bucket").agg(*named(gaps="count(*)", gap_ms="sum(gap_ms)"))
 
 
 def driver_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each run's known driver gaps, also where the run has no start or end yet."""
+    """Total each run's known driver gaps, also where the run has no start or end yet.
+
+    One row per run with a stage. This is the time that more executors cannot shorten.
+    """
     gaps = driver_gaps(spark, source)
     return gaps.groupBy("run_id").agg(*named(known_gaps="count(gap_ms)", gap_ms="sum(gap_ms)"))

@@ -15,17 +15,29 @@ _WORK_AND_STARTS = (*WORK, APPLICATION_START)
 
 
 def host_effects(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how much each machine slows tasks down, whichever stages it served."""
+    """Estimate how much each machine slows tasks down, whichever stages it served.
+
+    One row per host; a ``slowdown`` of 1.3 means tasks take 30% longer there than on a typical
+    host. Unlike a plain average, it does not blame a host for getting the heavy stages.
+    """
     return host_model.host_effects(open_profile(spark, source, details=["host"]))
 
 
 def similar_runs(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
-    """Find, for every run, the other runs whose time is divided most alike."""
+    """Find, for every run, the other runs whose time is divided most alike.
+
+    Up to ``k`` rows per run, by the cosine of their breakdowns, which ignores the runs' length. A
+    fix that helped a run's neighbours is likely to help it too.
+    """
     return run_search.similar_runs(runtime_breakdown(open_runs(spark, source)), k)
 
 
 def anomalous_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank each algorithm's runs by how unusual their breakdown is for their cluster size."""
+    """Rank each algorithm's runs by how unusual their breakdown is for their cluster size.
+
+    One row per registered run, oddest first, with the bucket that is furthest from its norm.
+    Ordinary runs score about 1.
+    """
     profile = open_runs(spark, source)
     breakdown = runtime_breakdown(profile)
     return anomalies.anomalous_runs(breakdown, profile.settings.runs, profile.log.bounds)
@@ -34,13 +46,21 @@ def anomalous_runs(spark: SparkSession, source: Source) -> DataFrame:
 def task_time_model(
     spark: SparkSession, source: Source, model_path: str | None = None
 ) -> DataFrame:
-    """Learn how long tasks should run, save the model, and score the tasks of the latest runs."""
+    """Learn how long tasks should run, save the model, and score the tasks of the latest runs.
+
+    One row per counted task of the last quarter of the runs, which the model has not seen. A task
+    far above its ``predicted_ms`` was slow for a reason other than its size or place.
+    """
     profile = open_profile(spark, source, _WORK_AND_STARTS, ["host", "locality", "bytes_read"])
     return task_models.predict_task_times(profile, model_path or scratch_path(spark, "model"))
 
 
 def straggler_risk(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
-    """Learn which tasks straggle, save the model, and score the tasks of the latest runs."""
+    """Learn which tasks straggle, save the model, and score the tasks of the latest runs.
+
+    One row per counted task of the last quarter of the runs, which the model has not seen. It uses
+    only what is known at launch, so the ``risk`` could steer speculation.
+    """
     profile = open_profile(spark, source, _WORK_AND_STARTS, ["host", "locality", "speculative"])
     return task_models.predict_straggler_risk(profile, model_path or scratch_path(spark, "model"))
 
@@ -48,12 +68,20 @@ def straggler_risk(spark: SparkSession, source: Source, model_path: str | None =
 def stage_profile_clusters(
     spark: SparkSession, source: Source, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Group the stages of all runs into a few types by how they spend their time."""
+    """Group the stages of all runs into a few types by how they spend their time.
+
+    One row per stage, with the shares of start delay, compute, overhead and waiting in its
+    duration. Stages of one type tend to need the same remedy; type 0 computes most.
+    """
     return stage_clusters.cluster_stages(open_profile(spark, source).counted_tasks, clusters, seed)
 
 
 def suggest_phases(spark: SparkSession, source: Source, rules_path: str | None = None) -> DataFrame:
-    """Propose a phase for stages that no rule covers, and write the proposals as phase rules."""
+    """Propose a phase for stages that no rule covers, and write the proposals as phase rules.
+
+    One row per unmapped stage and per mapped stage of the latest runs; the latter's ``known_phase``
+    shows how well the model does. Review the rules at ``rules_path`` before adopting them.
+    """
     profile = open_profile(spark, source, _WORK_AND_STARTS, ["bytes_read"])
     suggestions = materialize(phase_suggestions.suggest_phases(profile), "suggestions")
     rules = phase_suggestions.proposed_rules(suggestions)

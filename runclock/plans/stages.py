@@ -17,51 +17,85 @@ def _one_task_per_stage(spark: SparkSession, source: Source, mode: str, seed: in
 
 
 def task_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the counted tasks of every stage that has any."""
+    """Count the counted tasks of every stage that has any.
+
+    One row per stage. This is the number by which a stage's means are divided.
+    """
     return runs.task_counts(open_profile(spark, source)).select(*STAGE, "tasks")
 
 
 def mean_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe every stage by its mean task, bucket by bucket."""
+    """Describe every stage by its mean task, bucket by bucket.
+
+    One row per stage and unfolded bucket; a task without the bucket counts 0. These rows are what a
+    run's breakdown sums, so they show which stages are behind a large bucket.
+    """
     means = representatives.representative_buckets(open_buckets(spark, source), [MEAN])
     return means.select(*STAGE_BUCKET, "tasks", "seconds")
 
 
 def min_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the task of every stage that finished first."""
+    """Find the task of every stage that finished first.
+
+    One row per stage; of equally early tasks, the one with the smaller id. It shows how short the
+    stage could have been.
+    """
     return _one_task_per_stage(spark, source, MIN)
 
 
 def median_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the task of every stage with the exact upper median time to finish."""
+    """Find the task of every stage with the exact upper median time to finish.
+
+    One row per stage. The result is a real task, never an average of two, so its times add up.
+    """
     return _one_task_per_stage(spark, source, MEDIAN)
 
 
 def max_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the task of every stage that finished last."""
+    """Find the task of every stage that finished last.
+
+    One row per stage; of equally late tasks, the one with the larger id. This is the task that the
+    whole stage waited for.
+    """
     return _one_task_per_stage(spark, source, MAX)
 
 
 def random_task_per_stage(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
-    """Draw one task from every stage, fairly and repeatably."""
+    """Draw one task from every stage, fairly and repeatably.
+
+    One row per stage. The pick depends on ``seed`` and the task ids alone, not on the order of the
+    lines or the size of the cluster.
+    """
     return _one_task_per_stage(spark, source, RANDOM, seed)
 
 
 def approx_median_task(spark: SparkSession, source: Source) -> DataFrame:
-    """Pick a nearly median task of every stage without ordering its tasks."""
+    """Pick a nearly median task of every stage without ordering its tasks.
+
+    One row per stage. The task is a real one whose rank by time to finish is within about a
+    thousandth of the middle.
+    """
     picks = representatives.nearly_median_tasks(open_profile(spark, source))
     return picks.select(*STAGE, *_PICK, "end_wait_ms")
 
 
 def ranked_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Return the fastest, median and slowest task of every stage, with their buckets."""
+    """Return the fastest, median and slowest task of every stage, with their buckets.
+
+    One row per stage, mode and unfolded bucket. Setting the three side by side shows in which
+    bucket the slowest task lost its time.
+    """
     picks = representatives.picked_tasks(open_buckets(spark, source), RANKED_MODES)
     task = ["task_id", "executor_id", "time_to_finish_ms"]
     return bucket_rows(picks, [*STAGE, "mode", *task]).select(*STAGE, "mode", "bucket", *task, "ns")
 
 
 def ranked_task_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each stage's best, median and worst task for every one of its buckets."""
+    """Find each stage's best, median and worst task for every one of its buckets.
+
+    One row per stage and unfolded bucket. Tasks without the bucket rank with 0, and task ids break
+    ties. It names the task and executor to look at when one bucket stands out.
+    """
     return representatives.ranked_by_every_bucket(open_buckets(spark, source))
 
 
@@ -73,19 +107,32 @@ def task_per_executor(
     fold: bool = True,
     seed: int = 0,
 ) -> DataFrame:
-    """Describe each executor's work in each stage by its mean, fastest, median and slowest task."""
+    """Describe each executor's work in each stage by its mean, fastest, median and slowest task.
+
+    One row per stage, executor, mode and bucket. An executor whose fastest task is slow has a
+    problem of its own; one slow task points to the data. ``modes`` may include 'random'.
+    """
     return representatives.representative_buckets(
         open_buckets(spark, source), modes, STAGE_EXECUTOR, key=key, fold=fold, seed=seed
     )
 
 
 def bucket_stats_per_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the minimum, median, mean and maximum of every bucket in every stage."""
+    """Give the minimum, median, mean and maximum of every bucket in every stage.
+
+    One row per stage and unfolded bucket. Every bucket is judged on its own, so the figures of a
+    stage come from different tasks. The mean is over all tasks, the rest over those with the
+    bucket.
+    """
     return distributions.bucket_statistics(open_buckets(spark, source))
 
 
 def bucket_spread(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much each bucket varies between the tasks of a stage, for error bars."""
+    """Measure how much each bucket varies between the tasks of a stage, for error bars.
+
+    One row per stage and unfolded bucket, over the tasks that have it, with the population standard
+    deviation and the standard error of the mean.
+    """
     return distributions.bucket_spread(open_buckets(spark, source).counted_tasks)
 
 
@@ -95,10 +142,18 @@ def bucket_box_stats(
     stage_ids: list[int] | None = None,
     buckets: list[str] | None = None,
 ) -> DataFrame:
-    """Compute exact box-plot figures of the waits, delays and compute time in every stage."""
+    """Compute exact box-plot figures of the waits, delays and compute time in every stage.
+
+    One row per stage and bucket, with interpolated quartiles, whiskers and every outlier.
+    ``stage_ids`` and ``buckets`` choose what to show.
+    """
     return distributions.box_statistics(open_buckets(spark, source), stage_ids, buckets)
 
 
 def approx_box_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles of every bucket in every stage without sorting its tasks."""
-    return distributions.approximate_quartiles(open_buckets(spark, source).counted_tasks)
+    """Estimate the quartiles of every bucket in every stage, without sorting the large ones.
+
+    One row per stage and unfolded bucket. Each quartile is a value that occurs, within about a
+    thousandth of its rank; counts and extremes are exact.
+    """
+    return distributions.approximate_quartiles(open_buckets(spark, source))

@@ -21,7 +21,11 @@ _PLACE = ["stage_id", "attempt", "executor_id"]
 
 
 def task_table(spark: SparkSession, source: Source) -> DataFrame:
-    """Flatten task-end events into one typed row per task, failed ones too."""
+    """Flatten task-end events into one typed row per task, failed ones too.
+
+    If a task's end was logged twice, the earlier line stands. Metrics keep their logged units,
+    which the column names state, and are null where the event lacks them.
+    """
     columns = [
         *("host", "locality", "reason", "failed", "killed", "speculative"),
         *("launch_ms", "finish_ms", "deserialize_ms", "run_ms", "serialize_ms", "gc_ms"),
@@ -31,14 +35,21 @@ def task_table(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def drop_failed_tasks(spark: SparkSession, source: Source) -> DataFrame:
-    """List the tasks that did not fail; killed and speculative ones stay, with their flags."""
+    """List the tasks that did not fail; killed and speculative ones stay, with their flags.
+
+    One row per task. A failed attempt says nothing about how long the work takes, so no profile
+    includes it.
+    """
     flags = ["killed", "speculative"]
     tasks = open_kind(spark, source, TASK_END, flags).tasks
     return tasks.where("NOT failed").select(*TASK, *_PLACE, *flags)
 
 
 def normalize_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every task's logged durations in seconds, whichever unit Spark logs them in."""
+    """Give every task's logged durations in seconds, whichever unit Spark logs them in.
+
+    One row per task. Shuffle write time is logged in nanoseconds and the rest in milliseconds.
+    """
     return open_kind(spark, source, TASK_END).tasks.select(
         *TASK,
         *named(
@@ -53,20 +64,32 @@ def normalize_units(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def join_task_stage(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every task of a completed stage that stage's name and bounds."""
+    """Give every task of a completed stage that stage's name and bounds.
+
+    One row per task. A task is matched to its own attempt, so the tasks of a retried stage get the
+    right bounds.
+    """
     profile = open_profile(spark, source)
     tasks = join_stages(profile.log.tasks, profile.stages)
     return tasks.select(*TASK, *_PLACE, "stage_name", "submit_ms", "complete_ms")
 
 
 def exclude_stages(spark: SparkSession, source: Source) -> DataFrame:
-    """List the tasks of completed stages that remain once the excluded stages are taken out."""
+    """List the tasks of completed stages that remain once the excluded stages are taken out.
+
+    One row per task, failed ones too. Exclusions keep steps such as a warm-up count out of the
+    profile.
+    """
     profile = open_profile(spark, source)
     return join_stages(profile.log.tasks, profile.included_stages).select(*TASK, *_PLACE, "failed")
 
 
 def task_delays(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive every counted task's start delay, scheduler delay, time to finish and end wait."""
+    """Derive every counted task's start delay, scheduler delay, time to finish and end wait.
+
+    One row per task that did not fail, has metrics, and belongs to a completed stage that is not
+    excluded. These delays are the time that Spark's own task metrics leave unexplained.
+    """
     return open_profile(spark, source).counted_tasks.select(
         *TASK,
         *_PLACE,
@@ -76,42 +99,68 @@ def task_delays(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def task_compute_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every counted task's run time less its shuffle waits, under its stage's phase."""
+    """Give every counted task's run time less its shuffle waits, under its stage's phase.
+
+    One row per task. This is the time spent on the program's own work.
+    """
     return open_profile(spark, source).counted_tasks.select(*TASK, "phase", "compute_ns")
 
 
 def task_accumulable(spark: SparkSession, source: Source) -> DataFrame:
-    """Extract the tracked timer from the accumulables of every counted task."""
+    """Extract the tracked timer from the accumulables of every counted task.
+
+    One row per task of an algorithm that tracks a timer. The last entry with the timer's name
+    decides, and counts 0 unless it is a number. ``matches`` tells a true 0 from a missing entry.
+    """
     tasks = open_buckets(spark, source).counted_tasks.where("timer_name IS NOT NULL")
     timer = named(bucket="timer_bucket", matches="timer_matches", ns="timer_ns")
     return tasks.select(*TASK, *timer)
 
 
 def task_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Split every counted task into buckets that add up to its stage's duration."""
+    """Split every counted task into buckets that add up to its stage's duration.
+
+    One row per task and bucket, in nanoseconds: the finest level of the time model. A tracked timer
+    comes on top of that sum, as it is also part of the phase.
+    """
     rows = bucket_rows(open_buckets(spark, source).counted_tasks, [*TASK, *_PLACE])
     return rows.select(*TASK, "bucket", *_PLACE, "ns")
 
 
 def unpivot_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every counted task's buckets as charts show them: in seconds, overheads folded."""
+    """Give every counted task's buckets as charts show them: in seconds, overheads folded.
+
+    One row per task and bucket.
+    """
     rows = bucket_rows(open_buckets(spark, source).counted_tasks, TASK, fold=True)
     return rows.select(*TASK, "bucket", *named(seconds="ns / 1e9"))
 
 
 def task_time_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Discover every time metric that tasks log, at any depth."""
+    """Discover every time metric that tasks log, at any depth.
+
+    One row per task that did not fail and number whose key contains 'Time', in the unit in which it
+    was logged. It shows what newer Spark versions and plugins measure beyond the fixed buckets.
+    """
     return catalogs.task_time_metrics(open_lines(spark, source))
 
 
 def tasks_by_start_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Number the counted tasks of each stage and executor by ascending start delay."""
+    """Number the counted tasks of each stage and executor by ascending start delay.
+
+    One row per task. The step at which the delay jumps shows how many tasks the executor could take
+    at once.
+    """
     profile = open_profile(spark, source)
     tasks = profile.counted(timelines.numbered_by_launch(profile.measured_tasks))
     return tasks.select(*TASK, *_PLACE, *named(position="lane"), "start_delay_ms")
 
 
 def select_tasks(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer all saved drill-downs by stage, executor or bucket at once."""
+    """Answer all saved drill-downs by stage, executor or bucket at once.
+
+    One row per selection and matching task, numbered by start delay. A filter that is null matches
+    everything, and a selection without matches has no row.
+    """
     requests = open_table(spark, source, "task_selections")
     return selections.select_tasks(open_buckets(spark, source), requests)

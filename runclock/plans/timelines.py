@@ -13,7 +13,11 @@ def task_timeline(
     stage_ids: list[int] | None = None,
     executor_ids: list[str] | None = None,
 ) -> DataFrame:
-    """Lay out the tasks of every stage and executor as lanes of consecutive segments."""
+    """Lay out the tasks of every stage and executor as lanes of consecutive segments.
+
+    One row per task and segment, in nanoseconds since the stage was submitted, ready for a Gantt
+    chart. Lanes are in launch order. ``stage_ids`` and ``executor_ids`` narrow it down.
+    """
     return timelines.task_timeline(open_buckets(spark, source), stage_ids, executor_ids)
 
 
@@ -24,10 +28,18 @@ def executor_timeline(
     executor_ids: list[str] | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Follow every executor through its run, by its fastest and its slowest task of each stage."""
+    """Follow every executor through its run, by its fastest and its slowest task of each stage.
+
+    One row per executor, mode, stage and segment, in nanoseconds since the run began. The blanks
+    between segments are the executor's waits. Add 'random' to ``modes`` for a third lane.
+    """
     return timelines.executor_timeline(open_runs(spark, source), modes, executor_ids, seed)
 
 
 def driver_timeline(spark: SparkSession, source: Source) -> DataFrame:
-    """Show when the driver worked and when each stage began and ended."""
+    """Show when the driver worked and when each stage began and ended.
+
+    One row per step, gaps and stages in turn, in milliseconds since the run began. It is the lane
+    to draw above the executors' lanes.
+    """
     return timelines.driver_timeline(open_stages(spark, source).gaps)

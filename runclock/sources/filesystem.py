@@ -5,9 +5,13 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's ``(FileSystem, Path)`` pair for ``path``."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -22,7 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = hadoop_path(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    statuses = file_system.listStatus(located)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # The paths cross from the JVM as one text, as a call per entry would be slow for long lists.
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:

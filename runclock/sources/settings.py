@@ -44,12 +44,11 @@ class Settings:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Settings from Parquet tables named like the attributes. Only ``runs`` must exist."""
-        present = [
-            field.name
-            for field in fields(cls)
-            if field.name == "runs" or filesystem.exists(spark, table_path(folder, field.name))
-        ]
+        """Settings from Parquet tables named like the attributes; missing ones are empty."""
+        if not filesystem.exists(spark, str(folder)):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        names = (field.name for field in fields(cls))
+        present = [name for name in names if filesystem.exists(spark, table_path(folder, name))]
         return cls.of(spark, **{name: read_table(spark, folder, name) for name in present})
 
     @classmethod

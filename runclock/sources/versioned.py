@@ -11,6 +11,7 @@ table takes one writer at a time and any number of readers.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from runclock.functions.expressions import derive
 from runclock.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _PARTS = ("keys", "rows")
 
 # The name of a version that holds the whole table and so hides all before it.
@@ -65,6 +68,7 @@ class VersionedTable:
         yield version
         marker = f"{version:010d}-{quote(name, safe='')}"
         filesystem.create_text(self.spark, f"{self.path}/loads/{marker}")
+        logger.info("committed load %r as version %d of %s", name, version, self.path)
 
     def write(
         self, version: int, part: str, frame: DataFrame, partition_by: Sequence[str] = ()

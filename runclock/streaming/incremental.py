@@ -5,6 +5,7 @@ enter the ledger, and the result rows of the scopes that changed are replaced. A
 any point is simply given the same load again.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
@@ -22,6 +23,8 @@ from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 from runclock.streaming.ledger import EventLedger
 from runclock.streaming.queries import start_loads
 
+logger = logging.getLogger(__name__)
+
 SettingsSource = Settings | Callable[[], Settings] | None
 
 
@@ -64,6 +67,7 @@ class LiveTable:
     def apply(self, load: str, lines: DataFrame) -> None:
         """Bring the table up to date with more lines. A finished ``load`` is skipped by name."""
         if load in self.results.loads():
+            logger.info("skipping load %r, which %s already has", load, self.path)
             return
         runs, changes = self.ledger.record(load, lines)
         events = derive(self.ledger.standing(runs), **self.report.scope)

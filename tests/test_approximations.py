@@ -27,9 +27,9 @@ def _with_day(tasks: pd.DataFrame) -> pd.DataFrame:
     return tasks.assign(day=pd.to_datetime(tasks["finish_ms"], unit="ms").dt.normalize())
 
 
-def test_sketched_quartiles_are_values_near_their_ranks(spark, folder):
+def test_sketched_quartiles_are_values_near_their_ranks(splitting_spark, folder):
     values = dict(iter(defined(folder, "task_buckets").groupby(STAGE_BUCKET)["ns"]))
-    rows = stages.approx_box_stats(spark, folder).collect()
+    rows = stages.approx_box_stats(splitting_spark, folder).collect()
     assert len(rows) == len(values)
     for row in rows:
         own = values[row[:4]]

@@ -1,17 +1,21 @@
 """The command line, from arguments to written tables and exit status."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from runclock.cli import main
 from runclock.plans.catalog import REPORTS
 from runclock.streaming.incremental import LiveTable
+from runclock.streaming.refresh import BreakdownStore
 from runclock.streaming.reports import RUN_STATUS
 from tests import golden
 from tests.compare import as_dict
 from tests.logs import write_rows
 
+EXAMPLE = str(Path(__file__).parents[1] / "examples" / "settings.json")
+
 
 @pytest.fixture
 def log_file(tmp_path) -> str:
@@ -24,6 +28,12 @@ def test_list_describes_every_report(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
 
 
+def test_list_explains_one_report_with_its_options(capsys):
+    assert main(["list", "similar_runs"]) == 0
+    printed = capsys.readouterr().out
+    assert "cosine" in printed and "--set k=5" in printed
+
+
 def test_breakdown_of_a_log_file_with_json_settings(spark, log_file, tmp_path):
     settings, output = tmp_path / "settings.json", str(tmp_path / "out")
     settings.write_text(json.dumps(golden.CONFIG))
@@ -47,6 +57,45 @@ def test_report_takes_its_own_options_and_no_others(spark, golden_tables, tmp_pa
     assert "stage_ids" in capsys.readouterr().err
 
 
+def test_compare_takes_the_baseline_from_the_example_settings(spark, log_file, tmp_path):
+    output = str(tmp_path / "out")
+    assert main(["compare", "--logs", log_file, "--settings", EXAMPLE, "--output", output]) == 0
+    shared = spark.read.parquet(output).where("baseline_s IS NOT NULL")
+    expected = {"Read": 3.4 / 3.1, "Multiply": 23 / 3 / 5.2}
+    assert as_dict(shared, "bucket", "ratio") == pytest.approx(expected)
+
+
+def test_ingested_logs_serve_several_reports_without_their_text(spark, log_file, tmp_path, capsys):
+    ingested, output = str(tmp_path / "ingested"), str(tmp_path / "out")
+    assert main(["ingest", "--logs", log_file, "--settings", EXAMPLE, "--output", ingested]) == 0
+    given = ["--ingested", ingested, "--settings", EXAMPLE]
+    names = ["runtime_breakdown", "run_time"]
+    assert main(["publish", *names, *given, "--set", "mode=max", "--output", output]) == 0
+    seconds = as_dict(spark.read.parquet(f"{output}/runtime_breakdown"), "bucket", "seconds")
+    assert seconds == pytest.approx(golden.breakdown("max"))
+    assert spark.read.parquet(f"{output}/run_time").first().wall_s == 30
+
+    assert main(["report", "scan_event_log", *given]) == 1
+    assert "log_lines" in capsys.readouterr().err
+
+
+def test_refresh_applies_a_load_once(spark, golden_tables, tmp_path):
+    output = str(tmp_path / "store")
+    command = ["refresh", "--tables", golden_tables, "--load", "march", "--output", output]
+    for _ in range(2):
+        assert main([*command, "--lines", f"{golden_tables}/log_lines.parquet"]) == 0
+    store = BreakdownStore(spark, output)
+    assert store.results.loads() == {"march": 1}
+    assert as_dict(store.read(), "bucket", "seconds") == pytest.approx(golden.breakdown())
+
+
+def test_a_backfill_can_start_from_log_files(spark, log_file, tmp_path):
+    output = str(tmp_path / "out")
+    assert main(["report", "stream_open_tasks", "--logs", log_file, "--output", output]) == 0
+    states = as_dict(spark.read.parquet(output), "task_id", "state")
+    assert states == dict.fromkeys(range(7), "no_start")
+
+
 def test_stream_works_off_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "board")
     inbox.mkdir()

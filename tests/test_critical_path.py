@@ -67,3 +67,11 @@ def test_a_very_deep_chain_that_spans_blocks(spark):
     )
     found = sorted(row[1:] for row in critical_paths(chain, block_stages=4_000).collect())
     assert found == [(7 * index, 0, 2, index + 1, 2 * index + 2, 0) for index in range(9_000)]
+
+
+def test_one_stage_that_all_others_depend_on(spark):
+    star = spark.range(300).selectExpr(
+        "'run' AS run_id", "id AS stage_id", "id AS duration_ms", "array(0L) AS parent_ids"
+    )
+    found = sorted(row[1:] for row in critical_paths(star, block_stages=40).collect())
+    assert found == [(0, 0, 0, 1, 0, 0), *((n, 0, n, 2, n, 299 - n) for n in range(1, 300))]

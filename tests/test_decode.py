@@ -1,5 +1,7 @@
 """Telling events from other lines, reading their fields, and settling repeated events."""
 
+import json
+
 from runclock import EventLog
 from runclock.functions.event_kinds import PROFILED_KINDS, TASK_END, WORK
 from runclock.operators.catalogs import task_time_metrics
@@ -82,6 +84,28 @@ def test_of_two_time_metrics_with_one_path_the_later_wins(spark):
     }
 
 
+def test_no_time_metric_hides_from_the_schema_for_the_usual_ones(spark):
+    # Made-up endings of a task event, and what each adds to the usual metrics.
+    endings = {
+        "": {},
+        ',"Note":"Time: 5"': {},
+        ',"Gpu\\u0054ime":2': {"GpuTime": 2.0},
+        ',"Time\\"":3': {'Time"': 3.0},
+        ',"Idle Time" \t:4': {"Idle Time": 4.0},
+        ',"Task Executor Metrics":{"MinorGCTime":0.5,"MajorGCTime":"6"}': {"MinorGCTime": 0.5},
+        ',"Task Executor Metrics":[{"MinorGCTime":7}]': {},
+    }
+    bare = dict.fromkeys(["deserialize", "run", "serialize"])
+    lines = [
+        json.dumps(task(number, 0, 10, 20, **bare))[:-1] + ending + "}"
+        for number, ending in enumerate(endings)
+    ]
+    found = task_time_metrics(lines_frame(spark, numbered("r", lines))).collect()
+    for number, added in enumerate(endings.values()):
+        own = {row.metric: row.raw_value for row in found if row.task_id == number}
+        assert own == {"Launch Time": 10.0, "Finish Time": 20.0, **added}
+
+
 def test_all_kinds_share_one_parse_and_one_reduced_shuffle(spark, golden_tables):
     events = decode_events(open_lines(spark, golden_tables), PROFILED_KINDS)
     plan = plan_of(standing_events(events, PROFILED_KINDS))

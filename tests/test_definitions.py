@@ -1,13 +1,18 @@
 """Every exact report returns what its plain SQL definition says, and none fails on empty input."""
 
+from pathlib import Path
+
 import pytest
 
+from runclock import Inputs
 from runclock.plans import sql
 from runclock.plans.catalog import REPORTS
+from tests import messy
 from tests.compare import assert_matches_sql, start_selected
 from tests.logs import write_tables
 
 EXACT_REPORTS = [name for name in REPORTS if name in sql.names()]
+GUIDE = Path(__file__).parents[1] / "docs" / "reports.md"
 
 
 @pytest.fixture(scope="module")
@@ -24,16 +29,36 @@ def test_report_matches_its_definition_on_messy_logs_with_groups_split(compariso
     assert comparisons[name].result() > 0
 
 
+@pytest.fixture(scope="module")
+def shared_comparisons(request, pool, spark, tmp_path_factory):
+    folder = messy.write(tmp_path_factory.mktemp("other"), seed=2)
+    inputs = Inputs(spark, folder).decoded()
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(REPORTS[name](spark, inputs), folder, sql.statement(name))
+
+    return start_selected(request, pool, compare)
+
+
+@pytest.mark.parametrize("name", [name for name in EXACT_REPORTS if name not in sql.FINAL_STATES])
+def test_report_matches_its_definition_from_a_shared_decoding(shared_comparisons, name):
+    assert shared_comparisons[name].result() > 0
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, pool, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
 
-    def run(name: str) -> list:
-        return REPORTS[name](spark.newSession(), folder).collect()
+    def run(name: str) -> tuple[list, list[str]]:
+        report = REPORTS[name](spark.newSession(), folder)
+        return report.collect(), report.columns
 
     return start_selected(request, pool, run)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_empty_tables_is_empty(empty_results, name):
-    assert empty_results[name].result() == []
+def test_report_on_empty_tables_is_empty_and_has_its_documented_columns(empty_results, name):
+    rows, columns = empty_results[name].result()
+    assert rows == []
+    section = GUIDE.read_text("utf-8").split(f"### {name}\n")[1].split("\n#")[0]
+    assert f"Columns: {', '.join(columns)}." in " ".join(section.split())

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from runclock import Profile, Settings, read_log_files, runtime_breakdown
-from runclock.operators import validation
+from runclock.operators import spark_jobs, validation
 from runclock.plans.ingest import IngestedLogs, ingest_event_logs
 from tests import golden
 from tests.compare import as_dict
@@ -94,3 +94,6 @@ def test_a_log_written_by_spark_adds_up(spark, tmp_path):
     assert profile.counted_tasks.where("getting_result_ms BETWEEN 0 AND duration_ms").count() == 6
     accounts = validation.reconcile(profile).collect()
     assert [(row.run_id[:6], row.residual_ms) for row in accounts] == [("local-", 0)] * 4
+    jobs = spark_jobs.job_table(profile.log).where("result = 'JobSucceeded' AND listed_stages = 2")
+    assert as_dict(jobs, "job_id", "run_stages") == {0: 2, 1: 1}
+    assert validation.log_completeness(profile.log).first()[1:] == (3, 0, 6, 0, 1.0)

@@ -2,12 +2,13 @@
 
 from itertools import accumulate, groupby
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runclock.operators import skew
 from runclock.sources.tables import literal_table
-from tests.compare import plan_of
+from tests.compare import as_dict, plan_of
 
 ROWS = st.lists(
     st.tuples(st.sampled_from("aaaaab c"), st.integers(-3, 3), st.integers(-50, 50)),
@@ -70,3 +71,21 @@ def test_a_hot_key_is_split_even_if_the_join_is_aggregated_by_that_key(spark):
     totals = joined.groupBy("key").sum("id", "weight")
     assert len(totals.collect()) == 500
     assert "skew=true" in plan_of(totals)
+
+
+def test_only_groups_of_a_bounded_size_are_gathered_into_lists(splitting_spark):
+    most = 2 * skew.MAX_LISTED_BLOCKS
+    rows = splitting_spark.range(2 * most + 1).selectExpr(f"id < {most} AS fits")
+
+    def count_as(method: str):
+        return lambda part: part.groupBy("fits").count().selectExpr(f"'{method}' AS by", "count")
+
+    counts = skew.by_group_size(rows, ["fits"], count_as("lists"), count_as("blocks"))
+    assert as_dict(counts, "by", "count") == {"lists": most, "blocks": most + 1}
+
+
+@pytest.mark.parametrize("count", [3, 1_500])
+def test_first_rows_below_and_above_the_limit_that_spark_pushes_down(splitting_spark, count):
+    rows = splitting_spark.range(4_000).selectExpr("id < 2 AS small", "id")
+    first = skew.first_rows(rows, ["small"], ["-id"], count)
+    assert sorted(row.id for row in first.collect()) == [0, 1, *range(4_000 - count, 4_000)]
