@@ -109,5 +109,6 @@ def _fit_and_score(
         return held_out, False
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     weighted = learner.setLabelCol("target").setWeightCol("weight")
-    Pipeline(stages=[hasher, weighted]).fit(training).save(model_path)
+    # Every pass runs a task per partition, so there should be no more than the size calls for.
+    Pipeline(stages=[hasher, weighted]).fit(training.hint("rebalance")).save(model_path)
     return PipelineModel.load(model_path).transform(held_out), True

@@ -20,7 +20,7 @@ from runclock.profile import EventLog, Profile
 from runclock.sources.scratch import scratch_scope
 from runclock.sources.settings import Settings
 from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
-from runclock.streaming.ledger import EventLedger
+from runclock.streaming.ledger import EventLedger, still_standing
 from runclock.streaming.queries import start_loads
 
 logger = logging.getLogger(__name__)
@@ -69,15 +69,15 @@ class LiveTable:
         if load in self.results.loads():
             logger.info("skipping load %r, which %s already has", load, self.path)
             return
-        runs, changes = self.ledger.record(load, lines)
-        events = derive(self.ledger.standing(runs), **self.report.scope)
+        runs, changes = self.ledger.record(load, lines, self._runs(lines))
+        history = derive(self.ledger.history(runs), **self.report.scope)
         touched = self._touched(runs, changes)
         if self.report.awaits:
-            ready = events.where(f"kind = '{self.report.awaits.name}'")
+            ready = history.where(f"kind = '{self.report.awaits.name}'")
             touched = touched.join(ready, self.key, "left_semi")
         with scratch_scope(self.spark), self.results.loading(load) as version:
             scopes = self.results.write(version, "keys", touched)
-            relevant = join_groups(events, scopes, self.key, "left_semi")
+            relevant = still_standing(join_groups(history, scopes, self.key, "left_semi"))
             log = EventLog.store(relevant, self.report.kinds, self.report.keep)
             settings = self.settings() if callable(self.settings) else self.settings
             rows = self._compute(Profile(log, settings), scopes)
@@ -92,6 +92,9 @@ class LiveTable:
         """The report as of the last finished load."""
         return self.results.read()
 
+    def _runs(self, lines: DataFrame) -> DataFrame | None:
+        return None
+
     def _touched(self, runs: DataFrame, changes: DataFrame) -> DataFrame:
         return derive(changes, **self.report.scope).select(*self.key).distinct()
 

@@ -12,14 +12,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from runclock.functions.event_kinds import EventKind
-from runclock.functions.expressions import derive, named
+from runclock.functions.expressions import derive
+from runclock.keys import RUN
 from runclock.operators.decode import SUBJECT, decode_events, standing_events, with_precedence
 from runclock.session import fine_splits
+from runclock.sources.scratch import materialize, scratch_scope
 from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 
 _EVENT = ["run_id", "kind", "line_no"]
 
 
+def still_standing(changes: DataFrame) -> DataFrame:
+    """The events among ``changes`` that no later change displaced.
+
+    Narrow the changes down first: an event and its displacement agree in every other column.
+    """
+    displaced = changes.where("displaced").select(*_EVENT)
+    return changes.where("NOT displaced").join(displaced, _EVENT, "left_anti").drop("displaced")
+
+
 @dataclass(frozen=True)
 class EventLedger:
     """A ledger in ``table``, keyed by run, of what ``decode_events`` gives for these arguments."""
@@ -29,45 +40,42 @@ class EventLedger:
     details: Collection[str] = ()
     keep: Sequence[str] = ()
 
-    def record(self, load: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Record a load, unless that is done. Returns its runs and its changes, as stored."""
+    def record(
+        self, load: str, lines: DataFrame, runs: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Record a load, unless that is done. Returns its runs and its changes, as stored.
+
+        ``runs`` may give one row per run of the load, with any columns worth keeping. By default
+        these are the runs with an event.
+        """
         if load not in self.table.loads():
-            arrivals = standing_events(
-                decode_events(lines, self.kinds, self.details, self.keep), self.kinds
-            )
-            runs = lines.groupBy("run_id").agg(*named(collected_at="max(collected_at)"))
-            with fine_splits(lines.sparkSession), self.table.loading(load) as version:
+            with scratch_scope(self.table.spark), self.table.loading(load) as version:
+                arrivals = self._arrivals(lines)
+                runs = arrivals.select(*RUN).distinct() if runs is None else runs
                 runs = self.table.write(version, "keys", runs)
                 self.table.write(version, "rows", self._changes(arrivals, runs))
             self.table.index_keys(when_over=MAX_VERSIONS)
         versions = [self.table.loads()[load]]
         return self.table.scan("keys", versions), self.table.scan("rows", versions)
 
-    def standing(self, runs: DataFrame) -> DataFrame:
-        """The events of the given runs that stand now."""
-        changes = self.table.row_history(runs)
-        displaced = changes.where("displaced").select(*_EVENT)
-        return changes.where("NOT displaced").join(displaced, _EVENT, "left_anti").drop("displaced")
+    def history(self, runs: DataFrame) -> DataFrame:
+        """All changes to the given runs so far."""
+        return self.table.row_history(runs)
 
-    def last_collected(self, runs: DataFrame) -> DataFrame:
-        """The latest ``collected_at`` of each of the given runs, over all its lines."""
-        deliveries = self.table.key_history(runs)
-        return deliveries.groupBy("run_id").agg(*named(collected_at="max(collected_at)"))
+    def _arrivals(self, lines: DataFrame) -> DataFrame:
+        events = decode_events(lines, self.kinds, self.details, self.keep)
+        with fine_splits(lines.sparkSession):
+            return materialize(standing_events(events, self.kinds), "arrivals")
 
     def _changes(self, arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+        """The arrivals that no earlier event beats, and the earlier events that they beat."""
+        arrivals = derive(arrivals, displaced="false")
         if not self.table.versions():
-            return derive(arrivals, displaced="false")
-        event = f"struct({', '.join(arrivals.columns)})"
-
-        def contender(events: DataFrame, side: str) -> DataFrame:
-            return with_precedence(events, self.kinds).selectExpr(
-                *SUBJECT, f"precedence AS {side}_precedence", f"{event} AS {side}"
-            )
-
-        winners = (
-            contender(arrivals, "new")
-            .join(contender(self.standing(runs), "old"), SUBJECT, "left")
-            .where("old_precedence IS NULL OR new_precedence < old_precedence")
-        )
-        changes = winners.selectExpr("stack(2, new, false, old, true) AS (event, displaced)")
-        return changes.where("event IS NOT NULL").select("event.*", "displaced")
+            return arrivals
+        new = with_precedence(arrivals, self.kinds)
+        earlier = with_precedence(self.history(runs).where("NOT displaced"), self.kinds)
+        # Spark broadcasts a load that it finds small, so a long history is not shuffled.
+        rivals = earlier.join(new.selectExpr(*SUBJECT, "precedence AS challenge"), SUBJECT)
+        winners = new.join(rivals.where("precedence <= challenge"), SUBJECT, "left_anti")
+        losers = derive(rivals.where("precedence > challenge"), displaced="true")
+        return winners.select(*arrivals.columns).union(losers.select(*arrivals.columns))

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runclock.functions.expressions import named
 from runclock.keys import RUN
 from runclock.profile import Profile
 from runclock.streaming.incremental import LiveTable, SettingsSource
@@ -24,6 +25,10 @@ def monthly_loads(lines: DataFrame) -> list[tuple[str, DataFrame]]:
     return loads
 
 
+def _last_collected(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("run_id").agg(*named(collected_at="max(collected_at)"))
+
+
 class BreakdownStore(LiveTable):
     """After each ``apply``, ``read`` gives the breakdown over all lines loaded so far.
 
@@ -34,11 +39,14 @@ class BreakdownStore(LiveTable):
     def __init__(self, spark: SparkSession, path: str, settings: SettingsSource = None):
         super().__init__(spark, path, replace(RUNTIME_BREAKDOWN, awaits=None), settings)
 
+    def _runs(self, lines: DataFrame) -> DataFrame:
+        return _last_collected(lines)
+
     def _touched(self, runs: DataFrame, changes: DataFrame) -> DataFrame:
         # A line that changes no event can still move its run's last_load.
         return runs.select(*RUN)
 
     def _compute(self, profile: Profile, scopes: DataFrame) -> DataFrame:
-        latest = self.ledger.last_collected(scopes)
+        latest = _last_collected(self.ledger.table.key_history(scopes))
         months = latest.selectExpr("run_id", f"{COLLECTION_MONTH} AS last_load")
         return super()._compute(profile, scopes).join(months, RUN)
