@@ -22,8 +22,10 @@ from runclock.functions.expressions import derive, derive_once
 SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
 PRECEDENCE_COLUMNS = ["subject", "subject_attempt", "precedence"]
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END_MARK = "End Of Line"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'doubtful')"
+)
 
 
 def _wanted(kind: EventKind, details: Collection[str] | None) -> dict[str, Field]:
@@ -36,7 +38,7 @@ def _wanted(kind: EventKind, details: Collection[str] | None) -> dict[str, Field
 
 def _json_schema(fields: Iterable[Field]) -> str:
     """The nested struct type that holds all of ``fields``."""
-    tree = {"Event": "variant", _END_MARK: "boolean"}
+    tree = {"Event": "variant"}
     for field in fields:
         for *parents, leaf in field.paths:
             node = tree
@@ -54,21 +56,24 @@ def _json_schema(fields: Iterable[Field]) -> str:
 
 def _parse(lines: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add ``status``, ``event`` and the parsed object ``_json`` to every line."""
-    # from_json ignores whatever follows the first JSON value. Parsing the line as the first of two
-    # list items exposes both trailing text and a missing end: the second item is then not reached.
-    listed = f"""concat('[', line, ',{{"{_END_MARK}":true}}]')"""
-    items = f"from_json({listed}, 'array<{_json_schema(fields)}>', {_STRICT_JSON})"
+    # from_json ignores whatever follows the first JSON value. Wrapping the line in a larger object
+    # exposes both trailing text and a missing end: the wrapper's last field is then not reached.
+    wrapped = """concat('{"items":[', line, '],"whole":true}')"""
+    schema = f"items array<{_json_schema(fields)}>, whole boolean, doubtful string"
+    # from_json also forgives a field of the wrong type, as it should, but with it any broken syntax
+    # inside that field. The few lines in which it forgave something are checked once more.
     is_event = (
-        f"size(_items) = 2 AND get(_items, 1).`{_END_MARK}` "
-        "AND schema_of_variant(get(_items, 0).Event) = 'STRING'"
+        "_parsed.whole AND size(_parsed.items) = 1"
+        " AND (_parsed.doubtful IS NULL OR json_object_keys(_parsed.doubtful) IS NOT NULL)"
+        " AND schema_of_variant(get(_parsed.items, 0).Event) = 'STRING'"
     )
     parsed = derive_once(
-        derive_once(lines, _items=items),
-        _json="get(_items, 0)",
-        event=f"IF({is_event}, CAST(get(_items, 0).Event AS STRING), NULL)",
+        derive_once(lines, _parsed=f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"),
+        _json="get(_parsed.items, 0)",
+        event=f"IF({is_event}, CAST(get(_parsed.items, 0).Event AS STRING), NULL)",
     )
     return derive(
-        parsed.drop("_items"),
+        parsed.drop("_parsed"),
         status=r"""CASE WHEN event IS NOT NULL THEN 'event'
                         WHEN line RLIKE r'[^ \t]' THEN 'malformed'
                         ELSE 'blank' END""",

@@ -26,6 +26,11 @@ from runclock.plans.inputs import (
 )
 
 
+def _stages_with_settings(spark: SparkSession, source: Source) -> DataFrame:
+    log = open_kind(spark, source, STAGE_COMPLETED)
+    return stages.apply_settings(log.stages, open_settings(spark, source))
+
+
 def scan_event_log(spark: SparkSession, source: Source) -> DataFrame:
     """Tell each distinct log line to be an event, blank or malformed.
 
@@ -125,7 +130,7 @@ def stage_table(spark: SparkSession, source: Source) -> DataFrame:
     One row per attempt, failed ones too; if its completion was logged twice, the later line stands.
     Without a rule, ``mapped`` is false and the phase is the call site.
     """
-    return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
+    return _stages_with_settings(spark, source).select(
         *STAGE,
         *("stage_name", "call_site", "submit_ms", "complete_ms", "duration_ms"),
         *("failed", "phase", "mapped", "excluded"),
@@ -155,7 +160,7 @@ def assign_phase(spark: SparkSession, source: Source) -> DataFrame:
     One row per completed attempt. ``rule_stage_id`` is set where a rule for that very stage
     overrode the call site's general one.
     """
-    return open_profile(spark, source, [STAGE_COMPLETED]).stages.select(
+    return _stages_with_settings(spark, source).select(
         *STAGE, "algo", "call_site", "phase", "mapped", "rule_stage_id"
     )
 

@@ -47,9 +47,9 @@ def literal_table(
 def publish(frame: DataFrame, path: str, sort_by: Sequence[str]) -> DataFrame:
     """Write a new Parquet table, clustered by the first ``sort_by`` column, and return its scan.
 
-    A filter on that column then reads only the row groups that hold its value. Unlike a folder per
-    value, this stays efficient with millions of small runs, and a huge one is spread over several
-    files. An existing table at ``path`` is an error, never overwritten.
+    A filter on that column then skips the pages of other values. Unlike a folder per value, this
+    stays efficient with millions of small runs, and a huge one is spread over several files. An
+    existing table at ``path`` is an error, never overwritten.
     """
     clustered = frame.hint("rebalance", sort_by[0]).sortWithinPartitions(*sort_by)
     clustered.write.mode("errorifexists").parquet(path)

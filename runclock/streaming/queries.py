@@ -38,14 +38,15 @@ def replay_table(spark: SparkSession, table: str, batches: int, path: str) -> Da
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     lines = spark.read.schema(SCHEMAS["log_lines"]).parquet(table)
-    if len(lines.inputFiles()) < max(batches, 2):
+    files = len(lines.inputFiles())
+    if files < max(batches, 2):
         table = f"{path}/inbox"
         if not filesystem.exists(spark, f"{table}/_SUCCESS"):
             rows_per_file = lines.count() // (batches * spark.sparkContext.defaultParallelism) + 1
             with fine_splits(spark):
                 lines.write.option("maxRecordsPerFile", rows_per_file).parquet(table, mode="append")
-        lines = spark.read.schema(lines.schema).parquet(table)
-    return read_line_stream(spark, table, math.ceil(len(lines.inputFiles()) / batches))
+        files = len(spark.read.schema(lines.schema).parquet(table).inputFiles())
+    return read_line_stream(spark, table, math.ceil(files / batches))
 
 
 def resumable(writer: DataStreamWriter, path: str, **trigger) -> DataStreamWriter:

@@ -5,7 +5,7 @@ import json
 from runclock import EventLog
 from runclock.functions.event_kinds import PROFILED_KINDS, TASK_END, WORK
 from runclock.operators.catalogs import task_time_metrics
-from runclock.operators.decode import classify_lines, decode_events, standing_events
+from runclock.operators.decode import classify_lines, decode_events, decode_lines, standing_events
 from runclock.plans.inputs import open_lines
 from tests.compare import plan_of
 from tests.logs import end, lines_frame, numbered, stage, start, task
@@ -59,6 +59,32 @@ def test_broken_syntax_inside_a_declared_field_makes_the_line_malformed(spark):
     assert decode_events(lines_frame(spark, corrupted), [TASK_END]).isEmpty()
 
 
+def test_damaged_lines_are_judged_as_by_pythons_parser_whatever_fields_are_read(spark):
+    # Two made-up events, deliberately corrupted at every position.
+    events = [task(1, 0, 10, 20, timers=[("t", 5)], fetch=3), stage(2, 0, 9, parents=[1])]
+    lines = [
+        damaged
+        for text in map(json.dumps, events)
+        for at in range(1, len(text))
+        for damaged in (
+            text[:at],
+            text[:at] + text,
+            *(text[:at] + typo + text[at + 1 :] for typo in ["", *'{}[],:"\\x']),
+        )
+    ]
+
+    def is_event(line: str) -> bool:
+        try:
+            return "Event" in json.loads(line)
+        except ValueError:
+            return False
+
+    expected = sorted(filter(is_event, lines))
+    frame = lines_frame(spark, numbered("r", lines))
+    for judged in (classify_lines(frame), decode_lines(frame, PROFILED_KINDS)):
+        assert sorted(row.line for row in judged.where("status = 'event'").collect()) == expected
+
+
 def test_line_order_decides_between_repeated_events(spark):
     events = [start(None), start(1), start(2), end(8), end(9)]
     events += [task(1, 0, None, 4), task(1, 0, 3, 5), task(1, 0, 3, 6)]
