@@ -20,7 +20,7 @@ from runclock.profile import EventLog, Profile
 from runclock.sources.scratch import scratch_scope
 from runclock.sources.settings import Settings
 from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
-from runclock.streaming.ledger import EventLedger, still_standing
+from runclock.streaming.ledger import EventLedger
 from runclock.streaming.queries import start_loads
 
 logger = logging.getLogger(__name__)
@@ -77,8 +77,8 @@ class LiveTable:
             touched = touched.join(ready, self.key, "left_semi")
         with scratch_scope(self.spark), self.results.loading(load) as version:
             scopes = self.results.write(version, "keys", touched)
-            relevant = still_standing(join_groups(history, scopes, self.key, "left_semi"))
-            log = EventLog.store(relevant, self.report.kinds, self.report.keep)
+            events = self.ledger.standing(join_groups(history, scopes, self.key, "left_semi"), runs)
+            log = EventLog.store(events, self.report.kinds, self.report.keep)
             settings = self.settings() if callable(self.settings) else self.settings
             rows = self._compute(Profile(log, settings), scopes)
             self.results.write(version, "rows", rows.sortWithinPartitions(*self.key))

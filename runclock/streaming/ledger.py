@@ -1,9 +1,11 @@
-"""The decoded events of all loads so far, kept as a list of changes.
+"""The decoded events of all loads so far, and which of them no longer stand.
 
 Lines arrive in any order, more than once and arbitrarily late, so no watermark could ever release
-state. The state is therefore a table on shared storage, not memory on executors. For every load it
-records the events that came to stand and the earlier ones that they displaced. Redelivered lines
-change nothing and are not recorded.
+state. The state is therefore a table on shared storage, not memory on executors.
+
+A load's *rows* are its events. Where one of them describes the same task, stage or bound as an
+event of an earlier load, one of the two *lapses*; a redelivered line lapses at once. The load's
+*keys* have one row for each of its runs, and one, with the event as ``lapsed``, for each lapse.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,23 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from runclock.functions.event_kinds import EventKind
-from runclock.functions.expressions import derive
+from runclock.functions.expressions import derive, named
 from runclock.keys import RUN
 from runclock.operators.decode import SUBJECT, decode_events, standing_events, with_precedence
 from runclock.session import fine_splits
-from runclock.sources.scratch import materialize, scratch_scope
 from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 
-_EVENT = ["run_id", "kind", "line_no"]
-
+_EVENT = ["run_id", "kind", "line_no", "recorded_in"]
 
-def still_standing(changes: DataFrame) -> DataFrame:
-    """The events among ``changes`` that no later change displaced.
 
-    Narrow the changes down first: an event and its displacement agree in every other column.
-    """
-    displaced = changes.where("displaced").select(*_EVENT)
-    return changes.where("NOT displaced").join(displaced, _EVENT, "left_anti").drop("displaced")
+def _lapsed(keys: DataFrame) -> DataFrame:
+    return keys.where("lapsed IS NOT NULL").select("lapsed.*")
 
 
 @dataclass(frozen=True)
@@ -43,39 +39,49 @@ class EventLedger:
     def record(
         self, load: str, lines: DataFrame, runs: DataFrame | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """Record a load, unless that is done. Returns its runs and its changes, as stored.
+        """Record a load, unless that is done.
 
-        ``runs`` may give one row per run of the load, with any columns worth keeping. By default
-        these are the runs with an event.
+        Returns its runs, and the events that began or ceased to stand with it. ``runs`` may give
+        one row per run of the load, with any columns worth keeping; by default, those with events.
         """
         if load not in self.table.loads():
-            with scratch_scope(self.table.spark), self.table.loading(load) as version:
-                arrivals = self._arrivals(lines)
-                runs = arrivals.select(*RUN).distinct() if runs is None else runs
-                runs = self.table.write(version, "keys", runs)
-                self.table.write(version, "rows", self._changes(arrivals, runs))
+            with self.table.loading(load) as version:
+                self._write(version, lines, runs)
             self.table.index_keys(when_over=MAX_VERSIONS)
-        versions = [self.table.loads()[load]]
-        return self.table.scan("keys", versions), self.table.scan("rows", versions)
+        version = self.table.loads()[load]
+        keys = self.table.scan("keys", [version])
+        arrivals = self.table.scan("rows", [version]).drop("version")
+        gained = arrivals.join(_lapsed(keys), _EVENT, "left_anti")
+        lost = _lapsed(keys).where(f"recorded_in < {version}")
+        return keys.where("lapsed IS NULL").select(*RUN), gained.unionByName(lost)
 
     def history(self, runs: DataFrame) -> DataFrame:
-        """All changes to the given runs so far."""
+        """All events that were recorded for the given runs, lapsed ones too."""
         return self.table.row_history(runs)
 
-    def _arrivals(self, lines: DataFrame) -> DataFrame:
+    def standing(self, events: DataFrame, runs: DataFrame) -> DataFrame:
+        """Those of some ``events`` from the history of ``runs`` that have not lapsed."""
+        return events.join(_lapsed(self.table.key_history(runs)), _EVENT, "left_anti")
+
+    def _write(self, version: int, lines: DataFrame, runs: DataFrame | None) -> None:
         events = decode_events(lines, self.kinds, self.details, self.keep)
+        arrivals = derive(standing_events(events, self.kinds), recorded_in=f"{version}L")
         with fine_splits(lines.sparkSession):
-            return materialize(standing_events(events, self.kinds), "arrivals")
-
-    def _changes(self, arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-        """The arrivals that no earlier event beats, and the earlier events that they beat."""
-        arrivals = derive(arrivals, displaced="false")
-        if not self.table.versions():
-            return arrivals
-        new = with_precedence(arrivals, self.kinds)
-        earlier = with_precedence(self.history(runs).where("NOT displaced"), self.kinds)
+            arrivals = self.table.write(version, "rows", arrivals)
+        runs = arrivals.select(*RUN).distinct() if runs is None else runs
+        earlier = self.history(runs) if self.table.versions() else arrivals.limit(0)
+        keys = runs.unionByName(self._lapses(earlier, arrivals), allowMissingColumns=True)
+        self.table.write(version, "keys", keys)
+
+    def _lapses(self, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The loser of every pair of an earlier event and an arrival with the same subject."""
+        event = f"struct({', '.join(arrivals.columns)})"
+
+        def contenders(events: DataFrame, side: str) -> DataFrame:
+            return with_precedence(events, self.kinds).selectExpr(
+                *SUBJECT, f"precedence AS {side}_precedence", f"{event} AS {side}"
+            )
+
         # Spark broadcasts a load that it finds small, so a long history is not shuffled.
-        rivals = earlier.join(new.selectExpr(*SUBJECT, "precedence AS challenge"), SUBJECT)
-        winners = new.join(rivals.where("precedence <= challenge"), SUBJECT, "left_anti")
-        losers = derive(rivals.where("precedence > challenge"), displaced="true")
-        return winners.select(*arrivals.columns).union(losers.select(*arrivals.columns))
+        pairs = contenders(earlier, "old").join(contenders(arrivals, "new"), SUBJECT)
+        return pairs.select(*RUN, *named(lapsed="IF(new_precedence < old_precedence, old, new)"))

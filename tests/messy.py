@@ -9,7 +9,18 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from tests.logs import end, event, executor, job_end, job_start, stage, start, task, write_tables
+from tests.logs import (
+    end,
+    event,
+    executor,
+    job_end,
+    job_start,
+    numbered,
+    stage,
+    start,
+    task,
+    write_tables,
+)
 
 RUNS = 36
 EPOCH_MS = int(datetime(2025, 2, 27, 23, 58, tzinfo=UTC).timestamp() * 1000)
@@ -194,6 +205,7 @@ def log_lines(seed: int) -> list[tuple]:
     rows = [
         ("only junk", 1, datetime(2025, 3, 1), "?"),
         ("only unknown events", 5, datetime(2025, 4, 1), '{"Event":"Custom"}'),
+        *numbered("only a loop", [stage(n * n, 100 * n, 100 * n + n % 3) for n in range(6)]),
     ]
     for run_id in run_ids():
         run = _Run(rng)

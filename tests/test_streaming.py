@@ -88,6 +88,14 @@ def test_a_late_line_rewrites_only_the_windows_that_it_changes(spark, tmp_path):
     assert set(as_dict(table.results.scan("keys", [2]), "window_ms", "run_id")) == {0, 60_000}
 
 
+def test_the_earliest_line_stands_through_many_displacements_and_copies(spark, tmp_path):
+    rows = numbered("r", [task(1, 0, 0, minute * 60_000) for minute in range(3)])
+    table = LiveTable(spark, tmp_path, reports.TASK_THROUGHPUT)
+    for load, (line, minute) in enumerate([(2, 2), (1, 1), (2, 1), (0, 0), (1, 0), (0, 0)]):
+        table.apply(f"load-{load}", lines_frame(spark, [rows[line]]))
+        assert as_dict(table.read(), "window_ms", "tasks") == {minute * 60_000: 1}
+
+
 def test_a_refresh_that_failed_is_resumed_even_after_a_later_load(spark, tmp_path):
     def fail(_):
         raise RuntimeError("stopped")
