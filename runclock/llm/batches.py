@@ -1,7 +1,6 @@
 """Working through Arrow batches inside tasks, a bounded piece at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -56,7 +56,19 @@ def map_rows(
                 yield from zip(*(column.to_pylist() for column in columns), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(function(rows(batches)), _ROWS_AT_ONCE):
+        for results in _bounded(function(rows(batches))):
             yield pa.record_batch(list(zip(*results, strict=True)), schema=arrow_schema)
 
     return frame.mapInArrow(run, struct)
+
+
+def _bounded(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str | bytes))
+        if len(batch) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
