@@ -35,7 +35,7 @@ _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?(\[[^\]]*\]|[^
 _FLOW_TAGS = GROUP_TAGS | {"header", "section", "table", "td"}
 _SERIES_TAGS = frozenset({"article", "section"})
 _OUTLINE = (
-    "page bigint, layout bigint, "
+    "page bigint, layout binary, "
     "nodes array<struct<place: int, parent: int, tag: string, name: string, furniture: boolean, "
     "node: bigint, style: bigint>>, "
     "features array<struct<node: bigint, feature: bigint, length: int, weight: int>>"
@@ -95,7 +95,7 @@ def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> Da
         for page_id, url, html in rows:
             page, ids = _read(url, html, rule)
             blocks = [(block.node, block.text) for block in page.blocks]
-            yield page_id, url, _hash(ids), blocks
+            yield page_id, url, _layout(ids), blocks
 
     def decide(rows: Iterator[tuple]) -> Iterator[tuple]:
         for layout, nodes in rows:
@@ -110,11 +110,11 @@ def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> Da
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(described)))
     )
-    verdicts = materialize(map_rows(layouts, decide, "layout bigint, kept array<boolean>"), "kept")
+    verdicts = materialize(map_rows(layouts, decide, "layout binary, kept array<boolean>"), "kept")
     blocks = map_rows(
         pages.select(F.col("page_id").cast("bigint"), "url", F.col("html").cast("binary")),
         read_blocks,
-        "page_id bigint, url string, layout bigint, blocks array<struct<place: int, text: string>>",
+        "page_id bigint, url string, layout binary, blocks array<struct<place: int, text: string>>",
     )
     text = "array_join(filter(blocks, block -> kept[block.place]).text, ' ')"
     return blocks.join(verdicts, "layout").select("page_id", "url", *named(text=text))
@@ -124,6 +124,10 @@ def _hash(value: object) -> int:
     return xxhash.xxh3_64_intdigest(str(value).encode()) - 2**63
 
 
+def _layout(ids: list[int]) -> bytes:
+    return xxhash.xxh3_128_digest(str(ids).encode())
+
+
 def _read(url: str | None, html: bytes | None, rule: PruningRule) -> tuple[Page, list[int]]:
     """A page, and for each of its nodes the id of the site's node that it merges into.
 
@@ -161,13 +165,12 @@ def _outlines(pages: DataFrame, rule: PruningRule) -> DataFrame:
                 weight = 0 if page.nodes[block.node].furniture else block.unlinked
                 features[ids[block.node], _hash(block.text)] = (len(block.text), weight)
             weighty = [key for key, (_, weight) in features.items() if weight]
-            layout = _hash(ids)
             listed = [(*key, *sizes) for key, sizes in features.items()]
-            yield _hash((layout, weighty)), layout, nodes, listed
+            yield _hash(weighty), _layout(ids), nodes, listed
 
     outlines = map_rows(pages.select("url", F.col("html").cast("binary")), outline, _OUTLINE)
-    distinct = outlines.groupBy("page").agg(*named(first="min(struct(layout, nodes, features))"))
-    return materialize(distinct.select("first.*"), "outlines")
+    distinct = outlines.groupBy("page", "layout").agg(*named(first="min(struct(nodes, features))"))
+    return materialize(distinct.select("layout", "first.*"), "outlines")
 
 
 def _site_trees(outlines: DataFrame) -> DataFrame:
