@@ -123,12 +123,7 @@ def sanitise(
     contexts = materialize(_contexts(docs, policy), "contexts")
     risky = _disclosures(docs, contexts, policy).where(F.col("disclosure") > policy.max_disclosure)
     key, terms, result = (unused_name(docs, name) for name in ("text_hash", "risky", "result"))
-    mentioned = contexts.select(F.col("text_hash").alias(key), "entity").distinct()
-    risky_by_text = (
-        join_groups(mentioned, risky.select("entity", "term"), ["entity"])
-        .groupBy(key)
-        .agg(F.collect_set("term").alias(terms))
-    )
+    risky_by_text = materialize(_risky_terms(contexts, risky), "risky").toDF(key, terms)
     result_type = DataType.fromDDL(f"struct<text: string, spans: {SPANS_TYPE}>")
     arrow_type = to_arrow_type(result_type)
 
@@ -147,7 +142,7 @@ def sanitise(
 
     exposed = (
         docs.where(mentions_entity("text"))
-        .join(materialize(risky_by_text, "risky"), F.xxhash64("text") == F.col(key), "left")
+        .join(risky_by_text, F.xxhash64("text") == F.col(key), "left")
         .withColumn(result, rewrite("text", terms))
         .drop(key, terms)
     )
@@ -176,12 +171,16 @@ def _words_outside(text: str, spans: list[Span]) -> list[re.Match]:
 
 
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and entity that it mentions, with the terms near the mentions."""
+    """One row per document and entity that it mentions, with the terms near the mentions.
+
+    Each such document has one more row, without an entity, that lists all of its terms.
+    """
 
     def gather(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text_hash, text in rows:
-            for entity, terms in policy.contexts(decoded(text)).items():
-                yield text_hash, entity, sorted(terms)
+        for text_hash, encoded in rows:
+            if near := policy.contexts(text := decoded(encoded)):
+                yield text_hash, None, sorted(policy.terms(_TERM.findall(text)))
+                yield from ((text_hash, entity, sorted(terms)) for entity, terms in near.items())
 
     texts = docs.select(F.xxhash64("text"), F.col("text").cast("binary"))
     return map_rows(texts, gather, "text_hash bigint, entity string, terms array<string>")
@@ -206,7 +205,19 @@ def _term_counts(docs: DataFrame, policy: Policy) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
+def _risky_terms(contexts: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per text, those of its terms that disclose one of its entities.
+
+    The join goes by term, as a much-mentioned entity has many texts and many risky terms.
+    """
+    stated = contexts.where("entity IS NULL").select("text_hash", F.explode("terms").alias("term"))
+    suspects = stated.join(materialize(risky.select("entity", "term"), "disclosing"), "term")
+    own = suspects.join(contexts, ["text_hash", "entity"], "semi")
+    return own.groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+
+
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+    contexts = contexts.where("entity IS NOT NULL")
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     supported = entities.where(F.col("with_entity") >= policy.min_support)
     pairs = (

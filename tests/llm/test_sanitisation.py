@@ -94,6 +94,13 @@ def test_revealing_terms_are_generalised_just_enough_or_removed(spark):
     }
 
 
+def test_a_risky_term_goes_from_anywhere_in_its_entitys_documents_and_from_no_others(spark):
+    far = f"x@example.org {'filler ' * 30}oboist"
+    texts = ["oboist x@example.org"] * 20 + [far, "oboist y@example.org"] + ["filler"] * 200
+    cleaned = as_dict(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert (cleaned[20], cleaned[21]) == (f"[EMAIL] {'filler ' * 30}[REMOVED]", "oboist [EMAIL]")
+
+
 def test_sample_documents(spark, sample_tables):
     texts = as_dict(queries.corpus_table(spark, sample_tables, "documents"), "doc_id", "text")
     rows = queries.personal_data(spark, sample_tables).collect()
