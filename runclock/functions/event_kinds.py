@@ -13,7 +13,9 @@ class Field:
     """One column of a decoded event.
 
     ``paths`` are JSON keys joined by ``/``, all of type ``json_type``. ``value`` is SQL in which
-    ``{0}``, ``{1}``, ... stand for them. A ``detail`` is decoded only when a caller asks for it.
+    ``{0}``, ``{1}``, ... stand for them. It may also use the raw ``line``, and ``_doubtful``, which
+    tells that some field of the line was not of its type. A ``detail`` is decoded only when a
+    caller asks for it.
     """
 
     def __init__(self, json_type: str, *paths: str, value: str = "{0}", detail: bool = False):
@@ -23,6 +25,33 @@ class Field:
         self.detail = detail
 
 
+def _text(path: str, value: str = "{0}", detail: bool = False) -> Field:
+    """A string field. Declared as a string, any other JSON value would arrive as its text."""
+    only_strings = "IF(schema_of_variant({0}) = 'STRING', string({0}), NULL)"
+    return Field("variant", path, value=value.format(only_strings), detail=detail)
+
+
+def _integers(path: str, detail: bool = False) -> Field:
+    """A list field, without those of its elements that are not integers."""
+    integer = "IF(schema_of_variant(item) = 'BIGINT', bigint(item), NULL)"
+    value = f"array_compact(transform({{0}}, item -> {integer}))"
+    return Field("array<variant>", path, value=value, detail=detail)
+
+
+# Accumulables are most of a task event, so they are read as plain text; an Update may be any JSON
+# value. Only a list that a bad element has spoilt, or with a Name that may not have been a string,
+# is read again with care.
+_ACCUMULABLE_LIST = "array<struct<Name: string, Update: string>>"
+_READABLE_ACCUMULABLES = rf"""IF(
+    {{0}} IS NULL AND _doubtful
+        OR concat_ws('\n', '', {{0}}.Name) RLIKE r'\n(?:[-0-9\[\x7b]|true|false)',
+    try_variant_get(
+        try_parse_json(
+            regexp_replace(get_json_object(line, "$['Task Info']"), '"Name":(?!")', '"Unnamed":')),
+        '$.Accumulables', '{_ACCUMULABLE_LIST}'),
+    {{0}})"""
+
+
 @dataclass(frozen=True)
 class EventKind:
     """A kind of event: its columns, and how repeated events of the kind are settled.
@@ -41,7 +70,7 @@ class EventKind:
 _OR_ZERO = "coalesce({0}, 0)"
 _OR_FALSE = "coalesce({0}, false)"
 _TIMESTAMP = {"time_ms": Field("bigint", "Timestamp")}
-_EXECUTOR = {**_TIMESTAMP, "executor_id": Field("string", "Executor ID")}
+_EXECUTOR = {**_TIMESTAMP, "executor_id": _text("Executor ID")}
 _JOB = {"job_id": Field("bigint", "Job ID")}
 _STAGE = {
     "stage_id": Field("bigint", "Stage Info/Stage ID"),
@@ -51,12 +80,12 @@ _LAUNCH = {
     "task_id": Field("bigint", "Task Info/Task ID"),
     "stage_id": Field("bigint", "Stage ID"),
     "attempt": Field("int", "Stage Attempt ID", value=_OR_ZERO),
-    "executor_id": Field("string", "Task Info/Executor ID"),
+    "executor_id": _text("Task Info/Executor ID"),
     "launch_ms": Field("bigint", "Task Info/Launch Time"),
 }
 
 LOG_START = EventKind(
-    "LogStart", {"spark_version": Field("string", "Spark Version")}, required=("spark_version",)
+    "LogStart", {"spark_version": _text("Spark Version")}, required=("spark_version",)
 )
 APPLICATION_START = EventKind("ApplicationStart", _TIMESTAMP, required=("time_ms",))
 APPLICATION_END = EventKind("ApplicationEnd", _TIMESTAMP, required=("time_ms",))
@@ -65,7 +94,7 @@ EXECUTOR_ADDED = EventKind(
     {
         **_EXECUTOR,
         "cores": Field("int", "Executor Info/Total Cores"),
-        "host": Field("string", "Executor Info/Host", detail=True),
+        "host": _text("Executor Info/Host", detail=True),
     },
     identity=("line_no",),
 )
@@ -75,7 +104,7 @@ JOB_START = EventKind(
     {
         **_JOB,
         "submit_ms": Field("bigint", "Submission Time"),
-        "stage_ids": Field("array<bigint>", "Stage IDs"),
+        "stage_ids": _integers("Stage IDs"),
     },
     required=("job_id", "submit_ms"),
     identity=("job_id",),
@@ -85,7 +114,7 @@ JOB_END = EventKind(
     {
         **_JOB,
         "complete_ms": Field("bigint", "Completion Time"),
-        "result": Field("string", "Job Result/Result"),
+        "result": _text("Job Result/Result"),
     },
     required=("job_id", "complete_ms"),
     identity=("job_id",),
@@ -97,11 +126,11 @@ STAGE_COMPLETED = EventKind(
     "StageCompleted",
     {
         **_STAGE,
-        "stage_name": Field("string", "Stage Info/Stage Name"),
+        "stage_name": _text("Stage Info/Stage Name"),
         "submit_ms": Field("bigint", "Stage Info/Submission Time"),
         "complete_ms": Field("bigint", "Stage Info/Completion Time"),
-        "failed": Field("string", "Stage Info/Failure Reason", value="{0} IS NOT NULL"),
-        "parent_ids": Field("array<bigint>", "Stage Info/Parent IDs", detail=True),
+        "failed": _text("Stage Info/Failure Reason", value="{0} IS NOT NULL"),
+        "parent_ids": _integers("Stage Info/Parent IDs", detail=True),
         "planned_tasks": Field("bigint", "Stage Info/Number of Tasks", detail=True),
     },
     required=("stage_id", "submit_ms", "complete_ms"),
@@ -129,9 +158,9 @@ TASK_END = EventKind(
             "Task Info/Finish Time",
             value="IF({0} > 0, {1} - {0}, NULL)",
         ),
-        "host": Field("string", "Task Info/Host", detail=True),
-        "locality": Field("string", "Task Info/Locality", detail=True),
-        "reason": Field("string", "Task End Reason/Reason", detail=True),
+        "host": _text("Task Info/Host", detail=True),
+        "locality": _text("Task Info/Locality", detail=True),
+        "reason": _text("Task End Reason/Reason", detail=True),
         "killed": Field("boolean", "Task Info/Killed", value=_OR_FALSE, detail=True),
         "speculative": Field("boolean", "Task Info/Speculative", value=_OR_FALSE, detail=True),
         "partition_index": Field("bigint", "Task Info/Index", detail=True),
@@ -147,9 +176,8 @@ TASK_END = EventKind(
             value="coalesce({0}, 0) + coalesce({1}, 0) + coalesce({2}, 0)",
             detail=True,
         ),
-        # An Update may be any JSON value; declared as a string, it arrives as its text.
         "accumulables": Field(
-            "array<struct<Name: string, Update: string>>", "Task Info/Accumulables", detail=True
+            _ACCUMULABLE_LIST, "Task Info/Accumulables", value=_READABLE_ACCUMULABLES, detail=True
         ),
     },
     required=("task_id", "stage_id", "executor_id", "launch_ms", "finish_ms"),

@@ -9,14 +9,7 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from runclock.functions.event_kinds import (
-    EVENT_PREFIX,
-    LAST_EVENT,
-    TASK_END,
-    TASK_START,
-    EventKind,
-    Field,
-)
+from runclock.functions.event_kinds import EVENT_PREFIX, LAST_EVENT, EventKind, Field
 from runclock.functions.expressions import derive, derive_once
 
 SUBJECT = ["run_id", "kind", "subject", "subject_attempt"]
@@ -55,7 +48,7 @@ def _json_schema(fields: Iterable[Field]) -> str:
 
 
 def _parse(lines: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """Add ``status``, ``event`` and the parsed object ``_json`` to every line."""
+    """Add ``status``, ``event``, the parsed object ``_json`` and ``_doubtful`` to every line."""
     # from_json ignores whatever follows the first JSON value. Wrapping the line in a larger object
     # exposes both trailing text and a missing end: the wrapper's last field is then not reached.
     wrapped = """concat('{"items":[', line, '],"whole":true}')"""
@@ -70,6 +63,7 @@ def _parse(lines: DataFrame, fields: Iterable[Field]) -> DataFrame:
     parsed = derive_once(
         derive_once(lines, _parsed=f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"),
         _json="get(_parsed.items, 0)",
+        _doubtful="_parsed.doubtful IS NOT NULL",
         event=f"IF({is_event}, CAST(get(_parsed.items, 0).Event AS STRING), NULL)",
     )
     return derive(
@@ -85,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     An event is one complete JSON object whose top-level ``Event`` is a string.
     """
-    return _parse(lines, []).drop("_json")
+    return _parse(lines, []).drop("_json", "_doubtful")
 
 
 def decode_lines(
@@ -108,7 +102,7 @@ def decode_lines(
             )
     parsed = _parse(lines, [field for fields in wanted.values() for field in fields.values()])
     columns = {column: f"CASE event {' '.join(whens)} END" for column, whens in cases.items()}
-    return derive_once(parsed, **columns).drop("_json")
+    return derive_once(parsed, **columns).drop("_json", "_doubtful")
 
 
 def usable_events(decoded: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
@@ -126,16 +120,11 @@ def usable_events(decoded: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
 def _may_be_one_of(kinds: Sequence[EventKind]) -> str:
     """SQL for a text test that spares the parser most lines of other kinds.
 
-    Task events are the bulk of a log, and as Spark writes them their first bytes tell them apart.
-    Other lines are searched. One with a Unicode escape could spell any name, so it always passes.
+    It passes every line that names one of the kinds anywhere, or has a Unicode escape that could
+    spell such a name. Only the parser decides what kind a line is.
     """
-    wanted = [kind.name for kind in kinds]
-    needles = [f"'{EVENT_PREFIX}{name}'" for name in wanted] + [r"r'\u00'"]
-    test = " OR ".join(f"contains(line, {needle})" for needle in needles)
-    for name in (TASK_START.name, TASK_END.name):
-        opens = f"""startswith(line, '{{"Event":"{EVENT_PREFIX}{name}"')"""
-        test = f"{opens} OR ({test})" if name in wanted else f"NOT {opens} AND ({test})"
-    return test
+    needles = [f"'{EVENT_PREFIX}{kind.name}'" for kind in kinds] + [r"r'\u00'"]
+    return " OR ".join(f"contains(line, {needle})" for needle in needles)
 
 
 def decode_events(

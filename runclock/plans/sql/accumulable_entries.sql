@@ -1,5 +1,6 @@
 -- Every entry of every task's accumulables; number is its update if that is a decimal number.
-SELECT run_id, task_id, place, entry ->> '/Name' AS accum_name,
+SELECT run_id, task_id, place, IF(json_type(entry, '/Name') = 'VARCHAR',
+          entry ->> '/Name', NULL) AS accum_name,
        CASE WHEN regexp_full_match(entry ->> '/Update', ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             THEN entry ->> '/Update' END AS number
 FROM (

@@ -1,7 +1,10 @@
 SELECT run_id, task_id, stage_id, attempt, executor_id,
-       info ->> '/Host' AS host,
-       info ->> '/Locality' AS locality,
-       j ->> '/Task End Reason/Reason' AS reason,
+       IF(json_type(info, '/Host') = 'VARCHAR',
+          info ->> '/Host', NULL) AS host,
+       IF(json_type(info, '/Locality') = 'VARCHAR',
+          info ->> '/Locality', NULL) AS locality,
+       IF(json_type(j, '/Task End Reason/Reason') = 'VARCHAR',
+          j ->> '/Task End Reason/Reason', NULL) AS reason,
        coalesce((info -> '/Failed')::VARCHAR = 'true', false) AS failed,
        coalesce((info -> '/Killed')::VARCHAR = 'true', false) AS killed,
        coalesce((info -> '/Speculative')::VARCHAR = 'true', false) AS speculative,

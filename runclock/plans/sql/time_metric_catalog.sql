@@ -1,6 +1,8 @@
 WITH versions AS (
     SELECT run_id, arg_min(j ->> '/Spark Version', line_no) AS version
-    FROM judged_lines WHERE event = 'SparkListenerLogStart' GROUP BY run_id
+    FROM judged_lines
+    WHERE event = 'SparkListenerLogStart' AND json_type(j, '/Spark Version') = 'VARCHAR'
+    GROUP BY run_id
 ), versioned AS (
     SELECT run_id, task_id, coalesce(version, 'unknown') AS spark_version,
            count(*) OVER (PARTITION BY spark_version) AS all_tasks

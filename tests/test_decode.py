@@ -3,7 +3,7 @@
 import json
 
 from runclock import EventLog
-from runclock.functions.event_kinds import PROFILED_KINDS, TASK_END, WORK
+from runclock.functions.event_kinds import PROFILED_KINDS, STAGE_COMPLETED, TASK_END, WORK
 from runclock.operators.catalogs import task_time_metrics
 from runclock.operators.decode import classify_lines, decode_events, decode_lines, standing_events
 from runclock.plans.inputs import open_lines
@@ -52,6 +52,49 @@ def test_a_field_of_the_wrong_type_is_missing_and_spoils_no_other(spark):
     assert (row.failed, row.serialize_ms, row.attempt, row.bytes_read) == (False, 3, 0, 0)
 
 
+def test_only_a_json_string_fills_a_string_field(spark):
+    events = [
+        task(1, 0, 10, 20, executor={"a": 1}),
+        task(2, 0, 10, 20, executor=7),
+        task(3, 0, 10, 20, executor="7", host=["h"], locality=True, reason="{}"),
+        stage(0, 0, 30, {"x": 1}, failure=False),
+        stage(1, 0, 30, "7:1", failure=""),
+    ]
+    log = EventLog.from_lines(lines_frame(spark, numbered("r", events)))
+    tasks = log.tasks.select("task_id", "executor_id", "host", "locality", "reason")
+    assert tasks.collect() == [(3, "7", None, None, "{}")]
+    stages = log.stages.select("stage_id", "stage_name", "call_site", "failed")
+    assert sorted(stages.collect()) == [(0, "", "", False), (1, "7:1", "7", True)]
+
+
+def test_a_bad_list_element_spoils_no_neighbour(spark):
+    timer = {"Name": "t", "Update": 5}
+    lists = [
+        [7, timer, [timer], "x", None, {"Name": "u", "Update": "0.25"}],
+        [{"Name": 5, "Update": 1}, {"Name": "5", "Update": 2.5}, {"Name": {}, "Update": 3}],
+        json.dumps([timer]),
+    ]
+    events = [task(number, 0, 10, 20, run=3) for number in range(len(lists))]
+    for each, entries in zip(events, lists, strict=True):
+        each["Task Info"] = {"Accumulables": entries, **each["Task Info"]}
+    events.append(stage(3, 0, 30, parents=[0, "x", "1", 1.5, None, [4], 10**30, 2]))
+    log = EventLog.from_lines(lines_frame(spark, numbered("r", events)))
+    named = {
+        row.task_id: [tuple(each) for each in row.accumulables or [] if each and each.Name]
+        for row in log.tasks.where("run_ms = 3").collect()
+    }
+    assert named == {0: [("t", "5"), ("u", "0.25")], 1: [("5", "2.5")], 2: []}
+    assert log.stages.first().parent_ids == [0, 2]
+
+
+def test_all_readers_agree_on_a_line_that_repeats_its_event_key(spark):
+    line = '{"Event":"SparkListenerTaskEnd",' + json.dumps(stage(4, 0, 9))[1:]
+    lines = lines_frame(spark, numbered("r", [line]))
+    assert classify_lines(lines).first().event == "SparkListenerStageCompleted"
+    for kinds in ([STAGE_COMPLETED], WORK):
+        assert decode_events(lines, kinds).select("kind").collect() == [("StageCompleted",)]
+
+
 def test_broken_syntax_inside_a_declared_field_makes_the_line_malformed(spark):
     (good,) = numbered("r", [task(1, 0, 10, 20, failed=True)])
     typos = [("true", "tru"), ("10", "1x")]
