@@ -1,5 +1,7 @@
 """Spark settings that suit this library. They never override what the user or cluster has set."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -20,6 +22,9 @@ DEFAULTS = {
 }
 SPLITS_PER_CORE = 4
 
+_borrowing = threading.Lock()
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -41,15 +46,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, use those of ``settings`` that the session leaves unset.
+
+    Blocks of several threads may overlap: a setting stays until the last that needs it has ended.
+    """
+    with _borrowing:
+        own = [
+            key for key in settings if _borrowed[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in own:
+            spark.conf.set(key, settings[key])
+            _borrowed[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in own:
+                _borrowed[spark, key] -= 1
+                if not _borrowed[spark, key]:
+                    del _borrowed[spark, key]
+                    spark.conf.unset(key)
 
 
 def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:

@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -28,9 +28,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     statuses = file_system.listStatus(located)
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    # The paths cross from the JVM as one text, as a call per entry would be slow for long lists.
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+    return sorted(path.rpartition("/")[2] for path in _texts(spark, paths))
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The addresses of the files that ``frame`` reads."""
+    return _texts(frame.sparkSession, frame._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, array) -> list[str]:
+    """A JVM array as texts. They cross as one, since a call per entry is slow for long lists."""
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return joined.split("\n") if joined else []
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -40,6 +49,14 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which no reader can find half written."""
+    create_text(spark, f"{path}.draft", text)
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.rename(located.suffix(".draft"), located):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, located = hadoop_path(spark, path)

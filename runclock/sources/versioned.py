@@ -2,12 +2,13 @@
 
 Each load adds one version::
 
-    rows/version=N/    the load's rows
+    rows/version=N/    the load's rows; a table may have other such *parts*
     keys/version=N/    the keys that it speaks for; a key without rows is thereby deleted
-    loads/N-NAME       an empty file, written last, that makes the version visible
+    names/NAME/N       an empty file for every attempt at the load NAME
+    commits/P/N        written last: makes the version visible, and lists those to read with it
 
-A load that stops half way leaves nothing visible, and nothing is ever overwritten or removed. A
-table takes one writer at a time and any number of readers.
+A load that stops half way leaves nothing visible, and nothing is ever overwritten or removed. No
+operation has to list all past loads. A table takes one writer at a time and any number of readers.
 """
 
 import json
@@ -15,7 +16,6 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +26,10 @@ from runclock.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
-_PARTS = ("keys", "rows")
+# How many versions a writer should let pile up between calls of ``compact``.
+MAX_VERSIONS = 32
 
-# The name of a version that holds the whole table and so hides all before it.
-_SNAPSHOT = "~snapshot"
-# The name of a version without rows that repeats the keys of all before it, for faster lookups.
-_INDEX = "~index"
-
-# How many versions a writer should let pile up between calls of ``compact`` or ``index_keys``.
-MAX_VERSIONS = 64
-# Up to this many versions are cheaper to read than to look up which of them are needed.
-_FEW_VERSIONS = 4
+_COMMITS_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True)
@@ -46,48 +39,60 @@ class VersionedTable:
     spark: SparkSession
     path: str
     key: Sequence[str]
+    parts: Sequence[str] = ("rows",)
+    partition_by: Sequence[str] = ()
+
+    def version_of(self, load: str) -> int | None:
+        """The version of a finished load."""
+        attempts = map(int, self._list(self._attempts(load)))
+        return next((each for each in attempts if self._exists(self._commit(each))), None)
 
     def loads(self) -> dict[str, int]:
-        """The version of every finished load, by name."""
-        markers = filesystem.list_names(self.spark, f"{self.path}/loads")
-        parts = (marker.partition("-") for marker in markers)
-        return {unquote(name): int(number) for number, _, name in parts if number.isdigit()}
+        """The version of every finished load, by name. This is for inspection and may be slow."""
+        names = (unquote(each.removeprefix("load=")) for each in self._list("names"))
+        return {name: version for name in names if (version := self.version_of(name))}
 
     def versions(self) -> list[int]:
         """The versions that a reader has to consider."""
-        loads = self.loads()
-        loads.pop(_INDEX, None)
-        return sorted(version for version in loads.values() if version >= loads.get(_SNAPSHOT, 0))
+        for folder in reversed(self._list("commits")):
+            if commits := [name for name in self._list(f"commits/{folder}") if name.isdigit()]:
+                latest = f"{self.path}/commits/{folder}/{commits[-1]}"
+                return json.loads(filesystem.read_text(self.spark, latest))
+        if self._exists("loads"):
+            raise ValueError(f"{self.path} has the layout of release 0.1; load it anew elsewhere")
+        return []
 
     @contextmanager
-    def loading(self, name: str) -> Iterator[int]:
-        """Give a new version to ``write`` both parts to, and commit it if the block succeeds."""
-        version = max(self.loads().values(), default=0) + 1
-        while any(filesystem.exists(self.spark, self._folder(part, version)) for part in _PARTS):
+    def loading(self, load: str | None = None, replaces_all: bool = False) -> Iterator[int]:
+        """Give a new version to ``write`` all parts to, and commit it if the block succeeds."""
+        earlier = self.versions()
+        version = max(earlier, default=0) + 1
+        while self._exists(f"{self._commit(version)}.begun"):
             version += 1
+        filesystem.create_text(self.spark, f"{self.path}/{self._commit(version)}.begun")
+        if load is not None:
+            filesystem.create_text(self.spark, f"{self.path}/{self._attempts(load)}/{version}")
         yield version
-        marker = f"{version:010d}-{quote(name, safe='')}"
-        filesystem.create_text(self.spark, f"{self.path}/loads/{marker}")
-        logger.info("committed load %r as version %d of %s", name, version, self.path)
-
-    def write(
-        self, version: int, part: str, frame: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Write the 'keys' or 'rows' of a version that is loading, and return a scan of them."""
+        visible = json.dumps([version] if replaces_all else [*earlier, version])
+        filesystem.publish_text(self.spark, f"{self.path}/{self._commit(version)}", visible)
+        logger.info("committed load %r as version %d of %s", load, version, self.path)
+
+    def write(self, version: int, part: str, frame: DataFrame) -> DataFrame:
+        """Write the 'keys' or another part of a version that is loading, and return its scan."""
         folder = self._folder(part, version)
-        frame.write.partitionBy(*partition_by).parquet(folder)
+        frame.write.partitionBy(*(() if part == "keys" else self.partition_by)).parquet(folder)
         filesystem.create_text(self.spark, f"{folder}/_schema.json", frame.schema.json())
         return self.scan(part, [version]).drop("version")
 
-    def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    def upsert(self, load: str, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the distinct ``keys`` by ``rows``, unless that load is done."""
-        if name not in self.loads():
-            with self.loading(name) as version:
+        if not self.version_of(load):
+            with self.loading(load) as version:
                 self.write(version, "keys", keys)
                 self.write(version, "rows", rows.sortWithinPartitions(*self.key))
 
     def scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        """The 'keys' or 'rows' of the given versions as written, with a ``version`` column."""
+        """A part of the given versions as written, with a ``version`` column."""
         if not versions:
             raise FileNotFoundError(f"nothing has been loaded into {self.path} yet")
         folders = [self._folder(part, version) for version in sorted(versions)]
@@ -95,55 +100,37 @@ class VersionedTable:
         reader = self.spark.read.schema(StructType.fromJson(described).add("version", "long"))
         return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
 
-    def read(self) -> DataFrame:
+    def read(self, part: str = "rows") -> DataFrame:
         """The current rows: for each key, those of the last load that spoke for it."""
         versions = self.versions()
-        rows = self.scan("rows", versions)
+        rows = self.scan(part, versions)
         if len(versions) > 1:
             newest = f"max(version) OVER (PARTITION BY {', '.join(self.key)})"
             replaced = derive(self.scan("keys", versions), newest=newest).where("version < newest")
             rows = rows.join(replaced, [*self.key, "version"], "left_anti").select(*rows.columns)
         return rows.drop("version")
 
-    def key_history(self, keys: DataFrame | None = None) -> DataFrame:
-        """Every key row that was written for ``keys``, or for any key, with its ``version``."""
-        index, unindexed = self._indexed_and_later()
-        parts = [self.scan("keys", unindexed)] if unindexed or not index else []
-        if index:
-            indexed = self.scan("keys", [index]).drop("version")
-            parts.append(indexed.withColumnRenamed("origin", "version"))
-        written = reduce(DataFrame.unionByName, parts)
-        return written if keys is None else written.join(keys, list(self.key), "left_semi")
-
-    def row_history(self, keys: DataFrame) -> DataFrame:
-        """All rows that were written for ``keys``, read only from the versions that have them."""
-        versions = self.versions()
-        if len(versions) > _FEW_VERSIONS:
-            holders = self.key_history(keys).select("version").distinct()
-            versions = [version for (version,) in holders.collect()] or versions[-1:]
-        written = self.scan("rows", versions).drop("version")
-        return written.join(keys, list(self.key), "left_semi").select(*written.columns)
-
     def compact(self, when_over: int = 1) -> None:
         """Write the current rows as one version, if ``read`` has too many to merge."""
         if len(self.versions()) > when_over:
-            rows = self.read().sortWithinPartitions(*self.key)
-            with self.loading(_SNAPSHOT) as version:
-                stored = self.write(version, "rows", rows)
-                self.write(version, "keys", stored.select(*self.key).distinct())
-
-    def index_keys(self, when_over: int = 1) -> None:
-        """Gather all keys in one version, if a history lookup has too many to open."""
-        if len(self._indexed_and_later()[1]) > when_over:
-            keys = self.key_history().withColumnRenamed("version", "origin")
-            with self.loading(_INDEX) as version:
-                self.write(version, "keys", keys)
-
-    def _indexed_and_later(self) -> tuple[int, list[int]]:
-        """The version of the key index, or 0 if there is no valid one, and the versions after."""
-        loads = self.loads()
-        index = loads.get(_INDEX, 0) if loads.get(_INDEX, 0) > loads.get(_SNAPSHOT, 0) else 0
-        return index, [version for version in self.versions() if version > index]
+            with self.loading(replaces_all=True) as version:
+                keys = self.read("keys").select(*self.key).limit(0)
+                for part in self.parts:
+                    rows = self.read(part).sortWithinPartitions(*self.partition_by, *self.key)
+                    keys = keys.union(self.write(version, part, rows).select(*self.key))
+                self.write(version, "keys", keys.distinct())
 
     def _folder(self, part: str, version: int) -> str:
         return f"{self.path}/{part}/version={version}"
+
+    def _commit(self, version: int) -> str:
+        return f"commits/{version // _COMMITS_PER_FOLDER:07d}/{version:010d}"
+
+    def _attempts(self, load: str) -> str:
+        return f"names/load={quote(load, safe='')}"
+
+    def _list(self, folder: str) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/{folder}")
+
+    def _exists(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{name}")

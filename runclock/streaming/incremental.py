@@ -20,7 +20,7 @@ from runclock.profile import EventLog, Profile
 from runclock.sources.scratch import scratch_scope
 from runclock.sources.settings import Settings
 from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
-from runclock.streaming.ledger import EventLedger
+from runclock.streaming.ledger import EventLedger, History
 from runclock.streaming.queries import start_loads
 
 logger = logging.getLogger(__name__)
@@ -66,21 +66,22 @@ class LiveTable:
 
     def apply(self, load: str, lines: DataFrame) -> None:
         """Bring the table up to date with more lines. A finished ``load`` is skipped by name."""
-        if load in self.results.loads():
+        if self.results.version_of(load):
             logger.info("skipping load %r, which %s already has", load, self.path)
             return
         runs, changes = self.ledger.record(load, lines, self._runs(lines))
-        history = derive(self.ledger.history(runs), **self.report.scope)
+        history = self.ledger.history(runs)
+        stored = derive(history.events, **self.report.scope)
         touched = self._touched(runs, changes)
         if self.report.awaits:
-            ready = history.where(f"kind = '{self.report.awaits.name}'")
+            ready = stored.where(f"kind = '{self.report.awaits.name}'")
             touched = touched.join(ready, self.key, "left_semi")
         with scratch_scope(self.spark), self.results.loading(load) as version:
             scopes = self.results.write(version, "keys", touched)
-            events = self.ledger.standing(join_groups(history, scopes, self.key, "left_semi"), runs)
+            events = history.standing(join_groups(stored, scopes, self.key, "left_semi"))
             log = EventLog.store(events, self.report.kinds, self.report.keep)
             settings = self.settings() if callable(self.settings) else self.settings
-            rows = self._compute(Profile(log, settings), scopes)
+            rows = self._compute(Profile(log, settings), history)
             self.results.write(version, "rows", rows.sortWithinPartitions(*self.key))
         self.results.compact(when_over=MAX_VERSIONS)
 
@@ -98,5 +99,5 @@ class LiveTable:
     def _touched(self, runs: DataFrame, changes: DataFrame) -> DataFrame:
         return derive(changes, **self.report.scope).select(*self.key).distinct()
 
-    def _compute(self, profile: Profile, scopes: DataFrame) -> DataFrame:
+    def _compute(self, profile: Profile, history: History) -> DataFrame:
         return self.report.compute(profile)

@@ -4,29 +4,61 @@ Lines arrive in any order, more than once and arbitrarily late, so no watermark
 state. The state is therefore a table on shared storage, not memory on executors.
 
 A load's *rows* are its events. Where one of them describes the same task, stage or bound as an
-event of an earlier load, one of the two *lapses*; a redelivered line lapses at once. The load's
-*keys* have one row for each of its runs, and one, with the event as ``lapsed``, for each lapse.
+event that still stands, one of the two *lapses*; a redelivered line lapses at once. The *keys* have
+one row for each lapse, with the event as ``lapsed``, and one for each *segment*: the version that
+holds a run's events from the loads ``since`` to ``until``.
+
+A load reads only the segments of its own runs. Whenever a run has a few segments of one ``level``,
+their standing events are merged into one of the next. So a run that n loads have touched has about
+log n segments, each event is copied about log n times, and finished runs are never read again.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runclock.functions.event_kinds import EventKind
 from runclock.functions.expressions import derive, named
 from runclock.keys import RUN
 from runclock.operators.decode import SUBJECT, decode_events, standing_events, with_precedence
 from runclock.session import fine_splits
-from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
+from runclock.sources.versioned import VersionedTable
+
+MERGED_SEGMENTS = 4
+MAX_KEY_VERSIONS = 8
 
 _EVENT = ["run_id", "kind", "line_no", "recorded_in"]
+_SEGMENT = ["since", "until", "level"]
+# Rows are sorted by this, so that a filter on it skips the Parquet pages of other runs.
+_RUN_BUCKET = "int(pmod(xxhash64(run_id), 4096))"
 
 
 def _lapsed(keys: DataFrame) -> DataFrame:
     return keys.where("lapsed IS NOT NULL").select("lapsed.*")
 
 
+def _segments(keys: DataFrame) -> DataFrame:
+    """The segments that have not been merged into a later one."""
+    later = "PARTITION BY run_id ORDER BY until DESC"
+    merged_since = f"min(since) OVER ({later} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    written = derive(keys.where("lapsed IS NULL").drop("lapsed"), merged_since=merged_since)
+    return written.where("merged_since IS NULL OR merged_since > until").drop("merged_since")
+
+
+@dataclass(frozen=True)
+class History:
+    """Some runs' stored ``events``, which may include lapsed ones, and their ``keys``."""
+
+    events: DataFrame
+    keys: DataFrame
+
+    def standing(self, events: DataFrame) -> DataFrame:
+        """Those of some of the ``events`` that have not lapsed."""
+        return events.join(_lapsed(self.keys), _EVENT, "left_anti").select(*events.columns)
+
+
 @dataclass(frozen=True)
 class EventLedger:
     """A ledger in ``table``, keyed by run, of what ``decode_events`` gives for these arguments."""
@@ -42,39 +74,65 @@ class EventLedger:
         """Record a load, unless that is done.
 
         Returns its runs, and the events that began or ceased to stand with it. ``runs`` may give
-        one row per run of the load, with any columns worth keeping; by default, those with events.
+        one row per run of the load, with columns whose maxima are worth keeping in the keys; by
+        default, the runs are those with events.
         """
-        if load not in self.table.loads():
+        if not (version := self.table.version_of(load)):
             with self.table.loading(load) as version:
                 self._write(version, lines, runs)
-            self.table.index_keys(when_over=MAX_VERSIONS)
-        version = self.table.loads()[load]
         keys = self.table.scan("keys", [version])
+        loaded = keys.where("lapsed IS NULL").select(*RUN)
+        if version >= MERGED_SEGMENTS:
+            self._merge_segments(loaded)
+            self._compact_keys()
         arrivals = self.table.scan("rows", [version]).drop("version")
         gained = arrivals.join(_lapsed(keys), _EVENT, "left_anti")
-        lost = _lapsed(keys).where(f"recorded_in < {version}")
-        return keys.where("lapsed IS NULL").select(*RUN), gained.unionByName(lost)
-
-    def history(self, runs: DataFrame) -> DataFrame:
-        """All events that were recorded for the given runs, lapsed ones too."""
-        return self.table.row_history(runs)
-
-    def standing(self, events: DataFrame, runs: DataFrame) -> DataFrame:
-        """Those of some ``events`` from the history of ``runs`` that have not lapsed."""
-        return events.join(_lapsed(self.table.key_history(runs)), _EVENT, "left_anti")
+        return loaded, gained.unionByName(_lapsed(keys).where(f"recorded_in < {version}"))
+
+    def history(self, runs: DataFrame) -> History:
+        """What is stored for the given runs."""
+        versions = self.table.versions()
+        keys = self._keys().join(runs, RUN, "left_semi")
+        if versions[-1] >= MERGED_SEGMENTS:
+            return History(self._events_in(_segments(keys)), keys)
+        # Nothing can have been merged yet, and a lookup would cost more than it could save.
+        rows = self.table.scan("rows", versions).drop("version")
+        return History(rows.join(runs, RUN, "left_semi"), keys)
+
+    def _keys(self) -> DataFrame:
+        return self.table.scan("keys", self.table.versions()).drop("version")
+
+    def _events_in(self, segments: DataFrame) -> DataFrame:
+        wanted = named(versions="collect_set(until)", buckets=f"collect_set({_RUN_BUCKET})")
+        versions, buckets = segments.agg(*wanted).first()
+        rows = self.table.scan("rows", versions or self.table.versions()[-1:])
+        pruned = rows.where(f"run_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        held = segments.selectExpr("run_id", "until AS version")
+        return pruned.join(held, [*RUN, "version"], "left_semi").drop("version")
 
     def _write(self, version: int, lines: DataFrame, runs: DataFrame | None) -> None:
         events = decode_events(lines, self.kinds, self.details, self.keep)
         arrivals = derive(standing_events(events, self.kinds), recorded_in=f"{version}L")
         with fine_splits(lines.sparkSession):
-            arrivals = self.table.write(version, "rows", arrivals)
+            arrivals = self._write_rows(version, derive(arrivals, run_bucket=_RUN_BUCKET))
         runs = arrivals.select(*RUN).distinct() if runs is None else runs
-        earlier = self.history(runs) if self.table.versions() else arrivals.limit(0)
-        keys = runs.unionByName(self._lapses(earlier, arrivals), allowMissingColumns=True)
-        self.table.write(version, "keys", keys)
+        earlier = arrivals.limit(0)
+        if self.table.versions():
+            history = self.history(runs)
+            earlier = history.standing(history.events)
+        now = f"{version}L"
+        lapses = derive(self._lapses(earlier, arrivals), until=now)
+        self._write_keys(version, derive(runs, since=now, until=now, level="0"), lapses)
+
+    def _write_keys(self, version: int, segments: DataFrame, lapses: DataFrame) -> None:
+        self.table.write(version, "keys", segments.unionByName(lapses, allowMissingColumns=True))
+
+    def _write_rows(self, version: int, events: DataFrame) -> DataFrame:
+        clustered = events.sortWithinPartitions("run_bucket", *RUN, "kind", "line_no")
+        return self.table.write(version, "rows", clustered)
 
     def _lapses(self, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The loser of every pair of an earlier event and an arrival with the same subject."""
+        """The loser of every pair of a standing event and an arrival with the same subject."""
         event = f"struct({', '.join(arrivals.columns)})"
 
         def contenders(events: DataFrame, side: str) -> DataFrame:
@@ -85,3 +143,34 @@ class EventLedger:
         # Spark broadcasts a load that it finds small, so a long history is not shuffled.
         pairs = contenders(earlier, "old").join(contenders(arrivals, "new"), SUBJECT)
         return pairs.select(*RUN, *named(lapsed="IF(new_precedence < old_precedence, old, new)"))
+
+    def _merge_segments(self, runs: DataFrame) -> None:
+        """For each run with enough segments of one level, merge those and all later ones."""
+        keys = self._keys().join(runs, RUN, "left_semi")
+        segments = _segments(keys)
+        counted = derive(segments, alike="count(*) OVER (PARTITION BY run_id, level)")
+        due = f"max(alike) OVER (PARTITION BY run_id ORDER BY until) >= {MERGED_SEGMENTS}"
+        merged = derive(counted, due=due).where("due").select(*segments.columns)
+        if merged.isEmpty():
+            return
+        events = self._events_in(merged)
+        maxima = {name: f"max({name})" for name in merged.drop(*RUN, *_SEGMENT).columns}
+        with self.table.loading() as version:
+            self._write_rows(version, History(events, keys).standing(events))
+            span = named(since="min(since)", until=f"{version}L", level="max(level) + 1", **maxima)
+            self._write_keys(version, merged.groupBy(*RUN).agg(*span), keys.limit(0))
+
+    def _compact_keys(self) -> None:
+        """Gather the keys that still matter in one version. The rows stay where they are."""
+        versions = self.table.versions()
+        if len(versions) <= MAX_KEY_VERSIONS:
+            return
+        segments = _segments(self._keys())
+        merges = segments.selectExpr("run_id AS merged_run", "since AS first", "until AS merge")
+        lapses = self._keys().where("lapsed IS NOT NULL")
+        purged = F.expr("run_id = merged_run AND first <= lapsed.recorded_in AND until < merge")
+        with self.table.loading(replaces_all=True) as version:
+            no_rows = self.table.scan("rows", versions[-1:]).drop("version").limit(0)
+            self.table.write(version, "rows", no_rows)
+            needed = lapses.join(merges, purged, "left_anti")
+            self._write_keys(version, segments, needed)

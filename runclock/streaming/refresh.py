@@ -8,6 +8,7 @@ from runclock.functions.expressions import named
 from runclock.keys import RUN
 from runclock.profile import Profile
 from runclock.streaming.incremental import LiveTable, SettingsSource
+from runclock.streaming.ledger import History
 from runclock.streaming.reports import RUNTIME_BREAKDOWN
 
 # SQL for the calendar month in which a line was collected, written like '2025-03'.
@@ -39,6 +40,14 @@ class BreakdownStore(LiveTable):
     def __init__(self, spark: SparkSession, path: str, settings: SettingsSource = None):
         super().__init__(spark, path, replace(RUNTIME_BREAKDOWN, awaits=None), settings)
 
+    def apply(self, load: str, lines: DataFrame) -> None:
+        """Bring the store up to date. A load is skipped only if its name and its lines are known.
+
+        A month can therefore be refreshed as often as it gains lines.
+        """
+        digest = "sum(CAST(xxhash64(run_id, line_no, collected_at) AS DECIMAL(28)))"
+        super().apply(f"{load}@{lines.selectExpr(digest).first()[0] or 0}", lines)
+
     def _runs(self, lines: DataFrame) -> DataFrame:
         return _last_collected(lines)
 
@@ -46,7 +55,7 @@ class BreakdownStore(LiveTable):
         # A line that changes no event can still move its run's last_load.
         return runs.select(*RUN)
 
-    def _compute(self, profile: Profile, scopes: DataFrame) -> DataFrame:
-        latest = _last_collected(self.ledger.table.key_history(scopes))
+    def _compute(self, profile: Profile, history: History) -> DataFrame:
+        latest = _last_collected(history.keys)
         months = latest.selectExpr("run_id", f"{COLLECTION_MONTH} AS last_load")
-        return super()._compute(profile, scopes).join(months, RUN)
+        return super()._compute(profile, history).join(months, RUN)

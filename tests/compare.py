@@ -5,13 +5,13 @@ import math
 from collections.abc import Callable
 from concurrent.futures import Executor, Future
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from runclock.plans import sql
-from runclock.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,8 +27,9 @@ _SPARK_TYPES = {
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with the input tables of ``folder`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(folder, name)).create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection
 
 

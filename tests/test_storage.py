@@ -1,12 +1,14 @@
 """Scratch space, and tables whose rows are replaced by key."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from runclock.sources import scratch
+from runclock.session import unless_set
+from runclock.sources import filesystem, scratch, versioned
 from runclock.sources.tables import literal_table
 from runclock.sources.versioned import VersionedTable
 
@@ -59,17 +61,31 @@ def test_compaction_keeps_rows_and_the_names_of_finished_loads(table):
     assert _rows(table.read()) == [(1, "a")]
 
 
-def test_history_reads_only_the_versions_that_hold_the_keys(table):
-    for value, key in enumerate("abcda"):
-        _upsert(table, f"load-{value}", key, [(value, key)])
-        table.index_keys(when_over=1)
-    history = table.row_history(_keys(table.spark, "a"))
-    assert _rows(history) == [(0, "a"), (4, "a")]
-    assert {Path(path).parent.name for path in history.inputFiles()} == {"version=1", "version=7"}
-    assert {Path(path).parent.name for path in table.key_history().inputFiles()} == {
-        "version=6",
-        "version=7",
-    }
+def test_a_load_lists_a_bounded_number_of_files_however_many_came_before(table, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMMITS_PER_FOLDER", 4)
+    for number in range(30):
+        with table.loading(f"load-{number}", replaces_all=True):
+            pass
+    listed, list_names = [], filesystem.list_names
+
+    def watched(*arguments):
+        listed.append(list_names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(filesystem, "list_names", watched)
+    _upsert(table, "last", "a", [(1, "a")])
+    assert (table.version_of("load-6"), table.versions()) == (7, [30, 31])
+    assert max(map(len, listed)) <= 8
+
+
+def test_overlapping_blocks_share_a_borrowed_setting(spark):
+    session, key = spark.newSession(), "spark.sql.files.minPartitionNum"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(unless_set(session, {key: "7"}))
+        first.close()
+        assert session.conf.get(key, None) == "7"
+    assert session.conf.get(key, None) is None
 
 
 def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
@@ -81,7 +97,13 @@ def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
