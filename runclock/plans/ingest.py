@@ -1,6 +1,5 @@
 """Ingesting a tree of event-log files into typed tables, so that no report parses JSON again."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,8 @@ from runclock.operators.stages import with_registry
 from runclock.profile import EventLog
 from runclock.session import fine_splits
 from runclock.sources.log_files import read_log_files
-from runclock.sources.versioned import VersionedTable
+from runclock.sources.run_choice import RunChoice
+from runclock.sources.versioned import MAX_VERSIONS, VersionedTable
 
 # The published tables and their events. All remaining events go to 'other'.
 TABLES = {
@@ -40,7 +40,7 @@ class IngestedLogs:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = VersionedTable(spark, str(path), RUN)
+        self._store = VersionedTable(spark, str(path), RUN, partition_by=["table"])
 
     def load(self, lines: DataFrame, registry: DataFrame) -> None:
         """Add whole logs. A run that was loaded before loses its earlier rows in every table."""
@@ -53,10 +53,15 @@ class IngestedLogs:
             line="IF(event IS NULL, line, NULL)",
         )
         tagged = with_registry(rows.drop("status"), registry, "left")
-        with fine_splits(lines.sparkSession), self._store.loading(uuid.uuid4().hex) as version:
+        with fine_splits(lines.sparkSession), self._store.loading() as version:
             by_run = tagged.hint("rebalance", *RUN).sortWithinPartitions("table", *RUN, "line_no")
-            stored = self._store.write(version, "rows", by_run, partition_by=["table"])
+            stored = self._store.write(version, "rows", by_run)
             self._store.write(version, "keys", stored.select(*RUN).distinct())
+        self.compact(when_over=MAX_VERSIONS)
+
+    def compact(self, when_over: int = 1) -> None:
+        """Rewrite the tables as one load, if readers have more than ``when_over`` to merge."""
+        self._store.compact(when_over)
 
     def table(self, name: str) -> DataFrame:
         """One of ``TABLES``. A filter on ``run_id`` skips the row groups of other runs."""
@@ -71,9 +76,11 @@ class IngestedLogs:
         rows = self._store.read().selectExpr("run_id", "table AS kind", "algo", "nodes")
         return rows.groupBy(*rows.columns).agg(*named(lines="count(*)"))
 
-    def event_log(self, kinds: Sequence[EventKind] = PROFILED_KINDS) -> EventLog:
-        """The stored events as the start of any analysis."""
-        events = usable_events(self._store.read(), kinds)
+    def event_log(
+        self, kinds: Sequence[EventKind] = PROFILED_KINDS, choice: RunChoice = RunChoice()
+    ) -> EventLog:
+        """The stored events of the chosen runs as the start of any analysis."""
+        events = usable_events(choice(self._store.read()), kinds)
         events = events.select("run_id", "line_no", "kind", *_columns(kinds))
         return EventLog.store(standing_events(events, kinds), kinds)
 

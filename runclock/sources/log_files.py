@@ -1,17 +1,33 @@
 """Reading event logs as Spark writes them: plain or compressed files, and rolled folders."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runclock.functions.expressions import derive, named
-from runclock.session import unless_set
+from runclock.session import shuffle_partitions, unless_set
+from runclock.sources import filesystem
 
 # A line's number packs three counters, most significant first: the index of its file in a rolled
 # log, the index of its split in that file, and its row number in the task that read the split.
 _FILE_BITS, _SPLIT_BITS, _ROW_BITS = 17, 18, 28
 
+SPREAD_OVER_BYTES = 8 << 20
+
+_LINES_PER_STRETCH = 256
+_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|zstd)$'"
+# Spark's text reader would take these files for plain text, or for empty.
+_UNREADABLE = re.compile(
+    r"\.(lz4|lzf|snappy)(\.inprogress|\.compact)?$|\.(gz|zstd)\.(inprogress|compact)$"
+)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class UnreadableLogError(ValueError):
+    """A log is compressed in a way that cannot be read."""
+
+
 def _percent_decoded(text: str) -> str:
     decoded = f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
     return f"IF(contains({text}, '%'), {decoded}, {text})"
@@ -21,7 +37,9 @@ def _bounded(counter: str, bits: int, what: str) -> str:
     return f"IF({counter} < {1 << bits}, {counter}, raise_error('too many {what}'))"
 
 
-def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, *paths: str, spread_over_bytes: int = SPREAD_OVER_BYTES
+) -> DataFrame:
     """The lines of all logs at or below ``paths``, in the form of the ``log_lines`` table.
 
     Task and stage events do not name their application, so ``run_id`` comes from the file system:
@@ -32,10 +50,24 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     ``RUN`` may percent-encode characters that file systems reserve. ``line_no`` rises in writing
     order, with holes, and is assigned without a shuffle, so a large plain log is read in parallel.
     It is only comparable within one call. ``collected_at`` is the file's modification time.
+
+    Only one task can decompress a file. If it is larger than ``spread_over_bytes``, its lines are
+    then spread over many, which share the parsing. Logs compressed with lz4, lzf or snappy, and
+    compressed ones that are in progress or compacted, raise ``UnreadableLogError``.
     """
     # Spark would list every rolled log's folder in a task of its own.
     with unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         text = spark.read.option("recursiveFileLookup", "true").text([str(path) for path in paths])
+    if refused := sorted(filter(_UNREADABLE.search, filesystem.input_files(text))):
+        raise UnreadableLogError(f"decompress these logs first: {', '.join(refused)}")
+    large = f"{_COMPRESSED} AND _metadata.file_size > {int(spread_over_bytes)}"
+    spread = _numbered(text.where(large)).repartition(
+        shuffle_partitions(spark), "run_id", F.expr(f"line_no div {_LINES_PER_STRETCH}")
+    )
+    return _numbered(text.where(f"NOT ({large})")).union(spread)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
     located = text.select(
         *named(
             line="value",

@@ -9,7 +9,9 @@ import pytest
 
 from runclock import Profile, Settings, read_log_files, runtime_breakdown
 from runclock.operators import spark_jobs, validation
+from runclock.operators.decode import classify_lines
 from runclock.plans.ingest import IngestedLogs, ingest_event_logs
+from runclock.sources.log_files import UnreadableLogError
 from tests import golden
 from tests.compare import as_dict
 
@@ -59,6 +61,31 @@ def test_lines_keep_their_run_and_order_across_rolled_files_and_splits(spark, tm
     assert by_run == dict.fromkeys(["a b+c/é", "zipped.v2", "live", "app_7"], lines)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("app.lz4", "app.snappy", "app.lzf", "app.lz4.inprogress", "app.zstd.inprogress"),
+        *("app.gz.inprogress", "eventlog_v2_app/events_1_app.zstd.compact"),
+    ],
+)
+def test_a_log_that_cannot_be_decompressed_is_refused_by_name(spark, tmp_path, name):
+    _write(tmp_path / "sound", TEXTS)
+    _write(tmp_path / name, TEXTS)
+    with pytest.raises(UnreadableLogError, match=name):
+        read_log_files(spark, tmp_path)
+
+
+def test_one_large_compressed_log_is_parsed_by_several_tasks_in_its_order(spark, tmp_path):
+    _write(tmp_path / "large.gz", [f'{{"Event":"{number}"}}' for number in range(5000)])
+    _write(tmp_path / "small.gz", TEXTS[:1])
+    parsed = classify_lines(read_log_files(spark, tmp_path, spread_over_bytes=1000))
+    rows = parsed.selectExpr("run_id", "line_no", "event", "spark_partition_id() AS task").collect()
+    *large, small = sorted(rows)
+    assert [row.event for row in large] == list(map(str, range(5000)))
+    assert len({row.task for row in large}) > 4
+    assert small.event == "SparkListenerApplicationStart"
+
+
 def test_ingest_publishes_typed_tables_and_a_reload_replaces_a_run(spark, tmp_path):
     settings = Settings.from_config(spark, golden.CONFIG)
     cut_off = TEXTS[8][:40]
@@ -80,6 +107,9 @@ def test_ingest_publishes_typed_tables_and_a_reload_replaces_a_run(spark, tmp_pa
         ("stranger", "application", None, None, 1),
         ("stranger", "other", None, None, 1),
     ]
+    tables.compact()
+    assert sorted(tables.line_counts().collect()) == sorted(counts.collect())
+    assert all("/version=3/" in path for path in tables.table("task").inputFiles())
     assert as_dict(tables.table("stage"), "stage_id", "submit_ms") == {0: 2000, 1: 9000, 2: 22000}
     breakdown = runtime_breakdown(Profile(tables.event_log(), settings))
     assert as_dict(breakdown, "bucket", "seconds") == pytest.approx(golden.breakdown())
