@@ -30,6 +30,24 @@ def sweep(spans: DataFrame, start: str, end: str, identity: Sequence[str]) -> Da
     )
 
 
+def points_within(points: DataFrame, spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join ``points`` to those of their group's ``spans`` that hold them, by a binned range join.
+
+    A point lies at ``time_ms``. A span covers ``from_ms`` and the ``span_ms`` after it. It uses
+    bins whose width is the next power of two above its length, so it touches at most two, and meets
+    only the points near it in time, not all those of its group.
+    """
+    scaled = derive(spans.where("span_ms >= 0"), scale="length(bin(span_ms))")
+    touched = "sequence(shiftright(from_ms, scale), shiftright(from_ms + span_ms, scale))"
+    span_bins = scaled.selectExpr("*", f"explode({touched}) AS bin")
+    point_bins = derive(
+        join_groups(points, scaled.select(*by, "scale").distinct(), by),
+        bin="shiftright(time_ms, scale)",
+    )
+    near = join_groups(point_bins, span_bins, [*by, "scale", "bin"]).drop("scale", "bin")
+    return near.where("time_ms BETWEEN from_ms AND from_ms + span_ms")
+
+
 def task_concurrency(tasks: DataFrame) -> DataFrame:
     """The time that each run spent at each number of running tasks, and when it first did."""
     stretches = sweep(tasks, "launch_ms", "finish_ms", ["task_id"]).where("until_ms > at_ms")

@@ -246,35 +246,13 @@ def _boxes_in_blocks(values: DataFrame, list_outliers: bool) -> DataFrame:
 def approximate_quartiles(profile: Profile) -> DataFrame:
     """Values near the quartiles of every bucket in every stage, with exact extremes.
 
-    A large stage is not sorted: its quartiles come from mergeable sketches.
+    No stage is sorted or gathered: the quartiles come from mergeable sketches.
     """
-    found = by_stage_size(profile, _quartiles_in_lists, _sketched_quartiles)
-    return derive(found, q1_ns="found[0]", median_ns="found[1]", q3_ns="found[2]").drop("found")
-
-
-def _quartiles_in_lists(counted: DataFrame) -> DataFrame:
-    nearest = (f"ns[int(({quarters} * size(ns) - 1) div 4)]" for quarters in _QUARTILES.values())
-    return _sorted_lists(bucket_lists(counted)).select(
-        *STAGE_BUCKET,
-        *named(
-            tasks="bigint(size(ns))",
-            min_ns="array_min(ns)",
-            max_ns="array_max(ns)",
-            found=f"array({', '.join(nearest)})",
-        ),
-    )
-
-
-def _sketched_quartiles(counted: DataFrame) -> DataFrame:
-    return (
-        _values(counted)
-        .groupBy(*STAGE_BUCKET)
-        .agg(
-            *named(
-                tasks="count(*)",
-                min_ns="min(ns)",
-                max_ns="max(ns)",
-                found=f"percentile_approx(ns, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})",
-            )
-        )
+    figures = named(
+        tasks="count(*)",
+        min_ns="min(ns)",
+        max_ns="max(ns)",
+        found=f"percentile_approx(ns, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})",
     )
+    found = _values(profile.counted_tasks).groupBy(*STAGE_BUCKET).agg(*figures)
+    return derive(found, q1_ns="found[0]", median_ns="found[1]", q3_ns="found[2]").drop("found")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from runclock.functions.event_kinds import EXECUTOR_REMOVED
 from runclock.functions.expressions import derive, named, ratio
 from runclock.keys import RUN, STAGE, STAGE_ID
+from runclock.operators.concurrency import points_within
 from runclock.operators.skew import join_groups
 from runclock.profile import EventLog
 from runclock.sources.scratch import materialize
@@ -36,15 +37,20 @@ def speculation_payoff(tasks: DataFrame) -> DataFrame:
     A *race* is a partition of a stage for which a speculative task ran. Its winner is the first of
     its tasks to finish without failing or being killed; ``won`` counts the speculative winners.
     ``speculative_ms`` is the time of all speculative tasks, and ``lost_ms`` that of all losers.
+
+    A speculative task that does not log its partition is ``unmatched``: it is in no race, and its
+    time is lost if it failed or was killed.
     """
     partition = [*STAGE, "partition_index"]
-    contested = tasks.where("speculative").select(*partition).distinct()
+    speculative = tasks.where("speculative")
+    racing = join_groups(tasks, speculative.select(*partition).distinct(), partition, "left_semi")
     entrants = derive(
-        join_groups(tasks, contested, partition, "left_semi"),
+        racing.unionByName(speculative.where("partition_index IS NULL")),
         spent_ms="greatest(finish_ms - launch_ms, 0)",
+        unmatched_id="IF(partition_index IS NULL, task_id, NULL)",
     )
     finisher = "struct(finish_ms, task_id, speculative, spent_ms)"
-    races = entrants.groupBy(*partition).agg(
+    races = entrants.groupBy(*partition, "unmatched_id").agg(
         *named(
             spent_ms="sum(spent_ms)",
             speculative_ms="sum(IF(speculative, spent_ms, 0))",
@@ -53,8 +59,9 @@ def speculation_payoff(tasks: DataFrame) -> DataFrame:
     )
     return races.groupBy("run_id").agg(
         *named(
-            races="count(*)",
-            won="count_if(winner.speculative)",
+            races="count(partition_index)",
+            won="count_if(winner.speculative AND unmatched_id IS NULL)",
+            unmatched="count(unmatched_id)",
             speculative_ms="sum(speculative_ms)",
             lost_ms="sum(spent_ms - coalesce(winner.spent_ms, 0))",
         )
@@ -81,32 +88,10 @@ def retry_cost(log: EventLog) -> DataFrame:
         .where("attempts > 1"),
         "retried",
     )
-    lost = _executors_lost(retried, log[EXECUTOR_REMOVED])
-    return retried.join(lost, STAGE_ID, "left").fillna(0, ["executors_lost"]).drop("from_ms")
-
-
-def _executors_lost(spans: DataFrame, removals: DataFrame) -> DataFrame:
-    """The distinct executors removed within each span, by a binned range join.
-
-    A span uses bins whose width is the next power of two above its length, so it touches at most
-    two, and meets only the removals near it in time, not all those of its run.
-    """
-    scaled = derive(
-        spans.where("span_ms >= 0").select(*STAGE_ID, "from_ms", "span_ms"),
-        scale="length(bin(span_ms))",
-    )
-    span_bins = scaled.selectExpr(
-        "*",
-        """explode(sequence(shiftright(from_ms, scale), shiftright(from_ms + span_ms, scale)))
-           AS bin""",
-    )
-    removal_bins = derive(
-        join_groups(removals, scaled.select("run_id", "scale").distinct(), RUN),
-        bin="shiftright(time_ms, scale)",
-    )
-    return (
-        join_groups(removal_bins, span_bins, ["run_id", "scale", "bin"])
-        .where("time_ms BETWEEN from_ms AND from_ms + span_ms")
+    spans = retried.select(*STAGE_ID, "from_ms", "span_ms")
+    lost = (
+        points_within(log[EXECUTOR_REMOVED], spans, RUN)
         .groupBy(*STAGE_ID)
         .agg(*named(executors_lost="count(DISTINCT executor_id)"))
     )
+    return retried.join(lost, STAGE_ID, "left").fillna(0, ["executors_lost"]).drop("from_ms")

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from runclock.functions.buckets import sql_list
 from runclock.functions.expressions import NS_PER_MS, derive, named, ratio
 from runclock.keys import STAGE
 from runclock.profile import Profile
 
+# Spark's locality levels, from the closest to the furthest. Any other name ranks after them.
+LOCALITY_LEVELS = ("PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY")
+
 _PHASE = ["algo", "phase"]
 
 
@@ -69,10 +73,10 @@ def phase_resources(profile: Profile) -> DataFrame:
 
 
 def locality_penalty(profile: Profile) -> DataFrame:
-    """How much slower an algorithm's tasks run at each locality level than their stage's others.
+    """How much slower an algorithm's tasks run at each locality level than close to the data.
 
-    Only stages with tasks at two levels or more allow the comparison. ``slowdown`` is the
-    geometric mean, over tasks, of their run time against the geometric mean of their stage.
+    Only stages with tasks at two levels or more allow the comparison. ``slowdown`` is the geometric
+    mean, over tasks, of their run time against that of their stage's tasks at its most local level.
     """
     stage = f"OVER (PARTITION BY {', '.join(STAGE)})"
     levels = (
@@ -80,9 +84,9 @@ def locality_penalty(profile: Profile) -> DataFrame:
         .groupBy(*STAGE, "locality")
         .agg(*named(tasks="count(*)", log_ms="sum(ln(run_ms))"))
     )
-    mixed = derive(
-        levels, levels=f"count(*) {stage}", usual=f"sum(log_ms) {stage} / sum(tasks) {stage}"
-    ).where("levels > 1")
+    place = f"array_position(array{sql_list(LOCALITY_LEVELS)}, locality)"
+    most_local = f"min_by(log_ms / tasks, struct({place} = 0, {place}, locality)) {stage}"
+    mixed = derive(levels, levels=f"count(*) {stage}", usual=most_local).where("levels > 1")
     return (
         mixed.join(_registered_stages(profile), STAGE)
         .groupBy("algo", "locality")

@@ -83,12 +83,13 @@ def log_completeness(log: EventLog) -> DataFrame:
     """How many task ends each log has lost, which would bias the profiles of their stages.
 
     A stage that succeeded says how many partitions it computed. Each must have a task that did not
-    fail; those without one are ``missing_tasks``. Stages that give no number are not judged.
+    fail; those without one are ``missing_tasks``. A task that does not log its partition counts as
+    one of its own. Stages that give no number are not judged.
     """
     logged = (
         log.tasks.where("NOT failed")
         .groupBy(*STAGE)
-        .agg(*named(logged="count(DISTINCT partition_index)"))
+        .agg(*named(logged="count(DISTINCT partition_index) + count_if(partition_index IS NULL)"))
     )
     stages = log.stages.where("NOT failed AND planned_tasks >= 0").join(logged, STAGE, "left")
     judged = derive(stages, missing="greatest(planned_tasks - coalesce(logged, 0), 0)")

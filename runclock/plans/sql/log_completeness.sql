@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT s.run_id, planned_tasks AS planned,
-           greatest(planned_tasks - count(DISTINCT partition_index) FILTER (NOT t.failed), 0)
-               AS missing
+           greatest(planned_tasks - count(DISTINCT partition_index) FILTER (NOT t.failed)
+                    - count(*) FILTER (NOT t.failed AND partition_index IS NULL), 0) AS missing
     FROM completed_stages s
     LEFT JOIN task_table t USING (run_id, stage_id, attempt)
     LEFT JOIN task_details USING (run_id, task_id)
