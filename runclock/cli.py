@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from runclock.plans.inputs import Inputs, MissingInputError, open_logs, open_set
 from runclock.profile import Logs
 from runclock.session import build_session
 from runclock.sources.baseline import baseline_from_config
-from runclock.sources.log_files import read_log_files
+from runclock.sources.log_files import UnreadableLogError, read_log_files
+from runclock.sources.run_choice import RunChoice
 from runclock.sources.scratch import scratch_path, scratch_scope
 from runclock.sources.settings import Settings
 from runclock.sources.tables import SCHEMAS
@@ -43,8 +45,15 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         tables["log_lines"] = read_log_files(spark, *args.logs)
     elif args.lines:
         tables["log_lines"] = spark.read.schema(SCHEMAS["log_lines"]).parquet(args.lines)
-    log = ingest.IngestedLogs(spark, args.ingested).event_log() if args.ingested else None
-    return Inputs(spark, args.tables, tables, settings, log)
+    inputs = Inputs(spark, args.tables, tables, settings).only(args.run_ids, args.algos)
+    if not args.ingested:
+        return inputs
+    choice = RunChoice.named(open_settings(spark, inputs).runs, args.run_ids, args.algos)
+    return replace(inputs, log=ingest.IngestedLogs(spark, args.ingested).event_log(choice=choice))
+
+
+def _report_options(args: argparse.Namespace) -> dict[str, object]:
+    return {"run_ids": args.run_ids, "algos": args.algos, **dict(args.set)}
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
@@ -79,7 +88,7 @@ def _list(name: str | None) -> list[str]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made report."""
-    result = REPORTS[args.names[0]](spark, _inputs(spark, args), **dict(args.set))
+    result = REPORTS[args.names[0]](spark, _inputs(spark, args), **_report_options(args))
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -88,7 +97,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write several ready-made reports from one decoding of the logs."""
-    publish_reports(_inputs(spark, args), args.names, args.output, **dict(args.set))
+    publish_reports(_inputs(spark, args), args.names, args.output, **_report_options(args))
 
 
 def _breakdown(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -161,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(job, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         sub.set_defaults(job=job, logs=None, lines=None, ingested=None, names=[], set=[])
+        sub.set_defaults(run_ids=None, algos=None)
         sub.add_argument("--tables", help="folder of input tables, for what is not given otherwise")
         sub.add_argument("--settings", help="JSON file with the registry, settings and baseline")
         sub.add_argument("--output", required=needs_output, help="folder to write to")
@@ -173,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
         logs.add_argument("--logs", nargs="+", help="event-log files, or folders of them")
         logs.add_argument("--lines", help="Parquet table of log lines")
         logs.add_argument("--ingested", help="output folder of the ingest command")
+        sub.add_argument("--run", dest="run_ids", action="append", help="only this run; repeatable")
+        sub.add_argument("--algo", dest="algos", action="append", help="only this algorithm's runs")
         return sub
 
     for sub, count in ((analysis(_report), 1), (analysis(_publish, needs_output=True), "+")):
@@ -219,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = args.job(spark, args)
             if result is not None and args.show:
                 result.show(args.show, truncate=False)
-    except (ValidationError, MissingInputError) as error:
+    except (ValidationError, MissingInputError, UnreadableLogError) as error:
         print(f"runclock: {error}", file=sys.stderr)
         return 1
     return 0

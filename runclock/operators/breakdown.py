@@ -5,8 +5,10 @@ duration. The driver contributes the gaps around the stages. Together they cover
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runclock.functions import buckets
 from runclock.functions.buckets import bucket_rows, sql_list
@@ -21,6 +23,7 @@ from runclock.operators.representatives import (
 )
 from runclock.operators.skew import first_rows
 from runclock.profile import Profile
+from runclock.sources.scratch import materialize
 
 # Shares are added as decimals, so that a total does not depend on the order of the additions.
 _WHOLE_NS = "DECIMAL(26, 0)"
@@ -92,6 +95,18 @@ def runtime_breakdown(profile: Profile, mode: str = MEAN, **options) -> DataFram
     return breakdown_by_mode(profile, [mode], **options).drop("mode")
 
 
+def breakdown_variants(
+    profile: Profile, modes: Sequence[str], foldings: Sequence[bool], seed: int = 0
+) -> DataFrame:
+    """``breakdown_by_mode`` for each value of ``folded``, from one choice of representatives."""
+    chosen = materialize(representatives(profile, modes, seed=seed), "representatives")
+    variants = (
+        combine(chosen, profile.gaps, modes, fold).withColumn("folded", F.lit(fold))
+        for fold in foldings
+    )
+    return reduce(DataFrame.union, variants)
+
+
 def task_time_breakdown(profile: Profile, mode: str = MEAN, *, fold: bool = True) -> DataFrame:
     """The stages' part of the breakdown alone, without the driver's gaps."""
     shares = task_shares(representatives(profile, [mode]), RUN, fold)

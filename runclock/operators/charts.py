@@ -69,6 +69,16 @@ def scaling_chart(breakdown: DataFrame, runs: DataFrame, layouts: DataFrame) ->
     )
 
 
+def study_charts(variants: DataFrame, bars: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One chart per algorithm, mode and folding, with a stacked bar for each run of ``bars``."""
+    chart = ["algo", "mode", "folded"]
+    rows = materialize(variants.join(bars, RUN), "breakdown")
+    positions = order_buckets(rows.select(*chart, "bucket").distinct(), layouts, chart)
+    return stack(rows.join(positions, [*chart, "bucket"]), [*chart, "nodes"]).select(
+        *chart, "nodes", "bucket", "run_id", "bar", "position", "seconds", "bottom_s", "top_s"
+    )
+
+
 def baseline_chart(baseline: DataFrame, layouts: DataFrame) -> DataFrame:
     """One stacked bar per platform, algorithm and cluster size of timings taken outside Spark."""
     chart = ["platform", "algo"]

@@ -11,6 +11,11 @@ from runclock.keys import CLUSTER_SIZE
 from runclock.sources.baseline import usable_timings
 
 
+def comparable_runs(runs: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The registered runs that can be paired with some platform."""
+    return runs.join(usable_timings(baseline), CLUSTER_SIZE, "left_semi")
+
+
 def _paired_buckets(registered: DataFrame, timings: DataFrame) -> DataFrame:
     """A row per pair and Spark bucket, with the platform's ``baseline_s`` for it, if any."""
     platforms = timings.select("platform", *CLUSTER_SIZE).distinct()

@@ -13,10 +13,12 @@ from runclock.plans.inputs import (
     open_profile,
     open_runs,
     open_settings,
+    report,
 )
 from runclock.sources.scratch import scratch_path
 
 
+@report
 def runtime_breakdown(
     spark: SparkSession,
     source: Source,
@@ -36,6 +38,7 @@ def runtime_breakdown(
     return jobs.publish_breakdown(logs, settings, output, mode=mode, key=key, fold=fold)
 
 
+@report
 def ranked_breakdown(
     spark: SparkSession, source: Source, modes: tuple[str, ...] = RANKED_MODES
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def ranked_breakdown(
     return breakdown.breakdown_by_mode(open_runs(spark, source), modes)
 
 
+@report
 def detailed_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Break runs down with the overheads kept apart and the tracked timer counted only once.
 
@@ -58,6 +62,7 @@ def detailed_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     return breakdown.runtime_breakdown(profile, fold=False, subtract_accumulable=True)
 
 
+@report
 def sampled_breakdown(
     spark: SparkSession, source: Source, sample_size: int = 20, seed: int = 0
 ) -> DataFrame:
@@ -69,6 +74,7 @@ def sampled_breakdown(
     return breakdown.sampled_breakdown(open_runs(spark, source), sample_size, seed)
 
 
+@report
 def job_breakdown(
     spark: SparkSession, source: Source, mode: str = MEAN, fold: bool = True
 ) -> DataFrame:
@@ -82,6 +88,7 @@ def job_breakdown(
     return spark_jobs.job_breakdown(profile, mode, fold)
 
 
+@report
 def phase_overheads(spark: SparkSession, source: Source) -> DataFrame:
     """Charge waits and overheads to the phase that incurred them, over all runs of an algorithm.
 
@@ -91,6 +98,7 @@ def phase_overheads(spark: SparkSession, source: Source) -> DataFrame:
     return phases.phase_overheads(open_profile(spark, source))
 
 
+@report
 def sum_buckets(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
     """Sum the representative tasks' unfolded buckets over each run's stages, without the driver.
 
@@ -99,6 +107,7 @@ def sum_buckets(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFr
     return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=False)
 
 
+@report
 def fold_overheads(spark: SparkSession, source: Source, mode: str = MEAN) -> DataFrame:
     """Sum the stages' buckets with shuffle and serialization time merged into one overhead.
 
@@ -108,6 +117,7 @@ def fold_overheads(spark: SparkSession, source: Source, mode: str = MEAN) -> Dat
     return breakdown.task_time_breakdown(open_buckets(spark, source), mode, fold=True)
 
 
+@report
 def run_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     """Tell how much of each run was useful work, and name its largest bucket.
 
@@ -117,6 +127,7 @@ def run_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     return breakdown.bottlenecks(breakdown.runtime_breakdown(open_runs(spark, source)))
 
 
+@report
 def bucket_stats_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Give each run's best-case, typical and worst-case time per bucket.
 
@@ -128,6 +139,7 @@ def bucket_stats_summary(spark: SparkSession, source: Source) -> DataFrame:
     return distributions.statistics_per_run(statistics, profile.gaps)
 
 
+@report
 def worst_case_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long each run's stages waited for their last task to start.
 

@@ -13,12 +13,16 @@ from runclock.plans import (
     live,
     logs,
     models,
+    run_reports,
     stages,
     tasks,
     timelines,
 )
 from runclock.plans.inputs import Inputs
 
+# The options by which every report can be narrowed down to some runs.
+RUN_OPTIONS = ("run_ids", "algos")
+
 TOPICS = (
     logs,
     tasks,
@@ -26,6 +30,7 @@ TOPICS = (
     breakdowns,
     timelines,
     comparisons,
+    run_reports,
     checks,
     diagnostics,
     models,
@@ -45,7 +50,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 def options_of(name: str) -> dict[str, object]:
     """The options that a report takes, with their defaults."""
     _, _, *options = inspect.signature(REPORTS[name]).parameters.values()
-    return {option.name: option.default for option in options}
+    return {option.name: option.default for option in options} | dict.fromkeys(RUN_OPTIONS)
 
 
 def publish_reports(
@@ -59,7 +64,8 @@ def publish_reports(
         raise ValueError(f"unknown reports {unknown}")
     if unused := set(options).difference(*map(options_of, names)):
         raise ValueError(f"none of the reports takes the options {sorted(unused)}")
-    spark, decoded, published = inputs.spark, inputs.decoded(), {}
+    chosen = inputs.only(*map(options.get, RUN_OPTIONS))
+    spark, decoded, published = inputs.spark, chosen.decoded(), {}
     for name in dict.fromkeys(names):
         own = {option: options[option] for option in options_of(name) if option in options}
         report = REPORTS[name](spark, decoded, **own)

@@ -5,11 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.functions.event_kinds import TIMER, WORK
 from runclock.operators import catalogs, validation
 from runclock.plans import jobs
-from runclock.plans.inputs import Source, open_lines, open_log, open_logs, open_runs, open_settings
+from runclock.plans.inputs import (
+    Source,
+    open_lines,
+    open_log,
+    open_logs,
+    open_runs,
+    open_settings,
+    report,
+)
 from runclock.profile import Profile
 from runclock.sources.scratch import scratch_path
 
 
+@report
 def check_tasks(
     spark: SparkSession, source: Source, strict: bool = False, output: str | None = None
 ) -> DataFrame:
@@ -23,6 +32,7 @@ def check_tasks(
     return jobs.check_logs(logs, settings, output or scratch_path(spark, "checks"), strict=strict)
 
 
+@report
 def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Find logs that lost task events, by the number of tasks that their stages say they ran.
 
@@ -33,6 +43,7 @@ def log_completeness(spark: SparkSession, source: Source) -> DataFrame:
     return validation.log_completeness(log)
 
 
+@report
 def reconcile_run(spark: SparkSession, source: Source) -> DataFrame:
     """Prove that every breakdown adds up to its run's wall time.
 
@@ -42,6 +53,7 @@ def reconcile_run(spark: SparkSession, source: Source) -> DataFrame:
     return validation.reconcile(open_runs(spark, source))
 
 
+@report
 def rule_audit(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Find missing phase rules, dead settings and driver labels that do not fit.
 
@@ -52,6 +64,7 @@ def rule_audit(spark: SparkSession, source: Source, strict: bool = False) -> Dat
     return jobs.audit_settings(logs, settings, strict=strict)
 
 
+@report
 def accumulable_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """List the accumulables that each algorithm's tasks report.
 
@@ -62,6 +75,7 @@ def accumulable_catalog(spark: SparkSession, source: Source) -> DataFrame:
     return catalogs.accumulable_catalog(profile)
 
 
+@report
 def time_metric_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Show which time metrics each Spark version logs, to catch schema drift.
 

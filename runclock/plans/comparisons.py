@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from runclock.functions.expressions import is_finite, named
 from runclock.keys import CLUSTER_SIZE, RUN
 from runclock.operators import charts, comparison, scaling, trends
-from runclock.operators.breakdown import runtime_breakdown
-from runclock.operators.runs import sized_runs, timed_runs
+from runclock.operators.breakdown import breakdown_variants, runtime_breakdown
+from runclock.operators.representatives import MEAN, RANKED_MODES, check_modes
+from runclock.operators.runs import latest_run_per_size, sized_runs, timed_runs
 from runclock.operators.stages import with_registry
 from runclock.plans import jobs
 from runclock.plans.inputs import (
     Source,
+    needing,
     open_logs,
     open_runs,
     open_settings,
     open_stages,
     open_table,
+    report,
 )
 from runclock.profile import Profile
 from runclock.sources.baseline import unusable_timings
-from runclock.sources.scratch import scratch_path
+from runclock.sources.scratch import materialize, scratch_path
+from runclock.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
-_WARNED_ROWS = 20
-
 
 def _registered_breakdown(profile: Profile) -> DataFrame:
     return with_registry(runtime_breakdown(profile), profile.settings.runs)
@@ -36,6 +38,7 @@ def _sized_breakdown(profile: Profile) -> DataFrame:
     return runtime_breakdown(profile).join(sized_runs(profile), RUN)
 
 
+@report
 def bucket_universe(spark: SparkSession, source: Source) -> DataFrame:
     """Collect the bucket names over all runs of each algorithm.
 
@@ -44,6 +47,7 @@ def bucket_universe(spark: SparkSession, source: Source) -> DataFrame:
     return charts.bucket_universe(_registered_breakdown(open_runs(spark, source)))
 
 
+@report
 def bucket_order(spark: SparkSession, source: Source) -> DataFrame:
     """Put each algorithm's bucket names in chart order.
 
@@ -56,6 +60,7 @@ def bucket_order(spark: SparkSession, source: Source) -> DataFrame:
     return ordered.select("algo", "bucket", "position", "runs")
 
 
+@report
 def stack_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """Stack every run's breakdown as a bar of its own, unregistered runs in the default order.
 
@@ -67,16 +72,49 @@ def stack_offsets(spark: SparkSession, source: Source) -> DataFrame:
     return bars.select("run_id", "bucket", "position", "seconds", "bottom_s", "top_s")
 
 
-def scaling_breakdown(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+@report
+def scaling_breakdown(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    mode: str = MEAN,
+    fold: bool = True,
+) -> DataFrame:
     """Put all runs of each algorithm side by side by cluster size, as stacked bars.
 
     One row per registered run and bucket. ``bar`` is the run's place on the horizontal axis, and
     ``bottom_s`` and ``top_s`` are its segment's heights. The table is stored at ``output``.
     """
     logs, settings = open_logs(spark, source), open_settings(spark, source)
-    return jobs.publish_scaling_chart(logs, settings, output or scratch_path(spark, "chart"))
+    output = output or scratch_path(spark, "chart")
+    return jobs.publish_scaling_chart(logs, settings, output, mode=mode, fold=fold)
+
+
+@report
+def scaling_study(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    modes: tuple[str, ...] = (MEAN, *RANKED_MODES),
+    fold: bool | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Chart each algorithm's latest run at every cluster size, in all modes, folded and not.
+
+    One row per chart, run and bucket; only these runs' tasks are decoded. Setting ``fold`` keeps
+    one of the two forms, and ``modes`` may include 'random', which ``seed`` decides. The table is
+    stored at ``output``.
+    """
+    check_modes(modes)
+    bars = materialize(latest_run_per_size(open_stages(spark, source)), "bars")
+    profile = open_runs(spark, needing(spark, source, bars))
+    variants = breakdown_variants(profile, modes, (True, False) if fold is None else (fold,), seed)
+    study = charts.study_charts(variants, bars, profile.settings.bucket_layouts)
+    order = ["algo", "mode", "folded", "bar", "position"]
+    return publish(study, output or scratch_path(spark, "study"), order)
 
 
+@report
 def scaling_by_nodes(spark: SparkSession, source: Source, wide: bool = False) -> DataFrame:
     """Combine repeated runs into one grid of buckets by cluster size per algorithm.
 
@@ -87,6 +125,7 @@ def scaling_by_nodes(spark: SparkSession, source: Source, wide: bool = False) ->
     return scaling.widen_grid(grid) if wide else grid
 
 
+@report
 def scaling_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     """Give each algorithm's speedup, parallel efficiency and cost at every cluster size.
 
@@ -96,6 +135,7 @@ def scaling_efficiency(spark: SparkSession, source: Source) -> DataFrame:
     return scaling.scaling_efficiency(timed_runs(open_stages(spark, source)))
 
 
+@report
 def bucket_scaling_exponents(spark: SparkSession, source: Source) -> DataFrame:
     """Find which buckets shrink and which grow with the cluster, as power-law exponents.
 
@@ -105,6 +145,7 @@ def bucket_scaling_exponents(spark: SparkSession, source: Source) -> DataFrame:
     return scaling.scaling_exponents(_sized_breakdown(open_runs(spark, source)))
 
 
+@report
 def scaling_model(spark: SparkSession, source: Source) -> DataFrame:
     """Fit serial, parallel and per-node time for each algorithm, and predict a larger cluster.
 
@@ -114,6 +155,7 @@ def scaling_model(spark: SparkSession, source: Source) -> DataFrame:
     return scaling.scaling_model(timed_runs(open_stages(spark, source)))
 
 
+@report
 def run_regressions(spark: SparkSession, source: Source, history: int = 5) -> DataFrame:
     """Compare every bucket of a run with recent runs of the same algorithm and cluster size.
 
@@ -124,6 +166,7 @@ def run_regressions(spark: SparkSession, source: Source, history: int = 5) -> Da
     return trends.regressions(runtime_breakdown(profile), sized_runs(profile), history)
 
 
+@report
 def run_stage_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each run with its algorithm's previous run, stage by stage.
 
@@ -133,6 +176,7 @@ def run_stage_diff(spark: SparkSession, source: Source) -> DataFrame:
     return trends.stage_differences(open_stages(spark, source))
 
 
+@report
 def fleet_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report where the cluster's node-hours went, by week, algorithm and bucket.
 
@@ -143,6 +187,7 @@ def fleet_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return trends.fleet_rollup(runtime_breakdown(profile), sized_runs(profile, finished=False))
 
 
+@report
 def load_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """List the baseline's rows, whether each is usable, and how many registered runs it fits.
 
@@ -160,18 +205,24 @@ def load_baseline(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def baseline_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Stack the timings measured outside Spark by cluster size, and warn of unusable ones.
+@report
+def baseline_breakdown(
+    spark: SparkSession, source: Source, unusable_output: str | None = None
+) -> DataFrame:
+    """Stack the timings measured outside Spark by cluster size, and report the unusable ones.
 
     One row per platform, algorithm, node count and bucket, in the same bucket order as the Spark
-    chart, so that the two can be shown together. No logs are read.
+    chart, so that the two can be shown together. No logs are read. All rows without usable seconds
+    are stored at ``unusable_output``, by default in scratch space, and a warning counts them.
     """
     baseline = open_table(spark, source, "baseline")
-    if ignored := [tuple(row) for row in unusable_timings(baseline).take(_WARNED_ROWS)]:
-        logger.warning("baseline rows without usable seconds (all in load_baseline): %s", ignored)
+    path = unusable_output or scratch_path(spark, "unusable")
+    if count := publish(unusable_timings(baseline), path, ["platform", *CLUSTER_SIZE]).count():
+        logger.warning("%d baseline rows have no usable seconds; they are in %s", count, path)
     return charts.baseline_chart(baseline, open_settings(spark, source).bucket_layouts)
 
 
+@report
 def compare_to_baseline(
     spark: SparkSession, source: Source, keep_baseline_only: bool = False, output: str | None = None
 ) -> DataFrame:
@@ -189,6 +240,7 @@ def compare_to_baseline(
     )
 
 
+@report
 def bucket_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Show which buckets Spark and another system share, and which only one of them has.
 
@@ -199,11 +251,14 @@ def bucket_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return comparison.bucket_overlap(registered, open_table(spark, source, "baseline"))
 
 
+@report
 def baseline_gap_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Explain how much slower each run is than the other system, and where that comes from.
 
     One row per run and platform. The difference in time is the gap in shared phases, plus the
     buckets that only Spark has, less those that only the other system has.
     """
-    registered = _registered_breakdown(open_runs(spark, source))
-    return comparison.gap_attribution(registered, open_table(spark, source, "baseline"))
+    baseline = open_table(spark, source, "baseline")
+    comparable = comparison.comparable_runs(open_settings(spark, source).runs, baseline)
+    registered = _registered_breakdown(open_runs(spark, needing(spark, source, comparable)))
+    return comparison.gap_attribution(registered, baseline)

@@ -12,6 +12,7 @@ from runclock.functions.event_kinds import (
 )
 from runclock.operators import (
     concurrency,
+    contention,
     executors,
     failures,
     phases,
@@ -19,13 +20,15 @@ from runclock.operators import (
     stage_diagnostics,
     stragglers,
     trends,
+    what_if,
 )
 from runclock.operators.critical_path import critical_paths
-from runclock.plans.inputs import Source, open_buckets, open_kind, open_log, open_profile
+from runclock.plans.inputs import Source, open_buckets, open_kind, open_log, open_profile, report
 from runclock.sources.scratch import scratch_path
 from runclock.sources.tables import publish
 
 
+@report
 def straggler_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks that ran much longer than their stage's typical task, and why.
 
@@ -35,6 +38,7 @@ def straggler_tasks(spark: SparkSession, source: Source) -> DataFrame:
     return stragglers.straggler_tasks(open_buckets(spark, source))
 
 
+@report
 def worst_tail_stages(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Rank each algorithm's stages by the time lost waiting for their slowest tasks.
 
@@ -44,6 +48,7 @@ def worst_tail_stages(spark: SparkSession, source: Source, top: int = 10) -> Dat
     return stragglers.worst_tails(open_profile(spark, source), top)
 
 
+@report
 def host_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Find machines that fail, straggle or hold up stages more than their share.
 
@@ -53,6 +58,27 @@ def host_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return stragglers.host_scorecard(open_profile(spark, source, details=["host"]))
 
 
+@report
+def host_contention(spark: SparkSession, source: Source) -> DataFrame:
+    """Find runs that other runs on the same machines may have disturbed.
+
+    One row per run and host. A task is crowded while a task of another run is running on its host.
+    If stragglers are more common among the crowded tasks, the run's timings are not its own doing.
+    """
+    return contention.host_contention(open_profile(spark, source, details=["host"]))
+
+
+@report
+def what_if_runtime(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate each run's time with half or twice the cores, no stragglers, or no task overhead.
+
+    One row per run and scenario. Every stage's tasks are replayed in launch order on as many slots
+    as the run ever used. The scenario with the largest ``saved_ms`` is the change to try first.
+    """
+    return what_if.what_if_runtime(open_profile(spark, source, (*WORK, *APPLICATION)))
+
+
+@report
 def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of its lifetime and cores each executor spent on tasks.
 
@@ -62,6 +88,7 @@ def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
     return executors.utilization(open_log(spark, source, (TASK_END, *EXECUTORS, *APPLICATION)))
 
 
+@report
 def executor_warmup(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much deserialization time comes from an executor's first tasks.
 
@@ -71,6 +98,7 @@ def executor_warmup(spark: SparkSession, source: Source) -> DataFrame:
     return executors.warmup(open_profile(spark, source))
 
 
+@report
 def task_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     """Show how long each run spent at each level of parallelism.
 
@@ -80,6 +108,7 @@ def task_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     return concurrency.task_concurrency(open_log(spark, source, [TASK_END]).tasks)
 
 
+@report
 def stage_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find runs whose stages ran side by side, and their true driver-only time.
 
@@ -90,6 +119,7 @@ def stage_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return concurrency.stage_overlap(log.stages, log.bounds)
 
 
+@report
 def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
     """Follow stage dependencies to find which stages decide a job's length and which have slack.
 
@@ -99,6 +129,7 @@ def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
     return critical_paths(open_kind(spark, source, STAGE_COMPLETED, ["parent_ids"]).stages)
 
 
+@report
 def iteration_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find iterative programs whose repeated stages get slower or faster during the run.
 
@@ -108,6 +139,7 @@ def iteration_drift(spark: SparkSession, source: Source) -> DataFrame:
     return trends.iteration_drift(open_log(spark, source, [STAGE_COMPLETED]).stages)
 
 
+@report
 def failed_task_waste(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the executor time lost to failed and killed tasks.
 
@@ -118,16 +150,19 @@ def failed_task_waste(spark: SparkSession, source: Source) -> DataFrame:
     return failures.wasted_task_time(log.tasks)
 
 
+@report
 def speculation_payoff(spark: SparkSession, source: Source) -> DataFrame:
     """Tell how often speculative tasks beat the originals, and what the losers cost.
 
     One row per run that speculated. Few races ``won`` and much time lost mean that the slow tasks
-    are slow because of their data, which a second copy cannot help.
+    are slow because of their data, which a second copy cannot help. Speculative tasks that do not
+    log their partition are ``unmatched``; their time counts too.
     """
     log = open_log(spark, source, [TASK_END], ["partition_index", "killed", "speculative"])
     return failures.speculation_payoff(log.tasks)
 
 
+@report
 def stage_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Measure what retried stages cost, and link them to executors lost meanwhile.
 
@@ -137,6 +172,7 @@ def stage_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
     return failures.retry_cost(open_log(spark, source, (*WORK, EXECUTOR_REMOVED)))
 
 
+@report
 def task_launch_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Split start delay into the driver's launch ramp and the wait for a free core.
 
@@ -146,6 +182,7 @@ def task_launch_rate(spark: SparkSession, source: Source) -> DataFrame:
     return stage_diagnostics.launch_rate(open_profile(spark, source))
 
 
+@report
 def stage_skew_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether uneven task times go with uneven data or with garbage collection.
 
@@ -156,6 +193,7 @@ def stage_skew_causes(spark: SparkSession, source: Source) -> DataFrame:
     return stage_diagnostics.skew_causes(profile)
 
 
+@report
 def phase_resources(spark: SparkSession, source: Source) -> DataFrame:
     """Show whether each phase is bound by CPU, garbage collection, spills or large results.
 
@@ -166,15 +204,17 @@ def phase_resources(spark: SparkSession, source: Source) -> DataFrame:
     return phases.phase_resources(open_profile(spark, source, details=details))
 
 
+@report
 def locality_penalty(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much slower tasks run when they are placed away from their data.
 
-    One row per algorithm and locality level. Tasks are compared only within their own stage. If the
-    levels hardly differ, waiting for a local slot is not worth it.
+    One row per algorithm and locality level. Tasks are compared with the most local ones of their
+    own stage. If the levels hardly differ, waiting for a local slot is not worth it.
     """
     return phases.locality_penalty(open_profile(spark, source, details=["locality"]))
 
 
+@report
 def weekly_delay_quantiles(
     spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:
@@ -188,6 +228,7 @@ def weekly_delay_quantiles(
     return sketches.weekly_delay_quantiles(stored)
 
 
+@report
 def approx_fleet_activity(
     spark: SparkSession, source: Source, summary_path: str | None = None
 ) -> DataFrame:

@@ -4,16 +4,18 @@ A report decodes no more of the raw logs than it needs. Reports that are given t
 ``Inputs.decoded()`` share one decoding instead.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, wraps
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runclock.functions.event_kinds import APPLICATION, STAGE_COMPLETED, TIMER, WORK, EventKind
 from runclock.operators.decode import decode_events, standing_events
 from runclock.profile import EventLog, Logs, Profile
+from runclock.sources.run_choice import Names, RunChoice, as_list
 from runclock.sources.settings import Settings
 from runclock.sources.tables import read_table
 
@@ -31,6 +33,7 @@ class Inputs:
         tables: ``log_lines``, ``baseline`` or ``task_selections`` as DataFrames.
         settings: the registry and settings; without them and without a folder there are none.
         log: events that are already decoded, such as ingested ones, to use in place of the lines.
+        filters: what every table that is opened passes through.
     """
 
     spark: SparkSession
@@ -38,12 +41,36 @@ class Inputs:
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     settings: Settings | None = None
     log: EventLog | None = None
+    filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> Self:
         """``source`` itself, or the tables of the folder that it names."""
         return source if isinstance(source, cls) else cls(spark, str(source))
 
+    def only(self, run_ids: Names = None, algos: Names = None) -> Self:
+        """The same inputs for just the runs with one of these ids and one of these algorithms."""
+        if run_ids is None and algos is None:
+            return self
+        settings = open_settings(self.spark, self)
+        choice = RunChoice.named(settings.runs, run_ids, algos)
+
+        def of_algos(table: DataFrame) -> DataFrame:
+            wanted = algos is not None and "algo" in table.columns
+            return table.where(F.col("algo").isin(as_list(algos))) if wanted else table
+
+        registry = replace(settings, runs=of_algos(RunChoice(run_ids)(settings.runs)))
+        return replace(self, settings=registry, filters=(*self.filters, of_algos)).narrowed(choice)
+
+    def narrowed(self, choice: RunChoice) -> Self:
+        """The same inputs without the lines, events and drill-downs of runs that are not chosen."""
+
+        def of_runs(table: DataFrame) -> DataFrame:
+            return choice(table) if "run_id" in table.columns else table
+
+        log = self.log and EventLog({kind: choice(rows) for kind, rows in self.log.tables.items()})
+        return replace(self, log=log, filters=(*self.filters, of_runs))
+
     def decoded(self) -> Self:
         """The same inputs with their logs decoded now, in full, for any number of reports."""
         log = self.log or EventLog.from_lines(open_lines(self.spark, self))
@@ -59,14 +86,31 @@ class Inputs:
 Source = str | Inputs
 
 
+def report(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a report the options ``run_ids`` and ``algos``; see ``Inputs.only``."""
+
+    @wraps(function)
+    def for_some_runs(spark, source, *args, run_ids: Names = None, algos: Names = None, **options):
+        return function(spark, Inputs.of(spark, source).only(run_ids, algos), *args, **options)
+
+    return for_some_runs
+
+
+def needing(spark: SparkSession, source: Source, runs: DataFrame) -> Inputs:
+    """The inputs for a report that only the given ``runs`` can affect."""
+    inputs = Inputs.of(spark, source)
+    return inputs if inputs.log else inputs.narrowed(RunChoice.at_least(runs))
+
+
 def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The raw log lines, the baseline or the saved selections."""
     inputs = Inputs.of(spark, source)
-    if name in inputs.tables:
-        return inputs.tables[name]
-    if inputs.folder is None:
+    if name not in inputs.tables and inputs.folder is None:
         raise MissingInputError(f"this needs the table {name}, which was not given")
-    return read_table(spark, inputs.folder, name)
+    table = inputs.tables[name] if name in inputs.tables else read_table(spark, inputs.folder, name)
+    for narrow in inputs.filters:
+        table = narrow(table)
+    return table
 
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,6 +13,7 @@ from runclock.operators.representatives import MEAN, TIME_TO_FINISH, check_modes
 from runclock.operators.stages import with_registry
 from runclock.operators.tasks import IDENTITIES_HOLD
 from runclock.profile import Logs, Profile
+from runclock.sources.run_choice import RunChoice
 from runclock.sources.scratch import materialize
 from runclock.sources.settings import Settings
 from runclock.sources.tables import publish
@@ -66,6 +67,8 @@ def publish_comparison(
     keep_baseline_only: bool = False,
 ) -> DataFrame:
     """Compare every run with the ``baseline``, bucket by bucket, and store the result by run."""
+    if isinstance(logs, DataFrame):
+        logs = RunChoice.at_least(comparison.comparable_runs(settings.runs, baseline))(logs)
     registered = with_registry(_checked_breakdown(logs, settings, MEAN), settings.runs)
     if keep_baseline_only:
         registered = materialize(registered, "breakdown")

@@ -1,42 +1,38 @@
 """Backfills: each streams the stored log lines through a live table and returns that table.
 
 ``output`` is where the table is kept, by default in scratch space. ``batches`` is the number of
-micro-batches, which bounds how much one of them has to process.
+micro-batches, which bounds how much one of them has to process. Calling a backfill again with
+the same ``output`` resumes it, and takes in the lines that were added meanwhile.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runclock.plans.inputs import Inputs, Source, open_lines, open_settings
+from runclock.plans.inputs import Source, open_lines, open_settings, report
 from runclock.sources.scratch import scratch_path
-from runclock.sources.tables import table_path
 from runclock.streaming import reports
 from runclock.streaming.event_table import EventTable
 from runclock.streaming.incremental import LiveReport, LiveTable
 from runclock.streaming.open_tasks import OpenTasks
-from runclock.streaming.queries import replay_table
+from runclock.streaming.queries import replay_lines
 
 BATCHES = 3
 
 
 def _fill(table: LiveTable | EventTable | OpenTasks, source: Source, batches: int) -> None:
-    spark, inputs = table.spark, Inputs.of(table.spark, source)
-    if inputs.folder and "log_lines" not in inputs.tables:
-        stored = table_path(inputs.folder, "log_lines")
-    else:
-        stored = f"{table.path}/given"
-        open_lines(spark, inputs).write.parquet(stored)
-    table.start(replay_table(spark, stored, batches, table.path)).awaitTermination()
+    lines = open_lines(table.spark, source)
+    table.start(replay_lines(lines, batches, table.path)).awaitTermination()
 
 
 def _live(
-    report: LiveReport, spark: SparkSession, source: Source, output: str | None, batches: int
+    content: LiveReport, spark: SparkSession, source: Source, output: str | None, batches: int
 ) -> DataFrame:
     path = output or scratch_path(spark, "live")
-    table = LiveTable(spark, path, report, open_settings(spark, source))
+    table = LiveTable(spark, path, content, open_settings(spark, source))
     _fill(table, source, batches)
     return table.read()
 
 
+@report
 def stream_ingest_events(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -50,6 +46,7 @@ def stream_ingest_events(
     return table.line_counts()
 
 
+@report
 def stream_open_tasks(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -63,6 +60,7 @@ def stream_open_tasks(
     return table.read()
 
 
+@report
 def stream_run_status(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -74,6 +72,7 @@ def stream_run_status(
     return _live(reports.RUN_STATUS, spark, source, output, batches)
 
 
+@report
 def stream_stage_profiles(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -84,6 +83,7 @@ def stream_stage_profiles(
     return _live(reports.STAGE_PROFILES, spark, source, output, batches)
 
 
+@report
 def stream_runtime_breakdown(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -95,6 +95,7 @@ def stream_runtime_breakdown(
     return _live(reports.RUNTIME_BREAKDOWN, spark, source, output, batches)
 
 
+@report
 def stream_task_throughput(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -106,6 +107,7 @@ def stream_task_throughput(
     return _live(reports.TASK_THROUGHPUT, spark, source, output, batches)
 
 
+@report
 def stream_executor_sessions(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -117,6 +119,7 @@ def stream_executor_sessions(
     return _live(reports.EXECUTOR_SESSIONS, spark, source, output, batches)
 
 
+@report
 def stream_straggler_alerts(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from runclock.plans.inputs import (
     open_profile,
     open_settings,
     open_stages,
+    report,
 )
 
 
@@ -31,6 +32,7 @@ def _stages_with_settings(spark: SparkSession, source: Source) -> DataFrame:
     return stages.apply_settings(log.stages, open_settings(spark, source))
 
 
+@report
 def scan_event_log(spark: SparkSession, source: Source) -> DataFrame:
     """Tell each distinct log line to be an event, blank or malformed.
 
@@ -41,6 +43,7 @@ def scan_event_log(spark: SparkSession, source: Source) -> DataFrame:
     return lines.select("run_id", "line_no", "status", "event").distinct()
 
 
+@report
 def scan_runs(spark: SparkSession, source: Source) -> DataFrame:
     """List every delivered log with its algorithm, cluster size and number of distinct lines.
 
@@ -52,6 +55,7 @@ def scan_runs(spark: SparkSession, source: Source) -> DataFrame:
     return tagged.select("run_id", "algo", "nodes", "lines")
 
 
+@report
 def filter_event_type(
     spark: SparkSession, source: Source, kind: str = EXECUTOR_ADDED.name
 ) -> DataFrame:
@@ -66,6 +70,7 @@ def filter_event_type(
     return open_kind(spark, source, known[kind], details=known[kind].fields)[known[kind]]
 
 
+@report
 def app_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Give the first start and the first end that each application logged.
 
@@ -75,6 +80,7 @@ def app_bounds(spark: SparkSession, source: Source) -> DataFrame:
     return open_log(spark, source, APPLICATION).bounds
 
 
+@report
 def executor_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count how often each run added an executor.
 
@@ -85,6 +91,7 @@ def executor_count(spark: SparkSession, source: Source) -> DataFrame:
     return log.run_ids.join(log.executor_counts, RUN, "left").fillna(0, ["executors"])
 
 
+@report
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Report every run's bounds, executors, stages, tasks, driver time and run time.
 
@@ -96,6 +103,7 @@ def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     return runs.run_summary(open_profile(spark, source, kinds))
 
 
+@report
 def run_time(spark: SparkSession, source: Source) -> DataFrame:
     """Give the wall, net and padded time of every run that started and ended.
 
@@ -106,6 +114,7 @@ def run_time(spark: SparkSession, source: Source) -> DataFrame:
     return times.where("wall_s IS NOT NULL").select("run_id", "wall_s", "net_s", "padded_s")
 
 
+@report
 def job_table(spark: SparkSession, source: Source) -> DataFrame:
     """List every run's jobs with their duration, result, and the stages that they ran.
 
@@ -115,6 +124,7 @@ def job_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark_jobs.job_table(open_log(spark, source, (*JOBS, STAGE_COMPLETED)))
 
 
+@report
 def stage_names(spark: SparkSession, source: Source) -> DataFrame:
     """List each run's distinct stage names and call sites, to write phase rules from.
 
@@ -124,6 +134,7 @@ def stage_names(spark: SparkSession, source: Source) -> DataFrame:
     return stages.stage_names(open_lines(spark, source))
 
 
+@report
 def stage_table(spark: SparkSession, source: Source) -> DataFrame:
     """List the completed stage attempts with their bounds, phase and exclusion.
 
@@ -137,6 +148,7 @@ def stage_table(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@report
 def stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Give each stage's time from submission to completion.
 
@@ -145,6 +157,7 @@ def stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "duration_ms")
 
 
+@report
 def stage_call_site(spark: SparkSession, source: Source) -> DataFrame:
     """Give each stage's call site: its name without the line number.
 
@@ -154,6 +167,7 @@ def stage_call_site(spark: SparkSession, source: Source) -> DataFrame:
     return open_kind(spark, source, STAGE_COMPLETED).stages.select(*STAGE, "call_site")
 
 
+@report
 def assign_phase(spark: SparkSession, source: Source) -> DataFrame:
     """Show each stage's phase, and which rule, if any, decided it.
 
@@ -165,6 +179,7 @@ def assign_phase(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@report
 def driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the driver's time before, between and after stages, each gap with its bucket.
 
@@ -175,6 +190,7 @@ def driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return gaps.select("run_id", "gap_index", "after_stage_id", "gap_ms", "bucket")
 
 
+@report
 def label_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Total each run's driver gaps by bucket, with labelled gaps under their own names.
 
@@ -185,6 +201,7 @@ def label_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return gaps.groupBy("run_id", "bucket").agg(*named(gaps="count(*)", gap_ms="sum(gap_ms)"))
 
 
+@report
 def driver_time(spark: SparkSession, source: Source) -> DataFrame:
     """Total each run's known driver gaps, also where the run has no start or end yet.
 

@@ -7,13 +7,14 @@ from runclock.models import anomalies, phase_suggestions, stage_clusters, task_m
 from runclock.models import host_effects as host_model
 from runclock.models import similar_runs as run_search
 from runclock.operators.breakdown import runtime_breakdown
-from runclock.plans.inputs import Source, open_profile, open_runs
+from runclock.plans.inputs import Source, open_profile, open_runs, report
 from runclock.sources.scratch import materialize, scratch_path
 from runclock.sources.tables import publish
 
 _WORK_AND_STARTS = (*WORK, APPLICATION_START)
 
 
+@report
 def host_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how much each machine slows tasks down, whichever stages it served.
 
@@ -23,6 +24,7 @@ def host_effects(spark: SparkSession, source: Source) -> DataFrame:
     return host_model.host_effects(open_profile(spark, source, details=["host"]))
 
 
+@report
 def similar_runs(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Find, for every run, the other runs whose time is divided most alike.
 
@@ -32,6 +34,7 @@ def similar_runs(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     return run_search.similar_runs(runtime_breakdown(open_runs(spark, source)), k)
 
 
+@report
 def anomalous_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each algorithm's runs by how unusual their breakdown is for their cluster size.
 
@@ -43,6 +46,7 @@ def anomalous_runs(spark: SparkSession, source: Source) -> DataFrame:
     return anomalies.anomalous_runs(breakdown, profile.settings.runs, profile.log.bounds)
 
 
+@report
 def task_time_model(
     spark: SparkSession, source: Source, model_path: str | None = None
 ) -> DataFrame:
@@ -55,6 +59,7 @@ def task_time_model(
     return task_models.predict_task_times(profile, model_path or scratch_path(spark, "model"))
 
 
+@report
 def straggler_risk(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
     """Learn which tasks straggle, save the model, and score the tasks of the latest runs.
 
@@ -65,6 +70,7 @@ def straggler_risk(spark: SparkSession, source: Source, model_path: str | None =
     return task_models.predict_straggler_risk(profile, model_path or scratch_path(spark, "model"))
 
 
+@report
 def stage_profile_clusters(
     spark: SparkSession, source: Source, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -76,6 +82,7 @@ def stage_profile_clusters(
     return stage_clusters.cluster_stages(open_profile(spark, source).counted_tasks, clusters, seed)
 
 
+@report
 def suggest_phases(spark: SparkSession, source: Source, rules_path: str | None = None) -> DataFrame:
     """Propose a phase for stages that no rule covers, and write the proposals as phase rules.
 

@@ -6,7 +6,7 @@ from runclock.functions.buckets import bucket_rows
 from runclock.keys import STAGE, STAGE_BUCKET, STAGE_EXECUTOR
 from runclock.operators import distributions, representatives, runs
 from runclock.operators.representatives import MAX, MEAN, MEDIAN, MIN, RANDOM, RANKED_MODES
-from runclock.plans.inputs import Source, open_buckets, open_profile
+from runclock.plans.inputs import Source, open_buckets, open_profile, report
 
 _PICK = ["tasks", "task_id", "executor_id", "start_delay_ms", "time_to_finish_ms"]
 
@@ -16,6 +16,7 @@ def _one_task_per_stage(spark: SparkSession, source: Source, mode: str, seed: in
     return picks.select(*STAGE, *_PICK)
 
 
+@report
 def task_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the counted tasks of every stage that has any.
 
@@ -24,6 +25,7 @@ def task_counts(spark: SparkSession, source: Source) -> DataFrame:
     return runs.task_counts(open_profile(spark, source)).select(*STAGE, "tasks")
 
 
+@report
 def mean_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Describe every stage by its mean task, bucket by bucket.
 
@@ -34,6 +36,7 @@ def mean_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return means.select(*STAGE_BUCKET, "tasks", "seconds")
 
 
+@report
 def min_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage that finished first.
 
@@ -43,6 +46,7 @@ def min_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return _one_task_per_stage(spark, source, MIN)
 
 
+@report
 def median_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage with the exact upper median time to finish.
 
@@ -51,6 +55,7 @@ def median_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return _one_task_per_stage(spark, source, MEDIAN)
 
 
+@report
 def max_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Find the task of every stage that finished last.
 
@@ -60,6 +65,7 @@ def max_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return _one_task_per_stage(spark, source, MAX)
 
 
+@report
 def random_task_per_stage(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Draw one task from every stage, fairly and repeatably.
 
@@ -69,6 +75,7 @@ def random_task_per_stage(spark: SparkSession, source: Source, seed: int = 0) ->
     return _one_task_per_stage(spark, source, RANDOM, seed)
 
 
+@report
 def approx_median_task(spark: SparkSession, source: Source) -> DataFrame:
     """Pick a nearly median task of every stage without ordering its tasks.
 
@@ -79,6 +86,7 @@ def approx_median_task(spark: SparkSession, source: Source) -> DataFrame:
     return picks.select(*STAGE, *_PICK, "end_wait_ms")
 
 
+@report
 def ranked_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Return the fastest, median and slowest task of every stage, with their buckets.
 
@@ -90,6 +98,7 @@ def ranked_task_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return bucket_rows(picks, [*STAGE, "mode", *task]).select(*STAGE, "mode", "bucket", *task, "ns")
 
 
+@report
 def ranked_task_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
     """Find each stage's best, median and worst task for every one of its buckets.
 
@@ -99,6 +108,7 @@ def ranked_task_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
     return representatives.ranked_by_every_bucket(open_buckets(spark, source))
 
 
+@report
 def task_per_executor(
     spark: SparkSession,
     source: Source,
@@ -117,6 +127,7 @@ def task_per_executor(
     )
 
 
+@report
 def bucket_stats_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Give the minimum, median, mean and maximum of every bucket in every stage.
 
@@ -127,6 +138,7 @@ def bucket_stats_per_stage(spark: SparkSession, source: Source) -> DataFrame:
     return distributions.bucket_statistics(open_buckets(spark, source))
 
 
+@report
 def bucket_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much each bucket varies between the tasks of a stage, for error bars.
 
@@ -136,6 +148,7 @@ def bucket_spread(spark: SparkSession, source: Source) -> DataFrame:
     return distributions.bucket_spread(open_buckets(spark, source).counted_tasks)
 
 
+@report
 def bucket_box_stats(
     spark: SparkSession,
     source: Source,
@@ -150,8 +163,9 @@ def bucket_box_stats(
     return distributions.box_statistics(open_buckets(spark, source), stage_ids, buckets)
 
 
+@report
 def approx_box_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles of every bucket in every stage, without sorting the large ones.
+    """Estimate the quartiles of every bucket in every stage, from sketches and without sorting.
 
     One row per stage and unfolded bucket. Each quartile is a value that occurs, within about a
     thousandth of its rank; counts and extremes are exact.

@@ -10,16 +10,20 @@ from runclock.operators import catalogs, selections, timelines
 from runclock.operators.tasks import join_stages
 from runclock.plans.inputs import (
     Source,
+    needing,
     open_buckets,
     open_kind,
     open_lines,
     open_profile,
+    open_settings,
     open_table,
+    report,
 )
 
 _PLACE = ["stage_id", "attempt", "executor_id"]
 
 
+@report
 def task_table(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten task-end events into one typed row per task, failed ones too.
 
@@ -34,6 +38,7 @@ def task_table(spark: SparkSession, source: Source) -> DataFrame:
     return open_kind(spark, source, TASK_END, columns).tasks.select(*TASK, *_PLACE, *columns)
 
 
+@report
 def drop_failed_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks that did not fail; killed and speculative ones stay, with their flags.
 
@@ -45,6 +50,7 @@ def drop_failed_tasks(spark: SparkSession, source: Source) -> DataFrame:
     return tasks.where("NOT failed").select(*TASK, *_PLACE, *flags)
 
 
+@report
 def normalize_units(spark: SparkSession, source: Source) -> DataFrame:
     """Give every task's logged durations in seconds, whichever unit Spark logs them in.
 
@@ -63,6 +69,7 @@ def normalize_units(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@report
 def join_task_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Give every task of a completed stage that stage's name and bounds.
 
@@ -74,6 +81,7 @@ def join_task_stage(spark: SparkSession, source: Source) -> DataFrame:
     return tasks.select(*TASK, *_PLACE, "stage_name", "submit_ms", "complete_ms")
 
 
+@report
 def exclude_stages(spark: SparkSession, source: Source) -> DataFrame:
     """List the tasks of completed stages that remain once the excluded stages are taken out.
 
@@ -84,6 +92,7 @@ def exclude_stages(spark: SparkSession, source: Source) -> DataFrame:
     return join_stages(profile.log.tasks, profile.included_stages).select(*TASK, *_PLACE, "failed")
 
 
+@report
 def task_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Derive every counted task's start delay, scheduler delay, time to finish and end wait.
 
@@ -98,6 +107,7 @@ def task_delays(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@report
 def task_compute_time(spark: SparkSession, source: Source) -> DataFrame:
     """Give every counted task's run time less its shuffle waits, under its stage's phase.
 
@@ -106,17 +116,21 @@ def task_compute_time(spark: SparkSession, source: Source) -> DataFrame:
     return open_profile(spark, source).counted_tasks.select(*TASK, "phase", "compute_ns")
 
 
+@report
 def task_accumulable(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the tracked timer from the accumulables of every counted task.
 
     One row per task of an algorithm that tracks a timer. The last entry with the timer's name
     decides, and counts 0 unless it is a number. ``matches`` tells a true 0 from a missing entry.
     """
-    tasks = open_buckets(spark, source).counted_tasks.where("timer_name IS NOT NULL")
+    settings = open_settings(spark, source)
+    timed = needing(spark, source, settings.runs.join(settings.accumulables, "algo", "left_semi"))
+    tasks = open_buckets(spark, timed).counted_tasks.where("timer_name IS NOT NULL")
     timer = named(bucket="timer_bucket", matches="timer_matches", ns="timer_ns")
     return tasks.select(*TASK, *timer)
 
 
+@report
 def task_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Split every counted task into buckets that add up to its stage's duration.
 
@@ -127,6 +141,7 @@ def task_buckets(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*TASK, "bucket", *_PLACE, "ns")
 
 
+@report
 def unpivot_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Give every counted task's buckets as charts show them: in seconds, overheads folded.
 
@@ -136,6 +151,7 @@ def unpivot_buckets(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*TASK, "bucket", *named(seconds="ns / 1e9"))
 
 
+@report
 def task_time_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Discover every time metric that tasks log, at any depth.
 
@@ -145,6 +161,7 @@ def task_time_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return catalogs.task_time_metrics(open_lines(spark, source))
 
 
+@report
 def tasks_by_start_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Number the counted tasks of each stage and executor by ascending start delay.
 
@@ -156,6 +173,7 @@ def tasks_by_start_delay(spark: SparkSession, source: Source) -> DataFrame:
     return tasks.select(*TASK, *_PLACE, *named(position="lane"), "start_delay_ms")
 
 
+@report
 def select_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all saved drill-downs by stage, executor or bucket at once.
 
@@ -163,4 +181,4 @@ def select_tasks(spark: SparkSession, source: Source) -> DataFrame:
     everything, and a selection without matches has no row.
     """
     requests = open_table(spark, source, "task_selections")
-    return selections.select_tasks(open_buckets(spark, source), requests)
+    return selections.select_tasks(open_buckets(spark, needing(spark, source, requests)), requests)

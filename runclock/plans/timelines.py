@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runclock.operators import timelines
 from runclock.operators.representatives import MAX, MIN
-from runclock.plans.inputs import Source, open_buckets, open_runs, open_stages
+from runclock.plans.inputs import Source, open_buckets, open_runs, open_stages, report
 
 
+@report
 def task_timeline(
     spark: SparkSession,
     source: Source,
@@ -21,6 +22,7 @@ def task_timeline(
     return timelines.task_timeline(open_buckets(spark, source), stage_ids, executor_ids)
 
 
+@report
 def executor_timeline(
     spark: SparkSession,
     source: Source,
@@ -36,6 +38,7 @@ def executor_timeline(
     return timelines.executor_timeline(open_runs(spark, source), modes, executor_ids, seed)
 
 
+@report
 def driver_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Show when the driver worked and when each stage began and ended.
 

@@ -30,23 +30,24 @@ def read_line_stream(
     return reader.parquet(str(folder))
 
 
-def replay_table(spark: SparkSession, table: str, batches: int, path: str) -> DataFrame:
-    """A stored ``log_lines`` table as a stream of about ``batches`` micro-batches.
+def replay_lines(lines: DataFrame, batches: int, path: str) -> DataFrame:
+    """Stored ``log_lines`` rows as a stream of about ``batches`` micro-batches.
 
-    A stream advances by whole files. A table of too few is first cut into more, under ``path``.
+    A stream advances by whole files, and never looks at a file twice. The lines are therefore
+    copied to an inbox under ``path``, in files of a fitting size. A later call adds just the lines
+    that the inbox lacks, by run and line number, however their table has grown or been rewritten.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    lines = spark.read.schema(SCHEMAS["log_lines"]).parquet(table)
-    files = len(lines.inputFiles())
-    if files < max(batches, 2):
-        table = f"{path}/inbox"
-        if not filesystem.exists(spark, f"{table}/_SUCCESS"):
-            rows_per_file = lines.count() // (batches * spark.sparkContext.defaultParallelism) + 1
-            with fine_splits(spark):
-                lines.write.option("maxRecordsPerFile", rows_per_file).parquet(table, mode="append")
-        files = len(spark.read.schema(lines.schema).parquet(table).inputFiles())
-    return read_line_stream(spark, table, math.ceil(files / batches))
+    spark, inbox = lines.sparkSession, f"{path}/inbox"
+    reader = spark.read.schema(SCHEMAS["log_lines"])
+    rows_per_file = lines.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+    if filesystem.exists(spark, inbox):
+        lines = lines.join(reader.parquet(inbox), ["run_id", "line_no"], "left_anti")
+    with fine_splits(spark):
+        lines.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+    files = len(reader.parquet(inbox).inputFiles())
+    return read_line_stream(spark, inbox, math.ceil(files / batches))
 
 
 def resumable(writer: DataStreamWriter, path: str, **trigger) -> DataStreamWriter:

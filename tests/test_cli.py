@@ -57,6 +57,12 @@ def test_report_takes_its_own_options_and_no_others(spark, golden_tables, tmp_pa
     assert "stage_ids" in capsys.readouterr().err
 
 
+def test_runs_can_be_chosen_by_id_or_algorithm(spark, golden_tables, capsys):
+    for choice, shown in ((["--algo", "solver"], True), (["--run", "x", "--run", "y"], False)):
+        assert main(["report", "app_bounds", "--tables", golden_tables, *choice]) == 0
+        assert (golden.RUN_ID in capsys.readouterr().out) == shown
+
+
 def test_compare_takes_the_baseline_from_the_example_settings(spark, log_file, tmp_path):
     output = str(tmp_path / "out")
     assert main(["compare", "--logs", log_file, "--settings", EXAMPLE, "--output", output]) == 0
@@ -85,7 +91,7 @@ def test_refresh_applies_a_load_once(spark, golden_tables, tmp_path):
     for _ in range(2):
         assert main([*command, "--lines", f"{golden_tables}/log_lines.parquet"]) == 0
     store = BreakdownStore(spark, output)
-    assert store.results.loads() == {"march": 1}
+    assert store.results.versions() == [1]
     assert as_dict(store.read(), "bucket", "seconds") == pytest.approx(golden.breakdown())
 
 

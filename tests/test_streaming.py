@@ -5,14 +5,16 @@ from datetime import datetime
 
 import pytest
 
-from runclock import Settings
+from runclock import Inputs, Settings
 from runclock.plans import sql
+from runclock.plans.catalog import REPORTS
+from runclock.sources.tables import read_table
 from runclock.streaming import reports
 from runclock.streaming.event_table import EventTable
 from runclock.streaming.incremental import LiveTable
 from runclock.streaming.open_tasks import OpenTasks
 from runclock.streaming.queries import read_line_stream
-from runclock.streaming.refresh import BreakdownStore
+from runclock.streaming.refresh import BreakdownStore, monthly_loads
 from tests import golden, messy
 from tests.compare import as_dict, assert_matches_sql, start_selected
 from tests.logs import lines_frame, numbered, stage, task, write_rows
@@ -68,6 +70,42 @@ def test_stream_ends_equal_to_its_definition(replays, name):
     assert replays[name].result() > 0
 
 
+@pytest.fixture(scope="module")
+def backfills(request, pool, spark, tmp_path_factory):
+    """A backfill that is called again as its table gains files, at last with a DataFrame."""
+    rows = messy.log_lines(seed=1)
+
+    def grow(name: str) -> int:
+        session, root = spark.newSession(), roots[name]
+        folder, output = messy.write(root, seed=1), str(root / "output")
+        table = root / "log_lines.parquet"
+        table.unlink()
+        table.mkdir()
+        for files in range(1, 7):
+            write_rows(table / f"{files}.parquet", "log_lines", rows[files - 1 :: 6])
+            given = Inputs(session, folder, {"log_lines": read_table(session, folder, "log_lines")})
+            result = REPORTS[name](session, folder if files <= 4 else given, output)
+            count = assert_matches_sql(result, folder, sql.statement(name))
+        return count
+
+    roots = {name: tmp_path_factory.mktemp(name) for name in sql.FINAL_STATES}
+    return start_selected(request, pool, grow)
+
+
+@pytest.mark.parametrize("name", sql.FINAL_STATES)
+def test_a_backfill_resumes_on_a_grown_table(backfills, name):
+    assert backfills[name].result() > 0
+
+
+def test_a_second_refresh_within_a_month_takes_in_the_new_lines(spark, tmp_path):
+    store = BreakdownStore(spark, tmp_path, Settings.from_config(spark, golden.CONFIG))
+    for collected in (golden.LINES[:11], golden.LINES, golden.LINES[::-1]):
+        for month, lines in monthly_loads(lines_frame(spark, collected)):
+            store.apply(month, lines)
+    assert as_dict(store.read(), "bucket", "seconds") == pytest.approx(golden.breakdown())
+    assert store.results.versions() == [1, 2]
+
+
 def test_alerts_wait_for_the_stage_and_are_withdrawn_by_late_tasks(spark, tmp_path):
     durations = [10, 10, 100, 90, 90]
     rows = numbered("r", [*(task(n, 0, 0, ms) for n, ms in enumerate(durations)), stage(0, 0, 200)])
