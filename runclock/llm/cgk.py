@@ -25,6 +25,8 @@ MAX_WALKS = 64
 
 _TRIALS = 2_000
 _TRIAL_WORDS = 400_000
+# The trial must beat the target by this much, so that a lucky one does not end the search.
+_STANDARD_ERRORS = 3
 _FILTER_BITS = 21
 
 
@@ -135,7 +137,8 @@ def build_tables(
             aligned[item_of[table.windows], table.windows % stride] = True
             at, item_window = table.collisions(trial, 0, len(trial))
             found[copy_of[at][source[copy_of[at]] == item_of[item_window]]] = True
-            if found.mean() >= target_recall and aligned[members].all():
+            margin = _STANDARD_ERRORS * found.std() / np.sqrt(len(found))
+            if found.mean() - margin >= target_recall and aligned[members].all():
                 break
         recalls.append(float(found.mean()))
     return tables, min(recalls)

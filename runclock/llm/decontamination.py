@@ -50,7 +50,7 @@ class LeakRule:
 
     max_edit_share: float = 0.2
     min_words: int = 5
-    target_recall: float = 0.95
+    target_recall: float = 0.99
     sampled_words: int = 4
     slice_characters: int = 1_000_000
     seed: int = 0
