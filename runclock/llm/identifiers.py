@@ -71,7 +71,7 @@ def find_adjoining(text: str, found: list[Span]) -> list[Span]:
     characters = list(text)
     for span in found:
         characters[span.start : span.end] = "\n" * (span.end - span.start)
-    return [span._replace(kind="adjoining") for span in find_identifiers("".join(characters))]
+    return sorted(span._replace(kind="adjoining") for span in find_identifiers("".join(characters)))
 
 
 def entity_name(text: str, span: Span) -> str:
