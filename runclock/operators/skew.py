@@ -32,6 +32,8 @@ MAX_CUTS = 65_535
 MIN_GROUP_CUTS = 3
 # A group of at most this many blocks may be gathered into lists within one row.
 MAX_LISTED_BLOCKS = 5
+# A table of up to this many bytes per row of a block, 6 MB by default, fits one task as a whole.
+_SMALL_TABLE_BYTES = 300
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -131,6 +133,8 @@ def running(
     groups then discards almost all of them before the unpivot.
     """
     by = list(by)
+    if _fits_one_task(rows):
+        return _within(rows, by, order, functions)
     keyed = derive(rows, _key=f"struct({', '.join(order)})")
     cuts = _choose_cuts(keyed, by, draw_by or [*by, "_key"])
     if cuts.num_rows == 0:
@@ -179,6 +183,12 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether the planner knows, without running a job, that no group can be large."""
+    estimate = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return estimate <= _SMALL_TABLE_BYTES * _block_rows(rows)
+
+
 def _choose_cuts(keyed: DataFrame, by: list[str], draw_by: Sequence[str]) -> pa.Table:
     """The sorted ``_cuts`` of each large group, never more than ``MAX_CUTS`` in all.
 
@@ -237,11 +247,12 @@ def by_group_size(
 
     The groups are counted now. Both methods must return the same columns.
     """
-    most = MAX_LISTED_BLOCKS * _block_rows(rows)
-    oversized = rows.groupBy(*by).count().where(f"count > {most}").select(*by)
+    if _fits_one_task(rows):
+        return ordinary(rows)
+    sizes = rows.groupBy(*by).count().where(f"count > {MAX_LISTED_BLOCKS * _block_rows(rows)}")
+    oversized = materialize(sizes.select(*by), "oversized")
     if oversized.isEmpty():
         return ordinary(rows)
-    oversized = materialize(oversized, "oversized")
     return ordinary(join_groups(rows, oversized, by, "left_anti")).unionByName(
         large(join_groups(rows, oversized, by, "left_semi"))
     )

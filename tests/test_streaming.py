@@ -84,7 +84,7 @@ def backfills(request, pool, spark, tmp_path_factory):
         for files in range(1, 7):
             write_rows(table / f"{files}.parquet", "log_lines", rows[files - 1 :: 6])
             given = Inputs(session, folder, {"log_lines": read_table(session, folder, "log_lines")})
-            result = REPORTS[name](session, folder if files <= 4 else given, output)
+            result = REPORTS[name](session, folder if files <= 4 else given, output, batches=1)
             count = assert_matches_sql(result, folder, sql.statement(name))
         return count
 
