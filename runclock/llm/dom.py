@@ -14,6 +14,8 @@ LAYOUT_TAGS = frozenset(
     "article aside center dialog div footer form header main nav section table td".split()
 )
 GROUP_TAGS = frozenset("dl h1 menu ol ul".split())
+# What a div is called that has no name and holds nothing but text.
+BARE_TEXT = "#text"
 _PARAGRAPH_TAGS = frozenset(
     "address blockquote caption dd details dt fieldset figcaption figure h2 h3 h4 h5 h6 hgroup "
     "legend li p pre summary tbody tfoot th thead tr".split()
@@ -44,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset({"article", "entry", "post", "story"})
 # Classes that describe an element's subject or surroundings rather than the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_SERIAL = re.compile(r"(?<![a-z0-9])[0-9]+")
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -63,7 +66,7 @@ class Node:
 
     Attributes:
         parent: its parent's place in the page's list of nodes; -1 for the root.
-        name: its class, or else its id, without digits.
+        name: its class, or else its id, without serial numbers.
         furniture: whether its markup says that it is a menu, advert, comment or the like.
         style: the tags of the blocks directly within it, in order.
     """
@@ -110,6 +113,9 @@ class Page:
                 self._add_text(text)
         self._end_block()
         self._clear_wrappers()
+        for node in self.nodes:
+            if node.tag == "div" and not (node.name or node.style):
+                node.tag = BARE_TEXT
 
     def _add_text(self, text: str) -> None:
         self._text.append(text := unescape(text))
@@ -146,7 +152,7 @@ class Page:
         if attributes and not (self._depths["pre"] or self._depths["code"]):
             pairs = _ATTRIBUTE.findall(attributes.lower())
             given = {key: value.strip("\"'") for key, value in pairs}
-            name = re.sub(r"[0-9]+", "", given.get("class") or given.get("id", ""))
+            name = _SERIAL.sub("", given.get("class") or given.get("id", ""))
             marks = " ".join(given.get(key, "") for key in ("class", "id", "role"))
             words.update(re.split(r"[\W_]+", _DESCRIPTIVE_CLASS.sub("", marks)))
             hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from runclock.functions.expressions import named
 from runclock.llm.batches import decoded, map_rows
-from runclock.llm.dom import GROUP_TAGS, Page
+from runclock.llm.dom import BARE_TEXT, GROUP_TAGS, LAYOUT_TAGS, Page
 from runclock.operators.skew import join_groups
 from runclock.sources.scratch import materialize
 
 _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)")
 # Without a class, these are a part of the text around them and are not judged alone.
 _FLOW_TAGS = GROUP_TAGS | {"header", "section", "table", "td"}
+_BOX_TAGS = LAYOUT_TAGS - {"table"} | {BARE_TEXT}
 _SERIES_TAGS = frozenset({"article", "section"})
 _OUTLINE = (
     "page bigint, layout binary, "
@@ -50,7 +51,7 @@ class PruningRule:
         min_importance: a branch whose nodes all stay below this is noise.
         attenuation: with s styles, a node takes ``attenuation ** s`` of its importance from what
             it holds and the rest from its presentation.
-        main_share: a branch with this share of the important text displaces its siblings...
+        main_share: a branch with the title or this share of the text displaces its siblings...
         own_share: ...unless their parent holds this share directly, as an article's body does.
         use_markup: whether tags and class names such as ``nav`` and ``comments`` are believed.
     """
@@ -64,7 +65,11 @@ class PruningRule:
 
 @dataclass
 class _Branch:
-    """A node of one layout, with its figures from the site's tree and those of all it holds."""
+    """A node of one layout, with its figures from the site's tree and those of all it holds.
+
+    ``information`` is the length of its text, weighted by importance. Of that, ``prose`` runs on
+    directly within it, and ``peak`` is the longest such run at any depth.
+    """
 
     place: int
     parent: int
@@ -78,6 +83,9 @@ class _Branch:
     children: list["_Branch"] = field(default_factory=list)
     length: float = 0.0
     information: float = 0.0
+    prose: float = 0.0
+    peak: float = 0.0
+    titled: bool = False
     importance: float = 0.0
     noisy: bool = False
 
@@ -219,23 +227,38 @@ def _weigh(branch: _Branch, rule: PruningRule) -> None:
     unimportant = max(branch.importance, branch.content) < rule.min_importance
     branch.noisy = branch.furniture or (unimportant and all(each.noisy for each in branch.children))
     if not branch.noisy:
-        branch.information = own + sum(child.information for child in branch.children)
+        children = branch.children
+        branch.information = own + sum(child.information for child in children)
+        paragraphs = (child for child in children if child.tag not in LAYOUT_TAGS)
+        branch.prose = own + sum(child.information for child in paragraphs)
+        branch.peak = max([branch.prose, *(child.peak for child in children)])
+        branch.titled = branch.tag == "h1" or any(child.titled for child in children)
+
 
+def _body(branch: _Branch, rule: PruningRule) -> list[_Branch]:
+    """The children that hold the main text and displace their siblings; none if it lies here.
 
-def _main_child(branch: _Branch, rule: PruningRule) -> _Branch | None:
-    """The child that displaces its siblings, if there is one."""
-    best = max(branch.children, key=lambda child: child.information, default=None)
+    They are the one with the longest run of prose, those marked up like it, and those that are
+    mostly one run of a similar length. Comments and teasers, in contrast, come in many short runs.
+    """
+    containers = [each for each in branch.children if each.tag in LAYOUT_TAGS and not each.noisy]
     if (
-        best is None
-        or best.tag in GROUP_TAGS
-        or (rule.use_markup and branch.tag == "article")
-        or best.information < rule.main_share * branch.information
+        branch.prose >= max((each.peak for each in containers), default=0)
         or branch.own_length * branch.content >= rule.own_share * branch.information
+        or (rule.use_markup and branch.tag == "article")
     ):
-        return None
-    kind = (best.tag, best.name)
-    alike = sum((child.tag, child.name) == kind and not child.noisy for child in branch.children)
-    return None if alike > 1 and (best.name or best.tag in _SERIES_TAGS) else best
+        return []
+    best = max(containers, key=lambda each: each.peak)
+    in_series = best.name or best.tag in _SERIES_TAGS
+    body = [
+        each
+        for each in containers
+        if each is best
+        or (in_series and (each.tag, each.name) == (best.tag, best.name))
+        or 2 * each.peak > max(best.peak, each.information)
+    ]
+    held = sum(each.information for each in body)
+    return body if best.titled or held >= rule.main_share * branch.information else []
 
 
 def _kept_places(branches: list[_Branch], rule: PruningRule) -> list[bool]:
@@ -245,14 +268,20 @@ def _kept_places(branches: list[_Branch], rule: PruningRule) -> list[bool]:
         if branch.parent >= 0:
             branches[branch.parent].children.append(branch)
 
-    kept = [branch.tag == "h1" and not branch.noisy for branch in branches]
-    main = branches[0]
-    while child := _main_child(main, rule):
-        kept[main.place] = main.content >= rule.min_importance
-        main = child
-    within = set() if main.noisy else {main.place}
-    for branch in branches[main.place + 1 :]:
-        flows = branch.tag in _FLOW_TAGS and not (branch.name or branch.furniture)
-        if branch.parent in within and (not branch.noisy or (flows and branch.parent > 0)):
+    # Descend through the wrappers for as long as one child holds the main text.
+    wrappers, displaced, body = set(), set(), branches[:1]
+    while len(body) == 1 and (inner := _body(body[0], rule)):
+        wrappers.add(body[0].place)
+        beside = (each for each in body[0].children if each.tag in _BOX_TAGS and not each.titled)
+        displaced |= {each.place for each in beside} - {each.place for each in inner}
+        body = inner
+
+    within = set() if branches[0].noisy else {0}
+    for branch in branches[1:]:
+        in_text = branch.parent > 0 and branch.parent not in wrappers
+        flows = in_text and branch.tag in _FLOW_TAGS and not (branch.name or branch.furniture)
+        wanted = branch.place not in displaced and (flows or not branch.noisy)
+        if wanted and branch.parent in within:
             within.add(branch.place)
-    return [keep or place in within for place, keep in enumerate(kept)]
+    within -= {place for place in wrappers if branches[place].content < rule.min_importance}
+    return [branch.place in within for branch in branches]

@@ -32,7 +32,7 @@ def test_every_stage_takes_effect(spark, sample_tables):
     assert sum(piece.words for piece in pieces) == pytest.approx(total, abs=10)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=lambda each: str(each)[:20])
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_and_empty_tables(spark, sample_tables, name, stage):
     rows = [(None, None, None), (1, "", None), (2, prose(1)), (2, prose(1)), (3, prose(2, 5000))]
     docs = with_clashing_columns(documents(spark, rows))

@@ -22,6 +22,11 @@ TEMPLATES = {
     "tables": "<table><tr><td>{fixed}<tr><td>{links}<td><h1>{title}</h1>{one}<br>{two}</table>",
     "parts": '<h1>{title}</h1><div class="p"><p>{one}</p></div><div class="q">{fixed}</div>'
     '<div class="p"><p>{two}</p></div>',
+    "discussed": '<div class="c1">{fixed}</div><div class="c2 post-{n}"><h1>{title}</h1><p>{one}'
+    '<p>{two}</div><div class="c3">{thread}</div>',
+    "headed": '<div class="c1"><h1>{title}</h1></div><div class="c2"><p>{one}</div>'
+    '<ol><li>{two}</ol><div class="c3">{short}</div>',
+    "divs": "<div>{short}</div><div><h1>{title}</h1><div>{one}</div><div>{two}</div></div>",
     "semantic": "<header><h1>Site</h1><nav>{links}</nav></header><main><article><header>"
     '<h1>{title}</h1></header><p>{one}</p><div class="ad-slot">{short}</div><ul><li>{two}</ul>'
     '</article><section id="comments"><article>{other}</article></section></main>'
@@ -38,6 +43,7 @@ def _site(name: str, count: int) -> list[tuple[str, str, str]]:
         main = {"title": sentence(n, 4), "one": prose(n + 1, 6), "two": prose(n + 50, 2)}
         links = "".join(f'<a href="/{k}">{sentence(900 + n + k)}</a> ' for k in range(4))
         noise = {"fixed": prose(99, 20), "other": prose(n + 200, 15), "short": sentence(n + 500)}
+        noise["thread"] = "".join(f"<div><p>{prose(300 + 20 * n + k, 2)}</div>" for k in range(12))
         page = TEMPLATES[name].format(n=n, links=links, **main, **noise)
         pages.append((f"https://{name}{count}.example/{n}", page, " ".join(main.values())))
     return pages
@@ -49,7 +55,7 @@ def _extract(spark, pages, rule=PruningRule()) -> dict[str, str]:
 
 
 def test_entropy_alone_removes_templates(spark):
-    pages = [page for name in ("classes", "bare", "tables", "parts") for page in _site(name, 5)]
+    pages = [page for name in list(TEMPLATES)[:-2] for page in _site(name, 5)]
     texts = _extract(spark, pages, PruningRule(use_markup=False))
     assert texts == {url: text for url, _, text in pages}
 
