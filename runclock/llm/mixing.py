@@ -47,8 +47,9 @@ class Mixture:
         width = self.block_words
         blocks = f"explode(sequence(offset div {width}, (offset + size - 1) div {width}))"
         overlaps = self.packed.where("size > 0").select("*", *named(block=blocks))
+        # The schedule grows with the corpus, but compresses so well that Spark would broadcast it.
         spans = derive(
-            overlaps.join(self.schedule, ["origin", "block"]),
+            overlaps.join(self.schedule.hint("merge"), ["origin", "block"]),
             start=f"greatest(block * {width} - offset, 0)",
             position=f"greatest(offset - block * {width}, 0)",
         )
