@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from runclock.functions.expressions import derive, named
 from runclock.llm.frames import document_key, totals_before
 from runclock.operators.skew import join_groups
+from runclock.session import shuffle_partitions
 from runclock.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -228,7 +229,7 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     books = numbered.select(
         "*", *named(book=f"explode(sequence(0L, tickets - 1, {_TICKETS_PER_ROW}L))")
     )
-    partitions = min(all_tickets // _TICKETS_PER_ROW + 1, 10_000)
+    partitions = shuffle_partitions(sources.sparkSession)
     in_book = f"explode(sequence(book, least(book + {_TICKETS_PER_ROW}, tickets) - 1))"
     tickets = books.repartition(partitions, "origin", "book").select("*", *named(ticket=in_book))
     seat = permute(F.col("first_ticket") + F.col("ticket"), F.lit(all_tickets), F.lit(seed))
@@ -240,7 +241,8 @@ def _assign_blocks(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Give every slot its block. A source's short last block always closes the epoch."""
     numbered = totals_before(counts, ["origin"], ["shard"], first_draw=F.col("slots"))
     per_epoch = _blocks_in("source_size", block_words)
-    draws = numbered.select(
+    # The counts are few, but each becomes many rows, so their partitions must not be coalesced.
+    draws = numbered.repartition(shuffle_partitions(counts.sparkSession), "shard").select(
         "*", *named(draw="explode(sequence(first_draw, first_draw + slots - 1))")
     )
     draws = derive(
