@@ -140,9 +140,10 @@ def sanitise(
             results.append((replace_spans(text, spans), spans))
         return pa.array(results, arrow_type)
 
+    # A broadcast would put both functions in one stage, with two Python processes for each task.
     exposed = (
         docs.where(mentions_entity("text"))
-        .join(risky_by_text, F.xxhash64("text") == F.col(key), "left")
+        .join(risky_by_text.hint("merge"), F.xxhash64("text") == F.col(key), "left")
         .withColumn(result, rewrite("text", terms))
         .drop(key, terms)
     )
