@@ -6,9 +6,10 @@ put out of step see different coins, drift, and are likely to meet again; from t
 the same. So a small edit distance becomes a small Hamming distance, and sampling a few of the
 written positions gives a key that similar windows often share.
 
-Each item is indexed by the largest windows that fit it. Texts need a window only every few words,
-because items have one at every offset. Walks are added until the index finds the target share of
-trial copies of its own items that have as many random edits as are allowed.
+Each item is indexed by the largest of the ``WINDOW_SIZES`` that fits it. Larger ones would not
+help, as a long walk that has met many edits rarely gets back in step. Texts need a window only
+every few words, because items have one at every offset. Walks are added until the index finds the
+target share of trial copies of its own items that have as many random edits as are allowed.
 """
 
 from collections.abc import Iterator
@@ -94,9 +95,8 @@ class HashTable:
         occupied[keys >> 32 - bits] = True
         return cls(walk, stride, keys[order], windows[order].astype(np.int32), occupied, 32 - bits)
 
-    def collisions(self, words: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that start in ``words[first:stop]``, and item windows that share a key."""
-        starts = np.arange(first + -first % self.stride, stop, self.stride)
+    def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of one of the ``starts`` and an item window that share a key."""
         keys = self.walk.keys(words, starts).ravel()
         likely = np.flatnonzero(self.occupied.take(keys >> self.shift, mode="clip"))
         probe, entry = equal_keys(keys[likely], self.keys)
@@ -135,7 +135,7 @@ def build_tables(
             walk = Walk.draw(random, window, min(sampled_words, window // 2 + 1))
             tables.append(table := HashTable.build(walk, stride, words, starts, ends[starts]))
             aligned[item_of[table.windows], table.windows % stride] = True
-            at, item_window = table.collisions(trial, 0, len(trial))
+            at, item_window = table.collisions(trial, np.arange(0, len(trial), stride))
             found[copy_of[at][source[copy_of[at]] == item_of[item_window]]] = True
             margin = _STANDARD_ERRORS * found.std() / np.sqrt(len(found))
             if found.mean() - margin >= target_recall and aligned[members].all():

@@ -111,9 +111,13 @@ class ItemIndex:
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """Text, item and the range of words to verify, once for all hits that nearly align."""
+        # Windows are placed from each text's own start, so batching cannot change what is found.
+        offsets = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+        strides = {table.stride for table in self.tables}
         for first in range(0, len(words) if self.tables else 0, _WORDS_AT_ONCE):
-            stop = min(first + _WORDS_AT_ONCE, len(words))
-            hits = [table.collisions(words, first, stop) for table in self.tables]
+            some = offsets[first : first + _WORDS_AT_ONCE]
+            starts = {stride: first + np.flatnonzero(some % stride == 0) for stride in strides}
+            hits = [table.collisions(words, starts[table.stride]) for table in self.tables]
             at, window = np.concatenate(hits, axis=1)
             text = np.searchsorted(bounds, at, side="right") - 1
             item = np.searchsorted(self.bounds, window, side="right") - 1

@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from runclock.llm import queries
 from runclock.llm.cgk import Walk
 from runclock.llm.decontamination import (
+    ItemIndex,
     LeakRule,
     contamination_report,
     drop_contaminated,
     find_leaks,
 )
-from runclock.llm.words import closest_passage
+from runclock.llm.words import WordHasher, closest_passage
 from runclock.sources.tables import literal_table
 from tests.compare import as_dict
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
@@ -73,6 +74,17 @@ def test_recall_of_edited_copies_and_no_false_reports(spark, slice_characters):
     assert len(edited) > 300 and np.mean(edited) >= rule.target_recall
 
 
+def test_what_is_found_does_not_depend_on_the_other_texts_of_a_batch():
+    items = [(n, " ".join(words(n, 40))) for n in range(60)]
+    index = ItemIndex.build(items, LeakRule(target_recall=0, sampled_words=7))
+    edited = [re.sub(r"((?:\S+ ){4})\S+", r"\1new", text) for _, text in items]
+    texts = [f"{text} {'end ' * (50 + n)}" for n, text in enumerate(edited)]
+    hasher = WordHasher(index.classes)
+    together = index.search(*hasher(texts))
+    assert together == [index.search(*hasher([text]))[0] for text in texts]
+    assert any(together) and not all(together)
+
+
 def test_sample_documents(spark, sample_tables):
     def plain(name: str, key: str) -> dict:
         texts = as_dict(queries.corpus_table(spark, sample_tables, name), key, "text")
