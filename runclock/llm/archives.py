@@ -81,8 +81,9 @@ def convert_arc_to_warc(
             yield archive, target, *write_file(target, records, compression_level)
 
     index = materialize(map_rows(archives, describe, _RECORD_SCHEMA), "records")
+    rank = F.col(precedence) if isinstance(precedence, str) else precedence
     plan = (
-        _with_originals(index.withColumn("precedence", F.coalesce(precedence)), min_revisit_bytes)
+        _with_originals(index.withColumn("precedence", rank), min_revisit_bytes)
         .repartition(max(1, archives.count()), "archive")
         .sortWithinPartitions("archive", "ordinal")
         .select("archive", "original")
