@@ -247,12 +247,14 @@ def by_group_size(
 
     The groups are counted now. Both methods must return the same columns.
     """
-    if _fits_one_task(rows):
-        return ordinary(rows)
     sizes = rows.groupBy(*by).count().where(f"count > {MAX_LISTED_BLOCKS * _block_rows(rows)}")
-    oversized = materialize(sizes.select(*by), "oversized")
-    if oversized.isEmpty():
+    found = sizes.select(*by).limit(MAX_CUTS + 1).toArrow()
+    if not found.num_rows:
         return ordinary(rows)
+    if found.num_rows <= MAX_CUTS:
+        oversized = F.broadcast(rows.sparkSession.createDataFrame(found))
+    else:
+        oversized = materialize(sizes.select(*by), "oversized")
     return ordinary(join_groups(rows, oversized, by, "left_anti")).unionByName(
         large(join_groups(rows, oversized, by, "left_semi"))
     )
