@@ -77,15 +77,18 @@ class Mixture:
         ``docs`` is the table that the mix was planned on.
         """
         fields = ["shard", "slot", "position", "origin.source", "epoch", "document.doc_id"]
+        # With plain columns as the key, the window below can reuse the join's shuffle.
+        key = {"key_hash": "xxhash64(document)", "text_hash": "document.text_hash"}
         wanted = (
             self._spans()
-            .groupBy("document")
+            .groupBy(*named(**key))
             .agg(F.collect_list(F.struct(*fields, "start", "words")).alias("spans"))
         )
-        repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+        repeat = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
         texts = (
             docs.select(document_key().alias("document"), "text")
-            .join(wanted, "document")
+            .select(*named(**key), "text")
+            .join(wanted, list(key))
             .withColumn("repeat", repeat)
             .where("repeat = 1")
             .select("spans", F.regexp_extract_all("text", F.lit(WORD), 0).alias("tokens"))

@@ -80,6 +80,11 @@ def test_no_python_runs_in_tasks(mix, docs):
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
+def test_text_is_shuffled_once(mix, docs):
+    above_the_join = plan_of(mix.pieces(docs)).partition("SortMergeJoin")[0]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_permutations_are_complete_for_any_size(spark):
     indices = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
     images = indices.select("size", "index", permute(F.col("index"), F.col("size"), F.lit(5)))
