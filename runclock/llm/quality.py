@@ -140,8 +140,9 @@ def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:
         return ((zlib.crc32(piece), piece) for (text,) in rows for piece in _pieces(text))
 
     pieces = map_rows(examples.select("text"), cut, "draw bigint, piece binary")
-    sample = pieces.distinct().orderBy("draw", "piece").limit(max_pieces)
-    samples = [bytes(piece) for _, piece in sample.collect()]
+    # Collected directly, every partition would send a full sample of its own.
+    sample = materialize(pieces.distinct().orderBy("draw", "piece").limit(max_pieces), "pieces")
+    samples = [bytes(piece) for _, piece in sorted(sample.collect())]
     try:
         return zstandard.train_dictionary(
             DICTIONARY_BYTES, samples, k=200, d=8, level=_LEVEL
