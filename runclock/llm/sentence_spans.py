@@ -6,6 +6,7 @@ shuffled for the matching, and the occurrences of a common span are never gather
 """
 
 import re
+import struct
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from runclock.functions.expressions import named
 from runclock.llm.batches import decoded, map_rows
 from runclock.llm.frames import document_key
-from runclock.operators.skew import join_groups
 from runclock.sources.scratch import materialize
 
 # A sentence ends with its line, or with a stop and any closing marks. It keeps the space after it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*""")
-# 96 bits make a false match unlikely even among 10^12 spans.
-_HASH_BYTES = 12
+# 96 bits make a false match unlikely even among 10^12 spans. Two numbers shuffle compactly.
+_HASH_FORMAT = "<qi"
+_HASH_COLUMNS = ["high", "low"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class SpanRule:
         if min(self.sentences, self.ample_words) < 1:
             raise ValueError("sentences and ample_words must be positive")
 
-    def spans(self, sentences: list[str]) -> Iterator[tuple[bytes, int, int]]:
+    def spans(self, sentences: list[str]) -> Iterator[tuple[tuple[int, int], int, int]]:
         """The hash, first sentence and end of every span. Case and spacing do not count."""
         words = [sentence.lower().split() for sentence in sentences]
         plain = [" ".join(each).encode() for each in words]
@@ -53,7 +54,7 @@ class SpanRule:
             stop = min(usual, bisect_left(before, offset + self.ample_words))
             if stop <= len(sentences):
                 digest = xxhash.xxh3_128_digest(b" ".join(plain[start:stop]))
-                yield digest[:_HASH_BYTES], start, stop
+                yield struct.unpack_from(_HASH_FORMAT, digest), start, stop
 
 
 def split_sentences(text: str) -> list[str]:
@@ -87,30 +88,35 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """The document, start and stop of every span that occurs earlier in it or in another."""
+
     def hash_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, text in rows:
-            first_start: dict[bytes, int] = {}
+        for doc_id, text_hash, text in rows:
+            first_start: dict[tuple[int, int], int] = {}
             spans = [
-                (span, start, stop, first_start.setdefault(span, start) < start)
+                (*span, start, stop, first_start.setdefault(span, start) < start)
                 for span, start, stop in rule.spans(split_sentences(decoded(text)))
             ]
-            yield document, spans
+            yield doc_id, text_hash, spans
 
     hashed = map_rows(
-        texts,
+        texts.select("document.*", "text"),
         hash_spans,
-        "document struct<doc_id: bigint, text_hash: bigint>, "
-        "spans array<struct<span: binary, start: int, stop: int, again: boolean>>",
+        "doc_id bigint, text_hash bigint, "
+        "spans array<struct<high: bigint, low: int, start: int, stop: int, again: boolean>>",
     )
-    spans = materialize(hashed, "spans").select("document", F.inline("spans"))
-    repeated = (
-        spans.groupBy("span")
-        .agg(*named(first_doc="min(document.doc_id)", occurrences="count(*)"))
+    spans = materialize(hashed, "spans").select("doc_id", "text_hash", F.inline("spans"))
+    novel = spans.where("NOT again").drop("again")
+    shared = (
+        novel.groupBy(*_HASH_COLUMNS)
+        .agg(*named(first_doc="min(doc_id)", occurrences="count(*)"))
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    matched = join_groups(spans, repeated, ["span"])
-    return matched.where("again OR NOT document.doc_id <=> first_doc")
+    # The shared spans grow with the corpus. A merge join also lets Spark split a common one.
+    copied = novel.join(shared.hint("merge"), _HASH_COLUMNS).where("NOT doc_id <=> first_doc")
+    place = ["struct(doc_id, text_hash) AS document", "start", "stop"]
+    return copied.selectExpr(*place).union(spans.where("again").selectExpr(*place))
 
 
 def _apply_cuts(rows: Iterator[tuple]) -> Iterator[tuple]:
