@@ -1,8 +1,9 @@
 """Removing passages that a corpus repeats, by sliding spans of sentences.
 
-A span starts at every sentence and is hashed. Spans are matched across the whole corpus, and each
-occurrence but the first loses all the sentences that it covers. Only hashes and positions are
-shuffled for the matching, and the occurrences of a common span are never gathered.
+A span starts at every sentence, and one ends at every sentence. Spans are hashed and matched across
+the whole corpus, and each occurrence but the first loses all the sentences that it covers. Only
+hashes and positions are shuffled for the matching, and the occurrences of a common span are never
+gathered.
 """
 
 import re
@@ -10,8 +11,9 @@ import struct
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from runclock.sources.scratch import materialize
 
 # A sentence ends with its line, or with a stop and any closing marks. It keeps the space after it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*""")
+_WORD = re.compile(r"\S+")
+_LONGEST_SENTENCE_WORDS = 50
+_LONGEST_CLAUSE_WORDS = 10
 # 96 bits make a false match unlikely even among 10^12 spans. Two numbers shuffle compactly.
 _HASH_FORMAT = "<qi"
 _HASH_COLUMNS = ["high", "low"]
@@ -30,7 +35,7 @@ _HASH_COLUMNS = ["high", "low"]
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far a span reaches from its first sentence.
+    """How far a span reaches from its first sentence, or back from its last.
 
     It has ``sentences`` sentences. Short ones recur by chance, so it grows until it has
     ``min_words`` words. Long ones do not, so it ends early once it has ``ample_words``.
@@ -45,24 +50,53 @@ class SpanRule:
             raise ValueError("sentences and ample_words must be positive")
 
     def spans(self, sentences: list[str]) -> Iterator[tuple[tuple[int, int], int, int]]:
-        """The hash, first sentence and end of every span. Case and spacing do not count."""
+        """The hash, first sentence and end of every span. Case and spacing do not count.
+
+        These are the shortest spans from and up to each sentence. Any run of sentences that is long
+        enough to be a span is therefore covered, to its very ends, by spans that lie within it.
+        """
         words = [sentence.lower().split() for sentence in sentences]
         plain = [" ".join(each).encode() for each in words]
         before = list(accumulate(map(len, words), initial=0))
-        for start, offset in enumerate(before[:-1]):
+        stops = []
+        for start, offset in enumerate(before):
             usual = max(start + self.sentences, bisect_left(before, offset + self.min_words))
-            stop = min(usual, bisect_left(before, offset + self.ample_words))
-            if stop <= len(sentences):
+            stops.append(min(usual, bisect_left(before, offset + self.ample_words)))
+        for start, (shortest, following) in enumerate(pairwise(stops)):
+            if shortest > len(sentences):
+                return
+            for stop in range(shortest, max(shortest + 1, following)):
                 digest = xxhash.xxh3_128_digest(b" ".join(plain[start:stop]))
                 yield struct.unpack_from(_HASH_FORMAT, digest), start, stop
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences of ``text``; joined, they give it back exactly."""
+    """The sentences of ``text``; joined, they give it back exactly.
+
+    Text that runs on for over 50 words, such as a transcript, is split into clauses instead.
+    """
     first_word = len(text) - len(text.lstrip())
     ends = [match.end() for match in _SENTENCE_END.finditer(text, first_word)]
-    bounds = zip([0, *ends], [*ends, len(text)], strict=True)
-    return [text[start:end] for start, end in bounds if start < end]
+    return [clause for sentence in _split_at(text, ends) for clause in _clauses(sentence)]
+
+
+def _clauses(sentence: str) -> list[str]:
+    """Split a run-on sentence by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+
+    Of every ten words in a row, the one with the least hash opens a clause. A passage is thus split
+    at the same places wherever it stands.
+    """
+    if len(sentence.split(maxsplit=_LONGEST_SENTENCE_WORDS)) <= _LONGEST_SENTENCE_WORDS:
+        return [sentence]
+    starts = np.array([word.start() for word in _WORD.finditer(sentence)])
+    hashes = np.array([xxhash.xxh32_intdigest(word.lower().encode()) for word in sentence.split()])
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, _LONGEST_CLAUSE_WORDS)
+    openers = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return _split_at(sentence, starts[openers[openers > 0]].tolist())
+
+
+def _split_at(text: str, places: list[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise([0, *places, len(text)]) if start < end]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

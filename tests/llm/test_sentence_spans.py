@@ -1,21 +1,56 @@
 from collections import Counter
+from itertools import combinations
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from runclock.llm import queries
-from runclock.llm.sentence_spans import remove_repeated_spans, split_sentences
+from runclock.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.compare import as_dict
-from tests.llm.corpus import documents, prose, sentence, with_clashing_columns
+from tests.llm.corpus import documents, prose, sentence, with_clashing_columns, words
 
 PASSAGE = prose(1, 4)
 
 
+def _is_span(n_sentences, n_words):
+    return n_words >= 30 or (n_words >= 20 and n_sentences >= 3)
+
+
+def _shortest_runs(sentences):
+    """Grow a run forwards and backwards from every sentence, until it is a span."""
+    runs = set()
+    for origin in range(len(sentences)):
+        for direction in (range(origin, len(sentences)), range(origin, -1, -1)):
+            n_words = 0
+            for reached in direction:
+                n_words += len(sentences[reached].split())
+                if _is_span(abs(reached - origin) + 1, n_words):
+                    runs.add((min(origin, reached), max(origin, reached) + 1))
+                    break
+    return sorted(runs)
+
+
 @given(st.text("a .!\n。”\t"))
 def test_sentences_join_to_the_text(text):
     assert "".join(split_sentences(text)) == text
 
 
+@given(st.lists(st.sampled_from(["a ", "B  ", "İ\t", "d\x1c", " e\xa0"]), min_size=51))
+def test_run_on_text_splits_into_clauses_that_join_to_it(parts):
+    clauses = split_sentences("".join(parts))
+    assert "".join(clauses) == "".join(parts)
+    assert all(1 <= len(clause.split()) <= 10 for clause in clauses)
+
+
+@given(st.lists(st.integers(1, 35), max_size=12))
+def test_every_long_enough_run_is_covered_by_spans_within_it(lengths):
+    spans = [span[1:] for span in SpanRule().spans(["word " * length for length in lengths])]
+    for first, end in combinations(range(len(lengths) + 1), 2):
+        inside = (range(start, stop) for start, stop in spans if first <= start and stop <= end)
+        enough = _is_span(end - first, sum(lengths[first:end]))
+        assert set().union(*inside) == set(range(first, end) if enough else ())
+
+
 def test_sentence_ends():
     expected = ["\n Pi is 3.14. ", "“Is it?” ", "Yes...  ", "a line\n\n", "好。", "end"]
     assert split_sentences("".join(expected)) == expected
@@ -36,19 +71,32 @@ def test_later_occurrences_lose_the_passage_and_nothing_else(spark):
     assert cleaned == texts | {2: f"{b}\n{c}", 5: f"{c} {a}", 6: f"{prose(2, 3)} {b} "}
 
 
+def test_a_copy_loses_its_short_closing_sentences_too(spark):
+    text = f"{sentence(1, 35)} {sentence(2, 3)} {sentence(3, 4)}"
+    cleaned = remove_repeated_spans(documents(spark, [(1, text), (2, text)]))
+    assert as_dict(cleaned, "doc_id", "text") == {1: text, 2: ""}
+
+
+def test_a_passage_without_punctuation_is_cut_wherever_it_stands(spark):
+    passage = words(0, 51)
+    own = {n: [f"w{n}x{place}" for place in range(3 * n)] for n in range(20)}
+    texts = {n: " ".join([*mine[:n], *passage, *mine[n:]]) for n, mine in own.items()}
+    cleaned = as_dict(remove_repeated_spans(documents(spark, texts.items())), "doc_id", "text")
+    assert cleaned.pop(0) == texts[0]
+    for n, text in cleaned.items():
+        assert [word for word in text.split() if word not in passage] == own[n]
+        assert len(text.split()) - len(own[n]) < 20
+
+
 def test_sample_documents_equal_a_sequential_pass(spark, sample_tables):
     texts = as_dict(queries.corpus_table(spark, sample_tables, "documents"), "doc_id", "text")
     seen, expected = set(), {}
     for doc_id, text in sorted(texts.items()):
         sentences, removed = split_sentences(text), set()
-        for start in range(len(sentences)):
-            run = []
-            for last in range(start, len(sentences)):
-                run += sentences[last].lower().split()
-                if len(run) >= 30 or (len(run) >= 20 and last - start >= 2):
-                    removed.update(range(start, last + 1) if tuple(run) in seen else ())
-                    seen.add(tuple(run))
-                    break
+        for start, stop in _shortest_runs(sentences):
+            run = tuple(" ".join(sentences[start:stop]).lower().split())
+            removed.update(range(start, stop) if run in seen else ())
+            seen.add(run)
         expected[doc_id] = "".join(each for n, each in enumerate(sentences) if n not in removed)
     cleaned = queries.deduplicated_passages(spark, sample_tables)
     assert as_dict(cleaned, "doc_id", "text") == expected != texts
