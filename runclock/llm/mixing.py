@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runclock.functions.expressions import derive, named
-from runclock.llm.frames import document_key, totals_before
+from runclock.llm.frames import document_key, match_documents, totals_before
 from runclock.operators.skew import join_groups
 from runclock.session import shuffle_partitions
 from runclock.sources.scratch import materialize
@@ -56,6 +56,16 @@ class Mixture:
         )
         return derive(spans, words="least(size - start, length - position)").where("words > 0")
 
+    def _distinct_texts(self, docs: DataFrame) -> DataFrame:
+        """Each ``document`` once, with its ``text``. Only repeated rows are shuffled for that."""
+        repeated = self.packed.groupBy("document").count().where("count > 1")
+        repeated = materialize(repeated.select("document"), "repeated")
+        columns = [document_key().alias("document"), "text"]
+        if repeated.isEmpty():
+            return docs.select(*columns)
+        copies = match_documents(docs, repeated, "semi").select(*columns).distinct()
+        return match_documents(docs, repeated, "anti").select(*columns).union(copies)
+
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken (repeats counted) and source."""
         taken = self._spans().groupBy("origin", "place").agg(F.sum("words").alias("taken"))
@@ -77,21 +87,13 @@ class Mixture:
         ``docs`` is the table that the mix was planned on.
         """
         fields = ["shard", "slot", "position", "origin.source", "epoch", "document.doc_id"]
-        # With plain columns as the key, the window below can reuse the join's shuffle.
-        key = {"key_hash": "xxhash64(document)", "text_hash": "document.text_hash"}
         wanted = (
             self._spans()
-            .groupBy(*named(**key))
+            .groupBy("origin", "place", "document")
             .agg(F.collect_list(F.struct(*fields, "start", "words")).alias("spans"))
         )
-        repeat = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-        texts = (
-            docs.select(document_key().alias("document"), "text")
-            .select(*named(**key), "text")
-            .join(wanted, list(key))
-            .withColumn("repeat", repeat)
-            .where("repeat = 1")
-            .select("spans", F.regexp_extract_all("text", F.lit(WORD), 0).alias("tokens"))
+        texts = join_groups(wanted, self._distinct_texts(docs), ["document"]).select(
+            "spans", F.regexp_extract_all("text", F.lit(WORD), 0).alias("tokens")
         )
 
         def with_text(span: Column) -> Column:

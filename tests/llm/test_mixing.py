@@ -81,8 +81,22 @@ def test_no_python_runs_in_tasks(mix, docs):
 
 
 def test_text_is_shuffled_once(mix, docs):
-    above_the_join = plan_of(mix.pieces(docs)).partition("SortMergeJoin")[0]
-    assert "Window" in above_the_join and "Exchange" not in above_the_join
+    plan = plan_of(mix.pieces(docs))
+    above_the_join = plan.partition("SortMergeJoin")[0]
+    text_side = plan.rpartition("Sort [_hash")[2]
+    assert "Exchange" not in above_the_join
+    assert "text#" in text_side and text_side.count("Exchange") == 1
+
+
+def test_a_much_repeated_row_is_mixed_once_for_each_repeat(spark):
+    rows = [(None, "x y z", source) for source in "ab" for _ in range(500)] + [(1, "u v", "a")]
+    docs = documents(spark, rows)
+    mix = mix_sources(docs, cyclic_weights(docs, (1,)), share=3.0, block_words=7)
+    pieces = mix.pieces(docs).collect()
+    taken = Counter((piece.source, word) for piece in pieces for word in piece.text.split())
+    expected = {(source, word): 1500 for source in "ab" for word in "xyz"}
+    assert taken == expected | {("a", "u"): 3, ("a", "v"): 3}
+    assert len({(each.shard, each.slot, each.position) for each in pieces}) == len(pieces)
 
 
 def test_permutations_are_complete_for_any_size(spark):
