@@ -3,23 +3,24 @@
 A span starts at every sentence, and one ends at every sentence. Spans are hashed and matched across
 the whole corpus, and each occurrence but the first loses all the sentences that it covers. Only
 hashes and positions are shuffled for the matching, and the occurrences of a common span are never
-gathered.
+gathered. Texts are split once: the cuts are made from the recorded lengths of their sentences.
 """
 
 import re
-import struct
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from runclock.functions.expressions import named
-from runclock.llm.batches import decoded, map_rows
+from runclock.llm.batches import balanced_slices, decoded, each_encoded
 from runclock.llm.frames import document_key
 from runclock.sources.scratch import materialize
 
@@ -29,8 +30,12 @@ _WORD = re.compile(r"\S+")
 _LONGEST_SENTENCE_WORDS = 50
 _LONGEST_CLAUSE_WORDS = 10
 # 96 bits make a false match unlikely even among 10^12 spans. Two numbers shuffle compactly.
-_HASH_FORMAT = "<qi"
-_HASH_COLUMNS = ["high", "low"]
+_HASH = np.dtype({"names": ["high", "low"], "formats": ["<i8", "<i4"], "itemsize": 16})
+_BYTES_AT_ONCE = 1 << 19
+_OUTLINE_SCHEMA = (
+    "doc_id bigint, text_hash bigint, lengths array<int>, "
+    "spans array<struct<high: bigint, low: int, start: int, stop: int, again: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -49,25 +54,21 @@ class SpanRule:
         if min(self.sentences, self.ample_words) < 1:
             raise ValueError("sentences and ample_words must be positive")
 
-    def spans(self, sentences: list[str]) -> Iterator[tuple[tuple[int, int], int, int]]:
-        """The hash, first sentence and end of every span. Case and spacing do not count.
+    def spans(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence and the end of every span, from the ``words`` that each sentence has.
 
-        These are the shortest spans from and up to each sentence. Any run of sentences that is long
-        enough to be a span is therefore covered, to its very ends, by spans that lie within it.
+        Text i consists of the sentences from ``bounds[i]`` to ``bounds[i + 1]``. Its spans are the
+        shortest from and up to each sentence. Any run of sentences that is long enough to be a span
+        is therefore covered, to its very ends, by spans that lie within it.
         """
-        words = [sentence.lower().split() for sentence in sentences]
-        plain = [" ".join(each).encode() for each in words]
-        before = list(accumulate(map(len, words), initial=0))
-        stops = []
-        for start, offset in enumerate(before):
-            usual = max(start + self.sentences, bisect_left(before, offset + self.min_words))
-            stops.append(min(usual, bisect_left(before, offset + self.ample_words)))
-        for start, (shortest, following) in enumerate(pairwise(stops)):
-            if shortest > len(sentences):
-                return
-            for stop in range(shortest, max(shortest + 1, following)):
-                digest = xxhash.xxh3_128_digest(b" ".join(plain[start:stop]))
-                yield struct.unpack_from(_HASH_FORMAT, digest), start, stop
+        before = _offsets(words)
+        first = np.arange(len(before))
+        usual = np.maximum(first + self.sentences, np.searchsorted(before, before + self.min_words))
+        shortest = np.minimum(usual, np.searchsorted(before, before + self.ample_words))
+        room = np.repeat(bounds[1:], np.diff(bounds)) + 1 - shortest[:-1]
+        counts = np.minimum(np.diff(shortest).clip(min=1), room.clip(min=0))
+        starts = np.repeat(first[:-1], counts)
+        return starts, np.arange(len(starts)) + (shortest - _offsets(counts))[starts]
 
 
 def split_sentences(text: str) -> list[str]:
@@ -86,7 +87,8 @@ def _clauses(sentence: str) -> list[str]:
     Of every ten words in a row, the one with the least hash opens a clause. A passage is thus split
     at the same places wherever it stands.
     """
-    if len(sentence.split(maxsplit=_LONGEST_SENTENCE_WORDS)) <= _LONGEST_SENTENCE_WORDS:
+    most = _LONGEST_SENTENCE_WORDS
+    if len(sentence) <= 2 * most or len(sentence.split(maxsplit=most)) <= most:
         return [sentence]
     starts = np.array([word.start() for word in _WORD.finditer(sentence)])
     hashes = np.array([xxhash.xxh32_intdigest(word.lower().encode()) for word in sentence.split()])
@@ -99,6 +101,11 @@ def _split_at(text: str, places: list[int]) -> list[str]:
     return [text[start:end] for start, end in pairwise([0, *places, len(text)]) if start < end]
 
 
+def _offsets(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Where each of the consecutive parts starts, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) every sentence that a non-first repeated span covers.
 
@@ -110,54 +117,112 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     as repeated rows, tie: none is cut because of another. Other columns are ignored, and an empty
     table gives no rows.
     """
-    texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
-    cuts = _later_occurrences(texts, rule).groupBy("document")
-    cuts = materialize(cuts.agg(*named(cuts="collect_set(array(start, stop))")), "cuts")
-    return map_rows(
-        texts.join(cuts, "document", "left").select("document.doc_id", "text", "cuts"),
-        _apply_cuts,
-        "doc_id bigint, text string, n_sentences bigint, removed_sentences bigint, "
-        "removed_chars bigint",
+    texts = docs.select(document_key().alias("document"), "text")
+    outlines = materialize(_outlines(texts, rule), "outlines")
+    document = F.struct("doc_id", "text_hash").alias("document")
+    cuts = _later_occurrences(outlines).groupBy(document)
+    cuts = cuts.agg(*named(cuts="flatten(collect_set(array(start, stop)))"))
+    edits = (
+        outlines.select(document, "lengths")
+        .dropDuplicates(["document"])
+        .join(cuts.hint("merge"), "document", "left")
+        .select(
+            "document",
+            "cuts",
+            *named(n_sentences="bigint(size(lengths))", lengths="IF(cuts IS NULL, NULL, lengths)"),
+        )
+    )
+    edited = texts.join(materialize(edits, "edits").hint("merge"), "document")
+    return edited.withColumn("remains", _remains()).select(
+        "document.doc_id",
+        *named(text="coalesce(remains.text, text)"),
+        "n_sentences",
+        "remains.removed_sentences",
+        "remains.removed_chars",
     )
 
 
-def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """The document, start and stop of every span that occurs earlier in it or in another."""
+def _outlines(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per text: the ``lengths`` of its sentences in code points, and its hashed ``spans``."""
 
-    def hash_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text in rows:
-            first_start: dict[tuple[int, int], int] = {}
-            spans = [
-                (*span, start, stop, first_start.setdefault(span, start) < start)
-                for span, start, stop in rule.spans(split_sentences(decoded(text)))
-            ]
-            yield doc_id, text_hash, spans
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            for part in balanced_slices(sizes, _BYTES_AT_ONCE):
+                split = [split_sentences(decoded(t)) for t in each_encoded(batch["text"][part])]
+                keys = {name: batch[name][part] for name in ("doc_id", "text_hash")}
+                lengths = pa.array([list(map(len, own)) for own in split], pa.list_(pa.int32()))
+                yield pa.record_batch({**keys, "lengths": lengths, "spans": _hashed(split, rule)})
 
-    hashed = map_rows(
-        texts.select("document.*", "text"),
-        hash_spans,
-        "doc_id bigint, text_hash bigint, "
-        "spans array<struct<high: bigint, low: int, start: int, stop: int, again: boolean>>",
-    )
-    spans = materialize(hashed, "spans").select("doc_id", "text_hash", F.inline("spans"))
+    return texts.select("document.*", "text").mapInArrow(outline, _OUTLINE_SCHEMA)
+
+
+def _hashed(split: list[list[str]], rule: SpanRule) -> pa.ListArray:
+    """Each text's spans, with ``again`` set on those that it has had before.
+
+    Case and spacing do not count.
+    """
+    plain = [" ".join(each.lower().split()).encode() for each in chain.from_iterable(split)]
+    words = np.array([each.count(b" ") + bool(each) for each in plain])
+    bounds = _offsets(list(map(len, split)))
+    starts, stops = rule.spans(words, bounds)
+    joined, places = b" ".join(plain), _offsets([len(each) + 1 for each in plain])
+    extents = zip(places[starts].tolist(), (places[stops] - 1).tolist(), strict=True)
+    digests = [xxhash.xxh3_128_digest(joined[begin:end]) for begin, end in extents]
+    hashes = np.frombuffer(b"".join(digests), _HASH)
+
+    text_start = np.repeat(bounds[:-1], np.diff(bounds))[starts]
+    order = np.lexsort([hashes[name] for name in _HASH.names])
+    earlier, later = order[:-1], order[1:]
+    again = np.zeros(len(starts), dtype=bool)
+    again[later] = (hashes[later] == hashes[earlier]) & (text_start[later] == text_start[earlier])
+    fields = {name: hashes[name] for name in _HASH.names} | {
+        "start": (starts - text_start).astype(np.int32),
+        "stop": (stops - text_start).astype(np.int32),
+        "again": again,
+    }
+    spans = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), spans)
+
+
+def _later_occurrences(outlines: DataFrame) -> DataFrame:
+    """The text, start and stop of every span that occurs earlier in that text or in another."""
+    spans = outlines.select("doc_id", "text_hash", F.inline("spans"))
     novel = spans.where("NOT again").drop("again")
     shared = (
-        novel.groupBy(*_HASH_COLUMNS)
+        novel.groupBy(*_HASH.names)
         .agg(*named(first_doc="min(doc_id)", occurrences="count(*)"))
         .where("occurrences > 1")
         .drop("occurrences")
     )
     # The shared spans grow with the corpus. A merge join also lets Spark split a common one.
-    copied = novel.join(shared.hint("merge"), _HASH_COLUMNS).where("NOT doc_id <=> first_doc")
-    place = ["struct(doc_id, text_hash) AS document", "start", "stop"]
-    return copied.selectExpr(*place).union(spans.where("again").selectExpr(*place))
-
-
-def _apply_cuts(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, encoded, cuts in rows:
-        text = decoded(encoded)
-        sentences = split_sentences(text)
-        removed = {number for start, stop in cuts or () for number in range(start, stop)}
-        kept = "".join(each for number, each in enumerate(sentences) if number not in removed)
-        remains = None if encoded is None else kept
-        yield doc_id, remains, len(sentences), len(removed), len(text) - len(kept)
+    copied = novel.join(shared.hint("merge"), list(_HASH.names)).where("NOT doc_id <=> first_doc")
+    place = ["doc_id", "text_hash", "start", "stop"]
+    return copied.select(place).union(spans.where("again").select(place))
+
+
+def _remains() -> Column:
+    """What the ``cuts`` leave of ``text``. A text without cuts is not sent to Python at all."""
+    counts = dict.fromkeys(["removed_sentences", "removed_chars"], pa.int64())
+    result_type = pa.struct({"text": pa.string(), **counts})
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def apply_cuts(texts: pa.Array, lengths: pa.Array, cuts: pa.Array) -> pa.Array:
+        results = [
+            _cut(decoded(text), sentences.values.to_numpy(), own.values.to_numpy().reshape(-1, 2))
+            if own.is_valid
+            else (None, 0, 0)
+            for text, sentences, own in zip(each_encoded(texts), lengths, cuts, strict=True)
+        ]
+        return pa.array(results, result_type)
+
+    return apply_cuts(F.when(F.isnotnull("cuts"), F.col("text")), "lengths", "cuts")
+
+
+def _cut(text: str, lengths: np.ndarray, cuts: np.ndarray) -> tuple[str, int, int]:
+    """``text`` less the sentences of every (start, stop); the sentences and characters lost."""
+    opened, closed = (np.bincount(side, minlength=len(lengths) + 1) for side in cuts.T)
+    removed = np.cumsum(opened - closed)[:-1] > 0
+    turns = _offsets(lengths)[np.diff(removed, prepend=True, append=True)]
+    kept = "".join(text[start:end] for start, end in turns.reshape(-1, 2).tolist())
+    return kept, int(removed.sum()), len(text) - len(kept)

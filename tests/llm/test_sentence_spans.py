@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -44,13 +45,24 @@ def test_run_on_text_splits_into_clauses_that_join_to_it(parts):
 
 @given(st.lists(st.integers(1, 35), max_size=12))
 def test_every_long_enough_run_is_covered_by_spans_within_it(lengths):
-    spans = [span[1:] for span in SpanRule().spans(["word " * length for length in lengths])]
+    spans = list(zip(*SpanRule().spans(np.array(lengths), np.array([0, len(lengths)]))))
     for first, end in combinations(range(len(lengths) + 1), 2):
         inside = (range(start, stop) for start, stop in spans if first <= start and stop <= end)
         enough = _is_span(end - first, sum(lengths[first:end]))
         assert set().union(*inside) == set(range(first, end) if enough else ())
 
 
+@given(st.lists(st.lists(st.integers(1, 35), max_size=8), min_size=1, max_size=4))
+def test_texts_of_one_batch_get_the_spans_that_each_has_alone(texts):
+    bounds = np.cumsum([0, *map(len, texts)])
+    expected = [
+        (first + start, first + stop)
+        for first, lengths in zip(bounds, texts)
+        for start, stop in _shortest_runs(["word " * length for length in lengths])
+    ]
+    assert list(zip(*SpanRule().spans(np.array(sum(texts, [])), bounds))) == expected
+
+
 def test_sentence_ends():
     expected = ["\n Pi is 3.14. ", "“Is it?” ", "Yes...  ", "a line\n\n", "好。", "end"]
     assert split_sentences("".join(expected)) == expected
@@ -117,5 +129,11 @@ def test_odd_rows(spark):
     }
 
 
+def test_a_table_without_any_span_stays_as_it_is(spark):
+    texts = {1: None, 2: "", 3: " \n", 4: "Too short."}
+    cleaned = remove_repeated_spans(documents(spark, texts.items()))
+    assert as_dict(cleaned, "doc_id", "text") == texts
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
