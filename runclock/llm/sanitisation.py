@@ -2,8 +2,9 @@
 
 Masking an identifier is not enough if the words around it give it away. Learning entity c tells
 IC(c) = -log p(c) bits, and seeing term t reveals PMI(c; t) = log p(c | t) / p(c) of them. The share
-PMI / IC is the term's *disclosure*: 1 if it is only ever seen near the entity, 0 if it is
-unrelated. All probabilities are shares of the documents of the whole corpus.
+PMI / IC is the term's *disclosure*: 1 if it is only ever seen with the entity, 0 if it is
+unrelated. All probabilities are shares of the documents of the whole corpus, so a term and an
+entity occur together whenever one document has both, however far apart.
 
 In every document that mentions a protected entity, the mentions are masked. Each term that
 discloses too much of one of these entities is replaced by its narrowest generalisation that does
@@ -11,8 +12,7 @@ not, or else removed. Other documents stay exactly as they are, and their text i
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from runclock.functions.expressions import named
 from runclock.llm.batches import decoded, each_encoded, map_rows
 from runclock.llm.frames import unused_name
 from runclock.llm.identifiers import (
@@ -40,6 +41,8 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, replacement: stri
 _TERM = re.compile(r"\w+")
 _LONGEST_COARSENED_NUMBER = 10
 _TERMS_HELD = 400_000
+# Widens a bound, so that rounding cannot rule out a term that lies right at it.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -51,15 +54,13 @@ class Policy:
         broader: each term's next more general term. Numbers need no entry: they lose their last
             digits one by one, as in 94107, 9410x, 941xx.
         max_disclosure: the share of an entity's information that a term may reveal.
-        min_support: in how many documents a term must be near an entity to count as evidence.
-        context_words: how many words on either side of a mention are near it.
+        min_support: in how many documents a term must occur with an entity to count as evidence.
     """
 
     protected_terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.9
     min_support: int = 2
-    context_words: int = 25
 
     def mentions(self, text: str) -> list[Span]:
         """Where ``text`` names a protected entity; the direct identifiers come first."""
@@ -88,16 +89,9 @@ class Policy:
         specific = [*filter(str.isdigit, terms), *(self.broader.keys() & terms)]
         return terms.union(*map(self.generalisations, specific)) if specific else terms
 
-    def contexts(self, text: str) -> dict[str, set[str]]:
-        """The terms near each entity that ``text`` mentions."""
-        mentions = self.mentions(text)
-        words = _words_outside(text, mentions) if mentions else []
-        near = defaultdict(set)
-        for span in mentions:
-            at = bisect_left(words, span.start, key=re.Match.start)
-            around = words[max(0, at - self.context_words) : at + self.context_words]
-            near[entity_name(text, span)] |= self.terms(word[0] for word in around)
-        return near
+    def entities(self, text: str) -> set[str]:
+        """The distinct entities that ``text`` mentions."""
+        return {entity_name(text, span) for span in self.mentions(text)}
 
     def spans(self, text: str, risky: Collection[str]) -> list[Span]:
         """The mentions in ``text``, and then the occurrences of its ``risky`` terms."""
@@ -120,10 +114,8 @@ def sanitise(
     Null and empty texts stay as they are and have no spans. No id is needed. Each of several
     repeated rows counts as a document, and all get the same result. An empty table gives no rows.
     """
-    contexts = materialize(_contexts(docs, policy), "contexts")
-    risky = _disclosures(docs, contexts, policy).where(F.col("disclosure") > policy.max_disclosure)
     key, terms, result = (unused_name(docs, name) for name in ("text_hash", "risky", "result"))
-    risky_by_text = materialize(_risky_terms(contexts, risky), "risky").toDF(key, terms)
+    risky_by_text = materialize(_risky_terms(docs, policy), "risky").toDF(key, terms)
     result_type = DataType.fromDDL(f"struct<text: string, spans: {SPANS_TYPE}>")
     arrow_type = to_arrow_type(result_type)
 
@@ -159,9 +151,13 @@ def sanitise(
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """How much each term reveals: entity, term, support (in documents) and disclosure.
 
-    The result names the entities, and is as sensitive as the corpus itself.
+    Every pair with ``min_support`` has a row, however little it reveals. The result names the
+    entities, and is as sensitive as the corpus itself.
     """
-    return _disclosures(docs, materialize(_contexts(docs, policy), "contexts"), policy)
+    texts = _exposed_texts(docs, policy)
+    mentions = join_groups(_mentions(texts), _supported_entities(texts, policy), ["entity"])
+    stated = _stated_terms(texts.join(mentions, "text_hash", "semi"), docs, policy)
+    return _disclosures(join_groups(stated, mentions, ["text_hash"]), docs.count(), policy)
 
 
 def _words_outside(text: str, spans: list[Span]) -> list[re.Match]:
@@ -171,20 +167,32 @@ def _words_outside(text: str, spans: list[Span]) -> list[re.Match]:
     return [word for word in _TERM.finditer(text) if covered.find(1, *word.span()) < 0]
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and entity that it mentions, with the terms near the mentions.
-
-    Each such document has one more row, without an entity, that lists all of its terms.
-    """
+def _exposed_texts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that mentions an entity: its entities, all its terms, and its copies."""
 
     def gather(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text_hash, encoded in rows:
-            if near := policy.contexts(text := decoded(encoded)):
-                yield text_hash, None, sorted(policy.terms(_TERM.findall(text)))
-                yield from ((text_hash, entity, sorted(terms)) for entity, terms in near.items())
+            if entities := policy.entities(text := decoded(encoded)):
+                yield text_hash, sorted(entities), sorted(policy.terms(_TERM.findall(text)))
 
     texts = docs.select(F.xxhash64("text"), F.col("text").cast("binary"))
-    return map_rows(texts, gather, "text_hash bigint, entity string, terms array<string>")
+    found = map_rows(texts, gather, "text_hash bigint, entities array<string>, terms array<string>")
+    return materialize(found.groupBy(*found.columns).agg(*named(copies="count(*)")), "exposed")
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    return texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+
+
+def _supported_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The entities of enough documents, with that number and a digest of their set of texts."""
+    digest = "struct(bit_xor(text_hash), sum(CAST(text_hash AS decimal(28))))"
+    return (
+        _mentions(texts)
+        .groupBy("entity")
+        .agg(*named(with_entity="sum(copies)", text_set=digest))
+        .where(F.col("with_entity") >= policy.min_support)
+    )
 
 
 def _term_counts(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -206,31 +214,50 @@ def _term_counts(docs: DataFrame, policy: Policy) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _risky_terms(contexts: DataFrame, risky: DataFrame) -> DataFrame:
+def _stated_terms(texts: DataFrame, docs: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each of the ``texts`` and term of it that enough of all ``docs`` have."""
+    stated = texts.withColumn("term", F.explode("terms")).drop("entities", "terms", "copies")
+    counts = _term_counts(docs, policy).where(F.col("with_term") >= policy.min_support)
+    return join_groups(stated, counts, ["term"])
+
+
+def _risky_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per text, those of its terms that disclose one of its entities.
 
-    The join goes by term, as a much-mentioned entity has many texts and many risky terms.
+    Two steps keep the pairs of entity and term few, and neither changes the result. Entities of
+    exactly the same texts are disclosed by the same terms, so one stands for all. And a term's
+    support is at most its entity's e of all n documents, so it can only reveal over a share d if
+    fewer than e^d * n^(1 - d) documents have it.
     """
-    stated = contexts.where("entity IS NULL").select("text_hash", F.explode("terms").alias("term"))
-    suspects = stated.join(materialize(risky.select("entity", "term"), "disclosing"), "term")
-    own = suspects.join(contexts, ["text_hash", "entity"], "semi")
+    texts, documents = _exposed_texts(docs, policy), docs.count()
+    ceiling = documents * F.pow(F.col("with_entity") / documents, F.lit(policy.max_disclosure))
+    entities = (
+        _supported_entities(texts, policy)
+        .groupBy("with_entity", "text_set")
+        .agg(*named(entity="min(entity)"))
+        .select("entity", "with_entity", (ceiling * _ROUNDING_MARGIN).alias("ceiling"))
+    )
+    mentions = materialize(join_groups(_mentions(texts), entities, ["entity"]), "mentions")
+    ceilings = mentions.groupBy("text_hash").agg(*named(ceiling="max(ceiling)"))
+    rare_enough = F.col("with_term") <= F.col("ceiling")
+    stated = _stated_terms(texts.join(ceilings, "text_hash"), docs, policy)
+    suspects = materialize(stated.where(rare_enough).drop("ceiling"), "suspects")
+    pairs = join_groups(suspects, mentions, ["text_hash"]).where(rare_enough)
+    scored = _disclosures(pairs, documents, policy)
+    risky = materialize(scored.where(F.col("disclosure") > policy.max_disclosure), "disclosing")
+    own = join_groups(pairs, risky, ["entity", "term"], "left_semi")
     return own.groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    contexts = contexts.where("entity IS NOT NULL")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    supported = entities.where(F.col("with_entity") >= policy.min_support)
-    pairs = (
-        join_groups(contexts, supported, ["entity"])
-        .select("entity", "with_entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
-    )
-    information = F.log(docs.count() / F.col("with_entity"))
+def _disclosures(pairs: DataFrame, documents: int, policy: Policy) -> DataFrame:
+    """Support and disclosure per entity and term, from a row for each text that has both."""
+    information = F.log(documents / F.col("with_entity"))
     revealed = information + F.log(F.col("support") / F.col("with_term"))
     # An entity that every document mentions holds no information that could be revealed.
     disclosure = F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
-    counted = join_groups(pairs, _term_counts(docs, policy), ["term"])
-    return counted.select("entity", "term", "support", disclosure.alias("disclosure"))
+    return (
+        pairs.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(*named(support="sum(copies)"))
+        .where(F.col("support") >= policy.min_support)
+        .select("entity", "term", "support", disclosure.alias("disclosure"))
+    )

@@ -2,8 +2,10 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -101,6 +103,53 @@ def test_a_risky_term_goes_from_anywhere_in_its_entitys_documents_and_from_no_ot
     assert (cleaned[20], cleaned[21]) == (f"[EMAIL] {'filler ' * 30}[REMOVED]", "oboist [EMAIL]")
 
 
+@pytest.mark.parametrize("near", [0, 3])
+def test_a_term_discloses_an_entity_from_any_distance(spark, near):
+    gaps = [""] * near + ["filler " * (40 + 500 * n) for n in range(10 - near)]
+    others = ["filler"] * 200
+    docs = documents(spark, enumerate([f"Quillon {gap}x@example.org" for gap in gaps] + others))
+    pair = disclosures(docs).where("term = 'quillon'").collect()
+    assert pair == [("x@example.org", "quillon", 10, 1.0)]
+    expected = [f"[REMOVED] {gap}[EMAIL]" for gap in gaps] + others
+    assert as_dict(sanitise(docs), "doc_id", "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("max_disclosure", [0.45, 0.9])
+def test_the_terms_removed_equal_those_of_a_plain_count_of_all_pairs(spark, max_disclosure):
+    pick, rows = random.Random(1), []
+    for _ in range(150):
+        owner = pick.randrange(25)
+        row = [f"name{owner}", *(f"word{int(pick.paretovariate(0.5))}" for _ in range(60))]
+        row += [f"a{owner}@example.org", f"b{owner}@example.org"] * (pick.random() < 0.8)
+        rows += [[*row, f"c{pick.randrange(60)}@example.org"]] * pick.choice([1, 1, 1, 3])
+    terms = [set(re.findall(r"\w+", " ".join(row))) for row in rows]
+    entities = [{word for word in row if "@" in word} for row in rows]
+    count = Counter(each for own in terms + entities for each in own)
+    support = Counter(pair for n, own in enumerate(terms) for pair in product(entities[n], own))
+
+    def masked(word: str, own: set[str]) -> str:
+        shares = (
+            1 + math.log(support[entity, word] / count[word], len(rows) / count[entity])
+            for entity in own
+            if support[entity, word] >= 2
+        )
+        risky = any(share > max_disclosure for share in shares)
+        return "[EMAIL]" if word in own else "[REMOVED]" if risky else word
+
+    expected = [" ".join(masked(word, entities[n]) for word in row) for n, row in enumerate(rows)]
+    docs = documents(spark, enumerate(map(" ".join, rows)))
+    cleaned = sanitise(docs, Policy(max_disclosure=max_disclosure))
+    assert as_dict(cleaned, "doc_id", "text") == dict(enumerate(expected))
+    assert {text.startswith("[REMOVED]") for text in expected} == {True, False}
+
+
+def test_a_repeated_list_of_many_addresses(spark):
+    listed = " ".join(f"name{n} box{n}@example.org" for n in range(5000))
+    cleaned = sanitise(documents(spark, enumerate([listed, listed, "filler"])))
+    masked = " ".join(["[REMOVED] [EMAIL]"] * 5000)
+    assert as_dict(cleaned, "doc_id", "text") == {0: masked, 1: masked, 2: "filler"}
+
+
 def test_sample_documents(spark, sample_tables):
     texts = as_dict(queries.corpus_table(spark, sample_tables, "documents"), "doc_id", "text")
     rows = queries.personal_data(spark, sample_tables).collect()
