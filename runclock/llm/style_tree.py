@@ -8,15 +8,15 @@ site's tree. A node's importance, from 0 to 1, comes from two entropies:
   nor has what the markup itself calls furniture. That settles what entropy cannot, such as reader
   comments, rotating adverts and hosts with a single page.
 
-Each page then loses the branches that are unimportant throughout, and those beside the one that
-holds most of the site's important text.
+Each page then loses the branches that are unimportant throughout. An important branch goes only if
+it stands beside the main text and has the shape of a thread, a list of teasers or a stray line.
 
 The trees are a table with one row per node, built by aggregation, so a host is never gathered in
 one place. Pages with the same *layout*, or set of nodes, are decided together.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,10 +35,14 @@ _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?(\[[^\]]*\]|[^
 _FLOW_TAGS = GROUP_TAGS | {"header", "section", "table", "td"}
 _BOX_TAGS = LAYOUT_TAGS - {"table"} | {BARE_TEXT}
 _SERIES_TAGS = frozenset({"article", "section"})
+# What the entries of a thread or a list of teasers are made of, and how many make one.
+_ENTRY_TAGS = frozenset({"article", "div", "li"})
+_MIN_ENTRIES = 3
+_LINE_LENGTH = 80
 _OUTLINE = (
     "page bigint, layout binary, "
     "nodes array<struct<place: int, parent: int, tag: string, name: string, furniture: boolean, "
-    "node: bigint, style: bigint>>, "
+    "node: bigint, style: bigint, one_line: boolean>>, "
     "features array<struct<node: bigint, feature: bigint, length: int, weight: int>>"
 )
 
@@ -51,8 +55,8 @@ class PruningRule:
         min_importance: a branch whose nodes all stay below this is noise.
         attenuation: with s styles, a node takes ``attenuation ** s`` of its importance from what
             it holds and the rest from its presentation.
-        main_share: a branch with the title or this share of the text displaces its siblings...
-        own_share: ...unless their parent holds this share directly, as an article's body does.
+        main_share: a branch with the title or this share of the text holds the main text...
+        own_share: ...unless its parent holds this share directly, as an article's body does.
         use_markup: whether tags and class names such as ``nav`` and ``comments`` are believed.
     """
 
@@ -68,7 +72,8 @@ class _Branch:
     """A node of one layout, with its figures from the site's tree and those of all it holds.
 
     ``information`` is the length of its text, weighted by importance. Of that, ``prose`` runs on
-    directly within it, and ``peak`` is the longest such run at any depth.
+    directly within it, and ``peak`` is the longest such run at any depth. ``one_line`` says
+    that on no page does it hold paragraph markup or more than a line of text.
     """
 
     place: int
@@ -80,6 +85,7 @@ class _Branch:
     presentation: float
     content: float
     own_length: float
+    one_line: bool
     children: list["_Branch"] = field(default_factory=list)
     length: float = 0.0
     information: float = 0.0
@@ -111,8 +117,8 @@ def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> Da
 
     outlines = _outlines(pages, rule)
     shape = ["place", "parent", "tag", "name", "furniture"]
-    layout_nodes = outlines.select("layout", F.inline("nodes")).drop("style").distinct()
-    described = F.struct(*shape, "styles", "presentation", "content", "own_length")
+    layout_nodes = outlines.select("layout", F.inline("nodes")).drop("style", "one_line").distinct()
+    described = F.struct(*shape, "styles", "presentation", "content", "own_length", "one_line")
     layouts = (
         join_groups(layout_nodes, _site_trees(outlines), ["node"])
         .groupBy("layout")
@@ -164,14 +170,15 @@ def _outlines(pages: DataFrame, rule: PruningRule) -> DataFrame:
     def outline(rows: Iterator[tuple]) -> Iterator[tuple]:
         for url, html in rows:
             page, ids = _read(url, html, rule)
-            nodes = [
-                (place, each.parent, each.tag, each.name, each.furniture, id_, _hash(each.style))
-                for place, (each, id_) in enumerate(zip(page.nodes, ids, strict=True))
-            ]
-            features = {}
+            nodes, features, lengths = [], {}, Counter()
             for block in page.blocks:
+                lengths[block.node] += len(block.text)
                 weight = 0 if page.nodes[block.node].furniture else block.unlinked
                 features[ids[block.node], _hash(block.text)] = (len(block.text), weight)
+            for place, each in enumerate(page.nodes):
+                shape = (place, each.parent, each.tag, each.name, each.furniture)
+                one_line = not each.style and lengths[place] <= _LINE_LENGTH
+                nodes.append((*shape, ids[place], _hash(each.style), one_line))
             weighty = [key for key, (_, weight) in features.items() if weight]
             listed = [(*key, *sizes) for key, sizes in features.items()]
             yield _hash(weighty), _layout(ids), nodes, listed
@@ -190,8 +197,8 @@ def _site_trees(outlines: DataFrame) -> DataFrame:
     styles = (
         outlines.select(F.inline("nodes"))
         .groupBy("node", "style")
-        .count()
-        .selectExpr("node", "count AS pages", "count * ln(count) AS sameness")
+        .agg(*named(pages="count(*)", one_line="bool_and(one_line)"))
+        .selectExpr("node", "pages", "pages * ln(pages) AS sameness", "one_line")
     )
     spread = "sum(weight) * ln(count(*))"
     features = (
@@ -209,6 +216,7 @@ def _site_trees(outlines: DataFrame) -> DataFrame:
                 presentation=f"coalesce(1 - try_divide(sum(sameness), {pages} * ln({pages})), 1)",
                 content=f"coalesce((sum(weight) - sum(spread) / ln({pages} + 1)) / sum(length), 0)",
                 own_length=f"coalesce(sum(length), 0) / {pages}",
+                one_line="bool_and(one_line)",
             )
         )
     )
@@ -236,7 +244,7 @@ def _weigh(branch: _Branch, rule: PruningRule) -> None:
 
 
 def _body(branch: _Branch, rule: PruningRule) -> list[_Branch]:
-    """The children that hold the main text and displace their siblings; none if it lies here.
+    """The children that hold the core of the main text; none if it lies here.
 
     They are the one with the longest run of prose, those marked up like it, and those that are
     mostly one run of a similar length. Comments and teasers, in contrast, come in many short runs.
@@ -261,6 +269,42 @@ def _body(branch: _Branch, rule: PruningRule) -> list[_Branch]:
     return body if best.titled or held >= rule.main_share * branch.information else []
 
 
+def _alike_children(branch: _Branch) -> dict[tuple[str, str], list[_Branch]]:
+    """A branch's important children, by tag and name."""
+    alike = defaultdict(list)
+    for child in branch.children:
+        if not child.noisy:
+            alike[child.tag, child.name].append(child)
+    return alike
+
+
+def _asides(wrapper: _Branch, body: list[_Branch]) -> Iterator[_Branch]:
+    """The children beside ``body`` that are just a thread, a list of teasers or a stray line.
+
+    The first two are many short entries, marked up alike but unlike the parts of ``body``, with at
+    most a line of other text as a heading. Anything else may continue the main text, and stays.
+    """
+    places, peak = {each.place for each in body}, max(each.peak for each in body)
+    own = {kind for each in body for kind, alike in _alike_children(each).items() if len(alike) > 1}
+    for sibling in wrapper.children:
+        if sibling.place in places or sibling.titled or sibling.tag not in _BOX_TAGS:
+            continue
+        rest, has_entries = [sibling], False
+        for part in rest:
+            for (tag, name), alike in _alike_children(part).items():
+                repeated = tag in _ENTRY_TAGS and len(alike) >= _MIN_ENTRIES
+                short = 2 * sum(each.information for each in alike) <= len(alike) * peak
+                if repeated and short and (tag, name) not in own:
+                    has_entries = True
+                else:
+                    rest += alike
+        if has_entries:
+            if sum(each.own_length * each.content for each in rest) <= _LINE_LENGTH:
+                yield sibling
+        elif [each.one_line for each in rest if each.own_length] == [True]:
+            yield sibling
+
+
 def _kept_places(branches: list[_Branch], rule: PruningRule) -> list[bool]:
     """For each node of a layout, whether its own text is main text."""
     for branch in reversed(branches):
@@ -272,8 +316,7 @@ def _kept_places(branches: list[_Branch], rule: PruningRule) -> list[bool]:
     wrappers, displaced, body = set(), set(), branches[:1]
     while len(body) == 1 and (inner := _body(body[0], rule)):
         wrappers.add(body[0].place)
-        beside = (each for each in body[0].children if each.tag in _BOX_TAGS and not each.titled)
-        displaced |= {each.place for each in beside} - {each.place for each in inner}
+        displaced |= {each.place for each in _asides(body[0], inner)}
         body = inner
 
     within = set() if branches[0].noisy else {0}

@@ -66,6 +66,35 @@ def test_markup_settles_comments_adverts_and_single_pages(spark):
     assert _extract(spark, pages) == {url: text for url, _, text in pages}
 
 
+def test_a_shorter_part_beside_the_lead_stays_and_a_thread_goes(spark):
+    def parts(template: str, texts: list[str]) -> str:
+        return "".join(map(template.format, texts))
+
+    boxed = '<div class="text"><p>{}</p></div>'
+    # Per site: the markup of the lead's parts and of the later ones, and the latter's sentences.
+    sites = [
+        ("<p>{}</p>", "<p>{}</p>", [9]),
+        ("<p>{}</p>", "<p>{}</p>", [1]),
+        ("<p>{}</p>", "{}", [9]),
+        ("<p>{}</p>", "<section><p>{}</p></section>", [2] * 4),
+        ("<p>{}</p>", boxed, [15] * 4),
+        (boxed, boxed, [2] * 4),
+    ]
+    pages = []
+    for site, (first, later, lengths) in enumerate(sites):
+        for n in range(4):
+            title, lead = sentence(n, 4), [prose(10 + n, 10), prose(20 + n, 10)]
+            more = [prose(100 + 10 * n + k, length) for k, length in enumerate(lengths)]
+            thread = parts("<div><p>{}</div>", [prose(300 + 10 * n + k, 2) for k in range(6)])
+            page = (
+                f'<div class="lead"><h1>{title}</h1>{parts(first, lead)}</div>'
+                f'<div class="more">{parts(later, more)}</div>'
+                f'<div class="c"><h2>{n + 6} voices</h2><div class="d">{thread}</div></div>'
+            )
+            pages.append((f"https://s{site}.example/{n}", page, " ".join([title, *lead, *more])))
+    assert _extract(spark, pages) == {url: text for url, _, text in pages}
+
+
 def test_sample_pages(spark, sample_tables):
     def article(page: str) -> str:
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
