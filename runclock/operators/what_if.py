@@ -45,17 +45,18 @@ def what_if_runtime(profile: Profile) -> DataFrame:
     peaks = sweep(tasks, "launch_ms", "finish_ms", ["task_id"]).groupBy(*RUN).max("level")
     stages = (
         tasks.groupBy(*STAGE)
-        .agg(*named(tasks="count(*)", **{name: f"max({name})" for name in _LENGTHS}))
+        .agg(*named(**{name: _summary(name) for name in _LENGTHS}))
         .join(peaks.toDF(*RUN, "slots"), RUN, "left")
         .fillna(1, ["slots"])
     )
-    stages = materialize(stages, "stages")
-
-    # With a slot for every task, a stage lasts as long as its longest task.
-    at_once = _per_scenario(stages).where("tasks <= slots").select(*RUN, "scenario", "slots", "ms")
-    sized = join_groups(tasks, stages.drop(*_LENGTHS), STAGE)
-    replayed = _replay(_per_scenario(sized, "launch_ms", "task_id").where("tasks > slots"))
-    totals = at_once.union(replayed).groupBy(*RUN, "scenario", "slots").sum("ms")
+    settled = named(**{name: _settled_ms(*scenario) for name, scenario in SCENARIOS.items()})
+    stages = materialize(stages.select(*STAGE, "slots", *settled), "stages")
+
+    known = _per_scenario(derive(stages, **dict.fromkeys(_LENGTHS, "NULL")))
+    at_once = known.where("settled_ms IS NOT NULL").select(*RUN, "scenario", "slots", "settled_ms")
+    sized = _per_scenario(join_groups(tasks, stages, STAGE), "launch_ms", "task_id")
+    replayed = _replay(sized.where("settled_ms IS NULL"))
+    totals = replayed.union(at_once).groupBy(*RUN, "scenario", "slots").sum("ms")
     actual = f"max(IF(scenario = '{AS_RUN}', replay_ms, NULL)) OVER (PARTITION BY run_id)"
     compared = derive(
         totals.withColumnRenamed("sum(ms)", "replay_ms"), saved_ms=f"{actual} - replay_ms"
@@ -65,10 +66,32 @@ def what_if_runtime(profile: Profile) -> DataFrame:
     )
 
 
+def _summary(length: str) -> str:
+    """Aggregates of a stage's tasks, without those of no length, which keep no slot busy."""
+    ms = f"nullif({length}, 0)"
+    return (
+        f"struct(count({ms}) AS tasks, min({ms}) AS shortest, max({length}) AS longest, "
+        f"try_sum({length}) AS total)"
+    )
+
+
+def _settled_ms(slots: str, summary: str) -> str:
+    """A stage's time where its ``_summary`` gives it exactly, whatever the order; else null.
+
+    That is so with a slot for every task, with a single slot, and with tasks of one length.
+    """
+    waves = f"({summary}.tasks + ({slots}) - 1) div ({slots})"
+    return (
+        f"CASE WHEN {summary}.tasks <= {slots} THEN {summary}.longest "
+        f"WHEN {slots} = 1 THEN {summary}.total "
+        f"WHEN {summary}.shortest = {summary}.longest THEN ({waves}) * {summary}.longest END"
+    )
+
+
 def _per_scenario(rows: DataFrame, *keep: str) -> DataFrame:
-    cases = ", ".join(f"'{name}', {slots}, {ms}" for name, (slots, ms) in SCENARIOS.items())
-    spread = f"stack({len(SCENARIOS)}, {cases}) AS (scenario, slots, ms)"
-    return rows.selectExpr(*STAGE, "tasks", *keep, spread)
+    cases = ", ".join(f"'{name}', {slots}, {ms}, {name}" for name, (slots, ms) in SCENARIOS.items())
+    spread = f"stack({len(SCENARIOS)}, {cases}) AS (scenario, slots, ms, settled_ms)"
+    return rows.selectExpr(*STAGE, *keep, spread)
 
 
 def _replay(tasks: DataFrame) -> DataFrame:

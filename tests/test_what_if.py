@@ -2,8 +2,10 @@
 
 import pytest
 
+from runclock.operators import what_if
 from runclock.plans.diagnostics import what_if_runtime
 from tests.compare import assert_same_rows, defined
+from tests.logs import numbered, stage, task, write_tables
 
 
 def _replay(lengths: list[int], slots: int) -> int:
@@ -40,3 +42,24 @@ def test_every_scenario(request, spark, tables):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     assert_same_rows(what_if_runtime(session, folder).collect(), expected)
+
+
+def test_only_stages_that_aggregates_cannot_settle_are_replayed(spark, tmp_path, monkeypatch):
+    stages = [[10] * 5, [10, 12, 0], [10, 11, 12]]
+    events = [stage(n, 1000 * n, 1000 * n + 900) for n in range(len(stages))]
+    for n, lengths in enumerate(stages):
+        for k, ms in enumerate(lengths):
+            launch = 1000 * n + 100 * (k // 2)
+            events.append(task(10 * n + k, n, launch, launch + ms, run=ms))
+    replay, replayed = what_if._replay, set()
+
+    def watched(tasks):
+        replayed.update(map(tuple, tasks.select("stage_id", "slots").collect()))
+        return replay(tasks)
+
+    monkeypatch.setattr(what_if, "_replay", watched)
+    rows = what_if_runtime(spark, write_tables(tmp_path, log_lines=numbered("a", events))).collect()
+    assert sorted((row.slots, row.replay_ms) for row in rows) == [
+        (slots, sum(_replay(lengths, slots) for lengths in stages)) for slots in (1, 2, 2, 2, 4)
+    ]
+    assert replayed == {(2, 2)}
