@@ -8,6 +8,7 @@ from runclock.functions.event_kinds import APPLICATION, EXECUTOR_ADDED, LAST_EVE
 from runclock.functions.expressions import named
 from runclock.keys import RUN
 from runclock.operators import breakdown, distributions, runs, timelines
+from runclock.operators.skew import shuffled
 from runclock.operators.stages import with_registry
 from runclock.plans.inputs import Inputs, Source, open_profile, open_settings, open_table
 from runclock.profile import Profile
@@ -47,14 +48,16 @@ class RunReports:
         kinds = (*WORK, *APPLICATION, EXECUTOR_ADDED, LAST_EVENT)
         with self._store.loading() as version:
             chosen = self._store.write(version, "keys", chosen)
-            narrowed = inputs.narrowed(RunChoice.at_least(chosen))
-            profile = open_profile(inputs.spark, narrowed, kinds, TIMER)
+            choice = RunChoice.at_least(chosen)
+            profile = open_profile(inputs.spark, inputs.narrowed(choice), kinds, TIMER)
+            # Other runs are decoded too only if the chosen ones were too many to broadcast.
+            only_chosen = RunChoice(runs=shuffled(chosen) if choice.runs is None else None)
             logged = profile.log.run_ids.selectExpr("run_id", "true AS has_log")
-            flagged = chosen.join(logged, RUN, "left").fillna(False, ["has_log"])
-            registry = profile.settings.runs
+            flagged = chosen.join(shuffled(logged), RUN, "left").fillna(False, ["has_log"])
+            registry = shuffled(profile.settings.runs)
             self._store.write(version, "runs", with_registry(flagged, registry, "left"))
             for name, (report, _) in REPORTS.items():
-                rows = report(profile).join(chosen, RUN, "left_semi").hint("rebalance", *RUN)
+                rows = only_chosen(report(profile)).hint("rebalance", *RUN)
                 self._store.write(version, name, rows.sortWithinPartitions(*RUN))
         self._store.compact(when_over=MAX_VERSIONS)
 
@@ -75,7 +78,7 @@ class RunReports:
         totals = reduce(DataFrame.union, figures).groupBy("run_id", "report")
         return (
             totals.agg(*named(report_rows="sum(rows)", total_s="sum(s)"))
-            .join(published, RUN)
+            .join(shuffled(published), RUN)
             .select("run_id", "report", "algo", "nodes", "has_log", "report_rows", "total_s")
         )
 

@@ -10,7 +10,8 @@ from runclock.sources import run_choice
 from runclock.sources.tables import SCHEMAS, literal_table
 from tests import golden
 from tests.compare import as_dict, assert_matches_sql, assert_same_rows, plan_of
-from tests.logs import end, lines_frame, numbered, stage, start, write_tables
+from tests.logs import end, lines_frame, numbered, stage, start, task, write_tables
+from tests.traffic import rows_moved
 
 NARROWED = ["compare_to_baseline", "baseline_gap_attribution", "select_tasks", "task_accumulable"]
 
@@ -97,6 +98,24 @@ def test_publishing_a_run_again_replaces_its_rows_and_keeps_the_others(
     assert as_dict(stored, "bucket", "seconds") == pytest.approx(golden.breakdown())
 
 
+def test_publishing_sends_neither_stages_nor_tasks_through_the_driver(spark, tmp_path):
+    stages = 200
+    work = [each for n in range(stages) for each in (stage(n, n, n + 1), task(n, n, n, n + 1))]
+    folder = write_tables(tmp_path, log_lines=numbered("a", [start(0), *work, end(stages)]))
+    moved = rows_moved(lambda: publish_run_reports(spark, folder, run_ids="a"))
+    assert 0 < moved["broadcast"] < stages < moved["written"]
+
+
+def test_only_chosen_runs_are_stored_when_too_many_to_broadcast(
+    spark, fleet, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(run_choice, "MAX_BROADCAST_RUNS", 0)
+    publish_run_reports(spark, fleet, str(tmp_path / "reports"), run_ids=["a", "d"])
+    for name in ("run_summary", "runtime_breakdown", "driver_timeline"):
+        stored = RunReports(spark, tmp_path / "reports").table(name)
+        assert {row.run_id for row in stored.collect()} == {"a", "d"}
+
+
 def test_every_unusable_baseline_row_is_reported(spark, tmp_path, caplog):
     timings = [("other", "x", nodes, "Read", None if nodes else 1.0) for nodes in range(26)]
     inputs = Inputs(spark, tables={"baseline": literal_table(spark, timings, SCHEMAS["baseline"])})
