@@ -4,52 +4,28 @@ from pyspark.sql import DataFrame
 
 from runclock.functions.expressions import derive, named
 from runclock.keys import TASK
-from runclock.operators.concurrency import points_within
-from runclock.operators.skew import following, running, running_sum
+from runclock.operators.skew import following, join_groups, max_before, running, running_sum
 from runclock.operators.stragglers import judged_tasks
 from runclock.profile import Profile
 from runclock.sources.scratch import materialize
 
+# A host's arrivals are looked up in lists of this length. It divides work, never a result.
+ARRIVALS_PER_PAGE = 1_024
+
 _RUN_ON_HOST = ["run_id", "host"]
-# Ends come before starts at the same moment, so tasks that merely touch do not crowd each other.
-_IN_TIME = ["at_ms", "step", *TASK]
 
 
 def host_contention(profile: Profile) -> DataFrame:
     """Per run and host, how much its tasks were *crowded*: running beside another run's.
 
-    Tasks are never paired. A sweep gives each host a clock that advances only while it serves two
-    runs or more, and a task's crowded time is how far that clock moved between its two ends.
+    Tasks are never paired. Those of one run merge into its *stays* on a host, and the stays alone
+    tell when the host was shared and who met there.
     """
-    stragglers = judged_tasks(profile).where("straggler").select(*TASK, "straggler")
-    tasks = profile.log.tasks.where("host IS NOT NULL AND finish_ms > launch_ms")
-    ends = tasks.selectExpr(*TASK, "host", "stack(2, launch_ms, 1, finish_ms, -1) AS (at_ms, step)")
-    own = running(ends, _RUN_ON_HOST, _IN_TIME, level=running_sum("step"))
-    points = derive(own, run_step="int(level > 0) - int(level > step)").drop("level")
-    points = materialize(points, "points")
-
-    shared = running(
-        points, ["host"], _IN_TIME, runs=running_sum("run_step"), until_ms=following("at_ms")
-    )
-    ticks = derive(shared, tick_ms="IF(runs > 1, until_ms - at_ms, 0)").drop("runs", "until_ms")
-    clocked = running(materialize(ticks, "ticks"), ["host"], _IN_TIME, clock=running_sum("tick_ms"))
-    totals = (
-        clocked.groupBy(*TASK, "host")
-        .agg(*named(task_ms="max(at_ms) - min(at_ms)", crowded_ms="sum(step * (tick_ms - clock))"))
-        .join(stragglers, TASK, "left")
-        .groupBy(*_RUN_ON_HOST)
-        .agg(
-            *named(
-                tasks="count(*)",
-                task_ms="sum(task_ms)",
-                crowded_tasks="count_if(crowded_ms > 0)",
-                crowded_ms="sum(crowded_ms)",
-                stragglers="count(straggler)",
-                crowded_stragglers="count_if(straggler AND crowded_ms > 0)",
-            )
-        )
-    )
-    return totals.join(_other_runs(points), _RUN_ON_HOST, "left").select(
+    tasks = _placed(profile.log.tasks)
+    stragglers = materialize(_placed(judged_tasks(profile).where("straggler")), "stragglers")
+    turns = materialize(_sweep_hosts(materialize(_turns(tasks), "turns")), "swept")
+    totals = _task_totals(tasks, stragglers, turns.where("shared_ms > 0"))
+    return totals.join(_other_runs(turns), _RUN_ON_HOST, "left").select(
         *_RUN_ON_HOST,
         *("tasks", "task_ms", "crowded_tasks", "crowded_ms"),
         *named(other_runs="coalesce(other_runs, 0)"),
@@ -57,17 +33,107 @@ def host_contention(profile: Profile) -> DataFrame:
     )
 
 
-def _other_runs(points: DataFrame) -> DataFrame:
-    """How many runs each run met on a host. Two meet where one arrives during the other's stay."""
-    turns = running(points.where("run_step != 0"), _RUN_ON_HOST, _IN_TIME, left=following("at_ms"))
-    stays = turns.where("run_step = 1").selectExpr(
-        *_RUN_ON_HOST, "at_ms AS from_ms", "left - at_ms - 1 AS span_ms"
+def _placed(tasks: DataFrame) -> DataFrame:
+    placed = tasks.where("host IS NOT NULL AND finish_ms > launch_ms")
+    return placed.selectExpr(*TASK, "host", "launch_ms", "finish_ms - launch_ms AS task_ms")
+
+
+def _turns(tasks: DataFrame) -> DataFrame:
+    """The moments ``at_ms`` at which a run arrives on a host (``step`` 1) and leaves it (-1)."""
+    ordered = running(
+        tasks,
+        _RUN_ON_HOST,
+        ["launch_ms", "task_id"],
+        busy_until=max_before("launch_ms + task_ms"),
+        next_launch=following("launch_ms"),
+    )
+    reached = derive(ordered, end_ms="greatest(busy_until, launch_ms + task_ms)")
+    arrives = "IF(launch_ms <= busy_until, NULL, launch_ms)"
+    leaves = "IF(next_launch <= end_ms, NULL, end_ms)"
+    return reached.selectExpr(
+        *_RUN_ON_HOST, f"stack(2, {arrives}, 1, {leaves}, -1) AS (at_ms, step)"
+    ).where("at_ms IS NOT NULL")
+
+
+def _sweep_hosts(turns: DataFrame) -> DataFrame:
+    """Add the host's ``arrivals`` so far, and ``shared_ms``: its crowded time until the next turn.
+
+    Runs leave before others arrive at the same moment, so those that merely touch do not meet.
+    """
+    swept = running(
+        turns,
+        ["host"],
+        ["at_ms", "step", "run_id"],
+        runs=running_sum("step"),
+        arrivals=running_sum("int(step = 1)"),
+        until_ms=following("at_ms"),
+    )
+    return derive(swept, shared_ms="IF(runs > 1, until_ms - at_ms, 0)").drop("runs", "until_ms")
+
+
+def _task_totals(tasks: DataFrame, stragglers: DataFrame, spells: DataFrame) -> DataFrame:
+    """Each run's task figures per host, given the disjoint ``spells`` in which hosts were shared.
+
+    A host has a clock that advances only during its spells, so a run's crowded time is the sum of
+    the readings at its finishes less those at its launches. A task was ever crowded if the last
+    spell to begin before its finish ended after its launch. Its two ends thus never have to meet.
+    """
+    ends = "stack(2, launch_ms, -1, 0L, launch_ms + task_ms, 1, task_ms) AS (at_ms, sign, task_ms)"
+    # A straggler's finish is listed once more, with sign 0, which saves joining it to its task.
+    points = (
+        tasks.selectExpr(*TASK, "host", ends)
+        .union(stragglers.selectExpr(*TASK, "host", "launch_ms + task_ms", "0", "task_ms"))
+        .unionByName(spells.select("host", "at_ms", "shared_ms"), allowMissingColumns=True)
+        .fillna(0, ["shared_ms"])
+    )
+    swept = running(
+        points,
+        ["host"],
+        ["at_ms", "shared_ms", *TASK, "sign"],
+        begun_ms=running_sum("shared_ms"),
+        shared_until=max_before("IF(shared_ms > 0, at_ms + shared_ms, NULL)"),
+    )
+    clocked = derive(
+        swept.where("shared_ms = 0"),
+        clock="begun_ms - greatest(shared_until - at_ms, 0)",
+        crowded="shared_until > at_ms - task_ms",
+    )
+    return clocked.groupBy(*_RUN_ON_HOST).agg(
+        *named(
+            tasks="count_if(sign = 1)",
+            task_ms="sum(sign * task_ms)",
+            crowded_tasks="count_if(sign = 1 AND crowded)",
+            crowded_ms="sum(sign * clock)",
+            stragglers="count_if(sign = 0)",
+            crowded_stragglers="count_if(sign = 0 AND crowded)",
+        )
+    )
+
+
+def _other_runs(turns: DataFrame) -> DataFrame:
+    """How many runs each run met on a host. Two meet where one arrives during the other's stay.
+
+    A host's arrivals are numbered from 0, so those during a stay are a slice of their list.
+    """
+    size = ARRIVALS_PER_PAGE
+    turns = turns.select(*_RUN_ON_HOST, "step", "arrivals")
+    pages = (
+        derive(turns.where("step = 1"), page=f"(arrivals - 1) div {size}")
+        .groupBy("host", "page")
+        .agg(*named(newcomers="sort_array(collect_list(struct(arrivals, run_id))).run_id"))
+    )
+    stays = running(turns, _RUN_ON_HOST, ["arrivals", "-step"], stop=following("arrivals"))
+    lookups = stays.where("step = 1 AND stop > arrivals").selectExpr(
+        "*", f"explode(sequence(arrivals div {size}, (stop - 1) div {size})) AS page"
+    )
+    slices = derive(
+        join_groups(lookups, pages, ["host", "page"]),
+        low=f"int(greatest(arrivals - page * {size}, 0))",
+        high=f"int(least(stop - page * {size}, {size}))",
     )
-    stays = materialize(stays, "stays")
-    arrivals = stays.selectExpr("host", "run_id AS newcomer", "from_ms AS time_ms")
+    met = "array_distinct(slice(newcomers, low + 1, high - low))"
     return (
-        points_within(arrivals, stays, ["host"])
-        .where("run_id != newcomer")
+        slices.selectExpr(*_RUN_ON_HOST, f"explode({met}) AS newcomer")
         .selectExpr("host", "stack(2, run_id, newcomer, newcomer, run_id) AS (run_id, other)")
         .groupBy(*_RUN_ON_HOST)
         .agg(*named(other_runs="count(DISTINCT other)"))

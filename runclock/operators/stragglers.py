@@ -6,7 +6,7 @@ from runclock.functions.buckets import WAITS, sql_list, with_slots
 from runclock.functions.expressions import derive, derive_once, named
 from runclock.keys import STAGE
 from runclock.operators.representatives import MEDIAN, POSITIONS, pick_tasks
-from runclock.operators.skew import group_size, join_groups, row_number, running
+from runclock.operators.skew import group_size, join_groups, row_number, running, shuffled
 from runclock.profile import Profile
 from runclock.sources.scratch import materialize
 
@@ -25,7 +25,8 @@ def typical_tasks(profile: Profile) -> DataFrame:
 def judged_tasks(profile: Profile) -> DataFrame:
     """The raw columns of every counted task, with ``typical_ms`` and the flag ``straggler``."""
     typical = materialize(typical_tasks(profile).select(*STAGE, "typical_ms"), "typical")
-    return derive(join_groups(profile.measured_tasks, typical, STAGE), straggler=IS_STRAGGLER)
+    compared = join_groups(profile.measured_tasks, shuffled(typical), STAGE)
+    return derive(compared, straggler=IS_STRAGGLER)
 
 
 def straggler_tasks(profile: Profile) -> DataFrame:
